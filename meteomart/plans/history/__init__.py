@@ -1,0 +1 @@
+"""Queries that clean, merge and copy the hourly history."""

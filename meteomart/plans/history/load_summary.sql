@@ -1,0 +1,2 @@
+SELECT 'staged batch insert' AS method, count(*) AS rows_sent, count(*) AS table_rows
+FROM {{dedupe_keep_first}}

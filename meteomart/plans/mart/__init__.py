@@ -1,0 +1 @@
+"""Queries that build, describe and export the mart."""

@@ -1,0 +1 @@
+"""Queries on place names and coordinates."""

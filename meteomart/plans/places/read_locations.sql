@@ -1,0 +1 @@
+SELECT province_name, lat, lon FROM locations

@@ -1,0 +1,12 @@
+"""The SQL statements that lie beside the queries."""
+
+import re
+from pathlib import Path
+
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+
+
+def statement(name: str) -> str:
+    """The text of ``<name>.sql``, with every ``{{other}}`` in it replaced by that statement as a subquery."""
+    (path,) = Path(__file__).parent.glob(f"*/{name}.sql")
+    return _INCLUDE.sub(lambda found: f"(\n{statement(found[1])})", path.read_text(encoding="utf-8"))
