@@ -64,7 +64,7 @@ class Collector:
 
     def import_csv(self, path: str) -> None:
         """Take over the hours of an existing history file, so that collecting resumes where it ends."""
-        append_history(read_history_csv(self.spark, path, arrival="arrival"), self.history_path, ["arrival"])
+        append_history(read_history_csv(self.spark, path, with_arrival=True), self.history_path, ["arrival"])
 
     def publish_csv(self, root: str) -> str:
         """Write the sorted history as a new version of labelled CSV at ``root``; return its folder."""

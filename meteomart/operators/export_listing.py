@@ -1,10 +1,9 @@
 """Manifests of dated export folders, built from a listing of their files."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteomart.functions.columns import once
 from meteomart.functions.times import parse_date
 
 FORMATS = ("parquet", "csv")
@@ -21,49 +20,51 @@ EXPORTED_OBJECTS = {
 
 FOLDER_KEY = ["mart_name", "file_format", "export_date"]
 
-_EXPORT_PATH = rf"\A[^/]+/({'|'.join(FORMATS)})/[^/]+/(?:{'|'.join(EXPORTED_OBJECTS)})\.\1\z"
-_MB_PER_BYTE = Decimal(1) / 2**20
+_BYTES_PER_MB = 2**20
 
 
 def export_folders(listing: DataFrame) -> DataFrame:
     """One row per export folder in a listing of ``file_path`` and ``size_bytes``, with its ``files``.
 
-    An export is a path ``<mart>/<format>/<yyyy-MM-dd>/<object>.<format>``; anything else is ignored. Paths are
-    unique, so a folder has at most one file per object. Sizes are MiB to two decimals, halves to even, and
-    ``total_size_mb`` adds up those rounded sizes, in exact decimals.
+    An export is a path ``<mart>/<format>/<yyyy-MM-dd>/<object>.<format>``; anything else is ignored. Sizes
+    are MiB to two decimals, halves to even, and ``total_size_mb`` adds up those rounded sizes.
     """
-    path = F.col("file_path")
-    mart, file_format, day, file_name = (F.get(F.split(path, "/"), index) for index in range(4))
+    mart, file_format, day, file_name = (F.get("parts", index) for index in range(4))
     name = F.substring_index(file_name, ".", 1)
-    exports = (
-        listing.where(path.rlike(_EXPORT_PATH))
-        .select(
-            mart.alias("mart_name"),
-            file_format.alias("file_format"),
-            parse_date(day).alias("export_date"),
-            F.array_position(F.lit(list(EXPORTED_OBJECTS)), name).cast("int").alias("position"),
-            F.bround(F.col("size_bytes") * F.lit(_MB_PER_BYTE), 2).cast("decimal(18,2)").alias("size_mb"),
-        )
+    is_export = (
+        (F.size("parts") == 4)
+        & (mart != "")
+        & file_format.isin(*FORMATS)
+        & name.isin(*EXPORTED_OBJECTS)
+        & (file_name == F.concat_ws(".", name, file_format))
+    )
+    # Dividing by a power of two is exact, and so is adding whole hundredths.
+    hundredths = F.rint(F.col("size_bytes") / _BYTES_PER_MB * 100)
+    sizes = (
+        listing.select("size_bytes", once(F.split("file_path", "/")).alias("parts"))
+        .where(is_export)
+        .select(mart, file_format, parse_date(day), name, hundredths)
+        .toDF(*FOLDER_KEY, "name", "hundredths")
         .where(F.isnotnull("export_date"))
+        .groupBy(*FOLDER_KEY)
+        .agg(
+            *(F.max(F.when(F.col("name") == name, F.col("hundredths") / 100)).alias(name) for name in EXPORTED_OBJECTS),
+            (F.sum("hundredths") / 100).alias("total_size_mb"),
+        )
     )
+    files = F.array_compact(F.array(*map(_file_entry, EXPORTED_OBJECTS)))
+    return sizes.select(*FOLDER_KEY, files.alias("files"), "total_size_mb")
 
-    def describe(export: Column) -> Column:
-        object_name = F.element_at(F.lit(list(EXPORTED_OBJECTS)), export["position"])
-        return F.struct(
-            object_name.alias("name"),
-            F.element_at(F.lit(list(EXPORTED_OBJECTS.values())), export["position"]).alias("description"),
-            F.concat_ws("/", *FOLDER_KEY, F.concat_ws(".", object_name, "file_format")).alias("file"),
-            export["size_mb"].cast("double").alias("size_mb"),
-        )
 
-    return (
-        exports.groupBy(*FOLDER_KEY)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("position", "size_mb"))).alias("exports"),
-            F.sum("size_mb").cast("double").alias("total_size_mb"),
-        )
-        .select(*FOLDER_KEY, F.transform("exports", describe).alias("files"), "total_size_mb")
+def _file_entry(name: str) -> Column:
+    """The manifest's entry for one object, or null if the folder has no size for it."""
+    entry = F.struct(
+        F.lit(name).alias("name"),
+        F.lit(EXPORTED_OBJECTS[name]).alias("description"),
+        F.concat_ws("/", *FOLDER_KEY, F.concat(F.lit(f"{name}."), "file_format")).alias("file"),
+        F.col(name).alias("size_mb"),
     )
+    return F.when(F.isnotnull(name), entry)
 
 
 def export_manifest(folders: DataFrame) -> DataFrame:

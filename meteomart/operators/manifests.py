@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteomart.functions.columns import once
-from meteomart.functions.csv_text import csv_fields, csv_lines
+from meteomart.functions.csv_text import csv_lines
 from meteomart.functions.json_text import json_integer, json_string, parse_json
 from meteomart.functions.measures import zero_if_null
-from meteomart.operators.labels import HISTORY_LABELS, typed_history_column
-from meteomart.schema import HISTORY_COLUMNS
+from meteomart.operators.labels import parse_history_files
 
 # Where a bucket keeps its manifests and its single history file.
 MANIFEST_FOLDER = "weather_data"
@@ -20,56 +19,58 @@ MANIFEST_PREFIX = "metadata_"
 SINGLE_FILE = "data.csv"
 
 _FILE_KEY = ["bucket_name", "file_path"]
-_MANIFEST_SCHEMA = "total_chunks variant, total_rows variant, chunks variant"
+_MANIFEST_SCHEMA = "total_chunks variant, total_rows variant, chunks array<struct<filename: variant>>"
 _STATED = ["manifest_path", "total_chunks", "total_rows"]
 
 
-def newest_manifests(files: DataFrame) -> DataFrame:
-    """:func:`latest_manifest` with the list ``chunk_paths`` in place of its length."""
-    path = F.col("file_path")
-    is_manifest = path.rlike(rf"\A{MANIFEST_FOLDER}/{MANIFEST_PREFIX}[^/]*\z")
-    newest = (
-        files.select("bucket_name", F.when(is_manifest, F.struct(path, "file_text")).alias("manifest"))
-        .groupBy("bucket_name")
-        .agg(F.count("manifest").alias("manifest_count"), F.max("manifest").alias("manifest"))
-        .withColumn("json", once(parse_json(F.col("manifest.file_text"), _MANIFEST_SCHEMA)))
-    )
+def _is_manifest(path: Column) -> Column:
+    prefix = f"{MANIFEST_FOLDER}/{MANIFEST_PREFIX}"
+    return path.startswith(prefix) & (F.locate("/", path, len(prefix) + 1) == 0)
 
-    def filename(entry: Column) -> Column:
-        return json_string(F.try_variant_get(entry, "$.filename", "variant"))
 
-    stated = {
-        "total_chunks": json_integer(F.col("json.total_chunks")),
-        "total_rows": json_integer(F.col("json.total_rows")),
-        "chunk_paths": F.transform(F.try_variant_get("json.chunks", "$", "array<variant>"), filename),
-    }
-    readable = (
-        F.isnotnull("total_chunks")
-        & F.isnotnull("total_rows")
-        & F.isnotnull("chunk_paths")
-        & F.forall("chunk_paths", lambda chunk_path: chunk_path.isNotNull())
+def _newest_manifests(files: DataFrame) -> DataFrame:
+    """Per bucket, the newest manifest's path and what it has ``stated``, which is null if it is unreadable."""
+    manifest = F.when(_is_manifest(F.col("file_path")), F.struct("file_path", "file_text"))
+    total_chunks, total_rows = json_integer(F.col("json.total_chunks")), json_integer(F.col("json.total_rows"))
+    chunk_paths = F.transform("json.chunks.filename", json_string)
+    stated = F.when(
+        total_chunks.isNotNull() & total_rows.isNotNull() & F.forall(chunk_paths, F.isnotnull),
+        F.struct(total_chunks.alias("total_chunks"), total_rows.alias("total_rows"), chunk_paths.alias("paths")),
     )
     return (
-        newest.withColumns(stated)
-        .withColumn("readable", readable)
+        files.select("bucket_name", manifest.alias("manifest"))
+        .groupBy("bucket_name")
+        .agg(F.count("manifest").alias("manifest_count"), F.max("manifest").alias("manifest"))
+        .withColumn("json", once(parse_json(F.col("manifest.file_text"), _MANIFEST_SCHEMA)))
         .select(
             "bucket_name",
             "manifest_count",
             F.col("manifest.file_path").alias("manifest_path"),
-            "readable",
-            *(F.when(F.col("readable"), F.col(name)).alias(name) for name in stated),
+            once(stated).alias("stated"),
         )
     )
 
 
+def _readable_manifests(files: DataFrame) -> DataFrame:
+    manifests = files.where(_is_manifest(F.col("file_path")))
+    return _newest_manifests(manifests).where(F.isnotnull("stated")).select("bucket_name", "manifest_path", "stated.*")
+
+
 def latest_manifest(files: DataFrame) -> DataFrame:
     """One row per bucket on its newest manifest: the one whose name sorts last, whatever its age.
 
     It is ``readable`` if it is one JSON object with integer totals and a list of chunks that all have a file
     name. An older manifest never stands in for an unreadable one, since it describes an older upload.
     """
-    listed = F.array_size("chunk_paths").cast("long")
-    return newest_manifests(files).withColumn("listed_chunks", listed).drop("chunk_paths")
+    return _newest_manifests(files).select(
+        "bucket_name",
+        "manifest_count",
+        "manifest_path",
+        F.isnotnull("stated").alias("readable"),
+        "stated.total_chunks",
+        "stated.total_rows",
+        F.array_size("stated.paths").cast("long").alias("listed_chunks"),
+    )
 
 
 def _record_counts(files: DataFrame) -> DataFrame:
@@ -86,9 +87,8 @@ def audit_manifest_chunks(files: DataFrame) -> DataFrame:
     shrink to a record count during the scan; their text is never shuffled.
     """
     listed = (
-        newest_manifests(files)
-        .where("readable")
-        .select("bucket_name", *_STATED, F.explode_outer("chunk_paths").alias("file_path"))
+        _readable_manifests(files)
+        .select("bucket_name", *_STATED, F.explode_outer("paths").alias("file_path"))
         .groupBy(*_FILE_KEY, *_STATED)
         .agg(F.count("file_path").alias("entries"))
     )
@@ -116,34 +116,11 @@ def audit_manifest_chunks(files: DataFrame) -> DataFrame:
 
 def listed_chunks(files: DataFrame) -> DataFrame:
     """One row per entry of each bucket's newest manifest: its ``chunk_index`` and ``file_path``."""
-    return newest_manifests(files).select(
-        "bucket_name", F.posexplode("chunk_paths").alias("chunk_index", "file_path")
-    )
+    return _readable_manifests(files).select("bucket_name", F.posexplode("paths").alias("chunk_index", "file_path"))
 
 
 def _read_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The records of the ``chosen`` files as history rows. Each file's own header places its columns."""
-    origin = [*_FILE_KEY, "chunk_index"]
-    positions = F.transform(
-        F.lit(HISTORY_LABELS), lambda label: F.array_position("header", label).cast("int") - 1
-    )
-    return (
-        files.join(chosen, _FILE_KEY)
-        .select(*origin, once(csv_lines(F.col("file_text"))).alias("lines"))
-        .withColumn("header", once(csv_fields(F.get("lines", 0))))
-        .withColumn("positions", positions)
-        .select(*origin, "positions", F.posexplode("lines").alias("record_number", "line"))
-        .where(F.col("record_number") > 0)
-        .withColumn("fields", csv_fields(F.col("line")))
-        .select(
-            *origin,
-            "record_number",
-            *(
-                typed_history_column(name, F.get("fields", F.get("positions", index)))
-                for index, name in enumerate(HISTORY_COLUMNS)
-            ),
-        )
-    )
+    return parse_history_files(files.join(chosen, _FILE_KEY).select(*_FILE_KEY, "chunk_index", "file_text"))
 
 
 def read_manifest_chunks(files: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Checking and decoding the archive's JSON answers.
 
 An answer has the sections ``hourly`` and ``daily``, each a set of arrays that run parallel to its ``time``
-array. Everything here works within one answer's row, so bodies never cross a shuffle.
+array. Everything here works within one answer's row and needs no shuffle.
 """
 
 from collections.abc import Iterable
@@ -27,19 +27,24 @@ _SECTION_FIELDS = {"hourly": list(HOURLY_LABELS), "daily": list(DAILY_LABELS)}
 _COLUMN_PREFIX = {"hourly": "", "daily": DAILY_PREFIX}
 
 
-def _body_schema(sections: Iterable[str], number_type: str) -> str:
+def _body_schema(sections: Iterable[str], with_values: bool) -> str:
+    """The schema of the known fields. Without values, entries are void: counted, but not converted."""
+
+    def array_type(section: str, field: str) -> str:
+        if not with_values:
+            return "array<void>"
+        return "array<string>" if _COLUMN_PREFIX[section] + field in CLOCK_COLUMNS else "array<double>"
+
     def section_type(section: str) -> str:
-        entry_types = {"time": "string"}
-        for name in _SECTION_FIELDS[section]:
-            entry_types[name] = "string" if _COLUMN_PREFIX[section] + name in CLOCK_COLUMNS else number_type
-        return "struct<" + ",".join(f"{name}:array<{kind}>" for name, kind in entry_types.items()) + ">"
+        fields = (f"{field}: {array_type(section, field)}" for field in _SECTION_FIELDS[section])
+        return f"struct<time: array<string>, {', '.join(fields)}>"
 
-    return ",".join(f"{section} {section_type(section)}" for section in sections)
+    return ", ".join(f"{section} {section_type(section)}" for section in sections)
 
 
-def _is_ragged(shape: Column, section: str) -> Column:
-    lengths = F.array(*(F.array_size(shape[section][name]) for name in ["time", *_SECTION_FIELDS[section]]))
-    return F.array_min(lengths) != F.array_max(lengths)
+def _is_ragged(section: str) -> Column:
+    arrays = F.array(*(f"_shape.{section}.{field}" for field in _SECTION_FIELDS[section]))
+    return F.exists(arrays, lambda entries: F.array_size(entries) != F.size(f"_shape.{section}.time"))
 
 
 def with_verdict(attempts: DataFrame) -> DataFrame:
@@ -50,14 +55,12 @@ def with_verdict(attempts: DataFrame) -> DataFrame:
     its ``time``), ``empty`` (no hours) and ``ok``. It is null for any other status.
     """
     succeeded = F.col("http_status") == SUCCESS
-    # Only lengths matter here. Entries read as void are counted without being converted to numbers.
-    parsed = F.when(succeeded, parse_json(F.col("body"), _body_schema(_SECTION_FIELDS, "void")))
-    shape = F.col("_shape")
-    hours, days = shape["hourly"]["time"], shape["daily"]["time"]
+    shape = F.when(succeeded, parse_json(F.col("body"), _body_schema(_SECTION_FIELDS, with_values=False)))
+    hours, days = F.col("_shape.hourly.time"), F.col("_shape.daily.time")
     verdict = (
-        F.when(shape.isNull(), F.when(succeeded, "unreadable"))
+        F.when(F.isnull("_shape"), F.when(succeeded, "unreadable"))
         .when(hours.isNull() | days.isNull(), "missing_section")
-        .when(_is_ragged(shape, "hourly") | _is_ragged(shape, "daily"), "ragged")
+        .when(_is_ragged("hourly") | _is_ragged("daily"), "ragged")
         .when(F.size(hours) == 0, "empty")
         .otherwise("ok")
     )
@@ -68,7 +71,7 @@ def with_verdict(attempts: DataFrame) -> DataFrame:
     }
     well_formed = F.col("verdict").isin("ok", "empty")
     return (
-        attempts.withColumn("_shape", once(parsed))
+        attempts.withColumn("_shape", once(shape))
         .withColumn("verdict", verdict)
         .withColumns({name: F.when(well_formed, count) for name, count in counts.items()})
         .drop("_shape")
@@ -84,24 +87,25 @@ def validate_responses(attempts: DataFrame) -> DataFrame:
 
 def _parse_sections(responses: DataFrame, *sections: str) -> DataFrame:
     """Replace ``body`` by one column per section: an array of structs, typed and named as in the history."""
-    parsed = responses.withColumn("_parsed", once(F.from_json("body", _body_schema(sections, "double"))))
-    entries = {f"_{section}": _entries(F.col("_parsed")[section], section) for section in sections}
-    return parsed.withColumns(entries).drop("body", "_parsed")
+    parsed = F.from_json("body", _body_schema(sections, with_values=True))
+    entries = {f"_{section}": _entries(section) for section in sections}
+    return responses.withColumn("_parsed", once(parsed)).withColumns(entries).drop("body", "_parsed")
 
 
-def _entries(arrays: Column, section: str) -> Column:
+def _entries(section: str) -> Column:
     if section == "hourly":
-        columns = [F.transform(arrays["time"], parse_timestamp).alias("observed_at")]
+        columns = [F.transform("_parsed.hourly.time", parse_timestamp).alias("observed_at")]
     else:
-        columns = [F.transform(arrays["time"], parse_date).alias("date_key")]
+        columns = [F.transform("_parsed.daily.time", parse_date).alias("date_key")]
+    # Zipping pads an empty array with nulls, whereas a null array would void the whole section.
+    absent = F.array()
     for field in _SECTION_FIELDS[section]:
-        name, values = _COLUMN_PREFIX[section] + field, arrays[field]
+        name, values = _COLUMN_PREFIX[section] + field, f"_parsed.{section}.{field}"
         if name in CODE_COLUMNS:
             values = F.transform(values, cast_code)
         elif name in CLOCK_COLUMNS:
             values = F.transform(values, format_time)
-        # Zipping pads an empty array with nulls, whereas a null array would void the whole section.
-        columns.append(F.coalesce(values, F.array()).alias(name))
+        columns.append(F.coalesce(values, absent).alias(name))
     return F.arrays_zip(*columns)
 
 

@@ -1,7 +1,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meteomart.operators import column_types, manifests
-from meteomart.sources.tables import read_table
+from meteomart.sources.tables import read_table, spread
 
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:
@@ -20,14 +20,14 @@ def audit_manifest_chunks(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_manifest_chunks(spark: SparkSession, tables: str) -> DataFrame:
     """The history rows in the chunks of each bucket's newest manifest."""
-    return manifests.read_manifest_chunks(_files(spark, tables))
+    return manifests.read_manifest_chunks(spread(_files(spark, tables)))
 
 
 def read_first_available(spark: SparkSession, tables: str) -> DataFrame:
     """Each bucket's history, from its chunks or else from its single file."""
-    return manifests.read_first_available(_files(spark, tables))
+    return manifests.read_first_available(spread(_files(spark, tables)))
 
 
 def infer_column_types(spark: SparkSession, tables: str) -> DataFrame:
     """The relational type of every column of every CSV file, by its first hundred records and by all."""
-    return column_types.infer_column_types(_files(spark, tables))
+    return column_types.infer_column_types(spread(_files(spark, tables)))

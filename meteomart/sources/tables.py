@@ -18,3 +18,13 @@ TABLE_SCHEMAS = {
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares Spark a job to infer one."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a small table whose rows are costly, such as whole files.
+
+    Spark sizes tasks by compressed bytes, which for such text can leave most cores idle. A table with enough
+    splits is returned as it is, so nothing large is shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -2,7 +2,7 @@
 
 A call may be logged twice and any time late, and none may be dropped. That rules out a watermark, and without
 one a state store would have to hold every call for ever. The monitor keeps them in a *ledger* instead: narrow
-Parquet, one folder per day. A batch recounts only the periods it touches, so its cost does not grow with the
+Parquet, one folder per day. A batch recounts only the days it touches, so its cost does not grow with the
 age of the stream.
 """
 
@@ -28,12 +28,8 @@ _STORED_PERIODS_SCHEMA = (
 )
 
 
-def with_period(attempts: DataFrame) -> DataFrame:
-    return attempts.select(*CALL_KEY, period_start(F.col("received_at"), PERIOD_MINUTES).alias("period_start"))
-
-
-def count_calls(calls: DataFrame) -> DataFrame:
-    """Count the distinct calls of :func:`with_period` by period and kind of answer."""
+def count_calls(attempts: DataFrame) -> DataFrame:
+    """Count the distinct calls among ``attempts`` by period and kind of answer."""
     status = F.col("http_status")
     kinds = {
         "succeeded": status == SUCCESS,
@@ -43,9 +39,9 @@ def count_calls(calls: DataFrame) -> DataFrame:
         "refused": ~status.isin(SUCCESS, RATE_LIMITED, *SERVER_ERRORS),
     }
     return (
-        calls.select(*CALL_KEY, "period_start")
+        attempts.select(*CALL_KEY)
         .distinct()
-        .groupBy("period_start")
+        .groupBy(period_start(F.col("received_at"), PERIOD_MINUTES).alias("period_start"))
         .agg(F.count("*").alias("calls"), *(F.count_if(kind).alias(name) for name, kind in kinds.items()))
         .withColumn("rate_limited_pct", F.lit(100.0) * F.col("rate_limited") / F.col("calls"))
     )
@@ -64,24 +60,20 @@ class RateLimitMonitor:
         process_new_attempts(self.spark, log_folder, checkpoint, self.record, CALL_KEY, max_files_per_batch)
 
     def record(self, attempts: DataFrame, batch_id: int) -> None:
-        """Enter a batch in the ledger and store new counts for its periods.
+        """Enter a batch in the ledger and store new counts for the periods of its days.
 
         Counts are taken afresh from the ledger's distinct calls, so recording a batch twice changes nothing.
         """
         ledger_path = f"{self.folder}/ledger"
-        calls = with_period(attempts).withColumn("day", date_key(F.col("period_start")))
+        calls = attempts.select(*CALL_KEY, date_key(F.col("received_at")).alias("day"))
         touched = Observation()
         (
-            calls.distinct()
-            .hint("rebalance", "day")
-            .sortWithinPartitions("day", "period_start")
+            calls.hint("rebalance", "day")
             .observe(touched, F.collect_set(F.col("day").cast("string")).alias("days"))
             .write.parquet(ledger_path, mode="append", partitionBy="day")
         )
-        ledger = attempts.sparkSession.read.schema(calls.schema).parquet(ledger_path)
-        changed = ledger.where(F.col("day").isin(touched.get["days"])).join(
-            calls.select("period_start").distinct(), "period_start", "left_semi"
-        )
+        ledger = self.spark.read.schema(calls.schema).parquet(ledger_path)
+        changed = ledger.where(F.col("day").isin(touched.get["days"]))
         counts = count_calls(changed).withColumn("batch_id", F.lit(batch_id).cast("long"))
         counts.write.parquet(f"{self.folder}/periods", mode="append")
 
