@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
+    session._jvm.System.setProperty("derby.stream.error.file", str(derby_log))
     return session
 
 
