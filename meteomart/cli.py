@@ -23,6 +23,7 @@ from meteomart.sinks import exports, mart_store
 from meteomart.sinks.jdbc import JdbcTable
 from meteomart.sources.archive import ARCHIVE_URL, TIME_ZONE, ArchiveClient, HttpTransport
 from meteomart.sources.places import default_place_names
+from meteomart.storage import qualified
 
 # Connection properties and the environment variables they are read from, to keep them off the command line.
 _LOGIN_VARIABLES = {"user": "METEOMART_JDBC_USER", "password": "METEOMART_JDBC_PASSWORD"}
@@ -60,7 +61,11 @@ def _import_csv(spark: SparkSession, args: argparse.Namespace) -> int:
 def _collect(spark: SparkSession, args: argparse.Namespace) -> int:
     client = ArchiveClient(HttpTransport(args.url), workers=args.workers, pause_seconds=args.pause)
     collector = Collector(spark, args.store, client)
-    outcomes = collector.collect(_saved_locations(spark, args.locations), args.as_of, args.first_date)
+    locations = _saved_locations(spark, args.locations)
+    if args.repair:
+        outcomes = collector.repair(locations, args.as_of)
+    else:
+        outcomes = collector.collect(locations, args.as_of, args.first_date)
     run = collector_run_report(outcomes).first()
     _report(run.asDict() if run else {"run_date": args.as_of, "requests": 0, "is_complete": True})
     return 0 if run is None or run.is_complete else EXIT_INCOMPLETE
@@ -80,10 +85,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.store:
-        history = Collector(spark, args.store).history()
+        history_path = qualified(spark, Collector(spark, args.store).history_path)
+        recipe = mart_store.Recipe(history_path, args.missing, args.float32)
+        folder = mart_store.refresh_mart(spark, recipe, args.mart)
     else:
         history = build.read_best_history(spark, args.bucket, args.csv, args.allow_partial)
-    folder = build.build_mart(history, args.mart, args.missing, args.float32)
+        folder = build.build_mart(history, args.mart, args.missing, args.float32)
     _report({"folder": folder, **mart_store.stored_statistics(spark, folder).first().asDict()})
     return 0
 
@@ -125,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--locations", required=True, help="saved coordinates: a folder or one CSV file")
     sub.add_argument("--as-of", type=date.fromisoformat, default=today, help="collect up to the day before")
     sub.add_argument("--first-date", type=date.fromisoformat, default=FIRST_DATE, help="where new places start")
+    sub.add_argument("--repair", action="store_true", help="fetch holes in the history instead of new days")
     sub.add_argument("--url", default=ARCHIVE_URL)
     sub.add_argument("--workers", type=int, default=ArchiveClient.workers, help="calls under way at once")
     sub.add_argument("--pause", type=float, default=ArchiveClient.pause_seconds, help="seconds before a request")
@@ -143,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("build", _build, "build a new version of the mart")
     sub.add_argument("--mart", required=True)
     source = sub.add_mutually_exclusive_group(required=True)
-    source.add_argument("--store", help=store_help)
+    source.add_argument("--store", help=f"{store_help}; only changed years are read")
     source.add_argument("--csv", help="history file")
     sub.add_argument("--bucket", help="with --csv: prefer the chunks uploaded to this bucket")
     sub.add_argument("--allow-partial", action="store_true", help="accept chunks that differ from their manifest")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOURS_PER_DAY = 24
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _DATE_FORM = rf"\A{_DATE}\z"
 _TIME_FORM = rf"\A{_DATE}[ T]\d\d:\d\d(?::\d\d)?\z"
@@ -30,6 +32,11 @@ def date_key(timestamp: Column) -> Column:
     return timestamp.cast("date")
 
 
+def distinct_hours(timestamp: Column) -> Column:
+    """Aggregate: how many different hours of the day occur. A bit mask saves the shuffle of a distinct."""
+    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour(timestamp))))
+
+
 def period_start(timestamp: Column, minutes: int) -> Column:
     """The start of the period that holds ``timestamp``, with periods counted from midnight."""
     minute_of_day = F.hour(timestamp) * 60 + F.minute(timestamp)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meteomart import storage
 from meteomart.operators.backlog import BLOCK_DAYS, FIRST_DATE, missing_date_blocks, resume_dates
 from meteomart.operators.cleaning import sort_history
+from meteomart.operators.gaps import repair_blocks
 from meteomart.operators.outcomes import fetch_outcomes
 from meteomart.schema import ATTEMPT_SCHEMA
 from meteomart.sinks.history_store import append_history, read_history
@@ -38,29 +39,20 @@ class Collector:
         return read_history(self.spark, self.history_path)
 
     def attempts(self) -> DataFrame:
-        if not storage.exists(self.spark, self.log_folder):
-            return self.spark.createDataFrame([], ATTEMPT_SCHEMA)
-        return self.spark.read.schema(ATTEMPT_SCHEMA).parquet(self.log_folder)
+        return storage.read_or_empty(self.spark, self.log_folder, ATTEMPT_SCHEMA)
 
     def collect(
         self, locations: DataFrame, as_of: date, first_date: date = FIRST_DATE, block_days: int = BLOCK_DAYS
     ) -> DataFrame:
         """Fetch what each location lacks up to the day before ``as_of``; return the requests' outcomes."""
-        # Answers that an interrupted run logged but did not store must not be asked for again.
         self._ingest()
         starts = resume_dates(locations, self.history(), first_date)
-        return self.fetch(missing_date_blocks(starts, as_of, block_days), as_of)
+        return self._fetch(missing_date_blocks(starts, as_of, block_days), as_of)
 
-    def fetch(self, blocks: DataFrame, run_date: date) -> DataFrame:
-        """Fetch the given blocks, such as ones skipped earlier; return the requests' outcomes.
-
-        The attempts are logged before anything reads them, so no later step can cause a second call.
-        """
-        first_id = (self.attempts().agg(F.max("response_id")).first()[0] or 0) + 1
-        requests = blocks.withColumn("run_date", F.lit(run_date))
-        fetch_blocks(requests, self.client, first_id).write.parquet(self.log_folder, mode="append")
+    def repair(self, locations: DataFrame, run_date: date, block_days: int = BLOCK_DAYS) -> DataFrame:
+        """Ask again for the absent and incomplete days that :meth:`collect` has moved past."""
         self._ingest()
-        return fetch_outcomes(self.attempts().where(F.col("response_id") >= first_id), self.client.policy)
+        return self._fetch(repair_blocks(locations, self.history(), block_days), run_date)
 
     def import_csv(self, path: str) -> None:
         """Take over the hours of an existing history file, so that collecting resumes where it ends."""
@@ -72,6 +64,15 @@ class Collector:
         write_labelled_csv(sort_history(self.history()), folder)
         return folder
 
+    def _fetch(self, blocks: DataFrame, run_date: date) -> DataFrame:
+        """The attempts are logged before anything reads them, so no later step can cause a second call."""
+        first_id = (self.attempts().agg(F.max("response_id")).first()[0] or 0) + 1
+        requests = blocks.withColumn("run_date", F.lit(run_date))
+        fetch_blocks(requests, self.client, first_id).write.parquet(self.log_folder, mode="append")
+        self._ingest()
+        return fetch_outcomes(self.attempts().where(F.col("response_id") >= first_id), self.client.policy)
+
     def _ingest(self) -> None:
+        """Also runs before planning, so that what an interrupted run logged is not asked for again."""
         checkpoint = f"{self.folder}/ingest_checkpoint"
         ingest_available(self.spark, self.log_folder, self.history_path, checkpoint, self.client.policy)

@@ -1,0 +1,8 @@
+WITH merged AS MATERIALIZED {{merge_history}}
+SELECT *
+FROM (
+    WITH weather_history AS MATERIALIZED (
+        SELECT row_number() OVER () AS row_id, * REPLACE (observed_at::VARCHAR AS observed_at) FROM merged
+    )
+    SELECT * FROM {{weather_daily_facts}}
+)

@@ -31,11 +31,14 @@ def write_by_year(df: DataFrame, time_column: str, path: str, mode: str = "error
     )
 
 
+def read_history_with_year(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_history` with the column ``year``, a filter on which skips whole folders."""
+    return storage.read_or_empty(spark, path, _STORED_SCHEMA)
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The history at ``path``; empty if nothing has been stored yet."""
-    if not storage.exists(spark, path):
-        return spark.createDataFrame([], HISTORY_SCHEMA)
-    return spark.read.schema(_STORED_SCHEMA).parquet(path).drop("year")
+    return read_history_with_year(spark, path).drop("year")
 
 
 def append_history(batch: DataFrame, path: str, arrival: Sequence[str]) -> None:
@@ -59,7 +62,7 @@ def _stored_near(rows: DataFrame, path: str) -> DataFrame:
     )
     span_count, first_day, last_day = spans.agg(F.count("*"), F.min("first_day"), F.max("last_day")).first()
 
-    stored = rows.sparkSession.read.schema(_STORED_SCHEMA).parquet(path)
+    stored = read_history_with_year(rows.sparkSession, path)
     if span_count == 0:
         return stored.limit(0)
     stored = stored.where(

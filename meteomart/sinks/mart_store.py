@@ -1,15 +1,20 @@
 """The stored mart: the cleaned history and the star, as Parquet tables in one version folder."""
 
+import json
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart import storage
+from meteomart.operators.cleaning import Missing, clean_history
 from meteomart.operators.star import DAILY_MEASURES, Star, aggregate_days, build_star, mart_statistics
 from meteomart.operators.views import mart_objects
 from meteomart.schema import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_SCHEMA
 from meteomart.session import run_together
-from meteomart.sinks.history_store import write_by_year
+from meteomart.sinks.history_store import read_history, read_history_with_year, write_by_year
 
+_RECIPE_FILE = "recipe.json"
 _STAR_SCHEMAS = {
     "location_dim": "location_id long, province_name string, record_count long",
     "date_dim": (
@@ -24,6 +29,15 @@ _STAR_SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """The history store that a mart follows, and how its facts are computed."""
+
+    history_path: str
+    missing: Missing = "zero"
+    float32: bool = False
+
+
 def materialize_mart(clean: DataFrame, root: str, float32: bool = False, keep_existing: bool = False) -> str:
     """Build a new version of the mart at ``root`` from a cleaned history, and return its folder.
 
@@ -37,7 +51,49 @@ def materialize_mart(clean: DataFrame, root: str, float32: bool = False, keep_ex
     folder = storage.next_version(spark, root)
     clean.select(*HISTORY_COLUMNS).sortWithinPartitions(*HISTORY_KEY).write.parquet(f"{folder}/raw_weather")
     # Reading twelve Parquet columns back is cheaper than parsing the source a second time.
-    star = build_star(aggregate_days(open_raw_weather(spark, folder), float32))
+    _finish_version(aggregate_days(open_raw_weather(spark, folder), float32), folder)
+    return folder
+
+
+def refresh_mart(spark: SparkSession, recipe: Recipe, root: str) -> str:
+    """Bring the mart at ``root`` up to date with a history store, and return the current version's folder.
+
+    The store only ever gains rows, so a year whose row count matches the facts has not changed, and counting
+    needs only Parquet footers. A daily refresh therefore reads the hours of one year. The store itself
+    serves as ``raw_weather`` and is not copied. A mart made by another recipe is rebuilt in full.
+    """
+    history = read_history_with_year(spark, recipe.history_path)
+
+    def days_of(hours: DataFrame) -> DataFrame:
+        return aggregate_days(clean_history(hours, recipe.missing), recipe.float32)
+
+    stored_rows = dict(history.groupBy("year").count().collect())
+    if not stored_rows:
+        raise ValueError("The history is empty, so there is no mart to build")
+    previous = storage.latest_version(spark, root)
+    if previous is None or _recipe_of(spark, previous) != recipe:
+        days = days_of(history)
+    else:
+        facts, year = open_star(spark, previous).weather_daily_facts.drop("location_id"), F.year("date_key")
+        counted_rows = dict(facts.groupBy(year).agg(F.sum("record_count")).collect())
+        if counted_rows == stored_rows:
+            return previous
+        unchanged = [number for number, rows in stored_rows.items() if counted_rows.get(number) == rows]
+        days = facts.where(year.isin(unchanged)).unionByName(days_of(history.where(~F.col("year").isin(unchanged))))
+
+    folder = storage.next_version(spark, root)
+    storage.write_text(spark, f"{folder}/{_RECIPE_FILE}", json.dumps(asdict(recipe)))
+    _finish_version(days, folder)
+    return folder
+
+
+def _recipe_of(spark: SparkSession, folder: str) -> Recipe | None:
+    path = f"{folder}/{_RECIPE_FILE}"
+    return Recipe(**json.loads(storage.read_text(spark, path))) if storage.exists(spark, path) else None
+
+
+def _finish_version(days: DataFrame, folder: str) -> None:
+    spark, star = days.sparkSession, build_star(days)
     run_together(
         spark,
         lambda: star.location_dim.write.parquet(f"{folder}/location_dim"),
@@ -45,7 +101,6 @@ def materialize_mart(clean: DataFrame, root: str, float32: bool = False, keep_ex
         lambda: write_by_year(star.weather_daily_facts, "date_key", f"{folder}/weather_daily_facts"),
     )
     storage.mark_complete(spark, folder)
-    return folder
 
 
 def current_mart(spark: SparkSession, root: str) -> str:
@@ -57,6 +112,9 @@ def current_mart(spark: SparkSession, root: str) -> str:
 
 
 def open_raw_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned hourly rows. For a mart that follows a store, they are the store's as it is now."""
+    if recipe := _recipe_of(spark, folder):
+        return clean_history(read_history(spark, recipe.history_path), recipe.missing)
     return spark.read.schema(HISTORY_SCHEMA).parquet(f"{folder}/raw_weather")
 
 

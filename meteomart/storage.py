@@ -3,8 +3,10 @@
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 _VERSION_NAME = re.compile(r"v\d{6,}")
@@ -45,6 +47,25 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, which has no rows until something is first appended to it."""
+    return spark.read.schema(schema).parquet(*([path] if exists(spark, path) else []))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the process that holds the session."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -82,8 +103,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
-    file_system, marker = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")
-    file_system.createNewFile(marker)
+    write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -79,10 +79,6 @@ class RateLimitMonitor:
 
     def periods(self) -> DataFrame:
         """The current counts: for each period, the row stored by the last batch that touched it."""
-        path = f"{self.folder}/periods"
-        if storage.exists(self.spark, path):
-            stored = self.spark.read.schema(_STORED_PERIODS_SCHEMA).parquet(path)
-        else:
-            stored = self.spark.createDataFrame([], _STORED_PERIODS_SCHEMA)
+        stored = storage.read_or_empty(self.spark, f"{self.folder}/periods", _STORED_PERIODS_SCHEMA)
         age = F.row_number().over(Window.partitionBy("period_start").orderBy(F.desc("batch_id")))
         return stored.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch_id")
