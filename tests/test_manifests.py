@@ -27,7 +27,7 @@ def test_the_newest_manifest_is_the_last_by_name(spark):
     ]
     others = dict.fromkeys(look_alikes, manifest())
     buckets = {
-        "a": {MANIFEST: manifest("x", "x", total_chunks=5, total_rows=7), "weather_data/metadata_10.json": "", **others},
+        "a": {MANIFEST: manifest("x", "x", total_chunks=5, total_rows=7), MANIFEST.replace("9", "10"): "", **others},
         "b": others,
         "c": {"weather_data/metadata_": manifest(), MANIFEST: None},
     }
