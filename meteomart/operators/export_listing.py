@@ -40,22 +40,24 @@ def export_folders(listing: DataFrame) -> DataFrame:
     )
     # Dividing by a power of two is exact, and so is adding whole hundredths.
     hundredths = F.rint(F.col("size_bytes") / _BYTES_PER_MB * 100)
-    sizes = (
+    exports = (
         listing.select("size_bytes", once(F.split("file_path", "/")).alias("parts"))
         .where(is_export)
         .select(mart, file_format, parse_date(day), name, hundredths)
         .toDF(*FOLDER_KEY, "name", "hundredths")
         .where(F.isnotnull("export_date"))
-        .groupBy(*FOLDER_KEY)
-        .agg(
-            *(F.max(F.when(F.col("name") == name, F.col("hundredths") / 100)).alias(name) for name in EXPORTED_OBJECTS),
-            (F.sum("hundredths") / 100).alias("total_size_mb"),
-        )
+    )
+    sizes = exports.groupBy(*FOLDER_KEY).agg(
+        *map(_size_of, EXPORTED_OBJECTS), (F.sum("hundredths") / 100).alias("total_size_mb")
     )
     files = F.array_compact(F.array(*map(_file_entry, EXPORTED_OBJECTS)))
     return sizes.select(*FOLDER_KEY, files.alias("files"), "total_size_mb")
 
 
+def _size_of(name: str) -> Column:
+    return (F.max(F.when(F.col("name") == name, F.col("hundredths"))) / 100).alias(name)
+
+
 def _file_entry(name: str) -> Column:
     """The manifest's entry for one object, or null if the folder has no size for it."""
     entry = F.struct(

@@ -26,6 +26,9 @@ _FINEST_SIDE = _DIAMETER / _CELLS_PER_AXIS
 _LEVEL_RATIO = 4.0
 _CELL = ["level", *(f"cell_{axis}" for axis in AXES)]
 
+# The curve is cut into stretches of at most 4,096 sites, which bounds every window and every join key.
+_STRETCH_BITS = 12
+
 
 def nearest_locations(locations: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` nearest other places of each place, however far, ranked from 1.
@@ -83,8 +86,8 @@ def _with_reach(sites: DataFrame, wanted: int) -> DataFrame:
     level = F.greatest(F.ceil(F.log(_LEVEL_RATIO, 2 * F.col("reach") / _FINEST_SIDE)), F.lit(0))
     return (
         sites.withColumn("curve_position", _curve_position(F.col("point")))
-        .repartitionByRange("curve_position")
-        .withColumn("stretch", F.spark_partition_id())
+        .orderBy("curve_position", "province_name")
+        .withColumn("stretch", F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS))
         .withColumn("nearby", F.collect_list("point").over(along_curve))
         .withColumn("reach", reach)
         .withColumn("level", level.cast("int"))
@@ -110,12 +113,13 @@ def _pairs_within_reach(sites: DataFrame) -> DataFrame:
         F.struct("province_name", "lat", "lon", "point").alias("other"),
     )
 
-    # A remote place may look into a cell that holds most of the others. Stretches are of equal size, so
-    # joining on them as well spreads that cell over as many tasks as it deserves.
+    # A remote place may look into a cell that holds most of the others. Joining on the stretch as well
+    # spreads such a cell over as many tasks as it deserves.
     occupied = residents.select(*_CELL, "stretch").distinct()
+    # Spark's size estimates ignore explode, so left to itself it could broadcast far more than it thinks.
     return (
-        probes.join(occupied, _CELL)
-        .join(residents, [*_CELL, "stretch"])
+        probes.join(occupied.hint("merge"), _CELL)
+        .join(residents.hint("merge"), [*_CELL, "stretch"])
         .where(chord(point, F.col("other.point")) <= reach)
     )
 

@@ -67,8 +67,10 @@ def ignored_revisions(history: DataFrame, row_id: str) -> DataFrame:
         .select(*HISTORY_KEY, F.explode(F.array("first_id", "last_id")).alias(row_id))
     )
     measures = nan_to_null(history).select(row_id, F.array(*MEASURE_COLUMNS).alias("measures"))
+    # Spark takes an array for a single value, and without the hint might broadcast the measures.
     return (
-        repeats.join(measures, row_id)
+        repeats.hint("shuffle_hash")
+        .join(measures, row_id)
         .groupBy(*HISTORY_KEY)
         .agg(F.min_by("measures", row_id).alias("kept_value"), F.max_by("measures", row_id).alias("revised_value"))
         .withColumn("field", F.lit(MEASURE_COLUMNS))

@@ -1 +0,0 @@
-"""Queries on the manifests and CSV files in storage buckets."""

@@ -21,12 +21,13 @@ _STORED_SCHEMA = StructType([*HISTORY_SCHEMA, StructField("year", IntegerType())
 def write_by_year(df: DataFrame, time_column: str, path: str, mode: str = "errorifexists") -> None:
     """Write Parquet in year folders, sorted by province and time so that file statistics can skip rows.
 
-    Rebalancing gives a small year one file and splits a large one over as many tasks as it needs.
+    Ranges of equal size split a large year or province over as many tasks as it needs.
     """
+    order = ("year", "province_name", time_column)
     (
         df.withColumn("year", F.year(time_column))
-        .hint("rebalance", "year")
-        .sortWithinPartitions("year", "province_name", time_column)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.parquet(path, mode=mode, partitionBy="year")
     )
 

@@ -67,13 +67,10 @@ class RateLimitMonitor:
         ledger_path = f"{self.folder}/ledger"
         calls = attempts.select(*CALL_KEY, date_key(F.col("received_at")).alias("day"))
         touched = Observation()
-        (
-            calls.hint("rebalance", "day")
-            .observe(touched, F.collect_set(F.col("day").cast("string")).alias("days"))
-            .write.parquet(ledger_path, mode="append", partitionBy="day")
-        )
-        ledger = self.spark.read.schema(calls.schema).parquet(ledger_path)
-        changed = ledger.where(F.col("day").isin(touched.get["days"]))
+        observed = calls.observe(touched, F.collect_set(F.col("day").cast("string")).alias("days"))
+        observed.write.parquet(ledger_path, mode="append", partitionBy="day")
+        day_folders = [f"{ledger_path}/day={day}" for day in touched.get["days"]]
+        changed = self.spark.read.schema(calls.drop("day").schema).parquet(*day_folders)
         counts = count_calls(changed).withColumn("batch_id", F.lit(batch_id).cast("long"))
         counts.write.parquet(f"{self.folder}/periods", mode="append")
 
