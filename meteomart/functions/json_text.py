@@ -2,10 +2,10 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "meteomart_end_of_text"
+_COMPLAINT = "meteomart_complaint"
 
 
 def is_json_object(text: Column) -> Column:
@@ -21,11 +21,26 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(complete, F.lit(False))
 
 
-def parse_json(text: Column, schema: StructType | str) -> Column:
+def parse_json(text: Column, schema: str) -> Column:
     """The object in ``text`` as a struct, or null if there is none. A field of the wrong type is null."""
     return F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
 
 
+def parse_json_entrywise(text: Column, schema: str) -> Column:
+    """Parse valid JSON so that an array entry of the wrong type costs only itself.
+
+    ``from_json`` would give up the entry's whole array. Casting a variant does not, but is six times slower,
+    so it is used only for texts that ``from_json`` complains about.
+    """
+
+    def mended(parsed: Column) -> Column:
+        by_entry = F.try_variant_get(F.try_parse_json(text), "$", f"struct<{schema}>")
+        return F.coalesce(F.when(parsed[_COMPLAINT].isNotNull(), by_entry), parsed.dropFields(_COMPLAINT))
+
+    parsed = F.from_json(text, f"{schema}, {_COMPLAINT} string", {"columnNameOfCorruptRecord": _COMPLAINT})
+    return F.transform(F.array(parsed), mended)[0]
+
+
 def json_integer(value: Column) -> Column:
     """A variant's value if it was written as an integer; null for ``"3"``, ``3.0`` and anything else."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteomart.functions.columns import once
-from meteomart.functions.json_text import parse_json
+from meteomart.functions.json_text import parse_json, parse_json_entrywise
 from meteomart.functions.measures import cast_code
 from meteomart.functions.times import date_key, format_time, parse_date, parse_timestamp
 from meteomart.retry import SUCCESS
@@ -28,7 +28,11 @@ _COLUMN_PREFIX = {"hourly": "", "daily": DAILY_PREFIX}
 
 
 def _body_schema(sections: Iterable[str], with_values: bool) -> str:
-    """The schema of the known fields. Without values, entries are void: counted, but not converted."""
+    """The schema of the known fields.
+
+    Without values, entries are void: counted but not converted, which takes half the time. Only entries that
+    are themselves arrays or objects, which no reading is, can be miscounted that way.
+    """
 
     def array_type(section: str, field: str) -> str:
         if not with_values:
@@ -87,12 +91,13 @@ def validate_responses(attempts: DataFrame) -> DataFrame:
 
 def _parse_sections(responses: DataFrame, *sections: str) -> DataFrame:
     """Replace ``body`` by one column per section: an array of structs, typed and named as in the history."""
-    parsed = F.from_json("body", _body_schema(sections, with_values=True))
+    parsed = parse_json_entrywise(F.col("body"), _body_schema(sections, with_values=True))
     entries = {f"_{section}": _entries(section) for section in sections}
     return responses.withColumn("_parsed", once(parsed)).withColumns(entries).drop("body", "_parsed")
 
 
 def _entries(section: str) -> Column:
+    """One struct for each entry of the section's ``time``."""
     if section == "hourly":
         columns = [F.transform("_parsed.hourly.time", parse_timestamp).alias("observed_at")]
     else:
@@ -106,7 +111,7 @@ def _entries(section: str) -> Column:
         elif name in CLOCK_COLUMNS:
             values = F.transform(values, format_time)
         columns.append(F.coalesce(values, absent).alias(name))
-    return F.arrays_zip(*columns)
+    return F.slice(F.arrays_zip(*columns), 1, F.array_size(f"_parsed.{section}.time"))
 
 
 def _carried(responses: DataFrame) -> list[str]:

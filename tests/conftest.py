@@ -2,9 +2,21 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 
 from meteomart.session import create_session
 
+# Every example costs a Spark job, so each is a whole batch of inputs, and a failing one is not shrunk.
+settings.register_profile(
+    "spark",
+    max_examples=12,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

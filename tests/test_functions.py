@@ -3,7 +3,7 @@ import json
 from datetime import date, datetime
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -14,9 +14,6 @@ from meteomart.functions.measures import cast_code, parse_number, round_measure
 from meteomart.functions.times import format_time, parse_date, parse_timestamp, period_start
 from tests.builders import table
 
-# Each example is a whole batch of inputs, because each one costs a Spark job.
-few_batches = settings(max_examples=12, deadline=None, derandomize=True, database=None)
-
 
 def evaluate(spark, function, values, data_type="string"):
     rows = table(spark, f"position int, value {data_type}", enumerate(values))
@@ -111,7 +108,6 @@ def test_lines_lose_their_ends_and_blank_ones_vanish(spark, mark):
     check(spark, csv_lines, expected)
 
 
-@few_batches
 @given(st.lists(st.text('",aé \\$', min_size=1, max_size=12), min_size=60, max_size=120))
 def test_fields_agree_with_the_standard_csv_reader(spark, lines):
     check(spark, csv_fields, {line: next(csv.reader([line])) for line in lines})

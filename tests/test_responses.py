@@ -1,6 +1,9 @@
 import json
 from datetime import date, datetime
 
+from hypothesis import example, given
+from hypothesis import strategies as st
+
 from meteomart.operators.responses import attach_daily, decode_daily, decode_hourly, validate_responses
 from meteomart.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 from tests.builders import answer, attempt, attempt_log, table, tuples
@@ -105,6 +108,35 @@ def test_an_hour_gets_the_first_listing_of_its_day_in_its_own_answer(spark):
     ]
 
 
+def test_an_entry_of_the_wrong_type_costs_only_itself(spark):
+    # Deliberately mistyped entries, made up for the test.
+    mistyped = body({"time": [HOUR] * 3, "temperature_2m": [1.5, "n/a", 3], "cloud_cover": 7, "precipitation": [0] * 3})
+    assert tuples(validate_responses(attempt_log(spark, [attempt(body=mistyped)])), "verdict") == [("ok",)]
+    assert tuples(attach_daily(responses(spark, A=mistyped)), "temperature_2m", "cloud_cover", "precipitation") == [
+        (1.5, None, 0),
+        (3, None, 0),
+        (None, None, 0),
+    ]
+
+
+KEYS = st.sampled_from(["hourly", "daily", "time", "temperature_2m", "weather_code", "sunrise"])
+ANY_JSON = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats() | st.sampled_from([HOUR, DAY, ""]),
+    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(KEYS, inner, max_size=3),
+    max_leaves=4,
+)
+ANY_FIELDS = st.dictionaries(KEYS, ANY_JSON, max_size=3)
+
+
+@given(st.lists(st.builds(body, ANY_FIELDS, ANY_FIELDS), min_size=40, max_size=60))
+@example([body({"weather_code": [[], None]})])
+def test_no_body_fails_the_job_and_an_accepted_one_gives_a_row_per_hour(spark, bodies):
+    log = attempt_log(spark, [attempt(body=text) for text in bodies])
+    accepted = validate_responses(log).where("verdict = 'ok'")
+    rows = attach_daily(log.join(accepted, "response_id", "left_semi"))
+    assert tuples(rows.groupBy("response_id").count()) == tuples(accepted, "response_id", "hourly_entries")
+
+
 def test_a_whole_year_is_decoded(spark):
     rows = attach_daily(responses(spark, A=answer(date(2024, 1, 1), date(2024, 12, 31))))
     assert rows.where("daily_weather_code = 61").count() == 2 * 366
