@@ -17,6 +17,7 @@ from meteomart.jobs.collect import Collector
 from meteomart.operators.backlog import FIRST_DATE
 from meteomart.operators.export_listing import FORMATS
 from meteomart.operators.outcomes import collector_run_report
+from meteomart.plans.catalogue import ready_made_queries
 from meteomart.schema import GAZETTEER_SCHEMA, PLACE_NAME_SCHEMA
 from meteomart.session import create_session
 from meteomart.sinks import exports, mart_store
@@ -59,7 +60,7 @@ def _import_csv(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> int:
-    client = ArchiveClient(HttpTransport(args.url), workers=args.workers, pause_seconds=args.pause)
+    client = ArchiveClient(HttpTransport(args.url), workers=args.workers, requests_per_minute=args.rate)
     collector = Collector(spark, args.store, client)
     locations = _saved_locations(spark, args.locations)
     if args.repair:
@@ -71,6 +72,13 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if run is None or run.is_complete else EXIT_INCOMPLETE
 
 
+def _monitor(spark: SparkSession, args: argparse.Namespace) -> int:
+    periods = Collector(spark, args.store).call_periods()
+    for period in periods.orderBy("period_start", ascending=False).take(args.last):
+        _report(period.asDict())
+    return 0
+
+
 def _publish_csv(spark: SparkSession, args: argparse.Namespace) -> int:
     _report({"folder": Collector(spark, args.store).publish_csv(args.csv)})
     return 0
@@ -105,6 +113,12 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> int:
     return EXIT_INCOMPLETE if any(result.status == "failed" for result in results) else 0
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> int:
+    ready_made_queries()[args.name](spark, args.tables).write.parquet(args.output)
+    _report({"folder": args.output})
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     today = datetime.now(ZoneInfo(TIME_ZONE)).date()
     parser = argparse.ArgumentParser(prog="meteomart", description="Hourly weather history and its data mart.")
@@ -135,7 +149,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--repair", action="store_true", help="fetch holes in the history instead of new days")
     sub.add_argument("--url", default=ARCHIVE_URL)
     sub.add_argument("--workers", type=int, default=ArchiveClient.workers, help="calls under way at once")
-    sub.add_argument("--pause", type=float, default=ArchiveClient.pause_seconds, help="seconds before a request")
+    sub.add_argument("--rate", type=float, default=ArchiveClient.requests_per_minute, help="requests per minute")
+
+    sub = command("monitor", _monitor, "update the counts of calls per quarter hour and show the latest")
+    sub.add_argument("--store", required=True, help=store_help)
+    sub.add_argument("--last", type=int, default=8, help="how many periods to show")
 
     sub = command("publish-csv", _publish_csv, "write the history as sorted, labelled CSV")
     sub.add_argument("--store", required=True, help=store_help)
@@ -165,6 +183,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--formats", nargs="+", choices=FORMATS, default=FORMATS)
     sub.add_argument("--date", type=date.fromisoformat, default=today)
     sub.add_argument("--facts-only", action="store_true")
+
+    sub = command("query", _query, "run a ready-made query and write its result as Parquet")
+    sub.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
+    sub.add_argument("--tables", required=True, help="folder of the input tables")
+    sub.add_argument("--output", required=True, help="new folder for the result")
     return parser
 
 

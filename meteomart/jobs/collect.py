@@ -17,6 +17,7 @@ from meteomart.sinks.labelled_csv import write_labelled_csv
 from meteomart.sources.archive import ArchiveClient, fetch_blocks
 from meteomart.sources.labelled_csv import read_history_csv
 from meteomart.streaming.ingest import ingest_available
+from meteomart.streaming.rate_limits import RateLimitMonitor
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,12 @@ class Collector:
         self._ingest()
         return self._fetch(repair_blocks(locations, self.history(), block_days), run_date)
 
+    def call_periods(self) -> DataFrame:
+        """Bring the rate-limit monitor up to date with the log, and return its counts per quarter hour."""
+        monitor = RateLimitMonitor(self.spark, f"{self.folder}/monitor")
+        monitor.catch_up(self.log_folder)
+        return monitor.periods()
+
     def import_csv(self, path: str) -> None:
         """Take over the hours of an existing history file, so that collecting resumes where it ends."""
         append_history(read_history_csv(self.spark, path, with_arrival=True), self.history_path, ["arrival"])

@@ -1,12 +1,29 @@
-"""The SQL statements that lie beside the queries."""
+"""Finding the ready-made queries and the SQL statements that lie beside them."""
 
+import importlib
+import inspect
 import re
+from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+_FOLDER = Path(__file__).parent
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every function defined in an area's ``queries`` module that has a statement of its name."""
+    found = {}
+    for path in sorted(_FOLDER.glob("*/*.sql")):
+        module = importlib.import_module(f"{__package__}.{path.parent.name}.queries")
+        function = getattr(module, path.stem, None)
+        if inspect.getmodule(function) is module:
+            found[path.stem] = function
+    return found
+
+
 def statement(name: str) -> str:
-    """The text of ``<name>.sql``, with every ``{{other}}`` in it replaced by that statement as a subquery."""
-    (path,) = Path(__file__).parent.glob(f"*/{name}.sql")
+    """The text of ``<name>.sql``, with every ``{{other}}`` in it replaced by that statement in brackets."""
+    (path,) = _FOLDER.glob(f"*/{name}.sql")
     return _INCLUDE.sub(lambda found: f"(\n{statement(found[1])})", path.read_text(encoding="utf-8"))

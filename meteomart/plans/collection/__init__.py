@@ -1 +0,0 @@
-"""Queries on what the collector has to ask for and what the archive answered."""

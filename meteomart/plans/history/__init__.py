@@ -1 +0,0 @@
-"""Queries that clean, merge and copy the hourly history."""

@@ -1 +0,0 @@
-"""Queries that build, describe and export the mart."""

@@ -1 +0,0 @@
-"""Queries on place names and coordinates."""

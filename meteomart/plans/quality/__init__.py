@@ -1 +0,0 @@
-"""Queries that find holes and dirt in the history before they reach a dashboard."""

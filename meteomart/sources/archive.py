@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meteomart.retry import DEFAULT_POLICY, RATE_LIMITED, RetryPolicy
-from meteomart.schema import ATTEMPT_SCHEMA, DAILY_LABELS, HOURLY_LABELS
+from meteomart.schema import ATTEMPT_SCHEMA, DAILY_LABELS, HOURLY_LABELS, REQUEST_KEY
 
 # The public archive, the zone of its wall-clock times and the units that the CSV labels promise.
 ARCHIVE_URL = "https://archive-api.open-meteo.com/v1/archive"
@@ -67,19 +67,20 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class ArchiveClient:
-    """How to reach the archive: the transport, the retry rules and how many calls may be under way at once."""
+    """How to reach the archive. Its rate limit applies to the whole cluster, so ``workers`` tasks share one rate."""
 
     transport: Transport = HttpTransport()
     policy: RetryPolicy = DEFAULT_POLICY
-    workers: int = 1
-    pause_seconds: float = 7.5
+    workers: int = 4
+    requests_per_minute: float = 8
     stop_when_exhausted: bool = True
     sleep: Callable[[float], None] = time.sleep
 
     def attempts(self, request: Request) -> Iterator[dict[str, Any]]:
         """Call until a status decides or the attempts run out, yielding a log row for each call."""
         steps = self.policy.wait_steps()
-        wait = self.pause_seconds
+        # The pause before a request varies so that workers do not call in bursts.
+        wait = random.uniform(0.5, 1.5) * 60 * self.workers / self.requests_per_minute
         for attempt in range(1, self.policy.max_attempts + 1):
             self.sleep(wait)
             status, body = self.transport(request, attempt)
@@ -95,11 +96,12 @@ def fetch_blocks(requests: DataFrame, client: ArchiveClient, first_id: int = 1)
     """Ask the archive for each request and return the log of attempts. Write it before using it twice.
 
     ``requests`` has ``run_date``, ``province_name``, ``lat``, ``lon``, ``block_start`` and ``block_end``.
-    The archive's rate limit applies to the whole cluster, so only ``client.workers`` tasks call it, and by
-    default a task gives up its remaining requests once one is exhausted. That is safe because a province's
-    blocks, about one per year, go to one task in date order: no block is fetched while an earlier one was
-    never asked for.
+
+    With ``client.stop_when_exhausted``, a task gives up its remaining requests once one is exhausted. A
+    province's blocks, about one per year, then go to one task in date order, so that no block is fetched
+    while an earlier one was never asked for.
     """
+    spread_by = ["province_name"] if client.stop_when_exhausted else REQUEST_KEY
     arrow_schema = to_arrow_schema(_UNNUMBERED)
     retried = client.policy.wait_steps()
 
@@ -111,7 +113,7 @@ def fetch_blocks(requests: DataFrame, client: ArchiveClient, first_id: int = 1)
                 return
 
     return (
-        requests.repartition(client.workers, "province_name")
+        requests.repartition(client.workers, *spread_by)
         .sortWithinPartitions("province_name", "block_start")
         .mapInArrow(call_archive, _UNNUMBERED)
         .select((F.monotonically_increasing_id() + first_id).alias("response_id"), "*")

@@ -1,26 +1,15 @@
 """Comparing a Spark result with DuckDB's, as typed bags of rows."""
 
-import inspect
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
-from meteomart.plans.buckets import queries as buckets
-from meteomart.plans.collection import queries as collection
-from meteomart.plans.history import queries as history
-from meteomart.plans.mart import queries as mart
-from meteomart.plans.places import queries as places
-from meteomart.plans.quality import queries as quality
+from meteomart.plans.catalogue import ready_made_queries
 from meteomart.sources.tables import TABLE_SCHEMAS
 
-QUERIES = {
-    name: function
-    for module in (places, collection, history, buckets, mart, quality)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and Path(module.__file__).with_name(f"{name}.sql").exists()
-}
+QUERIES = ready_made_queries()
 
 
 def run_sql(sql: str, tables: Path) -> pa.Table:

@@ -27,7 +27,7 @@ def test_from_place_names_to_exports(spark, tmp_path, run, monkeypatch):
     assert run(locate) == (0, {"locations": 1})
     assert run(f"{locate} --names @names.txt --extend @places") == (0, {"locations": 2})
 
-    collect = "collect --store @store --locations @places --first-date 2024-01-01 --as-of 2024-01-04 --pause 0"
+    collect = "collect --store @store --locations @places --first-date 2024-01-01 --as-of 2024-01-04 --rate 1e6"
     monkeypatch.setattr(cli, "HttpTransport", lambda url: ScriptedArchive({("Phú Quốc", 1): [200]}))
     code, report = run(collect)
     assert (code, report["ok_requests"], report["stopped_provinces"]) == (cli.EXIT_INCOMPLETE, 1, 1)
@@ -35,6 +35,9 @@ def test_from_place_names_to_exports(spark, tmp_path, run, monkeypatch):
     code, report = run(collect)
     assert (code, report["requests"]) == (0, 1)
 
+    _, *periods = run("monitor --store @store")
+    assert sum(period["calls"] for period in periods) == 3
+
     _, published = run("publish-csv --store @store --csv @csv")
     csv = published["folder"]
     assert run(f"import-csv --csv {csv} --store @copy") == (0, {"history_rows": 12})
@@ -49,6 +52,11 @@ def test_from_place_names_to_exports(spark, tmp_path, run, monkeypatch):
     assert (code, [result["status"] for result in results]) == (0, ["written"] * 12)
 
 
+def test_a_ready_made_query_is_written_as_parquet(spark, data_folder, run):
+    _, result = run(f"query mart_statistics --tables {data_folder}/sf0.001 --output @result")
+    assert spark.read.parquet(result["folder"]).first().raw_weather_rows > 0
+
+
 def test_collecting_needs_saved_locations(run):
     with pytest.raises(FileNotFoundError, match="locate"):
         run("collect --store @store --locations @places")
