@@ -7,11 +7,12 @@
    is searched in small cells and an island in large ones, and everything within reach is seen.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteomart.functions.geo import AXES, EARTH_RADIUS_KM, chord, great_circle_km, unit_vector
-from meteomart.functions.measures import is_present
 from meteomart.storage import materialize
 
 _DISTANCE_DECIMALS = 3
@@ -34,12 +35,12 @@ def nearest_locations(locations: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` nearest other places of each place, however far, ranked from 1.
 
     Distances are great-circle kilometres to three decimals, and ties go to the name that sorts first.
-    Names must be unique. Places without coordinates take no part.
+    Names must be unique. Places without finite coordinates take no part.
     """
     if count < 1:
         raise ValueError("count must be at least 1")
-    places = locations.where(is_present(F.col("lat")) & is_present(F.col("lon")))
-    places = places.select("province_name", "lat", "lon")
+    is_finite = F.hypot("lat", "lon") < math.inf
+    places = locations.where(is_finite).select("province_name", "lat", "lon")
     # One more than asked for, because a place may find itself among the nearest to its point.
     wanted = count + 1
     sites = materialize(_with_reach(_first_names_per_point(places, wanted), wanted))
@@ -67,13 +68,10 @@ def _first_names_per_point(places: DataFrame, wanted: int) -> DataFrame:
     )
 
 
-def _cell_index(coordinate: Column, level: Column) -> Column:
-    return F.floor((coordinate + 1) / (_FINEST_SIDE * F.pow(_LEVEL_RATIO, level))).cast("int")
-
-
 def _curve_position(point: Column) -> Column:
     """The Z-order position of a point. Reading binary digits as octal spaces them three bits apart."""
-    indexes = (F.least(_cell_index(point[axis], F.lit(0)), F.lit(_CELLS_PER_AXIS - 1)) for axis in AXES)
+    last_cell = F.lit(_CELLS_PER_AXIS - 1)
+    indexes = (F.least(F.floor((point[axis] + 1) / _FINEST_SIDE), last_cell) for axis in AXES)
     x, y, z = (F.conv(F.bin(index), 8, 10).cast("long") for index in indexes)
     return 4 * x + 2 * y + z
 
@@ -97,18 +95,20 @@ def _with_reach(sites: DataFrame, wanted: int) -> DataFrame:
 
 def _pairs_within_reach(sites: DataFrame) -> DataFrame:
     """Pair every point, under its first name, with all sites within its reach."""
-    level, point, reach = F.col("level"), F.col("point"), F.col("reach")
+    point, reach = F.col("point"), F.col("reach")
+    side = _FINEST_SIDE * F.pow(_LEVEL_RATIO, "level")
+    coordinates = {f"cell_{axis}": point[axis] for axis in AXES}
 
     probes = sites.where(F.col("name_rank") == 1).drop("name_rank", "stretch")
-    for axis in AXES:
-        touched = F.sequence(_cell_index(point[axis] - reach, level), _cell_index(point[axis] + reach, level))
-        probes = probes.withColumn(f"cell_{axis}", F.explode(touched))
+    for cell, coordinate in coordinates.items():
+        touched = F.sequence(F.floor((coordinate - reach) / side), F.floor((coordinate + reach) / side))
+        probes = probes.withColumn(cell, F.explode(touched))
 
     # There are twelve levels between the finest cell and the whole Earth.
     levels_in_use = sites.agg(F.collect_set("level")).first()[0]
     residents = sites.withColumn("level", F.explode(F.lit(levels_in_use).cast("array<int>"))).select(
         "level",
-        *(_cell_index(point[axis], level).alias(f"cell_{axis}") for axis in AXES),
+        *(F.floor(coordinate / side).alias(cell) for cell, coordinate in coordinates.items()),
         "stretch",
         F.struct("province_name", "lat", "lon", "point").alias("other"),
     )

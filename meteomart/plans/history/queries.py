@@ -7,7 +7,7 @@ from meteomart import storage
 from meteomart.jobs.load import load_history
 from meteomart.operators import cleaning, labels, merge
 from meteomart.operators.outcomes import FETCH_ORDER, committed_rows
-from meteomart.sinks.jdbc import JdbcTable
+from meteomart.sinks.jdbc import JdbcTable, embedded_database
 from meteomart.sinks.labelled_csv import write_labelled_csv as write_csv
 from meteomart.sources import labelled_csv
 from meteomart.sources.tables import read_table
@@ -98,18 +98,22 @@ def read_history_csv(spark: SparkSession, tables: str) -> DataFrame:
     return labelled_csv.read_history_csv(spark, _as_csv(_history(spark, tables)))
 
 
+def _database_url(spark: SparkSession) -> str:
+    if url := spark.conf.get(JDBC_URL_SETTING, None):
+        return url
+    if not storage.is_local(spark):
+        raise RuntimeError(f"Set {JDBC_URL_SETTING} to a database that all executors can reach.")
+    return embedded_database(spark)
+
+
 def load_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Load the deduplicated history into a database, and give the rows sent and the table's total.
 
     The setting ``spark.meteomart.jdbc.url`` names the database. A local session may leave it out and gets an
-    embedded Derby database, which no other process can reach.
+    embedded one.
     """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    if url is None:
-        if not storage.is_local(spark):
-            raise RuntimeError(f"Set {JDBC_URL_SETTING} to a database that all executors can reach.")
-        url = f"jdbc:derby:{storage.scratch_folder(spark, 'database').removeprefix('file:')}/db;create=true"
-    summary = load_history(spark, _as_csv(dedupe_keep_first(spark, tables)), JdbcTable(url), only_new=True)
+    table = JdbcTable(_database_url(spark))
+    summary = load_history(spark, _as_csv(dedupe_keep_first(spark, tables)), table, only_new=True)
     return spark.createDataFrame(
         [(summary.method, summary.rows_sent, summary.table_rows)], "method string, rows_sent long, table_rows long"
     )

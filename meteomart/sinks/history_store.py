@@ -4,42 +4,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from meteomart import storage
 from meteomart.functions.times import date_key
 from meteomart.operators.cleaning import drop_invalid_timestamps
 from meteomart.operators.merge import dedupe_keep_first, unseen_rows
-from meteomart.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+from meteomart.schema import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_SCHEMA
 
 # A span is a hash and two dates, so this many take a few tens of megabytes when broadcast.
 MAX_BROADCAST_SPANS = 1_000_000
 
-_STORED_SCHEMA = StructType([*HISTORY_SCHEMA, StructField("year", IntegerType())])
+# Spark can skip Parquet row groups by a date but not by a zone-less timestamp, so the date is stored as well.
+_STORED_SCHEMA = StructType([*HISTORY_SCHEMA, StructField("date_key", DateType()), StructField("year", IntegerType())])
 
 
-def write_by_year(df: DataFrame, time_column: str, path: str, mode: str = "errorifexists") -> None:
-    """Write Parquet in year folders, sorted by province and time so that file statistics can skip rows.
+def write_by_year(df: DataFrame, path: str, order: Sequence[str], mode: str = "errorifexists") -> None:
+    """Write Parquet in one folder per year of ``date_key``, sorted so that file statistics can skip rows.
 
     Ranges of equal size split a large year or province over as many tasks as it needs.
     """
-    order = ("year", "province_name", time_column)
     (
-        df.withColumn("year", F.year(time_column))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        df.withColumn("year", F.year("date_key"))
+        .repartitionByRange("year", *order)
+        .sortWithinPartitions("year", *order)
         .write.parquet(path, mode=mode, partitionBy="year")
     )
 
 
-def read_history_with_year(spark: SparkSession, path: str) -> DataFrame:
-    """:func:`read_history` with the column ``year``, a filter on which skips whole folders."""
+def scan_history(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_history` with the columns ``year`` and ``date_key``, filters on which skip folders and files."""
     return storage.read_or_empty(spark, path, _STORED_SCHEMA)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The history at ``path``; empty if nothing has been stored yet."""
-    return read_history_with_year(spark, path).drop("year")
+    return scan_history(spark, path).drop("date_key", "year")
 
 
 def append_history(batch: DataFrame, path: str, arrival: Sequence[str]) -> None:
@@ -48,28 +48,26 @@ def append_history(batch: DataFrame, path: str, arrival: Sequence[str]) -> None:
     Stored rows are never rewritten, and appending a batch again adds nothing, so a job that died can simply
     be run again. The store takes one writer at a time.
     """
-    rows = dedupe_keep_first(drop_invalid_timestamps(batch), arrival).select(*HISTORY_COLUMNS)
+    rows = dedupe_keep_first(drop_invalid_timestamps(batch), arrival)
+    rows = rows.select(*HISTORY_COLUMNS, date_key(F.col("observed_at")).alias("date_key"))
     if storage.exists(batch.sparkSession, path):
         rows = storage.materialize(rows)
         rows = unseen_rows(rows, _stored_near(rows, path))
-    write_by_year(rows, "observed_at", path, mode="append")
+    write_by_year(rows, path, HISTORY_KEY, mode="append")
 
 
 def _stored_near(rows: DataFrame, path: str) -> DataFrame:
     """The stored rows that could share a key with ``rows``, so that a day's batch shuffles no old history."""
-    day, province = date_key(F.col("observed_at")), F.xxhash64("province_name")
+    day, province = F.col("date_key"), F.xxhash64("province_name")
     spans = rows.groupBy(province.alias("province_hash")).agg(
         F.min(day).alias("first_day"), F.max(day).alias("last_day")
     )
     span_count, first_day, last_day = spans.agg(F.count("*"), F.min("first_day"), F.max("last_day")).first()
 
-    stored = read_history_with_year(rows.sparkSession, path)
+    stored = scan_history(rows.sparkSession, path)
     if span_count == 0:
         return stored.limit(0)
-    stored = stored.where(
-        F.col("year").between(first_day.year, last_day.year)
-        & (F.col("observed_at") >= F.lit(first_day.isoformat()).cast("timestamp_ntz"))
-    )
+    stored = stored.where(F.col("year").between(first_day.year, last_day.year) & day.between(first_day, last_day))
     if span_count > MAX_BROADCAST_SPANS:
         return stored
     within_span = (province == F.col("province_hash")) & day.between(F.col("first_day"), F.col("last_day"))

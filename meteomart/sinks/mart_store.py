@@ -12,7 +12,7 @@ from meteomart.operators.star import DAILY_MEASURES, Star, aggregate_days, build
 from meteomart.operators.views import mart_objects
 from meteomart.schema import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_SCHEMA
 from meteomart.session import run_together
-from meteomart.sinks.history_store import read_history, read_history_with_year, write_by_year
+from meteomart.sinks.history_store import read_history, scan_history, write_by_year
 
 _RECIPE_FILE = "recipe.json"
 _STAR_SCHEMAS = {
@@ -62,7 +62,7 @@ def refresh_mart(spark: SparkSession, recipe: Recipe, root: str) -> str:
     needs only Parquet footers. A daily refresh therefore reads the hours of one year. The store itself
     serves as ``raw_weather`` and is not copied. A mart made by another recipe is rebuilt in full.
     """
-    history = read_history_with_year(spark, recipe.history_path)
+    history = scan_history(spark, recipe.history_path)
 
     def days_of(hours: DataFrame) -> DataFrame:
         return aggregate_days(clean_history(hours, recipe.missing), recipe.float32)
@@ -98,7 +98,7 @@ def _finish_version(days: DataFrame, folder: str) -> None:
         spark,
         lambda: star.location_dim.write.parquet(f"{folder}/location_dim"),
         lambda: star.date_dim.write.parquet(f"{folder}/date_dim"),
-        lambda: write_by_year(star.weather_daily_facts, "date_key", f"{folder}/weather_daily_facts"),
+        lambda: write_by_year(star.weather_daily_facts, f"{folder}/weather_daily_facts", ["province_name", "date_key"]),
     )
     storage.mark_complete(spark, folder)
 

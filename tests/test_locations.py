@@ -70,6 +70,13 @@ def test_a_plain_file_of_coordinates_can_be_used(spark, tmp_path, line_end):
     assert tuples(saved_locations(spark, str(path))) == [("Huế", 16.4, 107.5)]
 
 
+@pytest.mark.parametrize("text", ["Tinh_thanh,lon,lat\nHuế,107.5,16.4\n", "Tinh_thanh,lat,lon\nHuế,north,107.5\n"])
+def test_swapped_or_unreadable_coordinates_fail_the_read(spark, tmp_path, text):
+    (tmp_path / "locations.csv").write_text(text, "utf-8")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        saved_locations(spark, str(tmp_path / "locations.csv")).collect()
+
+
 def test_extending_never_moves_a_place_and_a_second_run_adds_nothing(spark, gazetteer, tmp_path):
     saved = table(spark, LOCATION_SCHEMA, [("Saved", 1.23456, 2.0), ("Unlisted", 3.0, 4.0)])
     listed = names(spark, "Saved", "Huế", "Huế", "No latitude")
