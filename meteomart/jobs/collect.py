@@ -1,5 +1,6 @@
 """Bring the stored history up to yesterday. A run can be stopped at any point and started again."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -27,6 +28,7 @@ class Collector:
     spark: SparkSession
     folder: str
     client: ArchiveClient = ArchiveClient()
+    requests_per_task: int = 25
 
     @property
     def history_path(self) -> str:
@@ -72,12 +74,29 @@ class Collector:
         return folder
 
     def _fetch(self, blocks: DataFrame, run_date: date) -> DataFrame:
-        """The attempts are logged before anything reads them, so no later step can cause a second call."""
-        first_id = (self.attempts().agg(F.max("response_id")).first()[0] or 0) + 1
-        requests = blocks.withColumn("run_date", F.lit(run_date))
-        fetch_blocks(requests, self.client, first_id).write.parquet(self.log_folder, mode="append")
+        """Fetch in waves of whole provinces, logging each wave before the next.
+
+        A rate-limited backfill takes hours. This way a lost executor or a killed run repeats the calls of one
+        wave at most, and no later step can cause a second call.
+        """
+        requests = storage.materialize(blocks.withColumn("run_date", F.lit(run_date)))
+        waves = math.ceil(requests.count() / (self.client.workers * self.requests_per_task))
+        run_start = wave_start = self._next_response_id()
+        for wave in range(waves):
+            share = requests.where(F.pmod(F.xxhash64("province_name"), waves) == wave)
+            fetch_blocks(share, self.client, wave_start).write.parquet(self.log_folder, mode="append")
+            exhausted = self._outcomes_from(wave_start).where(F.col("outcome") == "exhausted")
+            if self.client.stop_when_exhausted and not exhausted.isEmpty():
+                break
+            wave_start = self._next_response_id()
         self._ingest()
-        return fetch_outcomes(self.attempts().where(F.col("response_id") >= first_id), self.client.policy)
+        return self._outcomes_from(run_start)
+
+    def _next_response_id(self) -> int:
+        return (self.attempts().agg(F.max("response_id")).first()[0] or 0) + 1
+
+    def _outcomes_from(self, response_id: int) -> DataFrame:
+        return fetch_outcomes(self.attempts().where(F.col("response_id") >= response_id), self.client.policy)
 
     def _ingest(self) -> None:
         """Also runs before planning, so that what an interrupted run logged is not asked for again."""
