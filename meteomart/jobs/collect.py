@@ -84,7 +84,7 @@ class Collector:
         run_start = wave_start = self._next_response_id()
         for wave in range(waves):
             share = requests.where(F.pmod(F.xxhash64("province_name"), waves) == wave)
-            fetch_blocks(share, self.client, wave_start).write.parquet(self.log_folder, mode="append")
+            storage.appending(fetch_blocks(share, self.client, wave_start)).parquet(self.log_folder)
             exhausted = self._outcomes_from(wave_start).where(F.col("outcome") == "exhausted")
             if self.client.stop_when_exhausted and not exhausted.isEmpty():
                 break

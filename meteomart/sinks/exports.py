@@ -68,6 +68,7 @@ def export_facts(star: Star, target: ExportTarget, file_format: str = "parquet")
 
 
 def export_mart(star: Star, target: ExportTarget, file_format: str) -> list[ExportResult]:
+    """Export all six objects. The manifest is written last and lists only those that are complete."""
     spark = star.weather_daily_facts.sparkSession
     results = export_objects(mart_objects(star), target, file_format)
     exported = [result.path.removeprefix(f"{target.root}/") for result in results if result.status != "failed"]
@@ -101,11 +102,11 @@ def _export(name: str, df: DataFrame, path: str, file_format: str) -> ExportResu
     spark = df.sparkSession
     if storage.is_complete(spark, path):
         return ExportResult(name, path, "kept")
-    if storage.list_names(spark, path):
-        return ExportResult(name, path, "failed", "the path holds the remains of an unfinished export")
+    if any(not entry.startswith("_") for entry in storage.list_names(spark, path)):
+        return ExportResult(name, path, "failed", "the path holds files that are not a finished export")
     try:
-        # Appending lets a retry use the empty folder that an aborted write leaves behind.
-        sort_for_export(name, df).write.save(path, file_format, mode="append", **_options(file_format))
+        # Appending lets a retry use the folder that a failed or killed write left without data.
+        storage.appending(sort_for_export(name, df)).save(path, file_format, **_options(file_format))
     except (PySparkException, Py4JJavaError) as error:
         return ExportResult(name, path, "failed", str(error))
     return ExportResult(name, path, "written")

@@ -19,17 +19,13 @@ MAX_BROADCAST_SPANS = 1_000_000
 _STORED_SCHEMA = StructType([*HISTORY_SCHEMA, StructField("date_key", DateType()), StructField("year", IntegerType())])
 
 
-def write_by_year(df: DataFrame, path: str, order: Sequence[str], mode: str = "errorifexists") -> None:
+def append_by_year(df: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write Parquet in one folder per year of ``date_key``, sorted so that file statistics can skip rows.
 
     Ranges of equal size split a large year or province over as many tasks as it needs.
     """
-    (
-        df.withColumn("year", F.year("date_key"))
-        .repartitionByRange("year", *order)
-        .sortWithinPartitions("year", *order)
-        .write.parquet(path, mode=mode, partitionBy="year")
-    )
+    ranges = df.withColumn("year", F.year("date_key")).repartitionByRange("year", *order)
+    storage.appending(ranges.sortWithinPartitions("year", *order)).parquet(path, partitionBy="year")
 
 
 def scan_history(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +49,7 @@ def append_history(batch: DataFrame, path: str, arrival: Sequence[str]) -> None:
     if storage.exists(batch.sparkSession, path):
         rows = storage.materialize(rows)
         rows = unseen_rows(rows, _stored_near(rows, path))
-    write_by_year(rows, path, HISTORY_KEY, mode="append")
+    append_by_year(rows, path, HISTORY_KEY)
 
 
 def _stored_near(rows: DataFrame, path: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Folders on any file system Spark can reach: scratch space, sizes and numbered versions."""
 
 import re
+import secrets
 import tempfile
 import uuid
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -66,6 +67,15 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(*([path] if exists(spark, path) else []))
 
 
+def appending(df: DataFrame) -> DataFrameWriter:
+    """A writer that adds ``df`` to a table, and nothing else.
+
+    All jobs stage their files under the same attempt number by default, so the next one to commit would also
+    publish whatever a killed one left there.
+    """
+    return df.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the process that holds the session."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -68,11 +68,11 @@ class RateLimitMonitor:
         calls = attempts.select(*CALL_KEY, date_key(F.col("received_at")).alias("day"))
         touched = Observation()
         observed = calls.observe(touched, F.collect_set(F.col("day").cast("string")).alias("days"))
-        observed.write.parquet(ledger_path, mode="append", partitionBy="day")
+        storage.appending(observed).parquet(ledger_path, partitionBy="day")
         day_folders = [f"{ledger_path}/day={day}" for day in touched.get["days"]]
         changed = self.spark.read.schema(calls.drop("day").schema).parquet(*day_folders)
         counts = count_calls(changed).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        counts.write.parquet(f"{self.folder}/periods", mode="append")
+        storage.appending(counts).parquet(f"{self.folder}/periods")
 
     def periods(self) -> DataFrame:
         """The current counts: for each period, the row stored by the last batch that touched it."""

@@ -102,7 +102,14 @@ def test_a_failed_object_is_reported_and_a_second_run_finishes_the_export(star,
     assert [result.status for result in exports.export_objects(objects, target, "parquet")] == ["written", "kept"]
 
 
-def test_the_remains_of_a_killed_export_are_neither_added_to_nor_removed(star, target, tmp_path):
+def test_an_export_that_was_killed_before_its_commit_can_be_run_again(spark, star, target):
+    facts = star.weather_daily_facts
+    facts.write.parquet(f"{target.path('weather_daily_facts', 'parquet')}/_temporary/0/task_20240101_0001_m_000000")
+    (result,) = exports.export_facts(star, target)
+    assert tuples(spark.read.parquet(result.path)) == tuples(facts)
+
+
+def test_files_that_are_not_a_finished_export_are_neither_added_to_nor_removed(star, target, tmp_path):
     part = tmp_path / "mart/csv/2025-01-10/weather_daily_facts.csv/part-0.csv"
     part.parent.mkdir(parents=True)
     part.write_text("date_key")

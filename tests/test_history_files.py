@@ -93,3 +93,11 @@ def test_the_store_takes_only_new_hours_and_rewrites_nothing(spark, tmp_path, mo
     assert stored == [(1, "A"), (1, "A"), (1, None), (2, "A"), (2, "B"), (2, None)]
     assert first_files < set(store.rglob("*.parquet"))
     assert {folder.name for folder in store.glob("year=*")} == {"year=2000", "year=2023", "year=2024"}
+
+
+def test_what_a_killed_append_left_uncommitted_does_not_enter_the_store(spark, tmp_path):
+    batch = raw_history(spark, ("A", "2024-01-01 00:00"))
+    # This is where Hadoop keeps the output of a finished task until its job commits.
+    append_history(batch, str(tmp_path / "_temporary" / "0" / "task_20240101_0001_m_000000"), ["row_id"])
+    append_history(batch, str(tmp_path), ["row_id"])
+    assert read_history(spark, str(tmp_path)).count() == 1
