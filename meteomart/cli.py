@@ -92,6 +92,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
+    if args.store and args.bucket:
+        raise ValueError("--bucket goes with --csv, not with --store")
     if args.store:
         history_path = qualified(spark, Collector(spark, args.store).history_path)
         recipe = mart_store.Recipe(history_path, args.missing, args.float32)
@@ -104,8 +106,9 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> int:
-    star = mart_store.open_star(spark, mart_store.current_mart(spark, args.mart))
-    target = exports.ExportTarget(args.exports, args.name, args.date)
+    mart_path = qualified(spark, mart_store.current_mart(spark, args.mart))
+    star = mart_store.open_star(spark, mart_path)
+    target = exports.ExportTarget(args.exports, args.name, args.date, mart_path)
     export = exports.export_facts if args.facts_only else exports.export_mart
     results = [result for file_format in args.formats for result in export(star, target, file_format)]
     for result in results:

@@ -29,7 +29,10 @@ def read_uploaded_history(spark: SparkSession, bucket: str, allow_partial: bool
         return None
     files = read_bucket(spark, bucket)
     audit = audit_manifest_chunks(files).first()
-    if audit is None or audit.found_rows == 0:
+    if audit is None:
+        return None
+    if audit.found_rows == 0:
+        log.warning("The newest upload gives no rows: %s", audit.asDict())
         return None
     if not audit.is_complete:
         if not allow_partial:

@@ -125,14 +125,14 @@ def refresh_mart(spark: SparkSession, tables: str) -> DataFrame:
     return mart_store.open_star(spark, mart_store.refresh_mart(spark, recipe, root)).weather_daily_facts
 
 
-def _export_target(spark: SparkSession) -> exports.ExportTarget:
-    return exports.ExportTarget(scratch_folder(spark, "exports"), "weather", date.today())
+def _export_target(spark: SparkSession, tables: str) -> exports.ExportTarget:
+    return exports.ExportTarget(scratch_folder(spark, "exports"), "weather", date.today(), mart_path=tables)
 
 
 def _exported_rows(spark: SparkSession, tables: str, file_format: str) -> DataFrame:
     mart = _star(spark, tables)
     schemas = {name: df.schema for name, df in views.mart_objects(mart).items()}
-    results = exports.raise_on_failure(exports.export_mart(mart, _export_target(spark), file_format))
+    results = exports.raise_on_failure(exports.export_mart(mart, _export_target(spark, tables), file_format))
     return union_batches(
         *(
             exports.read_export(spark, result.path, file_format, schemas[result.name]).agg(
@@ -156,7 +156,7 @@ def export_csv(spark: SparkSession, tables: str) -> DataFrame:
 def export_facts(spark: SparkSession, tables: str) -> DataFrame:
     """Export only the facts, and read them back."""
     mart = _star(spark, tables)
-    (result,) = exports.raise_on_failure(exports.export_facts(mart, _export_target(spark), "parquet"))
+    (result,) = exports.raise_on_failure(exports.export_facts(mart, _export_target(spark, tables), "parquet"))
     return exports.read_export(spark, result.path, "parquet", mart.weather_daily_facts.schema)
 
 

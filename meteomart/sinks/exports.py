@@ -29,9 +29,16 @@ MANIFEST_SCHEMA = (
 
 @dataclass(frozen=True)
 class ExportTarget:
+    """Where an export goes. ``mart_path`` names the version of the mart that it comes from."""
+
     root: str
     mart_name: str
     export_date: date
+    mart_path: str
+
+    def __post_init__(self) -> None:
+        if not self.mart_name or "/" in self.mart_name:
+            raise ValueError(f"The mart's name must be one folder name, not {self.mart_name!r}")
 
     def folder(self, file_format: str) -> str:
         if file_format not in FORMATS:
@@ -44,7 +51,7 @@ class ExportTarget:
 
 @dataclass(frozen=True)
 class ExportResult:
-    """``kept`` means that an earlier export of the same date had already finished this object."""
+    """``kept`` means that an earlier export of the same mart and date had already finished this object."""
 
     name: str
     path: str
@@ -77,7 +84,7 @@ def export_mart(star: Star, target: ExportTarget, file_format: str) -> list[Expo
         listing = list_export_folder(spark, target.root, target.folder(file_format))
         manifest = export_folders(listing.where(F.col("file_path").isin(exported)))
         write_manifests(
-            manifest.withColumn("exported_at", F.lit(now.isoformat())),
+            manifest.withColumns({"exported_at": F.lit(now.isoformat()), "mart_path": F.lit(target.mart_path)}),
             f"{target.root}/{target.mart_name}/manifest_{file_format}_{now:%Y%m%d_%H%M%S_%f}.json",
         )
     return results
@@ -86,6 +93,7 @@ def export_mart(star: Star, target: ExportTarget, file_format: str) -> list[Expo
 def export_objects(objects: Mapping[str, DataFrame], target: ExportTarget, file_format: str) -> list[ExportResult]:
     """Write the objects side by side. One that fails is reported and does not stop the others."""
     spark = next(iter(objects.values())).sparkSession
+    _claim_folder(spark, target, file_format)
     writes = (partial(_export, name, df, target.path(name, file_format), file_format) for name, df in objects.items())
     return run_together(spark, *writes)
 
@@ -98,12 +106,23 @@ def raise_on_failure(results: list[ExportResult]) -> list[ExportResult]:
     return results
 
 
+def _claim_folder(spark: SparkSession, target: ExportTarget, file_format: str) -> None:
+    """Tie the dated folder to one version of the mart, since location ids may differ between versions."""
+    marker = f"{target.folder(file_format)}/_MART_PATH"
+    if not storage.exists(spark, marker):
+        storage.write_text(spark, marker, target.mart_path)
+    elif (earlier := storage.read_text(spark, marker)) != target.mart_path:
+        raise FileExistsError(
+            f"{target.folder(file_format)} holds an export of {earlier}; remove it, or use another name or date"
+        )
+
+
 def _export(name: str, df: DataFrame, path: str, file_format: str) -> ExportResult:
     spark = df.sparkSession
     if storage.is_complete(spark, path):
         return ExportResult(name, path, "kept")
     if any(not entry.startswith("_") for entry in storage.list_names(spark, path)):
-        return ExportResult(name, path, "failed", "the path holds files that are not a finished export")
+        return ExportResult(name, path, "failed", "the path holds files of an unfinished export; remove them first")
     try:
         # Appending lets a retry use the folder that a failed or killed write left without data.
         storage.appending(sort_for_export(name, df)).save(path, file_format, **_options(file_format))

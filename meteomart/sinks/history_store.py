@@ -19,13 +19,13 @@ MAX_BROADCAST_SPANS = 1_000_000
 _STORED_SCHEMA = StructType([*HISTORY_SCHEMA, StructField("date_key", DateType()), StructField("year", IntegerType())])
 
 
-def append_by_year(df: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Write Parquet in one folder per year of ``date_key``, sorted so that file statistics can skip rows.
+def arrange_by_year(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the ``year`` of ``date_key`` to partition files by, and sort so that their statistics can skip rows.
 
     Ranges of equal size split a large year or province over as many tasks as it needs.
     """
     ranges = df.withColumn("year", F.year("date_key")).repartitionByRange("year", *order)
-    storage.appending(ranges.sortWithinPartitions("year", *order)).parquet(path, partitionBy="year")
+    return ranges.sortWithinPartitions("year", *order)
 
 
 def scan_history(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +49,7 @@ def append_history(batch: DataFrame, path: str, arrival: Sequence[str]) -> None:
     if storage.exists(batch.sparkSession, path):
         rows = storage.materialize(rows)
         rows = unseen_rows(rows, _stored_near(rows, path))
-    append_by_year(rows, path, HISTORY_KEY)
+    storage.appending(arrange_by_year(rows, HISTORY_KEY)).parquet(path, partitionBy="year")
 
 
 def _stored_near(rows: DataFrame, path: str) -> DataFrame:

@@ -12,9 +12,8 @@ from meteomart.operators.star import DAILY_MEASURES, Star, aggregate_days, build
 from meteomart.operators.views import mart_objects
 from meteomart.schema import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_SCHEMA
 from meteomart.session import run_together
-from meteomart.sinks.history_store import append_by_year, read_history, scan_history
+from meteomart.sinks.history_store import arrange_by_year, read_history, scan_history
 
-_FACT_ORDER = ("province_name", "date_key")
 _RECIPE_FILE = "recipe.json"
 _STAR_SCHEMAS = {
     "location_dim": "location_id long, province_name string, record_count long",
@@ -95,11 +94,12 @@ def _recipe_of(spark: SparkSession, folder: str) -> Recipe | None:
 
 def _finish_version(days: DataFrame, folder: str) -> None:
     spark, star = days.sparkSession, build_star(days)
+    facts = arrange_by_year(star.weather_daily_facts, ["province_name", "date_key"])
     run_together(
         spark,
         lambda: star.location_dim.write.parquet(f"{folder}/location_dim"),
         lambda: star.date_dim.write.parquet(f"{folder}/date_dim"),
-        lambda: append_by_year(star.weather_daily_facts, f"{folder}/weather_daily_facts", _FACT_ORDER),
+        lambda: facts.write.parquet(f"{folder}/weather_daily_facts", partitionBy="year"),
     )
     storage.mark_complete(spark, folder)
 

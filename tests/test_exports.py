@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -68,7 +69,7 @@ def star(spark):
 
 @pytest.fixture
 def target(tmp_path):
-    return exports.ExportTarget(str(tmp_path), "mart", date(2025, 1, 10))
+    return exports.ExportTarget(str(tmp_path), "mart", date(2025, 1, 10), "marts/v000001")
 
 
 @pytest.mark.parametrize(("export", "file_format"), [(exports.export_parquet, "parquet"), (exports.export_csv, "csv")])
@@ -81,13 +82,14 @@ def test_an_export_holds_six_objects_and_a_manifest(spark, star, target, tmp_pat
 
     (folder,) = tmp_path.glob(f"mart/manifest_{file_format}_*.json")
     (manifest,) = manifests_in(folder)
+    assert manifest["mart_path"] == target.mart_path
     assert [f"{tmp_path}/{entry['file']}" for entry in manifest["files"]] == [result.path for result in results]
 
 
 def test_the_facts_alone_are_exported_without_a_manifest(star, target, tmp_path):
     exports.export_facts(star, target, "csv")
     assert [path.name for path in tmp_path.glob("mart/*")] == ["csv"]
-    assert [path.name for path in tmp_path.glob("mart/csv/*/*")] == ["weather_daily_facts.csv"]
+    assert [path.name for path in tmp_path.glob("mart/csv/*/*.csv")] == ["weather_daily_facts.csv"]
     with pytest.raises(ValueError, match="xlsx"):
         exports.export_facts(star, target, "xlsx")
 
@@ -102,6 +104,17 @@ def test_a_failed_object_is_reported_and_a_second_run_finishes_the_export(star,
     assert [result.status for result in exports.export_objects(objects, target, "parquet")] == ["written", "kept"]
 
 
+def test_one_dated_folder_never_mixes_two_versions_of_the_mart(star, target):
+    exports.export_facts(star, target)
+    with pytest.raises(FileExistsError, match="v000001"):
+        exports.export_parquet(star, replace(target, mart_path="marts/v000002"))
+
+
+def test_a_mart_name_is_one_folder(target):
+    with pytest.raises(ValueError, match="one folder"):
+        replace(target, mart_name="team/weather")
+
+
 def test_an_export_that_was_killed_before_its_commit_can_be_run_again(spark, star, target):
     facts = star.weather_daily_facts
     facts.write.parquet(f"{target.path('weather_daily_facts', 'parquet')}/_temporary/0/task_20240101_0001_m_000000")
