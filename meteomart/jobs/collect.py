@@ -1,6 +1,7 @@
 """Bring the stored history up to yesterday. A run can be stopped at any point and started again."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,7 +12,7 @@ from meteomart import storage
 from meteomart.operators.backlog import BLOCK_DAYS, FIRST_DATE, missing_date_blocks, resume_dates
 from meteomart.operators.cleaning import sort_history
 from meteomart.operators.gaps import repair_blocks
-from meteomart.operators.outcomes import fetch_outcomes
+from meteomart.operators.outcomes import FETCH_ORDER, committable_blocks, fetch_outcomes, fetched_rows
 from meteomart.schema import ATTEMPT_SCHEMA
 from meteomart.sinks.history_store import append_history, read_history
 from meteomart.sinks.labelled_csv import write_labelled_csv
@@ -55,7 +56,12 @@ class Collector:
     def repair(self, locations: DataFrame, run_date: date, block_days: int = BLOCK_DAYS) -> DataFrame:
         """Ask again for the absent and incomplete days that :meth:`collect` has moved past."""
         self._ingest()
-        return self._fetch(repair_blocks(locations, self.history(), block_days), run_date)
+        outcomes = self._fetch(repair_blocks(locations, self.history(), block_days), run_date)
+        # Ingesting held back the blocks after a failed one, but behind the last date they can hide no gap.
+        held_back = committable_blocks(outcomes).where(F.col("action") == "retry")
+        run = self.attempts().where(F.col("run_date") == run_date)
+        append_history(fetched_rows(run, held_back), self.history_path, FETCH_ORDER)
+        return outcomes
 
     def call_periods(self) -> DataFrame:
         """Bring the rate-limit monitor up to date with the log, and return its counts per quarter hour."""
@@ -79,12 +85,9 @@ class Collector:
         A rate-limited backfill takes hours. This way a lost executor or a killed run repeats the calls of one
         wave at most, and no later step can cause a second call.
         """
-        requests = storage.materialize(blocks.withColumn("run_date", F.lit(run_date)))
-        waves = math.ceil(requests.count() / (self.client.workers * self.requests_per_task))
         run_start = wave_start = self._next_response_id()
-        for wave in range(waves):
-            share = requests.where(F.pmod(F.xxhash64("province_name"), waves) == wave)
-            storage.appending(fetch_blocks(share, self.client, wave_start)).parquet(self.log_folder)
+        for wave in self._waves(blocks.withColumn("run_date", F.lit(run_date))):
+            storage.appending(fetch_blocks(wave, self.client, wave_start)).parquet(self.log_folder)
             exhausted = self._outcomes_from(wave_start).where(F.col("outcome") == "exhausted")
             if self.client.stop_when_exhausted and not exhausted.isEmpty():
                 break
@@ -92,6 +95,17 @@ class Collector:
         self._ingest()
         return self._outcomes_from(run_start)
 
+    def _waves(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """Ranges of provinces with about ``requests_per_task`` requests for each worker."""
+        requests = storage.materialize(requests)
+        count = math.ceil(requests.count() / (self.client.workers * self.requests_per_task))
+        if count == 0:
+            return
+        ranges = requests.repartitionByRange(count, "province_name")
+        numbered = storage.materialize(ranges.withColumn("wave", F.spark_partition_id()))
+        for wave in range(numbered.agg(F.max("wave")).first()[0] + 1):
+            yield numbered.where(F.col("wave") == wave)
+
     def _next_response_id(self) -> int:
         return (self.attempts().agg(F.max("response_id")).first()[0] or 0) + 1
 

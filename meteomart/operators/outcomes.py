@@ -112,8 +112,12 @@ def usable_responses(attempts: DataFrame, outcomes: DataFrame) -> DataFrame:
     return attempts.where(F.col("http_status") == SUCCESS).join(deciding, "response_id", "left_semi")
 
 
+def fetched_rows(attempts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The history rows of :func:`usable_responses`, with the columns of ``FETCH_ORDER``."""
+    return attach_daily(usable_responses(attempts, outcomes).select(*REQUEST_KEY, "body"))
+
+
 def committed_rows(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The history rows of all committable blocks in the log, with the columns of ``FETCH_ORDER``."""
+    """The :func:`fetched_rows` of all committable blocks in the log."""
     blocks = committable_blocks(fetch_outcomes(attempts, policy))
-    responses = usable_responses(attempts, blocks.where(F.col("action") == "commit"))
-    return attach_daily(responses.select(*REQUEST_KEY, "body"))
+    return fetched_rows(attempts, blocks.where(F.col("action") == "commit"))

@@ -113,7 +113,7 @@ def fetch_blocks(requests: DataFrame, client: ArchiveClient, first_id: int = 1)
                 return
 
     return (
-        requests.repartition(client.workers, *spread_by)
+        requests.repartitionByRange(client.workers, *spread_by)
         .sortWithinPartitions("province_name", "block_start")
         .mapInArrow(call_archive, _UNNUMBERED)
         .select((F.monotonically_increasing_id() + first_id).alias("response_id"), "*")
