@@ -1,4 +1,7 @@
-"""Finding coordinates for place names in a gazetteer. Names match exactly, and repeats count once."""
+"""Finding coordinates for place names in a gazetteer, which has one row per ``query_text``.
+
+Names match exactly, and repeats count once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +45,7 @@ def add_locations(
     A saved place keeps its coordinates whatever the gazetteer says, because moving it would splice the
     weather of two points into one history.
     """
-    new_names = names.select("province_name").join(saved, "province_name", "left_anti")
+    new_names = names.select("province_name").distinct().join(saved, "province_name", "left_anti")
     status = F.when(F.col("lat").isNull(), "not_found").otherwise("added")
     new_places = look_up(new_names, gazetteer, country).withColumn("status", status)
     return saved.select("province_name", "lat", "lon", F.lit("saved").alias("status")).unionByName(new_places)

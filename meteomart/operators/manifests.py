@@ -12,6 +12,7 @@ from meteomart.functions.csv_text import csv_lines
 from meteomart.functions.json_text import json_integer, json_string, parse_json
 from meteomart.functions.measures import zero_if_null
 from meteomart.operators.history_files import parse_history_files
+from meteomart.operators.lookups import as_lookup
 
 # Where a bucket keeps its manifests and its single history file.
 MANIFEST_FOLDER = "weather_data"
@@ -120,8 +121,7 @@ def listed_chunks(files: DataFrame) -> DataFrame:
 
 
 def _read_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    # Spark takes every string for a short one, and without the hint might broadcast or sort the texts.
-    texts = files.join(chosen.hint("shuffle_hash"), _FILE_KEY)
+    texts = files.join(as_lookup(chosen), _FILE_KEY)
     return parse_history_files(texts.select(*_FILE_KEY, "chunk_index", "file_text"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart import storage
-from meteomart.operators.manifests import MANIFEST_PREFIX, listed_chunks
+from meteomart.operators.manifests import MANIFEST_FOLDER, MANIFEST_PREFIX, listed_chunks
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,25 +16,26 @@ def _path_below(spark: SparkSession, root: str) -> Column:
 
 
 def read_bucket(spark: SparkSession, root: str) -> DataFrame:
-    """The manifests of the bucket at ``root`` and the chunks that the newest one lists, with their text.
+    """The newest manifest of the bucket at ``root`` and at least the chunks that it lists, with their text.
 
-    A bucket keeps the chunks of every earlier upload, so the listing is narrowed before any chunk is opened.
+    A bucket keeps the chunks of every earlier upload. Those of one upload are named alike, so only the files
+    from its first to its last are opened.
     """
-    uri = F.col("_metadata.file_path")
+    uri, path = F.col("_metadata.file_path"), _path_below(spark, root).alias("file_path")
     scan = _scan(spark, root)
+    listing = scan.select(uri.alias("uri"), path)
+
+    def span_of(listed: DataFrame) -> Column:
+        return uri.between(*listed.agg(F.min("uri"), F.max("uri")).first())
 
     def files(wanted: Column) -> DataFrame:
-        return scan.where(wanted).select(
-            F.lit(root).alias("bucket_name"),
-            _path_below(spark, root).alias("file_path"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
-        )
-
-    is_manifest = F.col("_metadata.file_name").startswith(MANIFEST_PREFIX)
-    listing = scan.select(uri.alias("uri"), _path_below(spark, root).alias("file_path"))
+        text = F.try_validate_utf8(F.col("content").cast("string"))
+        return scan.where(wanted).select(F.lit(root).alias("bucket_name"), path, text.alias("file_text"))
+
+    newest = max(storage.matching_files(spark, f"{root}/{MANIFEST_FOLDER}/{MANIFEST_PREFIX}*"), default="")
+    is_manifest = span_of(listing.where(F.col("file_path") == f"{MANIFEST_FOLDER}/{newest}"))
     chunks = listing.join(listed_chunks(files(is_manifest)), "file_path", "left_semi")
-    # Only names are collected, and only some of those that Spark's own file index already holds.
-    return files(is_manifest | uri.isin([chunk.uri for chunk in chunks.collect()]))
+    return files(is_manifest | span_of(chunks))
 
 
 def list_export_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:

@@ -42,6 +42,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files that match a glob pattern, including the empty ones that Spark's readers skip."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(hadoop_path) if status.isFile()]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     file_system, hadoop_path = _resolve(spark, path)

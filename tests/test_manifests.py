@@ -4,6 +4,7 @@ from datetime import datetime
 import pytest
 
 from meteomart.jobs.build import IncompleteUpload, read_best_history
+from meteomart.operators import lookups
 from meteomart.operators.manifests import (
     audit_manifest_chunks,
     latest_manifest,
@@ -12,6 +13,7 @@ from meteomart.operators.manifests import (
 )
 from meteomart.sources.folders import read_bucket
 from tests.builders import bucket_files, manifest, tuples
+from tests.physical import plan_of
 
 MANIFEST = "weather_data/metadata_9.json"
 
@@ -84,7 +86,9 @@ def test_the_audit_counts_every_entry_as_listed(spark):
     ]
 
 
-def test_each_chunk_is_read_by_its_own_header(spark):
+@pytest.mark.parametrize("broadcast_limit", [lookups.MAX_BROADCAST_BYTES, 0])
+def test_each_chunk_is_read_by_its_own_header(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", broadcast_limit)
     # Deliberately dirty chunks, made up for the test.
     files = {
         MANIFEST: manifest("a", "absent", "b", "lost", "a"),
@@ -94,6 +98,7 @@ def test_each_chunk_is_read_by_its_own_header(spark):
         "unlisted": chunk("U"),
     }
     rows = read_manifest_chunks(bucket_files(spark, {"bucket": files}))
+    assert ("BroadcastHashJoin" in plan_of(rows)) == (broadcast_limit > 0)
     columns = ("chunk_index", "record_number", "province_name", "weather_code", "temperature_2m", "observed_at")
     assert tuples(rows, *columns) == [
         (0, 1, 'Huế, "old"', None, 20.5, datetime(2024, 1, 1, 5)),
@@ -137,7 +142,16 @@ def test_a_bucket_on_disk_is_preferred_and_old_chunks_are_not_read(spark, tmp_pa
     assert tuples(read_bucket(spark, str(tmp_path / "my bucket")), "file_path") == [(name,) for name in sorted(files)]
 
 
-@pytest.mark.parametrize("files", [{}, {"notes.txt": "x"}, {MANIFEST: "{"}, {MANIFEST: manifest("a"), "a": chunk()}])
+@pytest.mark.parametrize(
+    "files",
+    [
+        {},
+        {"notes.txt": "x"},
+        {MANIFEST: "{"},
+        {MANIFEST: manifest("a"), "a": chunk()},
+        {MANIFEST: "", "weather_data/metadata_1.json": manifest("a", total_rows=1), "a": chunk("stale")},
+    ],
+)
 def test_without_uploaded_rows_the_csv_is_read(spark, tmp_path, files):
     write_files(tmp_path / "my bucket", files)
     write_files(tmp_path, {"data.csv": chunk("single")})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meteomart.operators import neighbours
 from meteomart.operators.cleaning import filter_province
+from meteomart.operators.locations import add_locations
 from meteomart.operators.outcomes import committable_blocks
 from meteomart.operators.star import assign_location_ids, attach_location_id
 from meteomart.sources.tables import read_table, spread
@@ -71,6 +72,16 @@ def test_repeats_are_cut_before_the_only_shuffle(final_plan, name):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_repeated_names_are_folded_before_any_shuffle(spark, data_folder):
+    saved, names, gazetteer = (
+        read_table(spark, str(data_folder / "sf0.001"), name) for name in ("locations", "place_names", "gazetteer")
+    )
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(add_locations(saved, names, gazetteer))
+    above_the_names = plan[: plan.index("place_names")]
+    assert above_the_names.rindex("HashAggregate") > above_the_names.rindex("Exchange")
+
+
 def test_a_table_with_enough_splits_is_not_shuffled_to_spread_it(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in plan_of(spread(spark.range(0, 1000, numPartitions=cores)))
