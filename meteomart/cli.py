@@ -62,11 +62,8 @@ def _import_csv(spark: SparkSession, args: argparse.Namespace) -> int:
 def _collect(spark: SparkSession, args: argparse.Namespace) -> int:
     client = ArchiveClient(HttpTransport(args.url), workers=args.workers, requests_per_minute=args.rate)
     collector = Collector(spark, args.store, client)
-    locations = _saved_locations(spark, args.locations)
-    if args.repair:
-        outcomes = collector.repair(locations, args.as_of)
-    else:
-        outcomes = collector.collect(locations, args.as_of, args.first_date)
+    fetch = collector.repair if args.repair else collector.collect
+    outcomes = fetch(_saved_locations(spark, args.locations), args.as_of, args.first_date)
     run = collector_run_report(outcomes).first()
     _report(run.asDict() if run else {"run_date": args.as_of, "requests": 0, "is_complete": True})
     return 0 if run is None or run.is_complete else EXIT_INCOMPLETE
@@ -148,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--store", required=True, help=store_help)
     sub.add_argument("--locations", required=True, help="saved coordinates: a folder or one CSV file")
     sub.add_argument("--as-of", type=date.fromisoformat, default=today, help="collect up to the day before")
-    sub.add_argument("--first-date", type=date.fromisoformat, default=FIRST_DATE, help="where new places start")
+    sub.add_argument("--first-date", type=date.fromisoformat, default=FIRST_DATE, help="where every history starts")
     sub.add_argument("--repair", action="store_true", help="fetch holes in the history instead of new days")
     sub.add_argument("--url", default=ARCHIVE_URL)
     sub.add_argument("--workers", type=int, default=ArchiveClient.workers, help="calls under way at once")

@@ -12,7 +12,8 @@ def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Colu
     north = F.sin(F.radians(other_lat - lat) / 2)
     east = F.sin(F.radians(other_lon - lon) / 2)
     haversine = north * north + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * east * east
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.greatest(F.lit(0.0), F.least(haversine, F.lit(1.0)))))
+    # Rounding error can take the haversine a hair beyond 0 or 1.
+    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
 
 
 def unit_vector(lat: Column, lon: Column) -> Column:

@@ -27,18 +27,18 @@ def parse_json(text: Column, schema: str) -> Column:
 
 
 def parse_json_entrywise(text: Column, schema: str) -> Column:
-    """Parse valid JSON so that an array entry of the wrong type costs only itself.
+    """Parse valid JSON so that an entry that is no number costs an ``array<double>`` only that entry.
 
-    ``from_json`` would give up the entry's whole array. Casting a variant does not, but is six times slower,
-    so it is used only for texts that ``from_json`` complains about.
+    ``from_json`` would give up the whole array. Reading the entries as text and casting them does not, but is
+    several times slower, so it is done only for texts that ``from_json`` complains about.
     """
+    by_entry = F.from_json(text, schema.replace("array<double>", "array<string>")).try_cast(f"struct<{schema}>")
 
     def mended(parsed: Column) -> Column:
-        by_entry = F.try_variant_get(F.try_parse_json(text), "$", f"struct<{schema}>")
-        return F.coalesce(F.when(parsed[_COMPLAINT].isNotNull(), by_entry), parsed.dropFields(_COMPLAINT))
+        return F.when(parsed[_COMPLAINT].isNull(), parsed.dropFields(_COMPLAINT)).otherwise(by_entry)
 
-    parsed = F.from_json(text, f"{schema}, {_COMPLAINT} string", {"columnNameOfCorruptRecord": _COMPLAINT})
-    return F.transform(F.array(parsed), mended)[0]
+    options = {**_STRICT, "columnNameOfCorruptRecord": _COMPLAINT}
+    return F.transform(F.array(F.from_json(text, f"{schema}, {_COMPLAINT} string", options)), mended)[0]
 
 
 def json_integer(value: Column) -> Column:

@@ -16,7 +16,7 @@ from meteomart.operators.outcomes import FETCH_ORDER, committable_blocks, fetch_
 from meteomart.schema import ATTEMPT_SCHEMA
 from meteomart.sinks.history_store import append_history, read_history
 from meteomart.sinks.labelled_csv import write_labelled_csv
-from meteomart.sources.archive import ArchiveClient, fetch_blocks
+from meteomart.sources.archive import ArchiveClient, fetch_blocks, was_shut_out
 from meteomart.sources.labelled_csv import read_history_csv
 from meteomart.streaming.ingest import ingest_available
 from meteomart.streaming.rate_limits import RateLimitMonitor
@@ -53,10 +53,12 @@ class Collector:
         starts = resume_dates(locations, self.history(), first_date)
         return self._fetch(missing_date_blocks(starts, as_of, block_days), as_of)
 
-    def repair(self, locations: DataFrame, run_date: date, block_days: int = BLOCK_DAYS) -> DataFrame:
+    def repair(
+        self, locations: DataFrame, run_date: date, first_date: date = FIRST_DATE, block_days: int = BLOCK_DAYS
+    ) -> DataFrame:
         """Ask again for the absent and incomplete days that :meth:`collect` has moved past."""
         self._ingest()
-        outcomes = self._fetch(repair_blocks(locations, self.history(), block_days), run_date)
+        outcomes = self._fetch(repair_blocks(locations, self.history(), first_date, block_days), run_date)
         # Ingesting held back the blocks after a failed one, but behind the last date they can hide no gap.
         held_back = committable_blocks(outcomes).where(F.col("action") == "retry")
         run = self.attempts().where(F.col("run_date") == run_date)
@@ -88,12 +90,11 @@ class Collector:
         run_start = wave_start = self._next_response_id()
         for wave in self._waves(blocks.withColumn("run_date", F.lit(run_date))):
             storage.appending(fetch_blocks(wave, self.client, wave_start)).parquet(self.log_folder)
-            exhausted = self._outcomes_from(wave_start).where(F.col("outcome") == "exhausted")
-            if self.client.stop_when_exhausted and not exhausted.isEmpty():
+            if self.client.stop_when_exhausted and was_shut_out(self._attempts_from(wave_start)):
                 break
             wave_start = self._next_response_id()
         self._ingest()
-        return self._outcomes_from(run_start)
+        return fetch_outcomes(self._attempts_from(run_start), self.client.policy)
 
     def _waves(self, requests: DataFrame) -> Iterator[DataFrame]:
         """Ranges of provinces with about ``requests_per_task`` requests for each worker."""
@@ -109,8 +110,8 @@ class Collector:
     def _next_response_id(self) -> int:
         return (self.attempts().agg(F.max("response_id")).first()[0] or 0) + 1
 
-    def _outcomes_from(self, response_id: int) -> DataFrame:
-        return fetch_outcomes(self.attempts().where(F.col("response_id") >= response_id), self.client.policy)
+    def _attempts_from(self, response_id: int) -> DataFrame:
+        return self.attempts().where(F.col("response_id") >= response_id)
 
     def _ingest(self) -> None:
         """Also runs before planning, so that what an interrupted run logged is not asked for again."""

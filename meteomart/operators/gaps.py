@@ -3,11 +3,13 @@
 Windows here run over one row per province and calendar day, however many hourly rows a province has.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meteomart.functions.times import HOURS_PER_DAY, date_key, distinct_hours
-from meteomart.operators.backlog import BLOCK_DAYS, split_into_blocks
+from meteomart.operators.backlog import BLOCK_DAYS, FIRST_DATE, split_into_blocks
 from meteomart.operators.cleaning import drop_invalid_timestamps
 from meteomart.operators.neighbours import nearest_locations
 from meteomart.storage import materialize
@@ -40,17 +42,20 @@ def history_gaps(days: DataFrame) -> DataFrame:
     )
 
 
-def repair_blocks(locations: DataFrame, history: DataFrame, block_days: int = BLOCK_DAYS) -> DataFrame:
-    """The fewest requests that cover just the absent and incomplete days within each location's history."""
+def repair_blocks(
+    locations: DataFrame, history: DataFrame, first_date: date = FIRST_DATE, block_days: int = BLOCK_DAYS
+) -> DataFrame:
+    """The fewest requests for just the absent and incomplete days from ``first_date`` to a location's last."""
     complete = F.col("hours") == HOURS_PER_DAY
     day = F.col("date_key")
     # A run takes in incomplete days and the gaps before them, and ends at the gap before a complete day.
     runs = (
         observed_days(history)
+        .where(day >= first_date)
         .select(
             "province_name",
             F.count_if(complete).over(_by_date().rowsBetween(Window.unboundedPreceding, -1)).alias("run"),
-            F.coalesce(F.date_add(F.lag(day).over(_by_date()), 1), day).alias("first_day"),
+            F.coalesce(F.date_add(F.lag(day).over(_by_date()), 1), F.lit(first_date)).alias("first_day"),
             F.when(complete, F.date_sub(day, 1)).otherwise(day).alias("last_day"),
         )
         .groupBy("province_name", "run")
@@ -61,7 +66,7 @@ def repair_blocks(locations: DataFrame, history: DataFrame, block_days: int = BL
 
 
 def borrow_missing_days(locations: DataFrame, days: DataFrame, donors: int = 3) -> DataFrame:
-    """Stand in for each date in a province's gaps with the daily facts of the nearest place that has it.
+    """Stand in for each date in a province's gaps with the daily facts of the nearest place that has readings.
 
     Only the ``donors`` nearest places are asked, since weather further off says little. Dates that none of
     them has are listed without a donor.
@@ -75,7 +80,9 @@ def borrow_missing_days(locations: DataFrame, days: DataFrame, donors: int = 3)
         .withColumn("offset", offset)
         .withColumn("date_key", F.date_add("gap_start", "offset"))
     )
-    offers = days.select(F.col("province_name").alias("neighbour_name"), "date_key", F.struct(*measures).alias("facts"))
+    offers = days.na.drop("all", subset=measures).select(
+        F.col("province_name").alias("neighbour_name"), "date_key", F.struct(*measures).alias("facts")
+    )
     offer = F.struct(
         "neighbour_rank",
         F.col("neighbour_name").alias("donor_name"),

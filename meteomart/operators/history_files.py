@@ -1,6 +1,6 @@
-"""History rows from CSV files that are held as text in a column."""
+"""Typed history rows from the text of CSV files. A field that does not fit its type gives null."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,44 +11,50 @@ from meteomart.functions.measures import cast_code, parse_number
 from meteomart.functions.times import parse_timestamp
 from meteomart.schema import CODE_COLUMNS, HISTORY_COLUMNS, LABELS, MEASURE_COLUMNS
 
+_NUMERIC = [*CODE_COLUMNS, *MEASURE_COLUMNS]
+_TEXTUAL = [name for name in HISTORY_COLUMNS if name not in _NUMERIC]
 
-def parse_history_files(files: DataFrame) -> DataFrame:
-    """One history row per record of each ``file_text``, after the other columns and a ``record_number``.
-
-    Each file's own header places its columns, and is resolved once per file. Columns that it lacks and
-    fields that do not fit their type are null.
-    """
-    carried = [name for name in files.columns if name != "file_text"]
-    numeric = [*CODE_COLUMNS, *MEASURE_COLUMNS]
-    textual = [name for name in HISTORY_COLUMNS if name not in numeric]
+# The order in which `typed_history` takes the fields of a record.
+FIELD_LABELS = [LABELS[name] for name in (*_NUMERIC, *_TEXTUAL)]
 
-    def indexes_of(names: list[str]) -> Column:
-        wanted = F.lit([LABELS[name] for name in names])
-        return F.transform(wanted, lambda label: F.array_position("header", label).cast("int") - 1)
 
-    def fields_at(indexes: str, parse: Callable[[Column], Column]) -> Column:
-        return F.transform(indexes, lambda index: parse(F.get("fields", index)))
+def typed_history(records: DataFrame, fields: Column, carried: Sequence[str]) -> DataFrame:
+    """The ``carried`` columns and the 45 history columns, from each record's array of text ``fields``.
 
+    Numbers are parsed in a loop: the code generated for 41 separate parses is too long for the JVM to compile.
+    """
+    parsed = F.struct(
+        F.transform(F.slice("_fields", 1, len(_NUMERIC)), parse_number).alias("numbers"),
+        F.slice("_fields", len(_NUMERIC) + 1, len(_TEXTUAL)).alias("texts"),
+    )
     return (
-        files.select(*carried, once(csv_lines(F.col("file_text"))).alias("lines"))
-        .withColumn("header", once(csv_fields(F.get("lines", 0))))
-        .withColumns({"numbers": indexes_of(numeric), "texts": indexes_of(textual)})
-        .select(*carried, "numbers", "texts", F.posexplode("lines").alias("record_number", "line"))
-        .where(F.col("record_number") > 0)
-        .withColumn("fields", csv_fields(F.col("line")))
-        .withColumns(
-            {
-                "numbers": fields_at("numbers", parse_number),
-                "texts": fields_at("texts", lambda text: F.when(text != "", text)),
-            }
-        )
+        records.select(*carried, fields.alias("_fields"))
+        .select(*carried, once(parsed).alias("_parsed"))
         .selectExpr(
             *carried,
-            "record_number",
-            *(f"numbers[{index}] AS {name}" for index, name in enumerate(numeric)),
-            *(f"texts[{index}] AS {name}" for index, name in enumerate(textual)),
+            *(f"_parsed.numbers[{index}] AS {name}" for index, name in enumerate(_NUMERIC)),
+            *(f"nullif(_parsed.texts[{index}], '') AS {name}" for index, name in enumerate(_TEXTUAL)),
         )
         .withColumns({name: cast_code(F.col(name)) for name in CODE_COLUMNS})
         .withColumn("observed_at", parse_timestamp(F.col("observed_at")))
-        .select(*carried, "record_number", *HISTORY_COLUMNS)
+        .select(*carried, *HISTORY_COLUMNS)
+    )
+
+
+def parse_history_files(files: DataFrame) -> DataFrame:
+    """One history row per record of each ``file_text``, after the other columns and a ``record_number``.
+
+    Each file's own header places its columns, and is resolved once per file. Columns that it lacks are null.
+    """
+    carried = [name for name in files.columns if name != "file_text"]
+    indexes = F.transform(F.lit(FIELD_LABELS), lambda label: F.array_position("header", label).cast("int") - 1)
+    records = (
+        files.select(*carried, once(csv_lines(F.col("file_text"))).alias("lines"))
+        .withColumn("header", once(csv_fields(F.get("lines", 0))))
+        .withColumn("indexes", indexes)
+        .select(*carried, "indexes", F.posexplode("lines").alias("record_number", "line"))
+        .where(F.col("record_number") > 0)
+        .withColumn("in_file_order", once(csv_fields(F.col("line"))))
     )
+    fields = F.transform("indexes", lambda index: F.get("in_file_order", index))
+    return typed_history(records, fields, [*carried, "record_number"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meteomart.functions.measures import null_if_nan, round_measure, zero_if_null
 from meteomart.functions.times import HOURS_PER_DAY, date_key
 from meteomart.operators.cleaning import clean_history, drop_invalid_timestamps, nan_to_null, parse_times
+from meteomart.operators.lookups import as_lookup
 from meteomart.operators.merge import dedupe_keep_first
 from meteomart.operators.star import attach_calendar
 from meteomart.schema import HISTORY_KEY, MEASURE_COLUMNS
@@ -57,7 +58,7 @@ def ignored_revisions(history: DataFrame, row_id: str) -> DataFrame:
     """The measures in which the last copy of an hour differs from the first, which is the one a merge keeps.
 
     ``row_id`` is unique and grows with arrival. Repeats are found from the keys alone and fetched by that id,
-    so an hour with any number of copies costs two wide rows.
+    so an hour with any number of copies is no hot key.
     """
     repeats = (
         drop_invalid_timestamps(history.select(*HISTORY_KEY, row_id))
@@ -67,10 +68,8 @@ def ignored_revisions(history: DataFrame, row_id: str) -> DataFrame:
         .select(*HISTORY_KEY, F.explode(F.array("first_id", "last_id")).alias(row_id))
     )
     measures = nan_to_null(history).select(row_id, F.array(*MEASURE_COLUMNS).alias("measures"))
-    # Spark takes an array for a single value, and without the hint might broadcast the measures.
     return (
-        repeats.hint("shuffle_hash")
-        .join(measures, row_id)
+        measures.join(as_lookup(repeats), row_id)
         .groupBy(*HISTORY_KEY)
         .agg(F.min_by("measures", row_id).alias("kept_value"), F.max_by("measures", row_id).alias("revised_value"))
         .withColumn("field", F.lit(MEASURE_COLUMNS))
@@ -83,21 +82,22 @@ def daily_field_mismatches(history: DataFrame, row_id: str) -> DataFrame:
     """Daily fields that disagree with their own hours, on days where all 24 of those hours are present.
 
     The mart takes temperature extremes from the daily fields but means from the hours, so such a day can
-    show a mean above its maximum.
+    show a mean above its maximum. Where a day's rows state different values, the most extreme counts.
     """
     hourly_fields = sorted({source for _, source, _ in DERIVED_DAILY_FIELDS.values()})
     needed = history.select(*HISTORY_KEY, row_id, *hourly_fields, *DERIVED_DAILY_FIELDS)
     comparisons = [
         F.struct(
             F.lit(name).alias("field"),
-            F.max(name).alias("stated_value"),
+            (F.min(name) if aggregate is F.min else F.max(name)).alias("stated_value"),
             F.when(F.count(source) == HOURS_PER_DAY, aggregate(source)).alias("hourly_value"),
             F.lit(tolerance).alias("tolerance"),
         )
         for name, (aggregate, source, tolerance) in DERIVED_DAILY_FIELDS.items()
     ]
+    on_the_hour = (F.minute("observed_at") == 0) & (F.second("observed_at") == 0)
     return (
-        dedupe_keep_first(clean_history(needed, missing="skip"), [row_id])
+        dedupe_keep_first(clean_history(needed, missing="skip").where(on_the_hour), [row_id])
         .groupBy("province_name", date_key(F.col("observed_at")).alias("date_key"))
         .agg(F.array(*comparisons).alias("comparisons"))
         .select("province_name", "date_key", F.inline("comparisons"))
@@ -109,7 +109,7 @@ def daily_field_mismatches(history: DataFrame, row_id: str) -> DataFrame:
 
 def _spelling_key(name: Column) -> Column:
     """Equal for names that differ only in case, spacing or Unicode form. Accents still tell names apart."""
-    return F.collate(F.trim(F.regexp_replace(name, r"\s+", " ")), "UNICODE_CI")
+    return F.collate(F.trim(F.regexp_replace(name, r"[\s\p{Z}]+", " ")), "vi_CI")
 
 
 def respelled_provinces(locations: DataFrame, history: DataFrame) -> DataFrame:

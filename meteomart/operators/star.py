@@ -79,11 +79,11 @@ def attach_location_id(df: DataFrame, locations: DataFrame) -> DataFrame:
     return df.join(locations.select("province_name", "location_id"), "province_name", "left")
 
 
-def build_star(days: DataFrame, seasons: Seasons = SEASONS) -> Star:
+def build_star(days: DataFrame) -> Star:
     """The three tables of the star, from :func:`aggregate_days`, which is computed once for all of them."""
     days = materialize(days)
     locations = location_dim(days)
-    return Star(locations, date_dim(days, seasons), attach_location_id(days, locations).select(*FACT_COLUMNS))
+    return Star(locations, date_dim(days), attach_location_id(days, locations).select(*FACT_COLUMNS))
 
 
 def mart_statistics(days: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ WITH days AS (
            avg(temperature_2m) AS avg_temp_c, sum(precipitation) AS total_precipitation_mm
     FROM {{present_history}}
     GROUP BY ALL
+    HAVING coalesce(avg_temp_c, total_precipitation_mm) IS NOT NULL
 ), offers AS (
     SELECT *
     FROM {{nearest_locations}}

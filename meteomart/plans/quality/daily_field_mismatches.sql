@@ -1,14 +1,14 @@
 WITH days AS (
     SELECT province_name, observed_at::DATE AS date_key, unnest([
         ('daily_temperature_2m_max', max(daily_temperature_2m_max), max(temperature_2m), count(temperature_2m)),
-        ('daily_temperature_2m_min', max(daily_temperature_2m_min), min(temperature_2m), count(temperature_2m)),
+        ('daily_temperature_2m_min', min(daily_temperature_2m_min), min(temperature_2m), count(temperature_2m)),
         ('daily_temperature_2m_mean', max(daily_temperature_2m_mean), avg(temperature_2m), count(temperature_2m)),
         ('daily_precipitation_sum', max(daily_precipitation_sum), sum(precipitation), count(precipitation)),
         ('daily_wind_speed_10m_max', max(daily_wind_speed_10m_max), max(wind_speed_10m), count(wind_speed_10m)),
         ('daily_wind_gusts_10m_max', max(daily_wind_gusts_10m_max), max(wind_gusts_10m), count(wind_gusts_10m))
     ]) AS compared
     FROM {{present_history}}
-    WHERE row_id IN (SELECT row_id FROM {{dedupe_keep_first}})
+    WHERE row_id IN (SELECT row_id FROM {{dedupe_keep_first}}) AND observed_at = date_trunc('hour', observed_at)
     GROUP BY province_name, date_key
 )
 SELECT province_name, date_key, compared[1] AS field, compared[2] AS stated_value,

@@ -3,7 +3,7 @@ WITH days AS (
     FROM {{drop_invalid_timestamps}}
     GROUP BY ALL
 ), wanted AS (
-    SELECT province_name, unnest(generate_series(min(date_key), max(date_key), INTERVAL 1 DAY))::DATE AS date_key
+    SELECT province_name, unnest(generate_series(DATE '2000-01-01', max(date_key), INTERVAL 1 DAY))::DATE AS date_key
     FROM days
     GROUP BY province_name
     EXCEPT

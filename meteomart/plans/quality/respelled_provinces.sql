@@ -6,6 +6,6 @@ FROM (
     GROUP BY ALL
 ) AS stray
 LEFT JOIN locations
-       ON lower(nfc_normalize(trim(regexp_replace(stray.province_name, '\s+', ' ', 'g'))))
-        = lower(nfc_normalize(trim(regexp_replace(locations.province_name, '\s+', ' ', 'g'))))
+       ON lower(nfc_normalize(trim(regexp_replace(stray.province_name, '[\s\p{Z}]+', ' ', 'g'))))
+        = lower(nfc_normalize(trim(regexp_replace(locations.province_name, '[\s\p{Z}]+', ' ', 'g'))))
 GROUP BY ALL

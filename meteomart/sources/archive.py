@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meteomart.retry import DEFAULT_POLICY, RATE_LIMITED, RetryPolicy
+from meteomart.retry import DEFAULT_POLICY, RATE_LIMITED, SERVER_ERRORS, RetryPolicy
 from meteomart.schema import ATTEMPT_SCHEMA, DAILY_LABELS, HOURLY_LABELS, REQUEST_KEY
 
 # The public archive, the zone of its wall-clock times and the units that the CSV labels promise.
@@ -97,20 +97,25 @@ def fetch_blocks(requests: DataFrame, client: ArchiveClient, first_id: int = 1)
 
     ``requests`` has ``run_date``, ``province_name``, ``lat``, ``lon``, ``block_start`` and ``block_end``.
 
-    With ``client.stop_when_exhausted``, a task gives up its remaining requests once one is exhausted. A
-    province's blocks, about one per year, then go to one task in date order, so that no block is fetched
-    while an earlier one was never asked for.
+    With ``client.stop_when_exhausted``, an exhausted request ends its province, and the whole task if it was
+    shut out by the rate limit or the network. A province's blocks, about one per year, then go to one task in
+    date order, so that no block is fetched while an earlier one was never asked for.
     """
     spread_by = ["province_name"] if client.stop_when_exhausted else REQUEST_KEY
     arrow_schema = to_arrow_schema(_UNNUMBERED)
-    retried = client.policy.wait_steps()
 
     def call_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stopped_province = None
         for request in (request for batch in batches for request in batch.to_pylist()):
+            if request["province_name"] == stopped_province:
+                continue
             attempts = list(client.attempts(request))
             yield pa.RecordBatch.from_pylist(attempts, schema=arrow_schema)
-            if client.stop_when_exhausted and attempts[-1]["http_status"] in retried:
+            last_status = attempts[-1]["http_status"]
+            if client.stop_when_exhausted and last_status in (None, RATE_LIMITED):
                 return
+            if client.stop_when_exhausted and last_status in SERVER_ERRORS:
+                stopped_province = request["province_name"]
 
     return (
         requests.repartitionByRange(client.workers, *spread_by)
@@ -118,3 +123,9 @@ def fetch_blocks(requests: DataFrame, client: ArchiveClient, first_id: int = 1)
         .mapInArrow(call_archive, _UNNUMBERED)
         .select((F.monotonically_increasing_id() + first_id).alias("response_id"), "*")
     )
+
+
+def was_shut_out(attempts: DataFrame) -> bool:
+    """Whether a request of one :func:`fetch_blocks` ended on the rate limit or without a connection."""
+    last = attempts.groupBy(*REQUEST_KEY).agg(F.max_by("http_status", "response_id").alias("status"))
+    return not last.where(F.isnull("status") | (F.col("status") == RATE_LIMITED)).isEmpty()

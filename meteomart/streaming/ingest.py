@@ -18,8 +18,11 @@ def ingest_available(
     """Add the committable blocks of all newly logged runs to the history.
 
     Whether a block may be saved depends on its province's other blocks in the run, so those must be logged in
-    one write, and all new files form one batch. There is no watermark: a new province starts decades back and
-    would be discarded as late. A repeated batch does no harm, because the history takes only hours it lacks.
+    one write, and all new files form one batch. A run is known by its date, so call this between two runs on
+    the same date, or the second one's attempts count as surplus attempts of the first.
+
+    There is no watermark: a new province starts decades back and would be discarded as late. A repeated batch
+    does no harm, because the history takes only hours it lacks.
     """
 
     def store(attempts: DataFrame, _batch_id: int) -> None:

@@ -24,7 +24,9 @@ def process_new_attempts(
     """
     if not storage.exists(spark, log_folder):
         return
-    reader = spark.readStream.schema(StructType([ATTEMPT_SCHEMA[name] for name in columns]))
+    schema = StructType([ATTEMPT_SCHEMA[name] for name in columns])
+    # By default a file is ignored if it is a week older than the newest one, as a restored file can be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     (

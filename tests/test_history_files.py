@@ -47,6 +47,13 @@ def test_columns_are_found_by_label_and_junk_becomes_null(spark, tmp_path):
     ]
 
 
+def test_text_that_only_java_takes_for_a_number_is_no_reading(spark, tmp_path):
+    # Deliberately dirty readings, made up for the test.
+    records = [f"A,{junk},2024-01-01 00:00" for junk in ("77F", "1d", "0x1p3", "Inf", "-Infinity")]
+    (tmp_path / "data.csv").write_text("\n".join(["Tinh_thanh,Nhiệt độ (°C),Datetime", *records]), "utf-8")
+    assert tuples(read_history_csv(spark, str(tmp_path / "data.csv")), "temperature_2m") == [(None,)] * 5
+
+
 def test_arrival_follows_the_file_across_splits(spark, tmp_path):
     records = [f"A,{number},2024-01-01 00:00" for number in range(300)]
     (tmp_path / "data.csv").write_text("\n".join(["Tinh_thanh,Nhiệt độ (°C),Datetime", *records]), "utf-8")

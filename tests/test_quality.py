@@ -39,16 +39,25 @@ def test_gaps_are_runs_of_absent_dates_of_a_named_province(spark):
 
 
 def test_repairs_join_absent_and_incomplete_days_and_skip_complete_ones(spark):
-    blocks = gaps.repair_blocks(on_the_equator(spark, "A", "B", "new"), holed_history(spark), block_days=3)
+    blocks = gaps.repair_blocks(on_the_equator(spark, "A", "B", "new"), holed_history(spark), date(2024, 1, 1), 3)
     assert tuples(blocks.selectExpr("province_name", "day(block_start)", "day(block_end)")) == [
         ("A", first, last) for first, last in [(1, 1), (4, 6), (7, 8), (10, 10), (12, 12)]
     ]
 
 
+def test_repairs_begin_at_the_first_date_wherever_the_stored_rows_do(spark):
+    history = raw_history(spark, *day("late", 5), ("stray", "0001-01-01 00:00"), *day("stray", 3), *day("early", 1))
+    blocks = gaps.repair_blocks(on_the_equator(spark, "late", "stray", "early"), history, date(2024, 1, 2))
+    assert tuples(blocks, "province_name", "block_start", "block_end") == [
+        ("late", date(2024, 1, 2), date(2024, 1, 4)),
+        ("stray", date(2024, 1, 2), date(2024, 1, 2)),
+    ]
+
+
 def test_a_missing_day_is_borrowed_from_the_nearest_place_that_has_it(spark):
     days_of = {"A": (1, 5), "B": (2,), "C": (2, 3), "D": (4,)}
     rows = [day(name, number, [0], temperature_2m=ord(name))[0] for name in days_of for number in days_of[name]]
-    days = aggregate_days(clean_history(raw_history(spark, *rows), "skip"))
+    days = aggregate_days(clean_history(raw_history(spark, *rows, *day("B", 3)), "skip"))
     assert tuples(gaps.borrow_missing_days(on_the_equator(spark, *days_of), days, donors=2)) == [
         ("A", date(2024, 1, 2), "B", 111.195, ord("B"), None),
         ("A", date(2024, 1, 3), "C", 222.39, ord("C"), None),
@@ -87,14 +96,18 @@ def test_only_whole_days_can_contradict_their_daily_fields(spark):
         *day("A", 1, temperature_2m=20, daily_temperature_2m_max=21, daily_temperature_2m_min=19.9),
         *day("A", 2, range(23), temperature_2m=20, daily_temperature_2m_max=21),
         *day("A", 3, precipitation=1, daily_precipitation_sum=24) * 2,
+        ("A", "2024-01-01 05:30", temperature(21)),
+        *day("A", 4, [0], temperature_2m=20, daily_temperature_2m_min=19),
+        *day("A", 4, temperature_2m=20, daily_temperature_2m_min=20),
     )
     assert tuples(quality.daily_field_mismatches(history, "row_id")) == [
-        ("A", date(2024, 1, 1), "daily_temperature_2m_max", 21, 20)
+        ("A", date(2024, 1, 1), "daily_temperature_2m_max", 21, 20),
+        ("A", date(2024, 1, 4), "daily_temperature_2m_min", 19, 20),
     ]
 
 
 def test_respellings_differ_in_case_spacing_or_unicode_form_but_not_in_accents(spark):
-    respellings = ["HÀ NỘI", " Hà  Nội ", unicodedata.normalize("NFD", "Hà Nội")]
+    respellings = ["HÀ NỘI", " Hà  Nội ", "Hà\u00a0Nội", "Hà Nô\u0323i", unicodedata.normalize("NFD", "Hà Nội")]
     history = raw_history(spark, *((name, None) for name in [*respellings, "Hà Nội", "Ha Noi", "Ha Noi", None]))
     assert tuples(quality.respelled_provinces(on_the_equator(spark, "Hà Nội"), history)) == sorted(
         [("Ha Noi", None, 2), *((name, "Hà Nội", 1) for name in respellings)]

@@ -1,6 +1,7 @@
 import json
 from datetime import date, datetime
 
+import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
@@ -108,9 +109,10 @@ def test_an_hour_gets_the_first_listing_of_its_day_in_its_own_answer(spark):
     ]
 
 
-def test_an_entry_of_the_wrong_type_costs_only_itself(spark):
+@pytest.mark.parametrize("entry", ["n/a", True])
+def test_an_entry_of_the_wrong_type_costs_only_itself(spark, entry):
     # Deliberately mistyped entries, made up for the test.
-    mistyped = body({"time": [HOUR] * 3, "temperature_2m": [1.5, "n/a", 3], "cloud_cover": 7, "precipitation": [0] * 3})
+    mistyped = body({"time": [HOUR] * 3, "temperature_2m": [1.5, entry, 3], "cloud_cover": 7, "precipitation": [0] * 3})
     assert tuples(validate_responses(attempt_log(spark, [attempt(body=mistyped)])), "verdict") == [("ok",)]
     assert tuples(attach_daily(responses(spark, A=mistyped)), "temperature_2m", "cloud_cover", "precipitation") == [
         (1.5, None, 0),
