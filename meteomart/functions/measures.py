@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER_FORM = r"\A[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
+_DIGIT_RUNS = r"\A(?:-?[0-9]+[.,])*+\z"
 _TIE_DECIMALS = 8
 
 
@@ -17,6 +18,12 @@ def parse_number(text: Column) -> Column:
     return F.when(is_number(text), text.try_cast("double"))
 
 
+def parse_numbers(texts: Column) -> Column:
+    """:func:`parse_number` on an array. One match on the joined texts usually shows that a bare cast will do."""
+    is_plain = F.concat_ws(",", texts, F.lit("")).rlike(_DIGIT_RUNS)
+    return F.when(is_plain, texts.try_cast("array<double>")).otherwise(F.transform(texts, parse_number))
+
+
 def cast_code(number: Column) -> Column:
     """A weather code as an integer. Files and the archive also write codes as ``61.0``."""
     return F.rint(number).try_cast("int")

@@ -7,36 +7,32 @@ from pyspark.sql import functions as F
 
 from meteomart.functions.columns import once
 from meteomart.functions.csv_text import csv_fields, csv_lines
-from meteomart.functions.measures import cast_code, parse_number
-from meteomart.functions.times import parse_timestamp
+from meteomart.functions.measures import cast_code, parse_numbers
+from meteomart.operators.cleaning import parse_times
 from meteomart.schema import CODE_COLUMNS, HISTORY_COLUMNS, LABELS, MEASURE_COLUMNS
 
 _NUMERIC = [*CODE_COLUMNS, *MEASURE_COLUMNS]
 _TEXTUAL = [name for name in HISTORY_COLUMNS if name not in _NUMERIC]
+NUMBER_LABELS = [LABELS[name] for name in _NUMERIC]
+TEXT_LABELS = [LABELS[name] for name in _TEXTUAL]
 
-# The order in which `typed_history` takes the fields of a record.
-FIELD_LABELS = [LABELS[name] for name in (*_NUMERIC, *_TEXTUAL)]
 
+def typed_history(records: DataFrame, numbers: Column, texts: Column, carried: Sequence[str]) -> DataFrame:
+    """The ``carried`` columns and the 45 history columns of each record.
 
-def typed_history(records: DataFrame, fields: Column, carried: Sequence[str]) -> DataFrame:
-    """The ``carried`` columns and the 45 history columns, from each record's array of text ``fields``.
-
-    Numbers are parsed in a loop: the code generated for 41 separate parses is too long for the JVM to compile.
+    ``numbers`` and ``texts`` are arrays of its fields under ``NUMBER_LABELS`` and ``TEXT_LABELS``. Numbers are
+    parsed as one array because the code generated for 41 separate parses is too long for the JVM to compile.
     """
-    parsed = F.struct(
-        F.transform(F.slice("_fields", 1, len(_NUMERIC)), parse_number).alias("numbers"),
-        F.slice("_fields", len(_NUMERIC) + 1, len(_TEXTUAL)).alias("texts"),
-    )
     return (
-        records.select(*carried, fields.alias("_fields"))
-        .select(*carried, once(parsed).alias("_parsed"))
+        records.select(*carried, numbers.alias("_numbers"), texts.alias("_texts"))
+        .withColumn("_numbers", parse_numbers(F.col("_numbers")))
         .selectExpr(
             *carried,
-            *(f"_parsed.numbers[{index}] AS {name}" for index, name in enumerate(_NUMERIC)),
-            *(f"nullif(_parsed.texts[{index}], '') AS {name}" for index, name in enumerate(_TEXTUAL)),
+            *(f"get(_numbers, {index}) AS {name}" for index, name in enumerate(_NUMERIC)),
+            *(f"nullif(get(_texts, {index}), '') AS {name}" for index, name in enumerate(_TEXTUAL)),
         )
         .withColumns({name: cast_code(F.col(name)) for name in CODE_COLUMNS})
-        .withColumn("observed_at", parse_timestamp(F.col("observed_at")))
+        .transform(parse_times)
         .select(*carried, *HISTORY_COLUMNS)
     )
 
@@ -46,15 +42,20 @@ def parse_history_files(files: DataFrame) -> DataFrame:
 
     Each file's own header places its columns, and is resolved once per file. Columns that it lacks are null.
     """
+
+    def indexes_of(labels: list[str]) -> Column:
+        return F.transform(F.lit(labels), lambda label: F.array_position("header", label).cast("int") - 1)
+
+    def fields_at(indexes: str) -> Column:
+        return F.transform(indexes, lambda index: F.get("fields", index))
+
     carried = [name for name in files.columns if name != "file_text"]
-    indexes = F.transform(F.lit(FIELD_LABELS), lambda label: F.array_position("header", label).cast("int") - 1)
     records = (
         files.select(*carried, once(csv_lines(F.col("file_text"))).alias("lines"))
         .withColumn("header", once(csv_fields(F.get("lines", 0))))
-        .withColumn("indexes", indexes)
-        .select(*carried, "indexes", F.posexplode("lines").alias("record_number", "line"))
+        .withColumns({"numbers_at": indexes_of(NUMBER_LABELS), "texts_at": indexes_of(TEXT_LABELS)})
+        .select(*carried, "numbers_at", "texts_at", F.posexplode("lines").alias("record_number", "line"))
         .where(F.col("record_number") > 0)
-        .withColumn("in_file_order", once(csv_fields(F.col("line"))))
+        .withColumn("fields", csv_fields(F.col("line")))
     )
-    fields = F.transform("indexes", lambda index: F.get("in_file_order", index))
-    return typed_history(records, fields, [*carried, "record_number"])
+    return typed_history(records, fields_at("numbers_at"), fields_at("texts_at"), [*carried, "record_number"])

@@ -5,6 +5,9 @@
    distance within which it has enough neighbours.
 3. Each point looks in the grid whose cells are just wider than its reach, so in at most eight cells. A city
    is searched in small cells and an island in large ones, and everything within reach is seen.
+
+Distances tie within a metre, so distinct points that close all have to be compared. Saved coordinates have
+four decimals, which away from the poles keeps distinct points several metres apart.
 """
 
 import math
@@ -27,7 +30,7 @@ _FINEST_SIDE = _DIAMETER / _CELLS_PER_AXIS
 _LEVEL_RATIO = 4.0
 _CELL = ["level", *(f"cell_{axis}" for axis in AXES)]
 
-# The curve is cut into stretches of at most 4,096 sites, which bounds every window and every join key.
+# The curve is cut into stretches of at most 4,096 sites, which bounds the sites in any window or join key.
 _STRETCH_BITS = 12
 
 

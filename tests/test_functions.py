@@ -1,4 +1,5 @@
 import csv
+import itertools
 import json
 from datetime import date, datetime
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from meteomart.functions.calendar import calendar_parts
 from meteomart.functions.csv_text import csv_fields, csv_lines
 from meteomart.functions.json_text import is_json_object
-from meteomart.functions.measures import cast_code, parse_number, round_measure
+from meteomart.functions.measures import cast_code, parse_number, parse_numbers, round_measure
 from meteomart.functions.times import format_time, parse_date, parse_timestamp, period_start
 from tests.builders import table
 
@@ -72,6 +73,12 @@ def test_numbers_are_sign_digits_fraction_and_exponent(spark):
     check(spark, parse_number, {**numbers, **dict.fromkeys(junk)})
 
 
+def test_the_shortcut_for_arrays_of_numbers_changes_no_result(spark):
+    texts = ["".join(chars) for length in range(6) for chars in itertools.product("1.-,f", repeat=length)]
+    in_array = evaluate(spark, lambda text: parse_numbers(F.array(F.lit(None), text, F.lit("2")))[1], texts)
+    assert in_array == evaluate(spark, parse_number, texts)
+
+
 def test_codes_are_rounded_and_never_overflow(spark):
     check(spark, cast_code, {61.0: 61, 2.7: 3, 1e12: None, float("inf"): None, None: None}, "double")
 
