@@ -63,7 +63,9 @@ def _stored_near(rows: DataFrame, path: str) -> DataFrame:
     stored = scan_history(rows.sparkSession, path)
     if span_count == 0:
         return stored.limit(0)
-    stored = stored.where(F.col("year").between(first_day.year, last_day.year) & day.between(first_day, last_day))
+    # As text, because PySpark cannot pass a date before the year 1000 as a literal.
+    within_dates = day.between(first_day.isoformat(), last_day.isoformat())
+    stored = stored.where(F.col("year").between(first_day.year, last_day.year) & within_dates)
     if span_count > MAX_BROADCAST_SPANS:
         return stored
     within_span = (province == F.col("province_hash")) & day.between(F.col("first_day"), F.col("last_day"))

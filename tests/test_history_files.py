@@ -102,6 +102,13 @@ def test_the_store_takes_only_new_hours_and_rewrites_nothing(spark, tmp_path, mo
     assert {folder.name for folder in store.glob("year=*")} == {"year=2000", "year=2023", "year=2024"}
 
 
+def test_the_store_takes_the_earliest_and_latest_valid_times(spark, tmp_path):
+    batch = raw_history(spark, ("A", "0001-01-01 00:00"), ("A", "9999-12-31 23:59:59"))
+    for _ in range(2):
+        append_history(batch, str(tmp_path), ["row_id"])
+    assert read_history(spark, str(tmp_path)).count() == 2
+
+
 def test_what_a_killed_append_left_uncommitted_does_not_enter_the_store(spark, tmp_path):
     batch = raw_history(spark, ("A", "2024-01-01 00:00"))
     # This is where Hadoop keeps the output of a finished task until its job commits.
