@@ -8,10 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from meteomart.functions.measures import zero_if_null
 from meteomart.functions.times import HOURS_PER_DAY, date_key, distinct_hours
 from meteomart.operators.backlog import BLOCK_DAYS, FIRST_DATE, split_into_blocks
 from meteomart.operators.cleaning import drop_invalid_timestamps
 from meteomart.operators.neighbours import nearest_locations
+from meteomart.operators.responses import decode_hourly
+from meteomart.schema import HOURLY_LABELS
 from meteomart.storage import materialize
 
 
@@ -65,6 +68,26 @@ def repair_blocks(
     return split_into_blocks(runs.join(locations, "province_name"), F.col("first_day"), F.col("last_day"), block_days)
 
 
+def incomplete_answers(responses: DataFrame) -> DataFrame:
+    """The usable ``responses`` that have readings for fewer hours than were asked for.
+
+    Such an answer counts as a success, so this is where holes come from. The archive's latest hours are often
+    listed with nulls only; they are stored like that, and no later answer replaces them.
+    """
+    request = ["response_id", "province_name", "block_start", "block_end"]
+    in_block = F.col("date_key").between(F.col("block_start"), F.col("block_end"))
+    answered_at = F.when(in_block & F.coalesce(*HOURLY_LABELS).isNotNull(), F.col("observed_at"))
+    asked_hours = (F.datediff("block_end", "block_start") + 1).cast("long") * HOURS_PER_DAY
+    return (
+        decode_hourly(responses.select(*request, "body"))
+        .groupBy(*request, "date_key")
+        .agg(zero_if_null(distinct_hours(answered_at)).alias("hours"))
+        .groupBy(*request)
+        .agg(asked_hours.alias("asked_hours"), F.sum("hours").alias("answered_hours"))
+        .where(F.col("answered_hours") < F.col("asked_hours"))
+    )
+
+
 def borrow_missing_days(locations: DataFrame, days: DataFrame, donors: int = 3) -> DataFrame:
     """Stand in for each date in a province's gaps with the daily facts of the nearest place that has readings.
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meteomart.operators import gaps, quality
 from meteomart.operators.cleaning import clean_history
 from meteomart.operators.star import aggregate_days
+from meteomart.plans.collection.queries import usable_responses
 from meteomart.sources.tables import read_table
 
 
@@ -26,6 +27,11 @@ def repair_blocks(spark: SparkSession, tables: str) -> DataFrame:
     return gaps.repair_blocks(_locations(spark, tables), _history(spark, tables))
 
 
+def incomplete_answers(spark: SparkSession, tables: str) -> DataFrame:
+    """The successful answers that leave hours of their block without readings."""
+    return gaps.incomplete_answers(usable_responses(spark, tables))
+
+
 def borrow_missing_days(spark: SparkSession, tables: str) -> DataFrame:
     """For every absent day, the temperature and rain of the nearest neighbour that has it."""
     days = aggregate_days(clean_history(_history(spark, tables), missing="skip"))

@@ -1,3 +1,4 @@
+import json
 import unicodedata
 from datetime import date, datetime
 
@@ -5,7 +6,7 @@ from meteomart.operators import gaps, quality
 from meteomart.operators.cleaning import clean_history
 from meteomart.operators.star import aggregate_days
 from meteomart.schema import LOCATION_SCHEMA
-from tests.builders import raw_history, table, temperature, tuples
+from tests.builders import attempt, attempt_log, raw_history, table, temperature, tuples
 
 NAN = float("nan")
 
@@ -54,6 +55,21 @@ def test_repairs_begin_at_the_first_date_wherever_the_stored_rows_do(spark):
     ]
 
 
+def test_an_hour_is_answered_if_it_was_asked_for_and_has_a_reading(spark):
+    def answer_with(times, readings):
+        return attempt(body=json.dumps({"hourly": {"time": times, "cloud_cover": readings}, "daily": {"time": []}}))
+
+    hours = [time for _, time, _ in day("A", 1)]
+    answers = [
+        answer_with(hours, [0] * 24),
+        answer_with(hours, [0] * 20 + [None] * 4),
+        answer_with([hours[0], hours[0], "bad", "2024-01-02 01:00"], [0] * 4),
+        answer_with(hours, [None] * 24),
+    ]
+    found = gaps.incomplete_answers(attempt_log(spark, answers))
+    assert tuples(found, "response_id", "asked_hours", "answered_hours") == [(2, 24, 20), (3, 24, 1), (4, 24, 0)]
+
+
 def test_a_missing_day_is_borrowed_from_the_nearest_place_that_has_it(spark):
     days_of = {"A": (1, 5), "B": (2,), "C": (2, 3), "D": (4,)}
     rows = [day(name, number, [0], temperature_2m=ord(name))[0] for name in days_of for number in days_of[name]]
