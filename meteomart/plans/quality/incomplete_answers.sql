@@ -4,8 +4,10 @@ SELECT response_id, province_name, block_start, block_end,
 FROM {{usable_responses}}
 LEFT JOIN (
     SELECT response_id, date_trunc('hour', observed_at) AS hour
-    FROM {{decode_hourly}}
-    WHERE coalesce(*COLUMNS(* EXCLUDE (response_id, province_name, entry_index, observed_at, date_key))) IS NOT NULL
+    FROM (
+        UNPIVOT {{decode_hourly}}
+        ON COLUMNS(* EXCLUDE (response_id, province_name, entry_index, observed_at, date_key))
+    )
 ) USING (response_id)
 GROUP BY response_id, province_name, block_start, block_end
 HAVING answered_hours < asked_hours
