@@ -24,7 +24,7 @@ from meteomart.sinks import exports, mart_store
 from meteomart.sinks.jdbc import JdbcTable
 from meteomart.sources.archive import ARCHIVE_URL, TIME_ZONE, ArchiveClient, HttpTransport
 from meteomart.sources.places import default_place_names
-from meteomart.storage import qualified
+from meteomart.storage import latest_version, qualified
 
 # Connection properties and the environment variables they are read from, to keep them off the command line.
 _LOGIN_VARIABLES = {"user": "METEOMART_JDBC_USER", "password": "METEOMART_JDBC_PASSWORD"}
@@ -43,6 +43,11 @@ def _saved_locations(spark: SparkSession, path: str) -> DataFrame:
     return locations
 
 
+def _csv_path(spark: SparkSession, args: argparse.Namespace) -> str:
+    """``--csv`` as given or, if ``publish-csv`` writes there, its newest finished version."""
+    return latest_version(spark, args.csv) or args.csv
+
+
 def _locate(spark: SparkSession, args: argparse.Namespace) -> int:
     gazetteer = spark.read.schema(GAZETTEER_SCHEMA).parquet(args.gazetteer)
     names = spark.read.schema(PLACE_NAME_SCHEMA).text(args.names) if args.names else default_place_names(spark)
@@ -54,7 +59,7 @@ def _locate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> int:
     collector = Collector(spark, args.store)
-    collector.import_csv(args.csv)
+    collector.import_csv(_csv_path(spark, args))
     _report({"history_rows": collector.history().count()})
     return 0
 
@@ -62,8 +67,11 @@ def _import_csv(spark: SparkSession, args: argparse.Namespace) -> int:
 def _collect(spark: SparkSession, args: argparse.Namespace) -> int:
     client = ArchiveClient(HttpTransport(args.url), workers=args.workers, requests_per_minute=args.rate)
     collector = Collector(spark, args.store, client)
+    locations = _saved_locations(spark, args.locations)
+    if locations.isEmpty():
+        raise ValueError(f"No place was found for {args.locations}; add some with locate --extend")
     fetch = collector.repair if args.repair else collector.collect
-    outcomes = fetch(_saved_locations(spark, args.locations), args.as_of, args.first_date)
+    outcomes = fetch(locations, args.as_of, args.first_date)
     run = collector_run_report(outcomes).first()
     _report(run.asDict() if run else {"run_date": args.as_of, "requests": 0, "is_complete": True})
     return 0 if run is None or run.is_complete else EXIT_INCOMPLETE
@@ -84,7 +92,7 @@ def _publish_csv(spark: SparkSession, args: argparse.Namespace) -> int:
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     login = {name: os.environ[variable] for name, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
     table = JdbcTable(args.url, args.table, login, args.connections)
-    _report(asdict(load.load_history(spark, args.csv, table, args.only_new)))
+    _report(asdict(load.load_history(spark, _csv_path(spark, args), table, args.only_new)))
     return 0
 
 
@@ -96,7 +104,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
         recipe = mart_store.Recipe(history_path, args.missing, args.float32)
         folder = mart_store.refresh_mart(spark, recipe, args.mart)
     else:
-        history = build.read_best_history(spark, args.bucket, args.csv, args.allow_partial)
+        history = build.read_best_history(spark, args.bucket, _csv_path(spark, args), args.allow_partial)
         folder = build.build_mart(history, args.mart, args.missing, args.float32)
     _report({"folder": folder, **mart_store.stored_statistics(spark, folder).first().asDict()})
     return 0

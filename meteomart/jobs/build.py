@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from meteomart import storage
-from meteomart.operators.cleaning import Missing, clean_history
+from meteomart.operators.cleaning import Missing, clean_history, drop_invalid_timestamps
 from meteomart.operators.manifests import audit_manifest_chunks, read_manifest_chunks
 from meteomart.schema import HISTORY_COLUMNS
 from meteomart.sinks.mart_store import materialize_mart
@@ -29,10 +29,7 @@ def read_uploaded_history(spark: SparkSession, bucket: str, allow_partial: bool
         return None
     files = read_bucket(spark, bucket)
     audit = audit_manifest_chunks(files).first()
-    if audit is None:
-        return None
-    if audit.found_rows == 0:
-        log.warning("The newest upload gives no rows: %s", audit.asDict())
+    if audit is None or audit.found_rows == 0:
         return None
     if not audit.is_complete:
         if not allow_partial:
@@ -45,17 +42,18 @@ def read_best_history(
     spark: SparkSession, bucket: str | None, csv_path: str, allow_partial: bool = False
 ) -> DataFrame:
     """The history uploaded to ``bucket`` if there is one, else the CSV at ``csv_path``."""
-    uploaded = read_uploaded_history(spark, bucket, allow_partial) if bucket else None
-    if uploaded is not None:
-        return uploaded
-    log.info("Reading the history from %s", csv_path)
+    if bucket:
+        uploaded = read_uploaded_history(spark, bucket, allow_partial)
+        if uploaded is not None:
+            return uploaded
+        log.warning("%s has no readable upload with rows; reading %s instead", bucket, csv_path)
     return read_history_csv(spark, csv_path)
 
 
 def build_mart(history: DataFrame, root: str, missing: Missing = "zero", float32: bool = False) -> str:
     """Clean the history, store it with its star as a new version of the mart, and return that folder."""
-    if history.isEmpty():
-        raise ValueError("The history is empty, so there is no mart to build")
+    if drop_invalid_timestamps(history).isEmpty():
+        raise ValueError("The history is empty or has no valid time, so there is no mart to build")
     cleaning = Observation()
     folder = materialize_mart(clean_history(history, missing, cleaning), root, float32)
     log.info("Dropped %(rows_dropped)d of %(rows_read)d rows for an invalid time", cleaning.get)

@@ -77,8 +77,11 @@ class Collector:
 
     def publish_csv(self, root: str) -> str:
         """Write the sorted history as a new version of labelled CSV at ``root``; return its folder."""
+        history = self.history()
+        if history.isEmpty():
+            raise ValueError(f"There is no history at {self.history_path} to publish")
         folder = storage.next_version(self.spark, root)
-        write_labelled_csv(sort_history(self.history()), folder)
+        write_labelled_csv(sort_history(history), folder)
         return folder
 
     def _fetch(self, blocks: DataFrame, run_date: date) -> DataFrame:

@@ -38,6 +38,8 @@ def extend_locations(saved: DataFrame, names: DataFrame, gazetteer: DataFrame, r
 
 def _save(places: DataFrame, root: str) -> None:
     spark = places.sparkSession
+    if storage.is_file(spark, root):
+        raise NotADirectoryError(f"{root} is a file; new versions of the locations need a folder")
     folder = storage.next_version(spark, root)
     missed = F.isnull("lat")
     run_together(

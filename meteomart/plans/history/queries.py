@@ -107,12 +107,12 @@ def _database_url(spark: SparkSession) -> str:
 
 
 def load_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Load the deduplicated history into a database, and give the rows sent and the table's total.
+    """Load the deduplicated history into a new table, and give the rows sent and the table's total.
 
-    The setting ``spark.meteomart.jdbc.url`` names the database. A local session may leave it out and gets an
-    embedded one.
+    The setting ``spark.meteomart.jdbc.url`` names the database, where the table stays. A local session may
+    leave it out and gets an embedded one.
     """
-    table = JdbcTable(_database_url(spark))
+    table = JdbcTable(_database_url(spark)).new_sibling()
     summary = load_history(spark, _as_csv(dedupe_keep_first(spark, tables)), table, only_new=True)
     return spark.createDataFrame(
         [(summary.method, summary.rows_sent, summary.table_rows)], "method string, rows_sent long, table_rows long"

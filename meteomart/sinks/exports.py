@@ -93,8 +93,8 @@ def export_mart(star: Star, target: ExportTarget, file_format: str) -> list[Expo
 def export_objects(objects: Mapping[str, DataFrame], target: ExportTarget, file_format: str) -> list[ExportResult]:
     """Write the objects side by side. One that fails is reported and does not stop the others."""
     spark = next(iter(objects.values())).sparkSession
+    writes = [partial(_export, name, df, target.path(name, file_format), file_format) for name, df in objects.items()]
     _claim_folder(spark, target, file_format)
-    writes = (partial(_export, name, df, target.path(name, file_format), file_format) for name, df in objects.items())
     return run_together(spark, *writes)
 
 
@@ -107,14 +107,16 @@ def raise_on_failure(results: list[ExportResult]) -> list[ExportResult]:
 
 
 def _claim_folder(spark: SparkSession, target: ExportTarget, file_format: str) -> None:
-    """Tie the dated folder to one version of the mart, since location ids may differ between versions."""
-    marker = f"{target.folder(file_format)}/_MART_PATH"
-    if not storage.exists(spark, marker):
-        storage.write_text(spark, marker, target.mart_path)
-    elif (earlier := storage.read_text(spark, marker)) != target.mart_path:
-        raise FileExistsError(
-            f"{target.folder(file_format)} holds an export of {earlier}; remove it, or use another name or date"
-        )
+    """Tie the date, in all formats, to one version of the mart, since location ids may differ between versions."""
+    markers = {name: f"{target.folder(name)}/_MART_PATH" for name in FORMATS}
+    claims = {name: storage.read_text(spark, path) for name, path in markers.items() if storage.exists(spark, path)}
+    for name, mart_path in claims.items():
+        if mart_path != target.mart_path:
+            raise FileExistsError(
+                f"{target.folder(name)} holds an export of {mart_path}; remove it, or use another name or date"
+            )
+    if file_format not in claims:
+        storage.write_text(spark, markers[file_format], target.mart_path)
 
 
 def _export(name: str, df: DataFrame, path: str, file_format: str) -> ExportResult:

@@ -41,7 +41,7 @@ def test_from_place_names_to_exports(spark, tmp_path, run, monkeypatch):
     _, published = run("publish-csv --store @store --csv @csv")
     csv = published["folder"]
     assert run(f"import-csv --csv {csv} --store @copy") == (0, {"history_rows": 12})
-    _, loaded = run(f"load --csv {csv} --url jdbc:derby:memory:{uuid.uuid4().hex};create=true --only-new")
+    _, loaded = run(f"load --csv @csv --url jdbc:derby:memory:{uuid.uuid4().hex};create=true --only-new")
     assert loaded["table_rows"] == 12
 
     for source in (f"--csv {csv} --bucket @bucket", "--store @store"):
@@ -57,6 +57,18 @@ def test_a_ready_made_query_is_written_as_parquet(spark, data_folder, run):
     assert spark.read.parquet(result["folder"]).first().raw_weather_rows > 0
 
 
-def test_collecting_needs_saved_locations(run):
-    with pytest.raises(FileNotFoundError, match="locate"):
-        run("collect --store @store --locations @places")
+@pytest.mark.parametrize(
+    ("line", "error", "advice"),
+    [
+        ("collect --store @store --locations @places", FileNotFoundError, "locate command"),
+        ("collect --store @store --locations @none.csv", ValueError, "--extend"),
+        ("publish-csv --store @store --csv @csv", ValueError, "no history"),
+        ("build --store @store --bucket @bucket --mart @mart", ValueError, "goes with --csv"),
+        ("export --mart @mart --exports @exports", FileNotFoundError, "No mart"),
+    ],
+)
+def test_a_job_without_its_input_says_so_and_writes_nothing(run, tmp_path, line, error, advice):
+    (tmp_path / "none.csv").write_text("Tinh_thanh,lat,lon\n")
+    with pytest.raises(error, match=advice):
+        run(line)
+    assert [path.name for path in tmp_path.iterdir()] == ["none.csv"]

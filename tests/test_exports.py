@@ -104,8 +104,9 @@ def test_a_failed_object_is_reported_and_a_second_run_finishes_the_export(star,
     assert [result.status for result in exports.export_objects(objects, target, "parquet")] == ["written", "kept"]
 
 
-def test_one_dated_folder_never_mixes_two_versions_of_the_mart(star, target):
-    exports.export_facts(star, target)
+@pytest.mark.parametrize("earlier_format", ["parquet", "csv"])
+def test_one_date_never_mixes_two_versions_of_the_mart(star, target, earlier_format):
+    exports.export_facts(star, target, earlier_format)
     with pytest.raises(FileExistsError, match="v000001"):
         exports.export_parquet(star, replace(target, mart_path="marts/v000002"))
 
