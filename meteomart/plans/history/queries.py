@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteomart import storage
-from meteomart.jobs.load import load_history
 from meteomart.operators import cleaning, labels, merge
 from meteomart.operators.outcomes import FETCH_ORDER, committed_rows
-from meteomart.sinks.jdbc import JdbcTable, embedded_database
 from meteomart.sinks.labelled_csv import write_labelled_csv as write_csv
-from meteomart.sources import labelled_csv
+from meteomart.sources.labelled_csv import read_history_csv
 from meteomart.sources.tables import read_table
-
-JDBC_URL_SETTING = "spark.meteomart.jdbc.url"
+from meteomart.storage import scratch_folder
 
 
 def _history(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,39 +77,12 @@ def merge_history(spark: SparkSession, tables: str) -> DataFrame:
     return merge.merge_history(_history(spark, tables), _fetched(spark, tables), ["row_id", *FETCH_ORDER])
 
 
-def _as_csv(history: DataFrame) -> str:
-    path = f"{storage.scratch_folder(history.sparkSession, 'history')}/csv"
-    write_csv(history.drop("row_id"), path)
-    return path
+def _published(spark: SparkSession, tables: str) -> DataFrame:
+    return cleaning.sort_history(cleaning.nan_to_null(dedupe_keep_first(spark, tables))).drop("row_id")
 
 
 def write_labelled_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Write the history file as the collector publishes it, deduplicated and sorted, and read it back."""
-    published = cleaning.sort_history(cleaning.nan_to_null(dedupe_keep_first(spark, tables)))
-    return labelled_csv.read_history_csv(spark, _as_csv(published))
-
-
-def read_history_csv(spark: SparkSession, tables: str) -> DataFrame:
-    """Write the history as it is, dirt included, and read that file into typed columns."""
-    return labelled_csv.read_history_csv(spark, _as_csv(_history(spark, tables)))
-
-
-def _database_url(spark: SparkSession) -> str:
-    if url := spark.conf.get(JDBC_URL_SETTING, None):
-        return url
-    if not storage.is_local(spark):
-        raise RuntimeError(f"Set {JDBC_URL_SETTING} to a database that all executors can reach.")
-    return embedded_database(spark)
-
-
-def load_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """Load the deduplicated history into a new table, and give the rows sent and the table's total.
-
-    The setting ``spark.meteomart.jdbc.url`` names the database, where the table stays. A local session may
-    leave it out and gets an embedded one.
-    """
-    table = JdbcTable(_database_url(spark)).new_sibling()
-    summary = load_history(spark, _as_csv(dedupe_keep_first(spark, tables)), table, only_new=True)
-    return spark.createDataFrame(
-        [(summary.method, summary.rows_sent, summary.table_rows)], "method string, rows_sent long, table_rows long"
-    )
+    path = f"{scratch_folder(spark, 'history')}/csv"
+    write_csv(_published(spark, tables), path)
+    return read_history_csv(spark, path)

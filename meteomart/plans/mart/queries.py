@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from meteomart.operators import dashboard, export_listing, star, views
 from meteomart.operators.merge import union_batches
-from meteomart.operators.outcomes import FETCH_ORDER, committed_rows
 from meteomart.plans.history.queries import clean_history
 from meteomart.sinks import exports, mart_store
-from meteomart.sinks.history_store import append_history
 from meteomart.sources.tables import read_table
 from meteomart.storage import scratch_folder
 
@@ -115,16 +113,6 @@ def register_views(spark: SparkSession, tables: str) -> DataFrame:
     return spark.sql(_MONTHLY_WEATHER)
 
 
-def refresh_mart(spark: SparkSession, tables: str) -> DataFrame:
-    """Build a mart on the stored history, add the log's new hours, refresh the mart and read its facts."""
-    folder = scratch_folder(spark, "refresh")
-    recipe, root = mart_store.Recipe(f"{folder}/history"), f"{folder}/mart"
-    append_history(read_table(spark, tables, "weather_history"), recipe.history_path, ["row_id"])
-    mart_store.refresh_mart(spark, recipe, root)
-    append_history(committed_rows(read_table(spark, tables, "archive_responses")), recipe.history_path, FETCH_ORDER)
-    return mart_store.open_star(spark, mart_store.refresh_mart(spark, recipe, root)).weather_daily_facts
-
-
 def _export_target(spark: SparkSession, tables: str) -> exports.ExportTarget:
     return exports.ExportTarget(scratch_folder(spark, "exports"), "weather", date.today(), mart_path=tables)
 

@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteomart.jobs import locate
 from meteomart.operators import locations, neighbours
-from meteomart.sinks.labelled_csv import write_labelled_csv
-from meteomart.sources import labelled_csv
 from meteomart.sources.tables import read_table
 from meteomart.storage import scratch_folder
 
@@ -31,13 +29,6 @@ def add_locations(spark: SparkSession, tables: str) -> DataFrame:
     return locate.extend_locations(saved, names, gazetteer, scratch_folder(spark, "locations"))
 
 
-def read_locations(spark: SparkSession, tables: str) -> DataFrame:
-    """The saved coordinates, written as labelled CSV and read back."""
-    path = f"{scratch_folder(spark, 'locations')}/locations"
-    write_labelled_csv(read_table(spark, tables, "locations"), path)
-    return labelled_csv.read_locations(spark, path)
-
-
 def nearest_locations(spark: SparkSession, tables: str) -> DataFrame:
     """Each province's three nearest provinces, for cross-checks and for borrowing data."""
     return neighbours.nearest_locations(read_table(spark, tables, "locations"))

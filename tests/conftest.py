@@ -5,6 +5,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from meteomart.session import create_session
+from tests.physical import plan_of
 
 # Every example costs a Spark job, so each is a whole batch of inputs, and a failing one is not shrunk.
 settings.register_profile(
@@ -43,3 +44,18 @@ def spark(tmp_path_factory):
 def data_folder():
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The plans of intermediate results, which the plan of a query's result no longer shows."""
+    plans = []
+    data_frame = type(spark.range(0))
+    checkpoint = data_frame.checkpoint
+
+    def record(df):
+        plans.append(plan_of(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(data_frame, "checkpoint", record)
+    return plans
