@@ -20,7 +20,7 @@ from meteomart.operators.outcomes import collector_run_report
 from meteomart.plans.catalogue import ready_made_queries
 from meteomart.schema import GAZETTEER_SCHEMA, PLACE_NAME_SCHEMA
 from meteomart.session import create_session
-from meteomart.sinks import exports, mart_store
+from meteomart.sinks import exports, mart_store, uploads
 from meteomart.sinks.jdbc import JdbcTable
 from meteomart.sources.archive import ARCHIVE_URL, TIME_ZONE, ArchiveClient, HttpTransport
 from meteomart.sources.places import default_place_names
@@ -89,6 +89,12 @@ def _publish_csv(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _upload(spark: SparkSession, args: argparse.Namespace) -> int:
+    history, now = Collector(spark, args.store).history(), datetime.now(ZoneInfo(TIME_ZONE))
+    _report({"manifest": uploads.upload_chunks(history, args.bucket, now, args.rows_per_chunk)})
+    return 0
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     login = {name: os.environ[variable] for name, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
     table = JdbcTable(args.url, args.table, login, args.connections)
@@ -167,6 +173,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--store", required=True, help=store_help)
     sub.add_argument("--csv", required=True, help="folder that gets a new version")
 
+    sub = command("upload", _upload, "write the history to a bucket as CSV chunks with a manifest")
+    sub.add_argument("--store", required=True, help=store_help)
+    sub.add_argument("--bucket", required=True)
+    sub.add_argument("--rows-per-chunk", type=int, default=uploads.ROWS_PER_CHUNK)
+
     sub = command("load", _load, "append a history CSV to a database table")
     sub.add_argument("--csv", required=True)
     sub.add_argument("--url", required=True, help=f"JDBC URL; log in with {' and '.join(_LOGIN_VARIABLES.values())}")

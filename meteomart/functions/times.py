@@ -32,6 +32,15 @@ def date_key(timestamp: Column) -> Column:
     return timestamp.cast("date")
 
 
+def is_on_the_hour(timestamp: Column) -> Column:
+    return (F.minute(timestamp) == 0) & (F.second(timestamp) == 0)
+
+
+def hour_number(timestamp: Column) -> Column:
+    """The number of whole hours since the start of 1970."""
+    return F.unix_date(date_key(timestamp)) * HOURS_PER_DAY + F.hour(timestamp)
+
+
 def distinct_hours(timestamp: Column) -> Column:
     """Aggregate: how many different hours of the day occur. A bit mask saves the shuffle of a distinct."""
     return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour(timestamp))))

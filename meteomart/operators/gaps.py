@@ -1,6 +1,6 @@
 """Holes behind a province's latest date. The daily run only looks ahead, so it never fills them.
 
-Windows here run over one row per province and calendar day, however many hourly rows a province has.
+Windows here run over a province's calendar days or one month of its hours, however many rows it has.
 """
 
 from datetime import date
@@ -8,15 +8,21 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meteomart.functions.measures import zero_if_null
-from meteomart.functions.times import HOURS_PER_DAY, date_key, distinct_hours
+from meteomart.functions.measures import round_measure, zero_if_null
+from meteomart.functions.times import HOURS_PER_DAY, date_key, distinct_hours, hour_number, is_on_the_hour
 from meteomart.operators.backlog import BLOCK_DAYS, FIRST_DATE, split_into_blocks
 from meteomart.operators.cleaning import drop_invalid_timestamps
+from meteomart.operators.merge import dedupe_keep_first
 from meteomart.operators.neighbours import nearest_locations
+from meteomart.operators.quality import POSSIBLE_RANGES
 from meteomart.operators.responses import decode_hourly
 from meteomart.schema import HOURLY_LABELS
 from meteomart.storage import materialize
 
+# Bridges readings taken every sixth hour. Over longer holes a straight line misses the day's rise and fall.
+LONGEST_HOLE_HOURS = 5
+_STRETCH_HOURS = 30 * HOURS_PER_DAY
+
 
 def _by_date() -> WindowSpec:
     return Window.partitionBy("province_name").orderBy("date_key")
@@ -119,3 +125,36 @@ def borrow_missing_days(locations: DataFrame, days: DataFrame, donors: int = 3)
         .select("province_name", "date_key", "best.*")
         .drop("neighbour_rank")
     )
+
+
+def interpolate_temperatures(history: DataFrame, row_id: str, longest_hole: int = LONGEST_HOLE_HOURS) -> DataFrame:
+    """Estimate the temperature of each hour in a short hole, on the line between the readings around it.
+
+    An hour is in a hole if it has no row, or if its first row's temperature is missing or impossible. Holes of
+    more than ``longest_hole`` hours are left to :func:`repair_blocks` and :func:`borrow_missing_days`.
+    """
+    time, temperature, hour = F.col("observed_at"), F.col("temperature_2m"), F.col("hour")
+    readings = (
+        dedupe_keep_first(drop_invalid_timestamps(history), [row_id])
+        .where(F.isnotnull("province_name") & is_on_the_hour(time))
+        .where(temperature.between(*POSSIBLE_RANGES["temperature_2m"]))
+        .withColumn("hour", hour_number(time))
+    )
+    # The last readings of a stretch also go to the next one, where a hole that they open may end.
+    own_stretch, reached_stretch = (F.floor((hour + ahead) / _STRETCH_HOURS) for ahead in (0, longest_hole + 1))
+    in_time_order = Window.partitionBy("province_name", "stretch").orderBy("hour")
+    hole_hours, hours_back = F.col("hole_hours"), F.col("hours_back")
+    estimate = temperature + (F.col("before") - temperature) * hours_back / (hole_hours + 1)
+    return (
+        readings.withColumn("stretch", F.explode(F.sequence(own_stretch, reached_stretch)))
+        .withColumn("hole_hours", hour - F.lag(hour).over(in_time_order) - 1)
+        .withColumn("before", F.lag(temperature).over(in_time_order))
+        .where((F.col("stretch") == own_stretch) & hole_hours.between(1, longest_hole))
+        .withColumn("hours_back", F.explode(F.sequence(F.lit(1), hole_hours)))
+        .select(
+            "province_name",
+            (time - F.make_dt_interval(hours=hours_back)).alias("observed_at"),
+            round_measure(estimate).alias("temperature_2m"),
+            "hole_hours",
+        )
+    )

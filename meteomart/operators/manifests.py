@@ -14,9 +14,10 @@ from meteomart.functions.measures import zero_if_null
 from meteomart.operators.history_files import parse_history_files
 from meteomart.operators.lookups import as_lookup
 
-# Where a bucket keeps its manifests and its single history file.
+# Where a bucket keeps its manifests, its chunks and its single history file.
 MANIFEST_FOLDER = "weather_data"
 MANIFEST_PREFIX = "metadata_"
+CHUNK_PREFIX = "chunk_"
 SINGLE_FILE = "data.csv"
 
 _FILE_KEY = ["bucket_name", "file_path"]
@@ -120,6 +121,21 @@ def listed_chunks(files: DataFrame) -> DataFrame:
     return _readable_manifests(files).select("bucket_name", F.posexplode("paths").alias("chunk_index", "file_path"))
 
 
+def unlisted_chunks(files: DataFrame) -> DataFrame:
+    """The chunks that no reader will open, because their bucket's newest manifest does not list them.
+
+    They are left by earlier uploads, or by one that has not written its manifest; ``modified_at`` tells which.
+    A bucket whose newest manifest is absent or unreadable is passed over, as nothing says what it needs.
+    """
+    path = F.col("file_path")
+    chunks = files.where(path.startswith(f"{MANIFEST_FOLDER}/{CHUNK_PREFIX}") & path.endswith(".csv"))
+    return (
+        chunks.select(*_FILE_KEY, "modified_at", F.octet_length("file_text").cast("long").alias("size_bytes"))
+        .join(as_lookup(_readable_manifests(files).select("bucket_name")), "bucket_name", "left_semi")
+        .join(as_lookup(listed_chunks(files).select(*_FILE_KEY).distinct()), _FILE_KEY, "left_anti")
+    )
+
+
 def _read_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
     texts = files.join(as_lookup(chosen), _FILE_KEY)
     return parse_history_files(texts.select(*_FILE_KEY, "chunk_index", "file_text"))

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteomart.functions.measures import null_if_nan, round_measure, zero_if_null
-from meteomart.functions.times import HOURS_PER_DAY, date_key
+from meteomart.functions.times import HOURS_PER_DAY, date_key, is_on_the_hour
 from meteomart.operators.cleaning import clean_history, drop_invalid_timestamps, nan_to_null, parse_times
 from meteomart.operators.lookups import as_lookup
 from meteomart.operators.merge import dedupe_keep_first
-from meteomart.operators.star import attach_calendar
+from meteomart.operators.star import DAILY_MEASURES, attach_calendar
 from meteomart.schema import HISTORY_KEY, MEASURE_COLUMNS
 
 # What weather on Earth can do, in each hourly field's unit, both ends included.
@@ -95,7 +95,7 @@ def daily_field_mismatches(history: DataFrame, row_id: str) -> DataFrame:
         )
         for name, (aggregate, source, tolerance) in DERIVED_DAILY_FIELDS.items()
     ]
-    on_the_hour = (F.minute("observed_at") == 0) & (F.second("observed_at") == 0)
+    on_the_hour = is_on_the_hour(F.col("observed_at"))
     return (
         dedupe_keep_first(clean_history(needed, missing="skip").where(on_the_hour), [row_id])
         .groupBy("province_name", date_key(F.col("observed_at")).alias("date_key"))
@@ -107,6 +107,39 @@ def daily_field_mismatches(history: DataFrame, row_id: str) -> DataFrame:
     )
 
 
+def reconcile_uploads(uploaded: DataFrame, history: DataFrame, row_id: str) -> DataFrame:
+    """Count each bucket's ``uploaded`` rows by how they compare with the history's first row for their hour.
+
+    A row is ``unkeyed`` without a province or a valid time, ``unstored`` if the history lacks its hour, and
+    ``differing`` if it states another value for a measure that the mart is built from; else it is ``matching``.
+    A measure that the upload leaves out is no difference, since chunks may lack whole columns.
+    """
+    measures = [source for _, source in DAILY_MEASURES.values()]
+    first_rows = dedupe_keep_first(drop_invalid_timestamps(history), [row_id])
+    stored = first_rows.select(*(F.col(name).alias(f"stored_{name}") for name in (*HISTORY_KEY, *measures)))
+    # Equal copies of an hour fold here. Null-safe keys give both sides of the join a shuffle of their own, so
+    # that adaptive execution can split an hour with many different ones.
+    copies = uploaded.groupBy("bucket_name", *HISTORY_KEY, *measures).agg(F.count("*").alias("copies"))
+    same_hour = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in HISTORY_KEY]
+    differences = (F.isnotnull(name) & ~F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in measures)
+    finding = (
+        F.when(F.isnull("province_name") | F.isnull("observed_at"), "unkeyed")
+        .when(F.isnull("stored_observed_at"), "unstored")
+        .when(F.greatest(*differences), "differing")
+        .otherwise("matching")
+    )
+    counts = (
+        F.sum(F.when(F.col("finding") == name, F.col("copies")).otherwise(0)).alias(f"{name}_rows")
+        for name in ("matching", "differing", "unstored", "unkeyed")
+    )
+    return (
+        copies.join(stored, same_hour, "left")
+        .withColumn("finding", finding)
+        .groupBy("bucket_name")
+        .agg(F.sum("copies").alias("uploaded_rows"), *counts)
+    )
+
+
 def _spelling_key(name: Column) -> Column:
     """Equal for names that differ only in case, spacing or Unicode form. Accents still tell names apart."""
     return F.collate(F.trim(F.regexp_replace(name, r"[\s\p{Z}]+", " ")), "vi_CI")

@@ -20,6 +20,11 @@ def audit_manifest_chunks(spark: SparkSession, tables: str) -> DataFrame:
     return manifests.audit_manifest_chunks(_files(spark, tables))
 
 
+def unlisted_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """The chunks that take up space although their bucket's newest manifest does not list them."""
+    return manifests.unlisted_chunks(_files(spark, tables))
+
+
 def read_manifest_chunks(spark: SparkSession, tables: str) -> DataFrame:
     """The history rows in the chunks of each bucket's newest manifest."""
     return manifests.read_manifest_chunks(spread(_files(spark, tables)))

@@ -1,11 +1,17 @@
 """Queries that clean, merge and copy the hourly history."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart.operators import cleaning, labels, merge
+from meteomart.operators.manifests import read_manifest_chunks
 from meteomart.operators.outcomes import FETCH_ORDER, committed_rows
+from meteomart.schema import HISTORY_COLUMNS
+from meteomart.sinks import uploads
 from meteomart.sinks.labelled_csv import write_labelled_csv as write_csv
+from meteomart.sources.folders import read_bucket
 from meteomart.sources.labelled_csv import read_history_csv
 from meteomart.sources.tables import read_table
 from meteomart.storage import scratch_folder
@@ -78,11 +84,18 @@ def merge_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, tables: str) -> DataFrame:
-    return cleaning.sort_history(cleaning.nan_to_null(dedupe_keep_first(spark, tables))).drop("row_id")
+    return cleaning.nan_to_null(dedupe_keep_first(spark, tables)).drop("row_id")
 
 
 def write_labelled_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Write the history file as the collector publishes it, deduplicated and sorted, and read it back."""
     path = f"{scratch_folder(spark, 'history')}/csv"
-    write_csv(_published(spark, tables), path)
+    write_csv(cleaning.sort_history(_published(spark, tables)), path)
     return read_history_csv(spark, path)
+
+
+def upload_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """Upload the deduplicated history to a new bucket as chunks with a manifest, and read it back through that."""
+    bucket = scratch_folder(spark, "bucket")
+    uploads.upload_chunks(_published(spark, tables), bucket, datetime.now())
+    return read_manifest_chunks(read_bucket(spark, bucket)).select(*HISTORY_COLUMNS)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteomart.operators import dashboard, export_listing, star, views
+from meteomart.operators import cleaning, climate, dashboard, export_listing, star, views
 from meteomart.operators.merge import union_batches
 from meteomart.plans.history.queries import clean_history
 from meteomart.sinks import exports, mart_store
@@ -24,6 +24,10 @@ def _days(spark: SparkSession, tables: str) -> DataFrame:
     return star.aggregate_days(clean_history(spark, tables))
 
 
+def _measured_days(spark: SparkSession, tables: str) -> DataFrame:
+    return star.aggregate_days(cleaning.clean_history(read_table(spark, tables, "weather_history"), missing="skip"))
+
+
 def _star(spark: SparkSession, tables: str) -> star.Star:
     return star.build_star(_days(spark, tables))
 
@@ -73,6 +77,16 @@ def rainfall_patterns(spark: SparkSession, tables: str) -> DataFrame:
     return views.rainfall_patterns(_days(spark, tables))
 
 
+def monthly_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """How much warmer and wetter each province's month was than the same month in the thirty years before."""
+    return climate.monthly_anomalies(_measured_days(spark, tables))
+
+
+def rain_spells(spark: SparkSession, tables: str) -> DataFrame:
+    """Every province's runs of rainy days and of dry days."""
+    return climate.rain_spells(_measured_days(spark, tables))
+
+
 def sort_for_export(spark: SparkSession, tables: str) -> DataFrame:
     """The temperature trends as they are published: by province, newest date first."""
     return views.sort_for_export("temperature_trends", temperature_trends(spark, tables))

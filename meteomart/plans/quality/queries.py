@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meteomart.operators import gaps, quality
 from meteomart.operators.cleaning import clean_history
 from meteomart.operators.star import aggregate_days
+from meteomart.plans.buckets.queries import read_first_available
 from meteomart.plans.collection.queries import usable_responses
 from meteomart.sources.tables import read_table
 
@@ -38,6 +39,11 @@ def borrow_missing_days(spark: SparkSession, tables: str) -> DataFrame:
     return gaps.borrow_missing_days(_locations(spark, tables), days)
 
 
+def interpolate_temperatures(spark: SparkSession, tables: str) -> DataFrame:
+    """An estimated temperature for every hour in a hole of up to five hours."""
+    return gaps.interpolate_temperatures(_history(spark, tables), "row_id")
+
+
 def impossible_readings(spark: SparkSession, tables: str) -> DataFrame:
     """The hourly values that no weather can produce."""
     return quality.impossible_readings(_history(spark, tables))
@@ -53,6 +59,11 @@ def daily_field_mismatches(spark: SparkSession, tables: str) -> DataFrame:
     return quality.daily_field_mismatches(_history(spark, tables), "row_id")
 
 
+def reconcile_uploads(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of each bucket's rows match the history, differ from it or are not in it."""
+    return quality.reconcile_uploads(read_first_available(spark, tables), _history(spark, tables), "row_id")
+
+
 def respelled_provinces(spark: SparkSession, tables: str) -> DataFrame:
     """The names in the history that are not saved locations, with the location each probably means."""
     return quality.respelled_provinces(_locations(spark, tables), _history(spark, tables))

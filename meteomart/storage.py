@@ -61,6 +61,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file that readers see whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/_draft_{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    (file_system, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise FileExistsError(f"Could not publish {path}; is the name taken?")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small file."""
     file_system, hadoop_path = _resolve(spark, path)

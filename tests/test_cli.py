@@ -48,6 +48,10 @@ def test_from_place_names_to_exports(spark, tmp_path, run, monkeypatch):
         _, mart = run(f"build --mart @mart {source}")
         assert (mart["raw_weather_rows"], mart["daily_facts_rows"], mart["last_date"]) == (12, 6, "2024-01-03")
 
+    run("upload --store @store --bucket @bucket --rows-per-chunk 5")
+    _, mart = run("build --mart @mart --bucket @bucket --csv @absent.csv")
+    assert mart["raw_weather_rows"] == 12
+
     code, *results = run("export --mart @mart --exports @exports --date 2024-01-04")
     assert (code, [result["status"] for result in results]) == (0, ["written"] * 12)
 

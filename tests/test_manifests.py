@@ -10,6 +10,7 @@ from meteomart.operators.manifests import (
     latest_manifest,
     read_first_available,
     read_manifest_chunks,
+    unlisted_chunks,
 )
 from meteomart.sources.folders import read_bucket
 from tests.builders import bucket_files, manifest, tuples
@@ -123,6 +124,22 @@ def test_the_single_file_is_used_only_where_chunks_give_no_row(spark):
     ]
 
 
+def test_a_chunk_is_unlisted_only_on_the_word_of_a_readable_newest_manifest(spark):
+    old, new, lost = (f"weather_data/chunk_{number}.csv" for number in range(3))
+    files = {old: "đ\n", new: "a\n", lost: None, "data.csv": "a\n", "weather_data/metadata_1.json": manifest(old)}
+    buckets = {
+        "current": {**files, MANIFEST: manifest(new, new)},
+        "cut off": {**files, MANIFEST: "{"},
+        "emptied": {new: "a\n", MANIFEST: manifest()},
+        "no manifest": {old: "a\n"},
+    }
+    assert tuples(unlisted_chunks(bucket_files(spark, buckets)).drop("modified_at")) == [
+        ("current", old, 3),
+        ("current", lost, None),
+        ("emptied", new, 2),
+    ]
+
+
 def write_files(root, files):
     for name, text in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)

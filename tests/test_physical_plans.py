@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from meteomart.operators import neighbours
+from meteomart.operators import lookups, neighbours
 from meteomart.operators.cleaning import filter_province
 from meteomart.operators.locations import add_locations
+from meteomart.operators.manifests import unlisted_chunks
 from meteomart.operators.outcomes import committable_blocks
-from meteomart.operators.star import assign_location_ids, attach_location_id
+from meteomart.operators.quality import reconcile_uploads
+from meteomart.operators.star import DAILY_MEASURES, assign_location_ids, attach_location_id
 from meteomart.sources.tables import read_table, spread
-from tests.builders import settings
+from tests.builders import manifest, settings
 from tests.comparison import QUERIES
 from tests.physical import plan_of, unscalable_steps
 
@@ -117,6 +119,31 @@ def test_a_province_with_a_third_of_all_hours_is_split(spark):
         assert splits_a_join(attach_location_id(hours, assign_location_ids(hours.select("province_name").distinct())))
 
 
+def test_an_hour_with_a_third_of_all_uploaded_rows_is_split(spark):
+    rows = hot_rows(spark).select(
+        "id",
+        F.col("payload").alias("bucket_name"),
+        F.nullif(F.col("key").cast("string"), F.lit("1")).alias("province_name"),
+        F.expr("timestamp_ntz '2024-01-01' + make_dt_interval(0, int(key))").alias("observed_at"),
+        *(F.col("id").cast("double").alias(source) for _, source in DAILY_MEASURES.values()),
+    )
+    with settings(spark, AS_IF_LARGE):
+        assert splits_a_join(reconcile_uploads(rows, rows, "id"))
+
+
+def test_a_bucket_with_a_third_of_all_chunks_is_split(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    name = F.when(F.col("id") % 7 == 0, "metadata_").otherwise("chunk_")
+    files = hot_rows(spark).select(
+        F.col("key").cast("string").alias("bucket_name"),
+        F.format_string("weather_data/%s%s.csv", name, "payload").alias("file_path"),
+        F.lit(None).alias("modified_at"),
+        F.lit(manifest("a")).alias("file_text"),
+    )
+    with settings(spark, AS_IF_LARGE):
+        assert splits_a_join(unlisted_chunks(files))
+
+
 def scattered(rows, lat, lon, degrees):
     def coordinate(centre, seed):
         return F.round(centre + F.xxhash64("key", F.lit(seed)) / 2.0**63 * degrees, 4)

@@ -1,9 +1,11 @@
 import json
 import unicodedata
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import functions as F
 
 from meteomart.operators import gaps, quality
-from meteomart.operators.cleaning import clean_history
+from meteomart.operators.cleaning import clean_history, parse_times
 from meteomart.operators.star import aggregate_days
 from meteomart.schema import LOCATION_SCHEMA
 from tests.builders import attempt, attempt_log, raw_history, table, temperature, tuples
@@ -134,3 +136,42 @@ def test_bias_is_reported_for_months_with_missing_temperatures(spark):
     readings = [("A", 1, 20), ("A", 1, NAN), ("A", 2, 30), ("B", 1, None), ("C", 1, 20)]
     history = raw_history(spark, *(day(name, number, [0], temperature_2m=value)[0] for name, number, value in readings))
     assert tuples(quality.zero_fill_bias(history)) == [(2024, 1, "A", 1, 20, 25, -5), (2024, 1, "B", 1, 0, None, None)]
+
+
+def test_short_holes_are_bridged_between_the_first_possible_readings(spark):
+    readings = [
+        *(("00:00", 10), ("00:00", 50), ("01:00", NAN), ("01:00", 50), ("01:30", 50), ("02:00", 999)),
+        *(("04:00", 12), ("05:00", 12), ("12:00", 20), ("13:00", None), ("25:00", 0)),
+    ]
+    rows = [(name, f"2024-03-10 {time}", temperature(value)) for time, value in readings for name in ("A", None)]
+    assert tuples(gaps.interpolate_temperatures(raw_history(spark, *rows), "row_id")) == [
+        ("A", datetime(2024, 3, 10, 1), 10.5, 3),
+        ("A", datetime(2024, 3, 10, 2), 11, 3),
+        ("A", datetime(2024, 3, 10, 3), 11.5, 3),
+    ]
+
+
+def test_a_straight_line_read_every_sixth_hour_is_restored_wherever_its_holes_fall(spark):
+    line = [(datetime(1969, 11, 25) + timedelta(hours=hour), hour / 100) for hour in range(1806)]
+    series = {str(phase): line[phase : phase + 1801] for phase in range(6)}
+    rows = [(name, str(time), temperature(value)) for name, hours in series.items() for time, value in hours[::6]]
+    held_out = [(name, *hour, 5) for name, hours in series.items() for index, hour in enumerate(hours) if index % 6]
+    assert tuples(gaps.interpolate_temperatures(raw_history(spark, *rows), "row_id")) == held_out
+
+
+def test_uploaded_rows_are_compared_with_the_first_stored_row_in_what_they_state(spark):
+    history = raw_history(
+        spark,
+        *day("A", 1, [0], temperature_2m=20.0, precipitation=NAN, cloud_cover=5.0),
+        *day("A", 1, [0], temperature_2m=21.0),
+        *day(None, 1, [0]),
+    )
+    uploaded = raw_history(
+        spark,
+        *day("A", 1, [0] * 3, temperature_2m=20.0), *day("A", 1, [0]),
+        *day("A", 1, [0] * 2, temperature_2m=21.0), *day("A", 1, [0], precipitation=0.0),
+        *day("A", 1, [1]),
+        *day(None, 1, [0]), ("A", "NaT"),
+    )
+    uploaded = parse_times(uploaded).withColumn("bucket_name", F.lit("bucket"))
+    assert tuples(quality.reconcile_uploads(uploaded, history, "row_id")) == [("bucket", 10, 4, 3, 1, 2)]

@@ -43,3 +43,11 @@ def test_versions_count_past_unfinished_ones_but_only_finished_ones_are_read(spa
     (tmp_path / "data" / "various").mkdir()
     assert storage.latest_version(spark, root) == first
     assert storage.next_version(spark, root) == f"{root}/v000003"
+
+
+def test_publishing_never_replaces_a_file(spark, tmp_path):
+    path = str(tmp_path / "manifest.json")
+    storage.publish_text(spark, path, "first")
+    with pytest.raises(FileExistsError):
+        storage.publish_text(spark, path, "second")
+    assert storage.read_text(spark, path) == "first"
