@@ -12,7 +12,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteomart.jobs import build, load, locate
+from meteomart.jobs import build, check, load, locate
 from meteomart.jobs.collect import Collector
 from meteomart.operators.backlog import FIRST_DATE
 from meteomart.operators.export_listing import FORMATS
@@ -24,7 +24,7 @@ from meteomart.sinks import exports, mart_store, uploads
 from meteomart.sinks.jdbc import JdbcTable
 from meteomart.sources.archive import ARCHIVE_URL, TIME_ZONE, ArchiveClient, HttpTransport
 from meteomart.sources.places import default_place_names
-from meteomart.storage import latest_version, qualified
+from meteomart.storage import latest_version, next_version, qualified
 
 # Connection properties and the environment variables they are read from, to keep them off the command line.
 _LOGIN_VARIABLES = {"user": "METEOMART_JDBC_USER", "password": "METEOMART_JDBC_PASSWORD"}
@@ -64,6 +64,13 @@ def _import_csv(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> int:
+    collector = Collector(spark, args.store)
+    collector.restore(args.bucket)
+    _report({"history_rows": collector.history().count()})
+    return 0
+
+
 def _collect(spark: SparkSession, args: argparse.Namespace) -> int:
     client = ArchiveClient(HttpTransport(args.url), workers=args.workers, requests_per_minute=args.rate)
     collector = Collector(spark, args.store, client)
@@ -84,6 +91,14 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> int:
+    collector, folder = Collector(spark, args.store), next_version(spark, args.findings)
+    locations = _saved_locations(spark, args.locations)
+    counts = check.check_history(collector.history(), collector.attempts(), locations, folder)
+    _report({"folder": folder, **counts})
+    return 0
+
+
 def _publish_csv(spark: SparkSession, args: argparse.Namespace) -> int:
     _report({"folder": Collector(spark, args.store).publish_csv(args.csv)})
     return 0
@@ -155,6 +170,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--csv", required=True)
     sub.add_argument("--store", required=True, help=store_help)
 
+    sub = command("restore", _restore, "take over the history that was last uploaded to a bucket")
+    sub.add_argument("--bucket", required=True)
+    sub.add_argument("--store", required=True, help=store_help)
+
     sub = command("collect", _collect, "fetch the days that each location lacks")
     sub.add_argument("--store", required=True, help=store_help)
     sub.add_argument("--locations", required=True, help="saved coordinates: a folder or one CSV file")
@@ -169,6 +188,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--store", required=True, help=store_help)
     sub.add_argument("--last", type=int, default=8, help="how many periods to show")
 
+    sub = command("check", _check, "look for holes and dirt in the history, and count the findings")
+    sub.add_argument("--store", required=True, help=store_help)
+    sub.add_argument("--locations", required=True, help="saved coordinates: a folder or one CSV file")
+    sub.add_argument("--findings", required=True, help="folder that gets a new version, with one table per check")
+
     sub = command("publish-csv", _publish_csv, "write the history as sorted, labelled CSV")
     sub.add_argument("--store", required=True, help=store_help)
     sub.add_argument("--csv", required=True, help="folder that gets a new version")

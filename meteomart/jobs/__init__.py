@@ -1 +1 @@
-"""The scheduled jobs, from files to files: locate, collect, load, build and export."""
+"""The scheduled jobs, from files to files: locate, collect, check, load, build and export."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from meteomart import storage
 from meteomart.operators.cleaning import Missing, clean_history, drop_invalid_timestamps
-from meteomart.operators.manifests import audit_manifest_chunks, read_manifest_chunks
+from meteomart.operators.manifests import UPLOAD_ORDER, audit_manifest_chunks, read_manifest_chunks
 from meteomart.schema import HISTORY_COLUMNS
 from meteomart.sinks.mart_store import materialize_mart
 from meteomart.sources.folders import read_bucket
@@ -23,7 +23,7 @@ def read_uploaded_history(spark: SparkSession, bucket: str, allow_partial: bool
     """The chunks of the bucket's newest manifest, or ``None`` if it has no readable one or they hold no row.
 
     Chunks that disagree with their manifest would give a mart with silent holes, so they are refused unless
-    ``allow_partial`` is set.
+    ``allow_partial`` is set. The columns of ``UPLOAD_ORDER`` sort the rows as they were uploaded.
     """
     if not storage.exists(spark, bucket):
         return None
@@ -35,7 +35,7 @@ def read_uploaded_history(spark: SparkSession, bucket: str, allow_partial: bool
         if not allow_partial:
             raise IncompleteUpload(f"The chunks do not match their manifest: {audit.asDict()}")
         log.warning("Using an incomplete upload: %s", audit.asDict())
-    return read_manifest_chunks(files).select(*HISTORY_COLUMNS)
+    return read_manifest_chunks(files).select(*UPLOAD_ORDER, *HISTORY_COLUMNS)
 
 
 def read_best_history(
@@ -45,7 +45,7 @@ def read_best_history(
     if bucket:
         uploaded = read_uploaded_history(spark, bucket, allow_partial)
         if uploaded is not None:
-            return uploaded
+            return uploaded.drop(*UPLOAD_ORDER)
         log.warning("%s has no readable upload with rows; reading %s instead", bucket, csv_path)
     return read_history_csv(spark, csv_path)
 

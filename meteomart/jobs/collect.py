@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart import storage
+from meteomart.jobs.build import read_uploaded_history
 from meteomart.operators.backlog import BLOCK_DAYS, FIRST_DATE, missing_date_blocks, resume_dates
 from meteomart.operators.cleaning import sort_history
 from meteomart.operators.gaps import repair_blocks
+from meteomart.operators.manifests import UPLOAD_ORDER
 from meteomart.operators.outcomes import FETCH_ORDER, committable_blocks, fetch_outcomes, fetched_rows
 from meteomart.schema import ATTEMPT_SCHEMA
 from meteomart.sinks.history_store import append_history, read_history
@@ -75,6 +77,13 @@ class Collector:
         """Take over the hours of an existing history file, so that collecting resumes where it ends."""
         append_history(read_history_csv(self.spark, path, with_arrival=True), self.history_path, ["arrival"])
 
+    def restore(self, bucket: str) -> None:
+        """Take over the hours of a bucket's newest upload. It must be whole, as collecting never looks back."""
+        uploaded = read_uploaded_history(self.spark, bucket)
+        if uploaded is None:
+            raise FileNotFoundError(f"{bucket} has no readable upload with rows")
+        append_history(uploaded, self.history_path, UPLOAD_ORDER)
+
     def publish_csv(self, root: str) -> str:
         """Write the sorted history as a new version of labelled CSV at ``root``; return its folder."""
         history = self.history()

@@ -12,7 +12,6 @@ from meteomart.functions.measures import round_measure, zero_if_null
 from meteomart.functions.times import HOURS_PER_DAY, date_key, distinct_hours, hour_number, is_on_the_hour
 from meteomart.operators.backlog import BLOCK_DAYS, FIRST_DATE, split_into_blocks
 from meteomart.operators.cleaning import drop_invalid_timestamps
-from meteomart.operators.merge import dedupe_keep_first
 from meteomart.operators.neighbours import nearest_locations
 from meteomart.operators.quality import POSSIBLE_RANGES
 from meteomart.operators.responses import decode_hourly
@@ -127,16 +126,15 @@ def borrow_missing_days(locations: DataFrame, days: DataFrame, donors: int = 3)
     )
 
 
-def interpolate_temperatures(history: DataFrame, row_id: str, longest_hole: int = LONGEST_HOLE_HOURS) -> DataFrame:
+def interpolate_temperatures(hours: DataFrame, longest_hole: int = LONGEST_HOLE_HOURS) -> DataFrame:
     """Estimate the temperature of each hour in a short hole, on the line between the readings around it.
 
-    An hour is in a hole if it has no row, or if its first row's temperature is missing or impossible. Holes of
+    ``hours`` is a deduplicated history; a missing or impossible temperature counts as a hole too. Holes of
     more than ``longest_hole`` hours are left to :func:`repair_blocks` and :func:`borrow_missing_days`.
     """
     time, temperature, hour = F.col("observed_at"), F.col("temperature_2m"), F.col("hour")
     readings = (
-        dedupe_keep_first(drop_invalid_timestamps(history), [row_id])
-        .where(F.isnotnull("province_name") & is_on_the_hour(time))
+        hours.where(F.isnotnull("province_name") & is_on_the_hour(time))
         .where(temperature.between(*POSSIBLE_RANGES["temperature_2m"]))
         .withColumn("hour", hour_number(time))
     )

@@ -20,6 +20,8 @@ MANIFEST_PREFIX = "metadata_"
 CHUNK_PREFIX = "chunk_"
 SINGLE_FILE = "data.csv"
 
+UPLOAD_ORDER = ("chunk_index", "record_number")
+
 _FILE_KEY = ["bucket_name", "file_path"]
 _MANIFEST_SCHEMA = "total_chunks variant, total_rows variant, chunks array<struct<filename: variant>>"
 _STATED = ["manifest_path", "total_chunks", "total_rows"]
@@ -144,7 +146,7 @@ def _read_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
 def read_manifest_chunks(files: DataFrame) -> DataFrame:
     """Stack the chunks that each bucket's newest manifest lists, passing over absent and unreadable ones.
 
-    ``chunk_index`` and ``record_number`` give the order of the rows. Columns that a chunk lacks are null.
+    The columns of ``UPLOAD_ORDER`` give the order of the rows. Columns that a chunk lacks are null.
     """
     return _read_files(files, listed_chunks(files))
 

@@ -1,15 +1,16 @@
 """Dirt that the mart takes at face value: impossible readings, ignored revisions, respelled names, zeros."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteomart.functions.measures import null_if_nan, round_measure, zero_if_null
 from meteomart.functions.times import HOURS_PER_DAY, date_key, is_on_the_hour
 from meteomart.operators.cleaning import clean_history, drop_invalid_timestamps, nan_to_null, parse_times
 from meteomart.operators.lookups import as_lookup
-from meteomart.operators.merge import dedupe_keep_first
+from meteomart.operators.neighbours import nearest_locations
 from meteomart.operators.star import DAILY_MEASURES, attach_calendar
 from meteomart.schema import HISTORY_KEY, MEASURE_COLUMNS
+from meteomart.storage import materialize
 
 # What weather on Earth can do, in each hourly field's unit, both ends included.
 POSSIBLE_RANGES = {
@@ -38,6 +39,9 @@ DERIVED_DAILY_FIELDS = {
     "daily_wind_gusts_10m_max": (F.max, "wind_gusts_10m", 0.1),
 }
 
+# How many degrees a day must lie beyond all of its neighbours to be worth a look.
+OUTLIER_DEGREES = 5.0
+
 
 def impossible_readings(history: DataFrame) -> DataFrame:
     """One row per hourly value outside ``POSSIBLE_RANGES``. Missing values are not impossible."""
@@ -78,14 +82,12 @@ def ignored_revisions(history: DataFrame, row_id: str) -> DataFrame:
     )
 
 
-def daily_field_mismatches(history: DataFrame, row_id: str) -> DataFrame:
-    """Daily fields that disagree with their own hours, on days where all 24 of those hours are present.
+def daily_field_mismatches(hours: DataFrame) -> DataFrame:
+    """Daily fields of a deduplicated history that disagree with their own hours, where all 24 are present.
 
     The mart takes temperature extremes from the daily fields but means from the hours, so such a day can
     show a mean above its maximum. Where a day's rows state different values, the most extreme counts.
     """
-    hourly_fields = sorted({source for _, source, _ in DERIVED_DAILY_FIELDS.values()})
-    needed = history.select(*HISTORY_KEY, row_id, *hourly_fields, *DERIVED_DAILY_FIELDS)
     comparisons = [
         F.struct(
             F.lit(name).alias("field"),
@@ -95,9 +97,9 @@ def daily_field_mismatches(history: DataFrame, row_id: str) -> DataFrame:
         )
         for name, (aggregate, source, tolerance) in DERIVED_DAILY_FIELDS.items()
     ]
-    on_the_hour = is_on_the_hour(F.col("observed_at"))
     return (
-        dedupe_keep_first(clean_history(needed, missing="skip").where(on_the_hour), [row_id])
+        nan_to_null(hours)
+        .where(is_on_the_hour(F.col("observed_at")))
         .groupBy("province_name", date_key(F.col("observed_at")).alias("date_key"))
         .agg(F.array(*comparisons).alias("comparisons"))
         .select("province_name", "date_key", F.inline("comparisons"))
@@ -107,16 +109,42 @@ def daily_field_mismatches(history: DataFrame, row_id: str) -> DataFrame:
     )
 
 
-def reconcile_uploads(uploaded: DataFrame, history: DataFrame, row_id: str) -> DataFrame:
-    """Count each bucket's ``uploaded`` rows by how they compare with the history's first row for their hour.
+def neighbour_deviations(locations: DataFrame, days: DataFrame, degrees: float = OUTLIER_DEGREES) -> DataFrame:
+    """How far each of the ``days`` lies above or below all the nearest places in mean temperature; 0 if among them.
+
+    Neighbours may lie at other heights, so each one's temperature is first shifted by the pair's median
+    difference in that month. A day is compared if at least two neighbours have it, since one alone could be the
+    one at fault, and is an outlier beyond ``degrees``.
+    """
+    temperatures = materialize(days.select("province_name", "date_key", "avg_temp_c").na.drop())
+    others = temperatures.toDF("neighbour_name", "date_key", "neighbour_temp_c")
+    difference = F.col("avg_temp_c") - F.col("neighbour_temp_c")
+    month_of_pair = Window.partitionBy("province_name", "neighbour_name", F.trunc("date_key", "month"))
+    least, most = F.min("deviation"), F.max("deviation")
+    return (
+        temperatures.join(nearest_locations(locations), "province_name")
+        .join(others, ["neighbour_name", "date_key"])
+        .withColumn("deviation", difference - F.percentile(difference, 0.5).over(month_of_pair))
+        .groupBy("province_name", "date_key")
+        .agg(
+            round_measure(F.max("avg_temp_c")).alias("avg_temp_c"),
+            F.count("*").alias("neighbours"),
+            round_measure(F.when(least > 0, least).when(most < 0, most).otherwise(0)).alias("deviation"),
+        )
+        .where(F.col("neighbours") >= 2)
+        .withColumn("is_outlier", F.abs("deviation") > degrees)
+    )
+
+
+def reconcile_uploads(uploaded: DataFrame, hours: DataFrame) -> DataFrame:
+    """Count each bucket's ``uploaded`` rows by how they compare with the ``hours`` of a deduplicated history.
 
     A row is ``unkeyed`` without a province or a valid time, ``unstored`` if the history lacks its hour, and
     ``differing`` if it states another value for a measure that the mart is built from; else it is ``matching``.
     A measure that the upload leaves out is no difference, since chunks may lack whole columns.
     """
     measures = [source for _, source in DAILY_MEASURES.values()]
-    first_rows = dedupe_keep_first(drop_invalid_timestamps(history), [row_id])
-    stored = first_rows.select(*(F.col(name).alias(f"stored_{name}") for name in (*HISTORY_KEY, *measures)))
+    stored = hours.select(*(F.col(name).alias(f"stored_{name}") for name in (*HISTORY_KEY, *measures)))
     # Equal copies of an hour fold here. Null-safe keys give both sides of the join a shuffle of their own, so
     # that adaptive execution can split an hour with many different ones.
     copies = uploaded.groupBy("bucket_name", *HISTORY_KEY, *measures).agg(F.count("*").alias("copies"))

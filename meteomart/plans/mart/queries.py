@@ -20,12 +20,8 @@ _MONTHLY_WEATHER = """
 """
 
 
-def _days(spark: SparkSession, tables: str) -> DataFrame:
-    return star.aggregate_days(clean_history(spark, tables))
-
-
-def _measured_days(spark: SparkSession, tables: str) -> DataFrame:
-    return star.aggregate_days(cleaning.clean_history(read_table(spark, tables, "weather_history"), missing="skip"))
+def _days(spark: SparkSession, tables: str, missing: cleaning.Missing = "zero") -> DataFrame:
+    return star.aggregate_days(cleaning.clean_history(read_table(spark, tables, "weather_history"), missing))
 
 
 def _star(spark: SparkSession, tables: str) -> star.Star:
@@ -79,12 +75,12 @@ def rainfall_patterns(spark: SparkSession, tables: str) -> DataFrame:
 
 def monthly_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """How much warmer and wetter each province's month was than the same month in the thirty years before."""
-    return climate.monthly_anomalies(_measured_days(spark, tables))
+    return climate.monthly_anomalies(_days(spark, tables, missing="skip"))
 
 
 def rain_spells(spark: SparkSession, tables: str) -> DataFrame:
     """Every province's runs of rainy days and of dry days."""
-    return climate.rain_spells(_measured_days(spark, tables))
+    return climate.rain_spells(_days(spark, tables, missing="skip"))
 
 
 def sort_for_export(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,9 +1,7 @@
 WITH days AS (
-    SELECT province_name AS neighbour_name, observed_at::DATE AS date_key,
-           avg(temperature_2m) AS avg_temp_c, sum(precipitation) AS total_precipitation_mm
-    FROM {{present_history}}
-    GROUP BY ALL
-    HAVING coalesce(avg_temp_c, total_precipitation_mm) IS NOT NULL
+    SELECT * RENAME (province_name AS neighbour_name)
+    FROM {{measured_days}}
+    WHERE coalesce(avg_temp_c, total_precipitation_mm) IS NOT NULL
 ), offers AS (
     SELECT *
     FROM {{nearest_locations}}

@@ -7,6 +7,7 @@ from meteomart.operators.cleaning import clean_history
 from meteomart.operators.star import aggregate_days
 from meteomart.plans.buckets.queries import read_first_available
 from meteomart.plans.collection.queries import usable_responses
+from meteomart.plans.history.queries import dedupe_keep_first
 from meteomart.sources.tables import read_table
 
 
@@ -18,6 +19,10 @@ def _locations(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "locations")
 
 
+def _measured_days(spark: SparkSession, tables: str) -> DataFrame:
+    return aggregate_days(clean_history(_history(spark, tables), missing="skip"))
+
+
 def history_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """The runs of dates that are absent from the middle of a province's history."""
     return gaps.history_gaps(gaps.observed_days(_history(spark, tables)))
@@ -35,13 +40,12 @@ def incomplete_answers(spark: SparkSession, tables: str) -> DataFrame:
 
 def borrow_missing_days(spark: SparkSession, tables: str) -> DataFrame:
     """For every absent day, the temperature and rain of the nearest neighbour that has it."""
-    days = aggregate_days(clean_history(_history(spark, tables), missing="skip"))
-    return gaps.borrow_missing_days(_locations(spark, tables), days)
+    return gaps.borrow_missing_days(_locations(spark, tables), _measured_days(spark, tables))
 
 
 def interpolate_temperatures(spark: SparkSession, tables: str) -> DataFrame:
     """An estimated temperature for every hour in a hole of up to five hours."""
-    return gaps.interpolate_temperatures(_history(spark, tables), "row_id")
+    return gaps.interpolate_temperatures(dedupe_keep_first(spark, tables))
 
 
 def impossible_readings(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,12 +60,17 @@ def ignored_revisions(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_field_mismatches(spark: SparkSession, tables: str) -> DataFrame:
     """The daily extremes, means and sums that contradict their own hours."""
-    return quality.daily_field_mismatches(_history(spark, tables), "row_id")
+    return quality.daily_field_mismatches(dedupe_keep_first(spark, tables))
+
+
+def neighbour_deviations(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each province's daily temperature strays from that of all its nearest neighbours."""
+    return quality.neighbour_deviations(_locations(spark, tables), _measured_days(spark, tables))
 
 
 def reconcile_uploads(spark: SparkSession, tables: str) -> DataFrame:
     """How many of each bucket's rows match the history, differ from it or are not in it."""
-    return quality.reconcile_uploads(read_first_available(spark, tables), _history(spark, tables), "row_id")
+    return quality.reconcile_uploads(read_first_available(spark, tables), dedupe_keep_first(spark, tables))
 
 
 def respelled_provinces(spark: SparkSession, tables: str) -> DataFrame:

@@ -51,6 +51,15 @@ def test_from_place_names_to_exports(spark, tmp_path, run, monkeypatch):
     run("upload --store @store --bucket @bucket --rows-per-chunk 5")
     _, mart = run("build --mart @mart --bucket @bucket --csv @absent.csv")
     assert mart["raw_weather_rows"] == 12
+    for _ in range(2):
+        assert run("restore --bucket @bucket --store @restored") == (0, {"history_rows": 12})
+
+    # The scripted archive answers with two hours of each day, and a restored store has no log.
+    for store, expected in {"store": {"incomplete_answers": 2}, "restored": {}}.items():
+        _, counts = run(f"check --store @{store} --locations @places --findings @findings")
+        folder = counts.pop("folder")
+        assert {name: count for name, count in counts.items() if count} == expected
+        assert spark.read.parquet(f"{folder}/incomplete_answers").count() == counts["incomplete_answers"]
 
     code, *results = run("export --mart @mart --exports @exports --date 2024-01-04")
     assert (code, [result["status"] for result in results]) == (0, ["written"] * 12)
@@ -67,6 +76,8 @@ def test_a_ready_made_query_is_written_as_parquet(spark, data_folder, run):
         ("collect --store @store --locations @places", FileNotFoundError, "locate command"),
         ("collect --store @store --locations @none.csv", ValueError, "--extend"),
         ("publish-csv --store @store --csv @csv", ValueError, "no history"),
+        ("restore --bucket @bucket --store @store", FileNotFoundError, "no readable upload"),
+        ("check --store @store --locations @none.csv --findings @findings", ValueError, "no history"),
         ("build --store @store --bucket @bucket --mart @mart", ValueError, "goes with --csv"),
         ("export --mart @mart --exports @exports", FileNotFoundError, "No mart"),
     ],

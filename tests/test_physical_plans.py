@@ -10,6 +10,7 @@ from meteomart.operators import lookups, neighbours
 from meteomart.operators.cleaning import filter_province
 from meteomart.operators.locations import add_locations
 from meteomart.operators.manifests import unlisted_chunks
+from meteomart.operators.merge import dedupe_keep_first
 from meteomart.operators.outcomes import committable_blocks
 from meteomart.operators.quality import reconcile_uploads
 from meteomart.operators.star import DAILY_MEASURES, assign_location_ids, attach_location_id
@@ -128,7 +129,7 @@ def test_an_hour_with_a_third_of_all_uploaded_rows_is_split(spark):
         *(F.col("id").cast("double").alias(source) for _, source in DAILY_MEASURES.values()),
     )
     with settings(spark, AS_IF_LARGE):
-        assert splits_a_join(reconcile_uploads(rows, rows, "id"))
+        assert splits_a_join(reconcile_uploads(rows, dedupe_keep_first(rows, ["id"])))
 
 
 def test_a_bucket_with_a_third_of_all_chunks_is_split(spark, monkeypatch):

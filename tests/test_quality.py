@@ -5,7 +5,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from meteomart.operators import gaps, quality
-from meteomart.operators.cleaning import clean_history, parse_times
+from meteomart.operators.cleaning import clean_history, drop_invalid_timestamps, parse_times
+from meteomart.operators.merge import dedupe_keep_first
 from meteomart.operators.star import aggregate_days
 from meteomart.schema import LOCATION_SCHEMA
 from tests.builders import attempt, attempt_log, raw_history, table, temperature, tuples
@@ -17,6 +18,10 @@ def day(province, number, hours=range(24), **values):
     return [(province, f"2024-01-{number:02} {hour:02}:00", values) for hour in hours]
 
 
+def first_rows(history):
+    return dedupe_keep_first(drop_invalid_timestamps(history), ["row_id"])
+
+
 def on_the_equator(spark, *names):
     return table(spark, LOCATION_SCHEMA, [(name, 0.0, float(lon)) for lon, name in enumerate(names)])
 
@@ -118,7 +123,7 @@ def test_only_whole_days_can_contradict_their_daily_fields(spark):
         *day("A", 4, [0], temperature_2m=20, daily_temperature_2m_min=19),
         *day("A", 4, temperature_2m=20, daily_temperature_2m_min=20),
     )
-    assert tuples(quality.daily_field_mismatches(history, "row_id")) == [
+    assert tuples(quality.daily_field_mismatches(first_rows(history))) == [
         ("A", date(2024, 1, 1), "daily_temperature_2m_max", 21, 20),
         ("A", date(2024, 1, 4), "daily_temperature_2m_min", 19, 20),
     ]
@@ -144,7 +149,7 @@ def test_short_holes_are_bridged_between_the_first_possible_readings(spark):
         *(("04:00", 12), ("05:00", 12), ("12:00", 20), ("13:00", None), ("25:00", 0)),
     ]
     rows = [(name, f"2024-03-10 {time}", temperature(value)) for time, value in readings for name in ("A", None)]
-    assert tuples(gaps.interpolate_temperatures(raw_history(spark, *rows), "row_id")) == [
+    assert tuples(gaps.interpolate_temperatures(first_rows(raw_history(spark, *rows)))) == [
         ("A", datetime(2024, 3, 10, 1), 10.5, 3),
         ("A", datetime(2024, 3, 10, 2), 11, 3),
         ("A", datetime(2024, 3, 10, 3), 11.5, 3),
@@ -156,7 +161,7 @@ def test_a_straight_line_read_every_sixth_hour_is_restored_wherever_its_holes_fa
     series = {str(phase): line[phase : phase + 1801] for phase in range(6)}
     rows = [(name, str(time), temperature(value)) for name, hours in series.items() for time, value in hours[::6]]
     held_out = [(name, *hour, 5) for name, hours in series.items() for index, hour in enumerate(hours) if index % 6]
-    assert tuples(gaps.interpolate_temperatures(raw_history(spark, *rows), "row_id")) == held_out
+    assert tuples(gaps.interpolate_temperatures(first_rows(raw_history(spark, *rows)))) == held_out
 
 
 def test_uploaded_rows_are_compared_with_the_first_stored_row_in_what_they_state(spark):
@@ -174,4 +179,26 @@ def test_uploaded_rows_are_compared_with_the_first_stored_row_in_what_they_state
         *day(None, 1, [0]), ("A", "NaT"),
     )
     uploaded = parse_times(uploaded).withColumn("bucket_name", F.lit("bucket"))
-    assert tuples(quality.reconcile_uploads(uploaded, history, "row_id")) == [("bucket", 10, 4, 3, 1, 2)]
+    assert tuples(quality.reconcile_uploads(uploaded, first_rows(history))) == [("bucket", 10, 4, 3, 1, 2)]
+
+
+def test_an_outlier_strays_from_every_neighbour_by_more_than_it_usually_does(spark):
+    temperatures = {
+        "coast": [25, 25, 25, 25, 32, 15, 25, 40, 30],
+        "plain": [26, 26, 26, 26, 26, 16, 26, 26, 26],
+        "peak": [10, 10, 10, 10, 11, 0, 2, None, 10],
+    }
+    days = [
+        (name, date(2024, 1, number), value)
+        for name, values in temperatures.items()
+        for number, value in enumerate(values, 1)
+    ]
+    days = table(spark, "province_name string, date_key date, avg_temp_c double", days)
+    compared = quality.neighbour_deviations(on_the_equator(spark, *temperatures), days)
+    assert compared.count() == 3 * 8
+    assert tuples(compared.where("deviation != 0")) == [
+        ("coast", date(2024, 1, 5), 32, 2, 6, True),
+        ("coast", date(2024, 1, 9), 30, 2, 5, False),
+        ("peak", date(2024, 1, 7), 2, 2, -8, True),
+        ("plain", date(2024, 1, 5), 26, 2, -1, False),
+    ]

@@ -7,10 +7,9 @@ import pytest
 from meteomart import storage
 from meteomart.jobs.build import read_uploaded_history
 from meteomart.operators.cleaning import parse_times, sort_history
-from meteomart.operators.manifests import read_manifest_chunks
+from meteomart.operators.manifests import UPLOAD_ORDER
 from meteomart.schema import HISTORY_COLUMNS
 from meteomart.sinks.uploads import upload_chunks
-from meteomart.sources.folders import read_bucket
 from tests.builders import raw_history, tuples
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 1, day, 3) for day in (1, 2, 3))
@@ -31,8 +30,7 @@ def test_an_upload_passes_its_audit_and_reads_back_in_order(spark, tmp_path):
     manifest = json.loads(Path(upload_chunks(history, str(tmp_path), MONDAY, rows_per_chunk=5)).read_text())
 
     assert manifest["total_rows"] == 12 and manifest["total_chunks"] >= 3
-    assert tuples(read_uploaded_history(spark, str(tmp_path))) == tuples(history)
-    in_order = read_manifest_chunks(read_bucket(spark, str(tmp_path))).orderBy("chunk_index", "record_number")
+    in_order = read_uploaded_history(spark, str(tmp_path)).orderBy(*UPLOAD_ORDER)
     assert in_order.select(*HISTORY_COLUMNS).collect() == sort_history(history).collect()
 
 
