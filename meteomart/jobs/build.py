@@ -4,40 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from meteomart import storage
 from meteomart.operators.cleaning import Missing, clean_history, drop_invalid_timestamps
-from meteomart.operators.manifests import UPLOAD_ORDER, audit_manifest_chunks, read_manifest_chunks
-from meteomart.schema import HISTORY_COLUMNS
 from meteomart.sinks.mart_store import materialize_mart
-from meteomart.sources.folders import read_bucket
 from meteomart.sources.labelled_csv import read_history_csv
+from meteomart.sources.uploads import UPLOAD_ORDER, read_uploaded_history
 
 log = logging.getLogger(__name__)
 
 
-class IncompleteUpload(RuntimeError):
-    """A bucket's chunks do not add up to its manifest."""
-
-
-def read_uploaded_history(spark: SparkSession, bucket: str, allow_partial: bool = False) -> DataFrame | None:
-    """The chunks of the bucket's newest manifest, or ``None`` if it has no readable one or they hold no row.
-
-    Chunks that disagree with their manifest would give a mart with silent holes, so they are refused unless
-    ``allow_partial`` is set. The columns of ``UPLOAD_ORDER`` sort the rows as they were uploaded.
-    """
-    if not storage.exists(spark, bucket):
-        return None
-    files = read_bucket(spark, bucket)
-    audit = audit_manifest_chunks(files).first()
-    if audit is None or audit.found_rows == 0:
-        return None
-    if not audit.is_complete:
-        if not allow_partial:
-            raise IncompleteUpload(f"The chunks do not match their manifest: {audit.asDict()}")
-        log.warning("Using an incomplete upload: %s", audit.asDict())
-    return read_manifest_chunks(files).select(*UPLOAD_ORDER, *HISTORY_COLUMNS)
-
-
 def read_best_history(
     spark: SparkSession, bucket: str | None, csv_path: str, allow_partial: bool = False
 ) -> DataFrame:

@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart import storage
-from meteomart.jobs.build import read_uploaded_history
 from meteomart.operators.backlog import BLOCK_DAYS, FIRST_DATE, missing_date_blocks, resume_dates
 from meteomart.operators.cleaning import sort_history
 from meteomart.operators.gaps import repair_blocks
-from meteomart.operators.manifests import UPLOAD_ORDER
 from meteomart.operators.outcomes import FETCH_ORDER, committable_blocks, fetch_outcomes, fetched_rows
 from meteomart.schema import ATTEMPT_SCHEMA
 from meteomart.sinks.history_store import append_history, read_history
 from meteomart.sinks.labelled_csv import write_labelled_csv
 from meteomart.sources.archive import ArchiveClient, fetch_blocks, was_shut_out
 from meteomart.sources.labelled_csv import read_history_csv
+from meteomart.sources.uploads import UPLOAD_ORDER, read_uploaded_history
 from meteomart.streaming.ingest import ingest_available
 from meteomart.streaming.rate_limits import RateLimitMonitor
 

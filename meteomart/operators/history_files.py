@@ -9,6 +9,7 @@ from meteomart.functions.columns import once
 from meteomart.functions.csv_text import csv_fields, csv_lines
 from meteomart.functions.measures import cast_code, parse_numbers
 from meteomart.operators.cleaning import parse_times
+from meteomart.operators.lookups import as_lookup
 from meteomart.schema import CODE_COLUMNS, HISTORY_COLUMNS, LABELS, MEASURE_COLUMNS
 
 _NUMERIC = [*CODE_COLUMNS, *MEASURE_COLUMNS]
@@ -37,25 +38,56 @@ def typed_history(records: DataFrame, numbers: Column, texts: Column, carried: S
     )
 
 
-def parse_history_files(files: DataFrame) -> DataFrame:
-    """One history row per record of each ``file_text``, after the other columns and a ``record_number``.
+def _with_layout(files: DataFrame, header: Column) -> DataFrame:
+    """Add ``numbers_at`` and ``texts_at``: where the ``header`` line has each history column, or -1."""
 
-    Each file's own header places its columns, and is resolved once per file. Columns that it lacks are null.
-    """
+    def indexes_of(wanted: list[str]) -> Column:
+        return F.transform(F.lit(wanted), lambda label: F.array_position("labels", label).cast("int") - 1)
+
+    layout = {"numbers_at": indexes_of(NUMBER_LABELS), "texts_at": indexes_of(TEXT_LABELS)}
+    return files.withColumn("labels", once(csv_fields(header))).withColumns(layout).drop("labels")
 
-    def indexes_of(labels: list[str]) -> Column:
-        return F.transform(F.lit(labels), lambda label: F.array_position("header", label).cast("int") - 1)
+
+def _parse_records(records: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Type each ``line`` by the layout beside it."""
 
     def fields_at(indexes: str) -> Column:
         return F.transform(indexes, lambda index: F.get("fields", index))
 
+    split = records.withColumn("fields", csv_fields(F.col("line")))
+    return typed_history(split, fields_at("numbers_at"), fields_at("texts_at"), carried)
+
+
+def parse_history_files(files: DataFrame) -> DataFrame:
+    """One history row per record of each ``file_text``, after the other columns and a ``record_number``.
+
+    Each file's own header places its columns, and is resolved once per file. Columns that it lacks are null.
+    """
     carried = [name for name in files.columns if name != "file_text"]
     records = (
-        files.select(*carried, once(csv_lines(F.col("file_text"))).alias("lines"))
-        .withColumn("header", once(csv_fields(F.get("lines", 0))))
-        .withColumns({"numbers_at": indexes_of(NUMBER_LABELS), "texts_at": indexes_of(TEXT_LABELS)})
+        _with_layout(files.select(*carried, once(csv_lines(F.col("file_text"))).alias("lines")), F.get("lines", 0))
         .select(*carried, "numbers_at", "texts_at", F.posexplode("lines").alias("record_number", "line"))
         .where(F.col("record_number") > 0)
-        .withColumn("fields", csv_fields(F.col("line")))
     )
-    return typed_history(records, fields_at("numbers_at"), fields_at("texts_at"), [*carried, "record_number"])
+    return _parse_records(records, [*carried, "record_number"])
+
+
+def describe_files(lines: DataFrame) -> DataFrame:
+    """Per ``uri`` of ``lines``, the ``header`` line and the number of ``records``; null if the file is not UTF-8."""
+    filled = F.col("line") != ""
+    return lines.groupBy("uri").agg(
+        F.min_by("line", F.when(filled, F.col("position"))).alias("header"),
+        F.when(F.bool_and(F.is_valid_utf8("line")), F.greatest(F.count_if(filled) - 1, F.lit(0))).alias("records"),
+    )
+
+
+def parse_history_lines(lines: DataFrame, files: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """:func:`parse_history_files` for files that come as ``lines``, and so may have any size.
+
+    ``files`` are rows of :func:`describe_files`. A line that repeats its file's header gives no row.
+    """
+    layouts = _with_layout(files.where(F.col("records") > 0), F.col("header"))
+    # A hash in place of the long header lets several times as many files fit a broadcast.
+    layouts = as_lookup(layouts.withColumn("header", F.xxhash64("header")))
+    records = lines.where(F.col("line") != "").join(layouts, "uri").where(F.xxhash64("line") != F.col("header"))
+    return _parse_records(records, carried)

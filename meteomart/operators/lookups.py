@@ -3,20 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteomart.functions.measures import zero_if_null
 from meteomart.storage import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_FIELD = 16
+_BYTES_PER_ENTRY = 8
 
 
 def as_lookup(keys: DataFrame) -> DataFrame:
-    """Make a flat table the hashed side of a join: broadcast if it measures small, else split by a shuffle.
+    """Make a table the hashed side of a join: broadcast if it measures small, else split by a shuffle.
 
     Spark would decide from estimates that take every text and array for a short one, and could broadcast the
-    large side; or it would shuffle that side before finding out that it need not have.
+    large side; or it would shuffle that side before finding out that it need not have. Columns may hold
+    single values or arrays of numbers.
     """
     keys = materialize(keys)
     texts = [name for name, data_type in keys.dtypes if data_type == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(keys.columns)
+    entries = sum(zero_if_null(F.array_size(name)) for name, data_type in keys.dtypes if data_type.startswith("array"))
+    row_bytes = (
+        F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(keys.columns) + _BYTES_PER_ENTRY * entries
+    )
     size = keys.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.hint("shuffle_hash")

@@ -20,8 +20,6 @@ MANIFEST_PREFIX = "metadata_"
 CHUNK_PREFIX = "chunk_"
 SINGLE_FILE = "data.csv"
 
-UPLOAD_ORDER = ("chunk_index", "record_number")
-
 _FILE_KEY = ["bucket_name", "file_path"]
 _MANIFEST_SCHEMA = "total_chunks variant, total_rows variant, chunks array<struct<filename: variant>>"
 _STATED = ["manifest_path", "total_chunks", "total_rows"]
@@ -90,13 +88,18 @@ def audit_manifest_chunks(files: DataFrame) -> DataFrame:
     Entries are counted as listed, so a chunk listed twice adds its rows twice, as it would when read. Files
     shrink to a record count during the scan; their text is never shuffled.
     """
+    return audit_record_counts(files, _record_counts(files))
+
+
+def audit_record_counts(files: DataFrame, counted: DataFrame) -> DataFrame:
+    """:func:`audit_manifest_chunks` on the manifests in ``files``, for chunks whose ``records`` are ``counted``."""
     listed = (
         _readable_manifests(files)
         .select("bucket_name", *_STATED, F.explode_outer("paths").alias("file_path"))
         .groupBy(*_FILE_KEY, *_STATED)
         .agg(F.count("file_path").alias("entries"))
     )
-    present = _record_counts(files).withColumn("present", F.lit(True))
+    present = counted.withColumn("present", F.lit(True))
     entries, records = F.col("entries"), F.col("records")
     counts = {
         "listed_chunks": entries,
@@ -146,7 +149,7 @@ def _read_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
 def read_manifest_chunks(files: DataFrame) -> DataFrame:
     """Stack the chunks that each bucket's newest manifest lists, passing over absent and unreadable ones.
 
-    The columns of ``UPLOAD_ORDER`` give the order of the rows. Columns that a chunk lacks are null.
+    ``chunk_index`` and ``record_number`` give the order of the rows. Columns that a chunk lacks are null.
     """
     return _read_files(files, listed_chunks(files))
 

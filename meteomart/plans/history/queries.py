@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart.operators import cleaning, labels, merge
-from meteomart.operators.manifests import read_manifest_chunks
 from meteomart.operators.outcomes import FETCH_ORDER, committed_rows
-from meteomart.schema import HISTORY_COLUMNS
 from meteomart.sinks import uploads
 from meteomart.sinks.labelled_csv import write_labelled_csv as write_csv
-from meteomart.sources.folders import read_bucket
 from meteomart.sources.labelled_csv import read_history_csv
 from meteomart.sources.tables import read_table
+from meteomart.sources.uploads import UPLOAD_ORDER, read_uploaded_history
 from meteomart.storage import scratch_folder
 
 
@@ -98,4 +96,4 @@ def upload_chunks(spark: SparkSession, tables: str) -> DataFrame:
     """Upload the deduplicated history to a new bucket as chunks with a manifest, and read it back through that."""
     bucket = scratch_folder(spark, "bucket")
     uploads.upload_chunks(_published(spark, tables), bucket, datetime.now())
-    return read_manifest_chunks(read_bucket(spark, bucket)).select(*HISTORY_COLUMNS)
+    return read_uploaded_history(spark, bucket).drop(*UPLOAD_ORDER)

@@ -12,7 +12,7 @@ from meteomart.operators.manifests import CHUNK_PREFIX, MANIFEST_FOLDER, MANIFES
 from meteomart.schema import HISTORY_COLUMNS
 from meteomart.sinks.labelled_csv import write_labelled_csv
 
-# About 12 MB of text. A reader holds one whole chunk in memory.
+# About 12 MB of text, for buckets that limit the size of an object.
 ROWS_PER_CHUNK = 50_000
 
 
@@ -31,8 +31,12 @@ def upload_chunks(history: DataFrame, bucket: str, uploaded_at: datetime, rows_p
         raise ValueError("There is no history to upload")
 
     folder, written = f"{MANIFEST_FOLDER}/{CHUNK_PREFIX}{stamp}", Observation()
-    rows = sort_history(history.select(*HISTORY_COLUMNS)).observe(written, F.count("*").alias("total_rows"))
+    rows = sort_history(history.select(*HISTORY_COLUMNS)).observe(
+        written, F.count("*").alias("total_rows"), F.count_if(F.col("province_name").contains("\n")).alias("broken")
+    )
     write_labelled_csv(rows, f"{bucket}/{folder}", rows_per_chunk)
+    if written.get["broken"]:
+        raise ValueError("A province's name holds a line break, which a chunk cannot; no manifest was written")
 
     parts = sorted(storage.matching_files(spark, f"{bucket}/{folder}/part-*.csv"))
     chunks = [{"filename": f"{folder}/{part}"} for part in parts]

@@ -1,10 +1,12 @@
-"""Folders of files as tables: storage buckets with their text, export folders with their sizes."""
+"""Folders of files as tables: the manifests and lines in a storage bucket, and the sizes of exports."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart import storage
-from meteomart.operators.manifests import MANIFEST_FOLDER, MANIFEST_PREFIX, listed_chunks
+from meteomart.operators.manifests import MANIFEST_FOLDER, MANIFEST_PREFIX
+
+_URI = "_metadata.file_path"
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,27 +17,44 @@ def _path_below(spark: SparkSession, root: str) -> Column:
     return F.substr("path", F.lit(len(storage.qualified(spark, root)) + 2))
 
 
-def read_bucket(spark: SparkSession, root: str) -> DataFrame:
-    """The newest manifest of the bucket at ``root`` and at least the chunks that it lists, with their text.
+def _within_span_of(files: DataFrame) -> Column:
+    """A filter that lets a scan open only the files from the first ``uri`` of ``files`` to the last."""
+    return F.col(_URI).between(*files.agg(F.min("uri"), F.max("uri")).first())
 
-    A bucket keeps the chunks of every earlier upload. Those of one upload are named alike, so only the files
-    from its first to its last are opened.
-    """
-    uri, path = F.col("_metadata.file_path"), _path_below(spark, root).alias("file_path")
-    scan = _scan(spark, root)
-    listing = scan.select(uri.alias("uri"), path)
 
-    def span_of(listed: DataFrame) -> Column:
-        return uri.between(*listed.agg(F.min("uri"), F.max("uri")).first())
+def list_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path`` from ``root`` and the ``uri`` of every file that is not empty. None of them is opened."""
+    return _scan(spark, root).select(_path_below(spark, root).alias("file_path"), F.col(_URI).alias("uri"))
 
-    def files(wanted: Column) -> DataFrame:
-        text = F.try_validate_utf8(F.col("content").cast("string"))
-        return scan.where(wanted).select(F.lit(root).alias("bucket_name"), path, text.alias("file_text"))
 
+def read_newest_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """``bucket_name``, ``file_path`` and ``file_text`` of the newest manifest at ``root``, if there is one."""
     newest = max(storage.matching_files(spark, f"{root}/{MANIFEST_FOLDER}/{MANIFEST_PREFIX}*"), default="")
-    is_manifest = span_of(listing.where(F.col("file_path") == f"{MANIFEST_FOLDER}/{newest}"))
-    chunks = listing.join(listed_chunks(files(is_manifest)), "file_path", "left_semi")
-    return files(is_manifest | span_of(chunks))
+    path = F.lit(f"{MANIFEST_FOLDER}/{newest}")
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    return (
+        _scan(spark, root)
+        .where(_within_span_of(list_bucket(spark, root).where(F.col("file_path") == path)))
+        .select(F.lit(root).alias("bucket_name"), path.alias("file_path"), text.alias("file_text"))
+    )
+
+
+def read_lines(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """Every ``line`` of at least these ``files`` of a bucket, with its file's ``uri`` and a sortable ``position``.
+
+    Large files are split across tasks and none is held in memory. A bucket keeps the chunks of every earlier
+    upload, but those of one upload are named alike, so the others are not opened.
+    """
+    value = F.col("value")
+    return (
+        spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+        .where(_within_span_of(files))
+        .select(
+            F.col(_URI).alias("uri"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+            F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
+        )
+    )
 
 
 def list_export_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@ from datetime import datetime
 
 import pytest
 
-from meteomart.jobs.build import IncompleteUpload, read_best_history
+from meteomart.jobs.build import read_best_history
 from meteomart.operators import lookups
 from meteomart.operators.manifests import (
     audit_manifest_chunks,
@@ -12,8 +12,9 @@ from meteomart.operators.manifests import (
     read_manifest_chunks,
     unlisted_chunks,
 )
-from meteomart.sources.folders import read_bucket
-from tests.builders import bucket_files, manifest, tuples
+from meteomart.schema import HISTORY_COLUMNS
+from meteomart.sources.uploads import UPLOAD_ORDER, IncompleteUpload, read_uploaded_history
+from tests.builders import bucket_files, manifest, settings, tuples
 from tests.physical import plan_of
 
 MANIFEST = "weather_data/metadata_9.json"
@@ -154,9 +155,40 @@ def provinces_from(spark, root, **options):
 def test_a_bucket_on_disk_is_preferred_and_old_chunks_are_not_read(spark, tmp_path):
     listed = ["weather_data/chunk_9 [đ+%].csv", "weather_data/chunk_9_1.csv"]
     files = {MANIFEST: manifest(*listed, total_rows=3), listed[0]: chunk("A", "B"), listed[1]: chunk("C")}
-    write_files(tmp_path / "my bucket", {**files, "weather_data/chunk_8_0.csv": chunk("old")})
+    # Opening the made-up archive would fail the job, because it is not compressed.
+    old = {"weather_data/chunk_8_0.csv": chunk("old"), "weather_data/chunk_8_1.csv.gz": chunk("old")}
+    write_files(tmp_path / "my bucket", {**files, **old})
     assert provinces_from(spark, tmp_path) == ["A", "B", "C"]
-    assert tuples(read_bucket(spark, str(tmp_path / "my bucket")), "file_path") == [(name,) for name in sorted(files)]
+
+
+@pytest.mark.parametrize("broadcast_limit", [lookups.MAX_BROADCAST_BYTES, 0])
+def test_chunks_split_across_tasks_read_as_their_whole_texts_do(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", broadcast_limit)
+    # Deliberately untidy chunks, made up for the test.
+    files = {
+        MANIFEST: manifest("untidy", "long", "blank", "bare", "untidy", total_rows=306),
+        "long": chunk(*range(300)),
+        "untidy": '\ufeff\r\n\nDatetime,Nhiệt độ (°C),Tinh_thanh\r\n\r\nNaT,1.5,"a, ""b"""\r\n,err\r\n,,c\rd',
+        "blank": "\n\n",
+        "bare": chunk(),
+        "not listed": chunk("old"),
+    }
+    write_files(tmp_path, files)
+    whole = read_manifest_chunks(bucket_files(spark, {"bucket": files})).orderBy("chunk_index", "record_number")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
+        with pytest.raises(IncompleteUpload, match="'repeated_chunks': 1, 'absent_chunks': 0, .* 'found_rows': 306"):
+            read_uploaded_history(spark, str(tmp_path))
+        split = read_uploaded_history(spark, str(tmp_path), allow_partial=True).orderBy(*UPLOAD_ORDER)
+        assert split.select(*HISTORY_COLUMNS).collect() == whole.select(*HISTORY_COLUMNS).collect()
+
+
+def test_a_chunk_that_is_not_utf8_is_unreadable_as_a_whole(spark, tmp_path):
+    write_files(tmp_path / "my bucket", {MANIFEST: manifest("a", "b", total_rows=3), "a": chunk("A")})
+    # Deliberately corrupted bytes, made up for the test.
+    (tmp_path / "my bucket" / "b").write_bytes(chunk("B").encode() + b"\xff,\n")
+    with pytest.raises(IncompleteUpload, match="'unreadable_chunks': 1"):
+        provinces_from(spark, tmp_path)
+    assert provinces_from(spark, tmp_path, allow_partial=True) == ["A"]
 
 
 @pytest.mark.parametrize(

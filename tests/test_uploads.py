@@ -5,11 +5,10 @@ from pathlib import Path
 import pytest
 
 from meteomart import storage
-from meteomart.jobs.build import read_uploaded_history
 from meteomart.operators.cleaning import parse_times, sort_history
-from meteomart.operators.manifests import UPLOAD_ORDER
 from meteomart.schema import HISTORY_COLUMNS
 from meteomart.sinks.uploads import upload_chunks
+from meteomart.sources.uploads import UPLOAD_ORDER, read_uploaded_history
 from tests.builders import raw_history, tuples
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 1, day, 3) for day in (1, 2, 3))
@@ -43,6 +42,8 @@ def test_readers_keep_to_the_previous_upload_until_a_new_one_is_whole(spark, tmp
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(storage, "write_text", die_halfway)
         upload_chunks(history_of(spark, "lost"), str(tmp_path), TUESDAY)
+    with pytest.raises(ValueError, match="line break"):
+        upload_chunks(history_of(spark, "two\nlines"), str(tmp_path), TUESDAY.replace(hour=4))
     assert uploaded_names(spark, tmp_path) == {"old"}
 
     upload_chunks(history_of(spark, "new"), str(tmp_path), WEDNESDAY)
