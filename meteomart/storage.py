@@ -4,13 +4,17 @@ import re
 import secrets
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 _VERSION_NAME = re.compile(r"v\d{6,}")
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups let Spark split a stored table finely for the costly step that usually follows.
+_STORED_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 * 2**20}
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -121,6 +125,34 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A scratch folder that is removed as soon as the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, hadoop_path = _resolve(spark, folder)
+        file_system.delete(hadoop_path, True)
+
+
+def store(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table in a scratch folder and read it back.
+
+    The table outlives any executor, and later reads of it skip the columns they do not need. Nothing can ask
+    for the shuffle files behind it again, so Spark is told to drop them at once.
+    """
+    spark = df.sparkSession
+    path = f"{folder or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
+    setting = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.options(**_STORED_TABLE_OPTIONS).parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, setting)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep its rows in the shared folder, where they outlive any executor."""
     shared_folder(df.sparkSession)
