@@ -1,3 +1,3 @@
-"""Collect hourly weather history and publish it as a star schema, on Spark."""
+"""Collect hourly temperature, rain and wind and publish them as a star schema, on Spark."""
 
 __version__ = "0.1.0"

@@ -150,7 +150,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     today = datetime.now(ZoneInfo(TIME_ZONE)).date()
-    parser = argparse.ArgumentParser(prog="meteomart", description="Hourly weather history and its data mart.")
+    parser = argparse.ArgumentParser(prog="meteomart", description="Hourly readings by province, and their data mart.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name, run, summary):
@@ -222,7 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("export", _export, "export the mart for dashboards")
     sub.add_argument("--mart", required=True)
     sub.add_argument("--exports", required=True, help="root folder of all exports")
-    sub.add_argument("--name", default="weather", help="this mart's folder under the root")
+    sub.add_argument("--name", default="mart", help="this mart's folder under the root")
     sub.add_argument("--formats", nargs="+", choices=FORMATS, default=FORMATS)
     sub.add_argument("--date", type=date.fromisoformat, default=today)
     sub.add_argument("--facts-only", action="store_true")

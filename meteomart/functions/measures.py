@@ -25,7 +25,7 @@ def parse_numbers(texts: Column) -> Column:
 
 
 def cast_code(number: Column) -> Column:
-    """A weather code as an integer. Files and the archive also write codes as ``61.0``."""
+    """An hourly or daily code as an integer. Files and the archive also write codes as ``61.0``."""
     return F.rint(number).try_cast("int")
 
 

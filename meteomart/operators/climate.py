@@ -1,4 +1,4 @@
-"""Setting a province's weather against its own past: unusual months, and runs of wet or dry days.
+"""Setting a province's readings against its own past: unusual months, and runs of wet or dry days.
 
 Both read daily facts built with ``missing="skip"``; a zero in place of a lost reading would pass for a cold or
 dry day. Windows hold at most one row per calendar day of a province.

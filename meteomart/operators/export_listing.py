@@ -12,8 +12,8 @@ FORMATS = ("parquet", "csv")
 EXPORTED_OBJECTS = {
     "location_dim": "One row per province",
     "date_dim": "One row per observed date, with its calendar parts and season",
-    "weather_daily_facts": "Weather per province and day",
-    "weather_monthly_summary": "Weather per province and month",
+    "weather_daily_facts": "Measures per province and day",
+    "weather_monthly_summary": "Measures per province and month",
     "temperature_trends": "Daily temperatures with 30-day moving means of temperature and rain",
     "rainfall_patterns": "Rain and rainy days per province and month",
 }

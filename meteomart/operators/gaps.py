@@ -96,7 +96,7 @@ def incomplete_answers(responses: DataFrame) -> DataFrame:
 def borrow_missing_days(locations: DataFrame, days: DataFrame, donors: int = 3) -> DataFrame:
     """Stand in for each date in a province's gaps with the daily facts of the nearest place that has readings.
 
-    Only the ``donors`` nearest places are asked, since weather further off says little. Dates that none of
+    Only the ``donors`` nearest places are asked, since readings further off say little. Dates that none of
     them has are listed without a donor.
     """
     measures = ["avg_temp_c", "total_precipitation_mm"]

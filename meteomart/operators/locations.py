@@ -43,7 +43,7 @@ def add_locations(
     """Every saved or listed place with its ``status``: ``saved``, ``added`` or ``not_found``.
 
     A saved place keeps its coordinates whatever the gazetteer says, because moving it would splice the
-    weather of two points into one history.
+    readings of two points into one history.
     """
     new_names = names.select("province_name").distinct().join(saved, "province_name", "left_anti")
     status = F.when(F.col("lat").isNull(), "not_found").otherwise("added")

@@ -12,7 +12,7 @@ from meteomart.operators.star import DAILY_MEASURES, attach_calendar
 from meteomart.schema import HISTORY_KEY, MEASURE_COLUMNS
 from meteomart.storage import materialize
 
-# What weather on Earth can do, in each hourly field's unit, both ends included.
+# What can occur on Earth, in each hourly field's unit, both ends included.
 POSSIBLE_RANGES = {
     "temperature_2m": (-90, 60),
     "relative_humidity_2m": (0, 100),

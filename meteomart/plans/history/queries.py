@@ -57,7 +57,7 @@ def sample_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def order_columns(spark: SparkSession, tables: str) -> DataFrame:
-    """The history with the province and the weather codes first and the time last."""
+    """The history with the province and the two codes first and the time last."""
     return labels.order_columns(_history(spark, tables))
 
 

@@ -12,7 +12,7 @@ from meteomart.sinks import exports, mart_store
 from meteomart.sources.tables import read_table
 from meteomart.storage import scratch_folder
 
-_MONTHLY_WEATHER = """
+_TEMPERATURE_AND_RAIN = """
     SELECT l.location_id, m.province_name, m.year, m.month, r.season, m.avg_temperature, r.total_rainfall
     FROM weather_monthly_summary m
     JOIN rainfall_patterns r USING (province_name, year, month)
@@ -49,7 +49,7 @@ def attach_location_id(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def weather_daily_facts(spark: SparkSession, tables: str) -> DataFrame:
-    """The weather of every province and day."""
+    """The measures of every province and day."""
     return _star(spark, tables).weather_daily_facts
 
 
@@ -59,7 +59,7 @@ def attach_calendar(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def weather_monthly_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """The weather of every province and month."""
+    """The measures of every province and month."""
     return views.weather_monthly_summary(_days(spark, tables))
 
 
@@ -120,11 +120,11 @@ def materialize_mart(spark: SparkSession, tables: str) -> DataFrame:
 def register_views(spark: SparkSession, tables: str) -> DataFrame:
     """Store the mart, register its objects, and ask them in SQL for each month's temperature and rain."""
     mart_store.register_views(spark, _stored_mart(spark, tables))
-    return spark.sql(_MONTHLY_WEATHER)
+    return spark.sql(_TEMPERATURE_AND_RAIN)
 
 
 def _export_target(spark: SparkSession, tables: str) -> exports.ExportTarget:
-    return exports.ExportTarget(scratch_folder(spark, "exports"), "weather", date.today(), mart_path=tables)
+    return exports.ExportTarget(scratch_folder(spark, "exports"), "mart", date.today(), mart_path=tables)
 
 
 def _exported_rows(spark: SparkSession, tables: str, file_format: str) -> DataFrame:

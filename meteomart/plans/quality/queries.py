@@ -49,7 +49,7 @@ def interpolate_temperatures(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def impossible_readings(spark: SparkSession, tables: str) -> DataFrame:
-    """The hourly values that no weather can produce."""
+    """The hourly values that cannot occur on Earth."""
     return quality.impossible_readings(_history(spark, tables))
 
 

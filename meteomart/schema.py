@@ -85,7 +85,7 @@ CLOCK_COLUMNS = ("daily_sunrise", "daily_sunset")
 
 
 def in_history_order(columns: list[str]) -> list[str]:
-    """Put the province first, then the weather codes, then the rest as they come, and the time last."""
+    """Put the province first, then the two codes, then the rest as they come, and the time last."""
     place = {"province_name": -3, "weather_code": -2, "daily_weather_code": -1, "observed_at": 1}
     return sorted(columns, key=lambda name: place.get(name, 0))
 

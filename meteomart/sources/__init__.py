@@ -1 +1 @@
-"""Readers: Parquet tables, labelled CSV, storage buckets and the weather archive."""
+"""Readers: Parquet tables, labelled CSV, storage buckets and the archive."""

@@ -1,4 +1,4 @@
-"""Calling the weather archive from executors. This is the only place where tasks run Python."""
+"""Calling the archive from executors. No other step of the history's jobs runs Python in its tasks."""
 
 import http.client
 import random

@@ -113,7 +113,7 @@ def test_one_date_never_mixes_two_versions_of_the_mart(star, target, earlier_for
 
 def test_a_mart_name_is_one_folder(target):
     with pytest.raises(ValueError, match="one folder"):
-        replace(target, mart_name="team/weather")
+        replace(target, mart_name="team/mart")
 
 
 def test_an_export_that_was_killed_before_its_commit_can_be_run_again(spark, star, target):
