@@ -20,6 +20,8 @@ GIVEN_NAMES = (
     "antonio josé manuel francisco juan carlos javier maría maria carmen isabel laura lucía "
     "minh linh hương dũng tuấn"
 ).split()
+# Words that stand directly before a name and are no part of it.
+TITLES = "mr mrs ms dr prof dear signed named mme monsieur madame herr frau señor señora".split()
 # Words that mark the name of a thing or a body, and mailboxes and addresses that stand for no person.
 IMPERSONAL_WORDS = (
     "license licence public general university institute company corporation foundation department ministry street "
@@ -161,10 +163,10 @@ KINDS = (
     ),
     Kind(
         "name",
-        r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?: \p{Lu}\p{Ll}++){1,3}+",
+        r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?= \p{Lu})" rf"(?<!\b(?iu:{_any_of(TITLES)}))" r"(?: \p{Lu}\p{Ll}++){1,3}+",
         trigger=r"\p{Lu}",
         is_valid=_never_sure(r"^.{5,60}$"),
-        cues="mr mrs ms dr prof dear signed named mme monsieur madame herr frau señor señora",
+        cues=" ".join(TITLES),
         listed=rf"(?iu)(?:^| ){_any_of(GIVEN_NAMES)} ",
         impersonal=rf"(?i)\b{_any_of(IMPERSONAL_WORDS)}\b",
     ),
