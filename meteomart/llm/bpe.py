@@ -188,7 +188,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output:
     """Add the token ids of every row's whole text as the column ``output``, replacing one of that name.
 
     Null and empty texts give no ids. There are no special tokens: their spellings are ordinary text. Rows are
-    encoded where they lie, each on its own, so repeated rows stay and nothing is shuffled.
+    encoded where they lie, each on its own, so repeated rows stay and nothing is shuffled. The installed ``regex``
+    module's version of Unicode decides which characters the pattern takes for letters and numbers.
     """
 
     @F.arrow_udf("array<int>")
