@@ -33,20 +33,20 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
 
-def _smallest_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("smallest"))
+def _smallest_neighbours(links: DataFrame, name: str, folder: str) -> DataFrame:
+    return store(links.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("smallest")), folder)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, folder: str) -> DataFrame:
     """Link every node's larger neighbours to its smallest one."""
-    raised = links.join(_smallest_neighbours(links, "root"), "root", "left")
-    return raised.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
+    raised = links.join(_smallest_neighbours(links, "root", folder), "root", "left")
+    return store(raised.select("node", F.coalesce("smallest", "root").alias("root")).distinct(), folder)
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, folder: str) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     other = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_smallest_neighbours(links, "node"), "node").select(
+    return links.join(_smallest_neighbours(links, "node", folder), "node").select(
         other.alias("node"), F.col("smallest").alias("root")
     )
 
@@ -72,4 +72,4 @@ def connected_components(links: DataFrame, folder: str, links_per_task: int = LI
         links = store(links.repartition(tasks).mapInArrow(_contract, "node long, root long"), folder)
         if _are_stars(links):
             return links
-        links = _small_star(_large_star(links))
+        links = _small_star(_large_star(links, folder), folder)

@@ -121,13 +121,14 @@ def close_block_pairs(boxes: DataFrame, blocks: int, axis_count: int, epsilon: f
         gap = F.greatest(edges["left_low"] - edges["right_high"], edges["right_low"] - edges["left_high"], F.lit(0.0))
         return total + gap * gap
 
-    distance = F.aggregate(F.arrays_zip("left_low", "left_high", "right_low", "right_high"), F.lit(0.0), add_squared_gap)
+    sides = F.arrays_zip("left_low", "left_high", "right_low", "right_high")
+    squared_distance = F.aggregate(sides, F.lit(0.0), add_squared_gap)
     pairs = boxes.sparkSession.range(1).select(F.col("id").alias("left"), F.col("id").alias("right"))
     span = next(_FAN_OUT**depth for depth in range(blocks) if _FAN_OUT**depth >= blocks)
     while span := span // _FAN_OUT:
         split = pairs.withColumn("left", parts("left")).withColumn("right", parts("right"))
         boxed = split.join(interval_boxes("left", span), "left").join(interval_boxes("right", span), "right")
-        close = boxed.where((F.col("left") <= F.col("right")) & (distance <= epsilon**2))
+        close = boxed.where((F.col("left") <= F.col("right")) & (squared_distance <= epsilon**2))
         pairs = store(close.select("left", "right"), folder)
     return pairs
 
@@ -154,8 +155,13 @@ class _IntervalJoin:
             return
         middle = (left.start + left.stop) // 2
         lower, upper = slice(left.start, middle), slice(middle, left.stop)
-        for halves in [(lower, lower), (lower, upper), (upper, upper)] if left == right else [(lower, right), (upper, right)]:
-            self.join(*halves)
+        if left == right:
+            self.join(lower, lower)
+            self.join(lower, upper)
+            self.join(upper, upper)
+        else:
+            self.join(lower, right)
+            self.join(upper, right)
 
     def _are_distant(self, left: slice, right: slice) -> bool:
         ours, theirs = self._projected[left], self._projected[right]
@@ -224,7 +230,7 @@ def _linked_points(points: DataFrame, threshold: float, axis_count: int, block_v
         .join(roots, "place", "left")
         .withColumn("root", F.coalesce("root", "place"))
     )
-    names = linked.join(points, "place").groupBy("root").agg(F.min("first_id").alias("smallest_id"))
+    names = store(linked.join(points, "place").groupBy("root").agg(F.min("first_id").alias("smallest_id")), folder)
     return points.join(linked.join(names, "root"), "place", "left").select(
         "vector",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
@@ -254,12 +260,13 @@ def near_duplicate_vectors(
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold lies between -1 and 1.")
     own_id, values = F.col("id"), F.col("vector")
-    rows = embeddings.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    rows = embeddings.select(F.col(id_column).cast("long"), F.col(vector).cast("array<double>")).toDF("id", "vector")
     takes_part = own_id.isNotNull() & is_finite(values) & F.exists(values, lambda value: value != 0)
 
     with temporary_folder(embeddings.sparkSession, "grid-order") as folder:
         points = rows.where(takes_part).groupBy(values).agg(F.min(own_id).alias("first_id"), F.count("*").alias("copies"))
-        linked = store(_linked_points(store(points, folder), threshold, axis_count, block_values, folder).where("n_links > 0"))
+        judged = _linked_points(store(points, folder), threshold, axis_count, block_values, folder)
+        linked = store(judged.where(F.col("n_links") > 0))
 
     component = F.coalesce("component_id", own_id)
     return (
