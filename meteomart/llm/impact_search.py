@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meteomart.llm.arrays import ranges, runs
@@ -60,7 +60,7 @@ class ImpactIndex:
         """The query id, candidate id and score of each query's ``k`` best candidates with another id."""
         asking, rows = (np.concatenate(side) for side in zip(*self._possible_members(query_ids, queries, k)))
         parts = np.array_split(np.arange(len(rows)), len(rows) * queries.shape[1] // _RESCORING_VALUES + 1)
-        scores = np.concatenate([np.einsum("ij,ij->i", queries[asking[part]], self._vectors[rows[part]]) for part in parts])
+        scores = np.concatenate([np.vecdot(queries[asking[part]], self._vectors[rows[part]]) for part in parts])
         order = np.lexsort((self._ids[rows], -scores, asking))
         firsts, counts = runs(asking[order])
         best = order[ranges(firsts, np.minimum(counts, k))]
@@ -137,9 +137,10 @@ def top_inner_products(
     rows_per_part = min(max(shard_values // width, 1), _MOST_SHARD_ROWS)
     blocks, shards = (max(math.ceil(count / rows_per_part), 1) for count in counts)
 
-    def dealt(table: DataFrame, own: str, parts: int, other: str, other_parts: int):
+    def dealt(table: DataFrame, own: str, parts: int, other: str, other_parts: int) -> GroupedData:
         placed = table.withColumn(own, F.pmod(F.xxhash64("id", "vector"), F.lit(parts)).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)))).groupBy("block", "shard")
+        each_partner = F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)))
+        return placed.withColumn(other, each_partner).groupBy("block", "shard")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = [np.zeros((3, 0), np.int64)]

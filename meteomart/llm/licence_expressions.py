@@ -58,7 +58,7 @@ class Verdict:
 
 def family_of(identifier: str) -> str:
     """The longest family that a lower-case identifier starts with, up to a break between words."""
-    starts = (name for name in FAMILY_TERMS if identifier.startswith(name) and not identifier[len(name) :][:1].isalpha())
+    starts = (name for name in FAMILY_TERMS if re.match(f"{name}(?![a-z])", identifier))
     return max(starts, key=len, default=OTHER)
 
 

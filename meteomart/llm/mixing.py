@@ -62,7 +62,8 @@ def _words_per_weight(sources: DataFrame, budget: float) -> float:
     level = 0.0
     while True:
         full = F.col("ceiling") <= level * F.col("weight")
-        spent, open_weight = sources.agg(F.sum(F.when(full, F.col("ceiling"))), F.sum(F.when(~full, F.col("weight")))).first()
+        sums = sources.agg(F.sum(F.when(full, F.col("ceiling"))), F.sum(F.when(~full, F.col("weight"))))
+        spent, open_weight = sums.first()
         if not open_weight or (raised := (budget - (spent or 0)) / open_weight) <= level:
             return level
         level = raised

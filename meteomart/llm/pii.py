@@ -53,7 +53,8 @@ def _candidates(text: Column) -> Column:
     def describe(span: Column) -> Column:
         votes = [labeler(span) for labeler in LABELERS.values()]
         traits = [trait(span).cast("int") for trait in TRAITS.values()]
-        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")), F.array(*votes, *traits).alias("features"))
+        place = [span[name].alias(name) for name in ("kind", "start", "end")]
+        return F.struct(*place, F.array(*votes, *traits).alias("features"))
 
     def locate(found: Column, kind: Column) -> Column:
         spans = F.transform(locate_matches(found["matches"], found["gaps"]), lambda span: span.withField("kind", kind))
@@ -161,5 +162,5 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier, text: str =
 def redact_personal_data(docs: DataFrame, classifier: SpanClassifier, text: str = "text") -> DataFrame:
     """Replace every span with its kind, as in ``[EMAIL]``. All else stays, null texts and repeated rows included."""
     spans = unused_name("spans")
-    redacted = replace_spans(F.col(text), F.col(spans), lambda span: F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
+    redacted = replace_spans(F.col(text), F.col(spans), lambda span: F.format_string("[%s]", F.upper(span["kind"])))
     return docs.withColumn(spans, personal_spans(text, classifier)).withColumn(text, redacted).drop(spans)

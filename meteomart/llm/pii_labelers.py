@@ -126,7 +126,8 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        r"[(0-9](?<![\w.+-].)(?<!\+[0-9]{1,3}[ .-].)(?:(?<=\()[0-9]{3}\) ?|(?<!\()[0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
+        r"[(0-9](?<![\w.+-].)(?<!\+[0-9]{1,3}[ .-].)"
+        r"(?:(?<=\()[0-9]{3}\) ?|(?<!\()[0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
         trigger="[0-9]",
         is_valid=lambda value: F.when(value.rlike(r"^\(?[01]"), False).when(value.rlike(r"[()-]"), True),
         cues="phone tel telephone mobile call fax téléphone telefon teléfono",

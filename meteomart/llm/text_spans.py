@@ -48,9 +48,10 @@ def _before_each(values: Column, combine: Callable[[Column, Column], Column]) ->
 
 def split_at_matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping ``matches`` of a pattern and the ``gaps`` around them; null without a match."""
+    gaps = F.split(text, pattern).alias("gaps")
     return let(
         F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda matches: F.when(F.size(matches) > 0, F.struct(matches.alias("matches"), F.split(text, pattern).alias("gaps"))),
+        lambda matches: F.when(F.size(matches) > 0, F.struct(matches.alias("matches"), gaps)),
     )
 
 
