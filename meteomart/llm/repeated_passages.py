@@ -113,7 +113,7 @@ def _earliest_holders(data: np.ndarray, holders: np.ndarray, window: int) -> np.
     order = suffix_array(data)
     group_starts = np.flatnonzero(permuted_common_prefixes(data, order)[order] < window)
     earliest = np.empty_like(holders)
-    earliest[order] = np.repeat(np.minimum.reduceat(holders[order], group_starts), np.diff(group_starts, append=len(data)))
+    earliest[order] = np.minimum.reduceat(holders[order], group_starts).repeat(np.diff(group_starts, append=len(data)))
     return earliest
 
 
@@ -157,15 +157,16 @@ def _spans_by_grouping(pieces: DataFrame, window: int) -> DataFrame:
     windows = (
         judged.where(~is_later)
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("piece") - window)))
-        .select("doc", "version", (F.col("start") + shift).alias("start"), F.substring("piece", shift + 1, window).alias("piece"))
+        .withColumns({"start": F.col("start") + shift, "piece": F.substring("piece", shift + 1, window)})
+        .drop("shift", "earliest")
     )
     repeated = judged.unionByName(with_earliest(windows)).where(is_later)
     return repeated.select("doc", "version", "start", (F.col("start") + F.length("piece")).alias("end"))
 
 
 def _repeated_spans(rows: DataFrame, window: int, shard_bytes: int, folder: str) -> DataFrame:
-    """Spans, possibly overlapping, that cover exactly the bytes to remove."""
-    rows = rows.select("doc", "digest", F.col("text").cast("binary").alias("bytes"), F.xxhash64("text").alias("version"))
+    """Overlapping spans that cover exactly the bytes to remove. ``version`` tells texts of one id apart."""
+    rows = rows.withColumns({"bytes": F.col("text").cast("binary"), "version": F.xxhash64("text")}).drop("text")
     summaries = store(rows.select("doc", "digest", "version", F.length("bytes").alias("size")), folder)
     copied = copied_texts(summaries)
     later_copies = summaries.join(copied, "digest").where((F.col("doc") > F.col("original")) & (F.col("size") >= window))
@@ -215,7 +216,8 @@ def remove_repeated_passages(
         raise ValueError("min_bytes must be at least 1.")
     with temporary_folder(docs.sparkSession, "passages") as folder:
         spans = _repeated_spans(digested(docs, id_column, text), min_bytes, shard_bytes, folder)
-        by_text = store(spans.groupBy("doc", "version").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
+        in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+        by_text = store(spans.groupBy("doc", "version").agg(in_order.alias("spans")))
 
     name = unused_name("found")
     found, whole = F.col(name), text_or_empty(text)
