@@ -1,5 +1,8 @@
 """Dirt that the mart takes at face value: impossible readings, ignored revisions, respelled names, zeros."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,35 +11,83 @@ from meteomart.functions.times import HOURS_PER_DAY, date_key, is_on_the_hour
 from meteomart.operators.cleaning import clean_history, drop_invalid_timestamps, nan_to_null, parse_times
 from meteomart.operators.lookups import as_lookup
 from meteomart.operators.neighbours import nearest_locations
-from meteomart.operators.star import DAILY_MEASURES, attach_calendar
-from meteomart.schema import HISTORY_KEY, MEASURE_COLUMNS
-from meteomart.storage import materialize
+from meteomart.operators.star import attach_calendar
+from meteomart.schema import CLOCK_COLUMNS, FIELD_COLUMNS, HISTORY_KEY
+from meteomart.storage import materialize, store
 
 # What can occur on Earth, in each hourly field's unit, both ends included.
 POSSIBLE_RANGES = {
+    "weather_code": (0, 99),
     "temperature_2m": (-90, 60),
     "relative_humidity_2m": (0, 100),
+    "dew_point_2m": (-100, 40),
+    "apparent_temperature": (-110, 85),
     "pressure_msl": (850, 1090),
     "surface_pressure": (300, 1090),
     "precipitation": (0, 420),
     "cloud_cover": (0, 100),
+    "cloud_cover_low": (0, 100),
+    "cloud_cover_mid": (0, 100),
+    "cloud_cover_high": (0, 100),
     "wind_speed_10m": (0, 115),
-    "wind_gusts_10m": (0, 115),
+    "wind_speed_100m": (0, 150),
     "wind_direction_10m": (0, 360),
     "wind_direction_100m": (0, 360),
+    "wind_gusts_10m": (0, 115),
     "shortwave_radiation": (0, 1500),
     "sunshine_duration": (0, 3600),
+    "et0_fao_evapotranspiration": (0, 3),
+    "vapour_pressure_deficit": (0, 20),
 }
 
-# Daily fields that follow from the hours: the aggregate, its hourly field, and the most that rounding every
-# value to one decimal can set the two apart.
+_MEGAJOULES_PER_WATT_HOUR = 0.0036
+_FULL_CIRCLE = 360
+
+
+@dataclass(frozen=True)
+class Derivation:
+    """How a daily field follows from hourly ``sources``, and how far the archive's rounding can set the two apart."""
+
+    aggregate: Callable[..., Column]
+    sources: tuple[str, ...]
+    tolerance: float
+
+
+def _wet_hours(rain: str) -> Column:
+    return F.count_if(F.col(rain) > 0)
+
+
+def _energy(power: str) -> Column:
+    return F.sum(power) * _MEGAJOULES_PER_WATT_HOUR
+
+
+def _prevailing_direction(direction: str, speed: str) -> Column:
+    """The direction of the summed wind; null if the hours largely cancel out, when rounding could turn it far."""
+    east, north = (F.sum(F.col(speed) * part(F.radians(direction))) for part in (F.sin, F.cos))
+    return F.when(F.hypot(east, north) > F.sum(speed) / 2, F.pmod(F.degrees(F.atan2(east, north)), _FULL_CIRCLE))
+
+
+# Every daily field but sunrise, sunset and the daylight between them, which no hourly field gives.
 DERIVED_DAILY_FIELDS = {
-    "daily_temperature_2m_max": (F.max, "temperature_2m", 0.1),
-    "daily_temperature_2m_min": (F.min, "temperature_2m", 0.1),
-    "daily_temperature_2m_mean": (F.avg, "temperature_2m", 0.1),
-    "daily_precipitation_sum": (F.sum, "precipitation", 1.25),
-    "daily_wind_speed_10m_max": (F.max, "wind_speed_10m", 0.1),
-    "daily_wind_gusts_10m_max": (F.max, "wind_gusts_10m", 0.1),
+    "daily_weather_code": Derivation(F.max, ("weather_code",), 0),
+    "daily_temperature_2m_max": Derivation(F.max, ("temperature_2m",), 0.1),
+    "daily_temperature_2m_min": Derivation(F.min, ("temperature_2m",), 0.1),
+    "daily_temperature_2m_mean": Derivation(F.avg, ("temperature_2m",), 0.1),
+    "daily_apparent_temperature_max": Derivation(F.max, ("apparent_temperature",), 0.1),
+    "daily_apparent_temperature_min": Derivation(F.min, ("apparent_temperature",), 0.1),
+    "daily_apparent_temperature_mean": Derivation(F.avg, ("apparent_temperature",), 0.1),
+    "daily_precipitation_sum": Derivation(F.sum, ("precipitation",), 1.25),
+    "daily_precipitation_hours": Derivation(_wet_hours, ("precipitation",), 0),
+    "daily_sunshine_duration": Derivation(F.sum, ("sunshine_duration",), 12.5),
+    "daily_shortwave_radiation_sum": Derivation(_energy, ("shortwave_radiation",), 0.05),
+    "daily_wind_speed_10m_max": Derivation(F.max, ("wind_speed_10m",), 0.1),
+    "daily_wind_gusts_10m_max": Derivation(F.max, ("wind_gusts_10m",), 0.1),
+    "daily_wind_direction_10m_dominant": Derivation(_prevailing_direction, ("wind_direction_10m", "wind_speed_10m"), 5),
+    "daily_relative_humidity_2m_mean": Derivation(F.avg, ("relative_humidity_2m",), 1),
+    "daily_dew_point_2m_mean": Derivation(F.avg, ("dew_point_2m",), 0.1),
+    "daily_cloud_cover_mean": Derivation(F.avg, ("cloud_cover",), 1),
+    "daily_surface_pressure_mean": Derivation(F.avg, ("surface_pressure",), 0.1),
+    "daily_et0_fao_evapotranspiration": Derivation(F.sum, ("et0_fao_evapotranspiration",), 0.13),
 }
 
 # How many degrees a day must lie beyond all of its neighbours to be worth a look.
@@ -59,26 +110,36 @@ def impossible_readings(history: DataFrame) -> DataFrame:
 
 
 def ignored_revisions(history: DataFrame, row_id: str) -> DataFrame:
-    """The measures in which the last copy of an hour differs from the first, which is the one a merge keeps.
+    """Every field in which any later copy of an hour differs from the first, which is the one a merge keeps.
 
-    ``row_id`` is unique and grows with arrival. Repeats are found from the keys alone and fetched by that id,
-    so an hour with any number of copies is no hot key.
+    Numbers are given as ``kept_value`` and ``revised_value``, sunrise and sunset as ``kept_text`` and
+    ``revised_text``. ``row_id`` is unique, grows with arrival and names the later copy. Repeats are found from the
+    keys alone, and meet their first copy in joins that can split an hour with any number of them.
     """
-    repeats = (
-        drop_invalid_timestamps(history.select(*HISTORY_KEY, row_id))
-        .groupBy(*HISTORY_KEY)
-        .agg(F.min(row_id).alias("first_id"), F.max(row_id).alias("last_id"))
-        .where(F.col("first_id") < F.col("last_id"))
-        .select(*HISTORY_KEY, F.explode(F.array("first_id", "last_id")).alias(row_id))
+    keys = drop_invalid_timestamps(history.select(*HISTORY_KEY, row_id))
+    repeated = (
+        keys.groupBy(*(F.col(name).alias(f"first_{name}") for name in HISTORY_KEY))
+        .agg(F.min(row_id).alias("first_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
     )
-    measures = nan_to_null(history).select(row_id, F.array(*MEASURE_COLUMNS).alias("measures"))
+    same_hour = [F.col(name).eqNullSafe(F.col(f"first_{name}")) for name in HISTORY_KEY]
+    repeats = keys.join(repeated, same_hour).select(*HISTORY_KEY, row_id, "first_id")
+
+    def entry(name: str) -> Column:
+        value, text = (F.lit(None), F.col(name)) if name in CLOCK_COLUMNS else (null_if_nan(F.col(name)), F.lit(None))
+        return F.struct(value.cast("double").alias("value"), text.cast("string").alias("text"))
+
+    fields = history.select(row_id, F.array(*map(entry, FIELD_COLUMNS)).alias("revised"))
+    copies, is_first = store(fields.join(as_lookup(repeats), row_id)), F.col(row_id) == F.col("first_id")
     return (
-        measures.join(as_lookup(repeats), row_id)
-        .groupBy(*HISTORY_KEY)
-        .agg(F.min_by("measures", row_id).alias("kept_value"), F.max_by("measures", row_id).alias("revised_value"))
-        .withColumn("field", F.lit(MEASURE_COLUMNS))
-        .select(*HISTORY_KEY, F.inline(F.arrays_zip("field", "kept_value", "revised_value")))
-        .where(~F.col("kept_value").eqNullSafe(F.col("revised_value")))
+        copies.where(~is_first)
+        .join(copies.where(is_first).select("first_id", F.col("revised").alias("kept")).hint("merge"), "first_id")
+        .withColumn("field", F.lit(FIELD_COLUMNS))
+        .select(*HISTORY_KEY, row_id, F.inline(F.arrays_zip("field", "kept", "revised")))
+        .where(F.col("kept") != F.col("revised"))
+        .withColumns({"kept_value": F.col("kept.value"), "revised_value": F.col("revised.value")})
+        .withColumns({"kept_text": F.col("kept.text"), "revised_text": F.col("revised.text")})
+        .drop("kept", "revised")
     )
 
 
@@ -86,26 +147,31 @@ def daily_field_mismatches(hours: DataFrame) -> DataFrame:
     """Daily fields of a deduplicated history that disagree with their own hours, where all 24 are present.
 
     The mart takes temperature extremes from the daily fields but means from the hours, so such a day can
-    show a mean above its maximum. Where a day's rows state different values, the most extreme counts.
+    show a mean above its maximum. Where a day's rows state different values, each of them is judged.
     """
-    comparisons = [
-        F.struct(
+
+    def comparison(name: str, rule: Derivation) -> Column:
+        is_whole = sum(F.count(source) for source in rule.sources) == HOURS_PER_DAY * len(rule.sources)
+        return F.struct(
             F.lit(name).alias("field"),
-            (F.min(name) if aggregate is F.min else F.max(name)).alias("stated_value"),
-            F.when(F.count(source) == HOURS_PER_DAY, aggregate(source)).alias("hourly_value"),
-            F.lit(tolerance).alias("tolerance"),
+            F.collect_set(F.col(name).cast("double")).alias("stated_values"),
+            F.when(is_whole, rule.aggregate(*rule.sources)).cast("double").alias("hourly_value"),
+            F.lit(float(rule.tolerance)).alias("tolerance"),
+            F.lit(rule.aggregate is _prevailing_direction).alias("is_angle"),
         )
-        for name, (aggregate, source, tolerance) in DERIVED_DAILY_FIELDS.items()
-    ]
+
+    gap = F.abs(F.col("stated_value") - F.col("hourly_value"))
+    error = F.when(F.col("is_angle"), F.least(gap, F.abs(_FULL_CIRCLE - gap))).otherwise(gap)
     return (
         nan_to_null(hours)
         .where(is_on_the_hour(F.col("observed_at")))
         .groupBy("province_name", date_key(F.col("observed_at")).alias("date_key"))
-        .agg(F.array(*comparisons).alias("comparisons"))
+        .agg(F.array(*(comparison(*field) for field in DERIVED_DAILY_FIELDS.items())).alias("comparisons"))
         .select("province_name", "date_key", F.inline("comparisons"))
+        .withColumn("stated_value", F.explode("stated_values"))
         .withColumn("hourly_value", round_measure(F.col("hourly_value")))
-        .where(round_measure(F.abs(F.col("stated_value") - F.col("hourly_value"))) > F.col("tolerance"))
-        .drop("tolerance")
+        .where(round_measure(error) > F.col("tolerance"))
+        .select("province_name", "date_key", "field", "stated_value", "hourly_value")
     )
 
 
@@ -140,16 +206,15 @@ def reconcile_uploads(uploaded: DataFrame, hours: DataFrame) -> DataFrame:
     """Count each bucket's ``uploaded`` rows by how they compare with the ``hours`` of a deduplicated history.
 
     A row is ``unkeyed`` without a province or a valid time, ``unstored`` if the history lacks its hour, and
-    ``differing`` if it states another value for a measure that the mart is built from; else it is ``matching``.
-    A measure that the upload leaves out is no difference, since chunks may lack whole columns.
+    ``differing`` if it states another value for any of the 43 fields; else it is ``matching``. A field that the
+    upload leaves out is no difference, since chunks may lack whole columns.
     """
-    measures = [source for _, source in DAILY_MEASURES.values()]
-    stored = hours.select(*(F.col(name).alias(f"stored_{name}") for name in (*HISTORY_KEY, *measures)))
+    stored = hours.select(*(F.col(name).alias(f"stored_{name}") for name in (*HISTORY_KEY, *FIELD_COLUMNS)))
     # Equal copies of an hour fold here. Null-safe keys give both sides of the join a shuffle of their own, so
     # that adaptive execution can split an hour with many different ones.
-    copies = uploaded.groupBy("bucket_name", *HISTORY_KEY, *measures).agg(F.count("*").alias("copies"))
+    copies = uploaded.groupBy("bucket_name", *HISTORY_KEY, *FIELD_COLUMNS).agg(F.count("*").alias("copies"))
     same_hour = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in HISTORY_KEY]
-    differences = (F.isnotnull(name) & ~F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in measures)
+    differences = (F.isnotnull(name) & ~F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in FIELD_COLUMNS)
     finding = (
         F.when(F.isnull("province_name") | F.isnull("observed_at"), "unkeyed")
         .when(F.isnull("stored_observed_at"), "unstored")

@@ -104,6 +104,7 @@ def _schema(**types: DataType) -> StructType:
 
 HISTORY_COLUMNS = in_history_order(list(LABELS))
 _HISTORY_TYPES = {name: _history_type(name) for name in HISTORY_COLUMNS}
+FIELD_COLUMNS = [name for name in HISTORY_COLUMNS if name not in HISTORY_KEY]
 MEASURE_COLUMNS = [name for name, data_type in _HISTORY_TYPES.items() if data_type == DoubleType()]
 
 HISTORY_SCHEMA = _schema(**_HISTORY_TYPES)
