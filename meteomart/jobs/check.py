@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from meteomart import storage
 from meteomart.operators import gaps, quality
-from meteomart.operators.cleaning import clean_history
+from meteomart.operators.climate import measured_days
 from meteomart.operators.responses import with_verdict
-from meteomart.operators.star import aggregate_days
 from meteomart.session import run_together
 
 
 def findings(hours: DataFrame, attempts: DataFrame, locations: DataFrame) -> dict[str, DataFrame]:
     """What each check finds in a deduplicated history and its log."""
-    days = storage.materialize(aggregate_days(clean_history(hours, missing="skip")))
+    days = storage.materialize(measured_days(hours))
     # Not only the answers that decided a request: a second run on the same date stores its own as well.
     answers = with_verdict(attempts).where(F.col("verdict") == "ok")
     return {

@@ -1,40 +1,83 @@
-"""Setting a province's readings against its own past: unusual months, and runs of wet or dry days.
+"""Setting a province's readings against its own past: unusual months, spells, heavy rain and warming.
 
-Both read daily facts built with ``missing="skip"``; a zero in place of a lost reading would pass for a cold or
-dry day. Windows hold at most one row per calendar day of a province.
+All of it starts from a deduplicated history, and none of it takes an hour that was not measured for a cold or dry
+one. Windows hold at most a province's calendar days, or one year of its hours.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteomart.functions.measures import round_measure
+from meteomart.functions.measures import is_present, round_measure
+from meteomart.functions.times import HOURS_PER_DAY, date_key, hour_number, is_on_the_hour
+from meteomart.operators.quality import POSSIBLE_RANGES
 from meteomart.operators.star import attach_calendar
 
 NORMAL_YEARS = 30
+RAIN_DURATIONS = (1, 3, 6, 12, 24, 72)
+MIN_DAYS_PER_MONTH = 15
 
+# The thinnest stretches of the history have one reading in each quarter of the day.
+_QUARTERS, _QUARTER_HOURS = 4, 6
 
-def monthly_anomalies(facts: DataFrame, normal_years: int = NORMAL_YEARS) -> DataFrame:
-    """Each province's month, and how far its temperature and daily rain lie above the normal.
 
-    The normal is the mean of the same calendar month in the ``normal_years`` before, so a published figure does
-    not move when later months arrive. ``years_compared`` counts the ones that the history has; without any, the
-    anomalies are null.
+def measured_days(hours: DataFrame) -> DataFrame:
+    """What was really measured on each date of each named province, from possible readings on the full hour.
+
+    ``rain_hours`` counts the hours with a rain reading, and ``measured_rain_mm`` adds those up. ``avg_temp_c`` and
+    ``total_precipitation_mm`` stand for the whole day however often it was read: each quarter of the day counts
+    alike, and they are null if a quarter has no reading.
+    """
+    time = F.col("observed_at")
+
+    def reading(name: str) -> Column:
+        return F.when(is_on_the_hour(time) & F.col(name).between(*POSSIBLE_RANGES[name]), F.col(name)).alias(name)
+
+    def mean_of_quarters(name: str) -> Column:
+        return sum(F.avg(F.when(F.col("quarter") == quarter, F.col(name))) for quarter in range(_QUARTERS)) / _QUARTERS
+
+    return (
+        hours.where(F.isnotnull("province_name"))
+        .select(
+            "province_name",
+            date_key(time).alias("date_key"),
+            F.floor(F.hour(time) / _QUARTER_HOURS).alias("quarter"),
+            reading("temperature_2m"),
+            reading("precipitation"),
+        )
+        .groupBy("province_name", "date_key")
+        .agg(
+            mean_of_quarters("temperature_2m").alias("avg_temp_c"),
+            (mean_of_quarters("precipitation") * HOURS_PER_DAY).alias("total_precipitation_mm"),
+            F.sum("precipitation").alias("measured_rain_mm"),
+            F.count("precipitation").alias("rain_hours"),
+        )
+    )
+
+
+def monthly_anomalies(days: DataFrame, normal_years: int = NORMAL_YEARS) -> DataFrame:
+    """Each province's month of :func:`measured_days`, and how far its temperature and daily rain lie above the normal.
+
+    Daily rain is 24 times the mean of the measured hours. The normal is the mean of the same calendar month in the
+    ``normal_years`` before, so a published figure does not move when later months arrive. ``years_compared`` counts
+    the ones that the history has; without any, the anomalies are null.
     """
     earlier = Window.partitionBy("province_name", "month").orderBy("year").rangeBetween(-normal_years, -1)
     temperature, rain = F.col("temperature"), F.col("rain")
     return (
-        attach_calendar(facts.where(F.isnotnull("province_name")))
+        attach_calendar(days)
         .groupBy("year", "month", "province_name")
         .agg(
             F.count("*").alias("num_days"),
+            F.sum("rain_hours").alias("rain_hours"),
             F.avg("avg_temp_c").alias("temperature"),
-            F.avg("total_precipitation_mm").alias("rain"),
+            F.try_divide(F.sum("measured_rain_mm") * HOURS_PER_DAY, F.sum("rain_hours")).alias("rain"),
         )
         .select(
             "year",
             "month",
             "province_name",
             "num_days",
+            "rain_hours",
             F.count("*").over(earlier).alias("years_compared"),
             round_measure(temperature).alias("avg_temperature"),
             round_measure(temperature - F.avg(temperature).over(earlier)).alias("temperature_anomaly"),
@@ -44,16 +87,17 @@ def monthly_anomalies(facts: DataFrame, normal_years: int = NORMAL_YEARS) -> Dat
     )
 
 
-def rain_spells(facts: DataFrame) -> DataFrame:
-    """Every run of consecutive dates on which a province had rain, or had none.
+def rain_spells(days: DataFrame) -> DataFrame:
+    """Every run of consecutive :func:`measured_days` on which a province had rain, or had none.
 
-    A date that is absent or has no rain reading ends a spell, so a hole never shows up as a drought.
+    Any measured rain makes a day rainy, but it is dry only if all 24 hours were measured. Any other date ends a
+    spell, so a hole never shows up as a drought. ``total_rainfall`` is what fell in the ``rain_hours`` measured.
     """
-    rain = F.col("total_precipitation_mm")
+    rain = F.col("measured_rain_mm")
     # Along a spell the date and the count of such days rise together, so their difference names the spell.
     days_so_far = F.row_number().over(Window.partitionBy("province_name", "is_rainy").orderBy("date_key"))
     return (
-        facts.where(F.isnotnull("province_name") & rain.isNotNull())
+        days.where((rain > 0) | (F.col("rain_hours") == HOURS_PER_DAY))
         .withColumn("is_rainy", rain > 0)
         .withColumn("spell", F.unix_date("date_key") - days_so_far)
         .groupBy("province_name", "is_rainy", "spell")
@@ -61,7 +105,87 @@ def rain_spells(facts: DataFrame) -> DataFrame:
             F.min("date_key").alias("first_date"),
             F.max("date_key").alias("last_date"),
             F.count("*").alias("num_days"),
+            F.sum("rain_hours").alias("rain_hours"),
             round_measure(F.sum(rain)).alias("total_rainfall"),
         )
         .drop("spell")
     )
+
+
+def rain_intensity_maxima(hours: DataFrame, durations: tuple[int, ...] = RAIN_DURATIONS) -> DataFrame:
+    """Each province's heaviest rain of every year over each of the ``durations``, in consecutive hours.
+
+    A span counts only if every hour of it has a reading that is not negative, and belongs to the year in which it
+    ends. ``spans`` counts them, and ``last_hour`` ends the earliest of those with ``max_rain_mm``.
+    """
+    time, hour, rain = F.col("observed_at"), F.col("hour"), F.col("rain")
+    # The last hours of a year also go to the next one, where spans that they open end.
+    years = F.sequence(F.year(time), F.year(time + F.make_dt_interval(hours=F.lit(max(durations) - 1))))
+    measured = (
+        hours.where(F.isnotnull("province_name") & is_on_the_hour(time))
+        .where(is_present(F.col("precipitation")) & (F.col("precipitation") >= 0))
+        # In decimals, the difference of two running totals is exactly the sum of the hours between them.
+        .withColumns({"hour": hour_number(time), "rain": F.col("precipitation").try_cast("decimal(28,12)")})
+        .select("province_name", time, hour, rain, F.explode(years).alias("year"))
+        .where(rain.isNotNull())
+    )
+    in_order = Window.partitionBy("province_name", "year").orderBy("hour")
+    total = F.col("total")
+
+    def span(length: int) -> Column:
+        is_unbroken = hour - F.lag(hour, length - 1).over(in_order) == length - 1
+        fallen = total - F.lag(total, length - 1).over(in_order) + F.lag(rain, length - 1).over(in_order)
+        return F.struct(F.lit(length).alias("duration_hours"), F.when(is_unbroken, fallen).alias("fallen"))
+
+    running_total = F.sum(rain).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        measured.withColumn("total", running_total.cast("decimal(33,12)"))
+        .withColumn("spans", F.array(*map(span, durations)))
+        .where(F.col("year") == F.year(time))
+        .select("province_name", "year", time, hour, F.inline("spans"))
+        .where(F.isnotnull("fallen"))
+        .withColumn("fallen", round_measure(F.col("fallen")).cast("double"))
+        .groupBy("province_name", "year", "duration_hours")
+        .agg(F.count("*").alias("spans"), F.max(F.struct("fallen", -hour, time)).alias("heaviest"))
+        .select(
+            "province_name",
+            F.col("year").cast("long"),
+            "duration_hours",
+            "spans",
+            F.col("heaviest.fallen").alias("max_rain_mm"),
+            F.col("heaviest.observed_at").alias("last_hour"),
+        )
+    )
+
+
+def warming_trends(hours: DataFrame) -> DataFrame:
+    """Each province's change of temperature per decade, by the seasonal Theil-Sen estimator.
+
+    A day counts if it was read at 0, 6, 12 and 18 o'clock, and only those readings count, so that thinly read
+    stretches compare with hourly ones. A month counts with ``MIN_DAYS_PER_MONTH`` such days. Any two years give a
+    slope for each calendar month that counts in both, and the trend is the median of the ``slopes``; null if none.
+    """
+    time, temperature = F.col("observed_at"), F.col("temperature")
+    is_standard = is_on_the_hour(time) & (F.hour(time) % _QUARTER_HOURS == 0) & is_present(F.col("temperature_2m"))
+    reading = F.when(is_standard, F.col("temperature_2m"))
+    months = (
+        hours.where(F.isnotnull("province_name"))
+        .groupBy("province_name", date_key(time).alias("date_key"))
+        .agg(F.when(F.count(reading) == _QUARTERS, F.avg(reading)).alias("temperature"))
+        .groupBy("province_name", F.year("date_key").alias("year"), F.month("date_key").alias("month"))
+        .agg(F.when(F.count(temperature) >= MIN_DAYS_PER_MONTH, F.avg(temperature)).alias("temperature"))
+    )
+    # A month meets only its namesakes of earlier years, so the calendar bounds the slopes, not the data.
+    before = Window.partitionBy("province_name", "month").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.collect_list(F.when(temperature.isNotNull(), F.struct("year", temperature))).over(before)
+    slopes = F.transform("earlier", lambda then: (temperature - then["temperature"]) / (F.col("year") - then["year"]))
+    return (
+        months.withColumn("earlier", earlier)
+        .select("province_name", temperature, F.posexplode_outer(slopes).alias("partner", "slope"))
+        .groupBy("province_name")
+        .agg(
+            F.count(F.when(F.coalesce("partner", F.lit(0)) == 0, temperature)).alias("months_used"),
+            F.count("slope").alias("slopes"),
+            round_measure(10 * F.median("slope"), 3).alias("trend_c_per_decade"),
+        )
+    )

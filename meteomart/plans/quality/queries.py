@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meteomart.operators import gaps, quality
-from meteomart.operators.cleaning import clean_history
-from meteomart.operators.star import aggregate_days
 from meteomart.plans.buckets.queries import read_first_available
 from meteomart.plans.collection.queries import usable_responses
 from meteomart.plans.history.queries import dedupe_keep_first
+from meteomart.plans.mart.queries import measured_days
 from meteomart.sources.tables import read_table
 
 
@@ -19,10 +18,6 @@ def _locations(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "locations")
 
 
-def _measured_days(spark: SparkSession, tables: str) -> DataFrame:
-    return aggregate_days(clean_history(_history(spark, tables), missing="skip"))
-
-
 def history_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """The runs of dates that are absent from the middle of a province's history."""
     return gaps.history_gaps(gaps.observed_days(_history(spark, tables)))
@@ -40,7 +35,7 @@ def incomplete_answers(spark: SparkSession, tables: str) -> DataFrame:
 
 def borrow_missing_days(spark: SparkSession, tables: str) -> DataFrame:
     """For every absent day, the temperature and rain of the nearest neighbour that has it."""
-    return gaps.borrow_missing_days(_locations(spark, tables), _measured_days(spark, tables))
+    return gaps.borrow_missing_days(_locations(spark, tables), measured_days(spark, tables))
 
 
 def interpolate_temperatures(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,7 +60,7 @@ def daily_field_mismatches(spark: SparkSession, tables: str) -> DataFrame:
 
 def neighbour_deviations(spark: SparkSession, tables: str) -> DataFrame:
     """How far each province's daily temperature strays from that of all its nearest neighbours."""
-    return quality.neighbour_deviations(_locations(spark, tables), _measured_days(spark, tables))
+    return quality.neighbour_deviations(_locations(spark, tables), measured_days(spark, tables))
 
 
 def reconcile_uploads(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,46 +1,105 @@
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from meteomart.operators.climate import monthly_anomalies, rain_spells
-from tests.builders import table, tuples
+from meteomart.operators import climate
+from meteomart.operators.cleaning import drop_invalid_timestamps
+from meteomart.operators.merge import dedupe_keep_first
+from meteomart.plans.mart import queries
+from tests.builders import raw_history, tuples
 
-FACTS = "province_name string, date_key date, avg_temp_c double, total_precipitation_mm double"
+NAN = float("nan")
+EVERY_SIXTH_HOUR = range(0, 24, 6)
+
+
+def day(province, when, hours=range(24), temperature=None, rain=None):
+    values = {"temperature_2m": temperature, "precipitation": rain}
+    return [(province, f"{when} {hour:02}:00", values) for hour in hours]
+
+
+def hours_of(spark, *rows):
+    return dedupe_keep_first(drop_invalid_timestamps(raw_history(spark, *rows)), ["row_id"])
+
+
+def test_each_quarter_of_a_day_counts_alike_and_impossible_readings_not_at_all(spark):
+    hours = hours_of(
+        spark,
+        *day("A", "2024-01-01", range(6), 10, 1), *day("A", "2024-01-01", (6, 12, 18), 30, 0),
+        *day("A", "2024-01-01", [7], 999, -1), *day("A", "2024-01-01", [8], NAN, NAN),
+        ("A", "2024-01-01 09:30", {"precipitation": 50}),
+        *day("A", "2024-01-02", range(18), 20, 2),
+        *day(None, "2024-01-01", temperature=20),
+    )
+    assert tuples(climate.measured_days(hours)) == [
+        ("A", date(2024, 1, 1), 25, 6, 6, 9),
+        ("A", date(2024, 1, 2), None, None, 36, 18),
+    ]
 
 
 def test_a_month_is_compared_with_the_same_month_of_the_thirty_years_before(spark):
-    facts = [
-        ("A", date(1990, 1, 1), 10.0, 1.0),
-        ("A", date(2020, 1, 1), 18.0, 0.0),
-        ("A", date(2020, 1, 2), 22.0, 6.0),
-        ("A", date(2021, 1, 1), None, 5.0),
-        ("A", date(2022, 1, 1), 19.5, None),
-        ("A", date(2021, 2, 1), 40.0, 90.0),
-        ("B", date(2019, 1, 1), 40.0, 90.0),
-        (None, date(2019, 1, 1), 40.0, 90.0),
+    readings = [
+        ("A", "1990-01-01", 10, 1), ("A", "2020-01-01", 18, 0), ("A", "2020-01-02", 22, 6),
+        ("A", "2021-01-01", None, 5),
+        ("A", "2022-01-01", 19.5, None), ("A", "2021-02-01", 40, 9), ("B", "2019-01-01", 40, 9),
     ]
-    assert tuples(monthly_anomalies(table(spark, FACTS, facts))) == [
-        (1990, 1, "A", 1, 0, 10, None, 1, None),
-        (2019, 1, "B", 1, 0, 40, None, 90, None),
-        (2020, 1, "A", 2, 1, 20, 10, 3, 2),
-        (2021, 1, "A", 1, 1, None, None, 5, 2),
-        (2021, 2, "A", 1, 0, 40, None, 90, None),
-        (2022, 1, "A", 1, 2, 19.5, -0.5, None, None),
+    hours = hours_of(spark, *(row for name, when, *values in readings for row in day(name, when, range(24), *values)))
+    assert tuples(climate.monthly_anomalies(climate.measured_days(hours))) == [
+        (1990, 1, "A", 1, 24, 0, 10, None, 24, None),
+        (2019, 1, "B", 1, 24, 0, 40, None, 216, None),
+        (2020, 1, "A", 2, 48, 1, 20, 10, 72, 48),
+        (2021, 1, "A", 1, 24, 1, None, None, 120, 48),
+        (2021, 2, "A", 1, 24, 0, 40, None, 216, None),
+        (2022, 1, "A", 1, 0, 2, 19.5, -0.5, None, None),
     ]
 
 
-def test_a_spell_crosses_the_new_year_but_no_absent_or_unmeasured_day(spark):
-    rain = {0: 0.1, 1: 0.2, 2: 4.0, 3: 0.0, 4: 0.0, 6: 0.0, 7: None, 8: 0.0, 9: 1.0}
-    facts = [
-        (name, date(2023, 12, 30) + timedelta(offset), None, amount)
-        for offset, amount in rain.items()
-        for name in ("A", None)
-    ]
-    spells = rain_spells(table(spark, FACTS, [*facts, ("B", date(2024, 1, 9), None, 2.0)]))
-    columns = ("province_name", "day(last_date)", "day(first_date)", "is_rainy", "num_days", "total_rainfall")
+def test_a_spell_crosses_the_new_year_but_no_absent_or_partly_measured_dry_day(spark):
+    rain = [(24, 0.1), (1, 0.2), (24, 1), (24, 0), (24, 0), (0, None), (24, 0), (23, 0), (24, 0), (2, 1)]
+    first = date(2023, 12, 30)
+    rows = [row for n, (hours, mm) in enumerate(rain) for row in day("A", first + timedelta(n), range(hours), rain=mm)]
+    spells = climate.rain_spells(climate.measured_days(hours_of(spark, *rows)))
+    columns = ("day(last_date)", "day(first_date)", "is_rainy", "num_days", "rain_hours", "total_rainfall")
     assert tuples(spells.selectExpr(*columns)) == [
-        ("A", 1, 30, True, 3, 4.3),
-        ("A", 3, 2, False, 2, 0),
-        ("A", 5, 5, False, 1, 0),
-        ("A", 7, 7, False, 1, 0),
-        ("A", 8, 8, True, 1, 1),
-        ("B", 9, 9, True, 1, 2),
+        (1, 30, True, 3, 49, 26.6),
+        (3, 2, False, 2, 48, 0),
+        (5, 5, False, 1, 24, 0),
+        (7, 7, False, 1, 24, 0),
+        (8, 8, True, 1, 2, 2),
     ]
+
+
+def test_repeated_and_thinned_hours_make_no_anomaly_and_no_dry_spell(spark, tmp_path):
+    repeated = day("A", "2022-01-01", temperature=20, rain=0.5) * 3
+    thinned = day("A", "2023-01-01", EVERY_SIXTH_HOUR, 20, 0.5) + day("A", "2023-02-01", EVERY_SIXTH_HOUR, 20, 0)
+    raw_history(spark, *repeated, *thinned).write.parquet(str(tmp_path / "weather_history.parquet"))
+    anomalies = queries.monthly_anomalies(spark, str(tmp_path)).where("years_compared > 0")
+    assert tuples(anomalies, "avg_daily_rainfall", "rainfall_anomaly", "temperature_anomaly") == [(12, 0, 0)]
+    assert tuples(queries.rain_spells(spark, str(tmp_path)), "is_rainy", "total_rainfall") == [(True, 2), (True, 12)]
+
+
+def test_a_span_of_rain_belongs_to_the_year_it_ends_in_and_never_bridges_a_hole(spark):
+    rain = [1.005, 2, 3, 1.005, 2, NAN, 9, 9, -1, 9, None, 0]
+    start = datetime(2023, 12, 31, 21)
+    readings = [(str(start + timedelta(hours=n)), {"precipitation": mm}) for n, mm in enumerate(rain)]
+    rows = [(name, *reading) for reading in readings for name in ("A", None)]
+    hours = hours_of(spark, *rows, ("A", "2024-01-01 02:30", {"precipitation": 50}))
+    assert tuples(climate.rain_intensity_maxima(hours, (1, 3, 5, 6))) == [
+        ("A", 2023, 1, 3, 3, datetime(2023, 12, 31, 23)),
+        ("A", 2023, 3, 1, 6.01, datetime(2023, 12, 31, 23)),
+        ("A", 2024, 1, 6, 9, datetime(2024, 1, 1, 3)),
+        ("A", 2024, 3, 2, 6.01, datetime(2024, 1, 1, 0)),
+        ("A", 2024, 5, 1, 9.01, datetime(2024, 1, 1, 1)),
+    ]
+
+
+def test_the_trend_is_the_median_slope_between_namesake_months_with_enough_days(spark):
+    def month(name, year, number, temperature, days=15, hours=EVERY_SIXTH_HOUR):
+        return [row for n in range(1, days + 1) for row in day(name, date(year, number, n), hours, temperature)]
+
+    hours = hours_of(
+        spark,
+        *month("A", 2000, 1, 10), *month("A", 2002, 1, 11),
+        *month("A", 2010, 1, 12), *month("A", 2010, 1, 50, hours=[13]),
+        *month("A", 2000, 7, 30), *month("A", 2001, 7, 29), *month("A", 2002, 7, 0, days=14), *month("A", 2000, 8, 30),
+        *month("B", 2000, 1, 10, hours=(0, 6, 12)), *month("B", 2000, 1, NAN),
+    )
+    # The slopes are -1, 0.125, 0.2 and 0.5 degrees a year.
+    assert tuples(climate.warming_trends(hours)) == [("A", 6, 4, 1.625), ("B", 0, 0, None)]
