@@ -13,10 +13,9 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 
 from meteomart.jobs import build, check, load, locate
-from meteomart.jobs.collect import Collector
+from meteomart.jobs.collect import Collector, run_summary
 from meteomart.operators.backlog import FIRST_DATE
 from meteomart.operators.export_listing import FORMATS
-from meteomart.operators.outcomes import collector_run_report
 from meteomart.plans.catalogue import ready_made_queries
 from meteomart.schema import GAZETTEER_SCHEMA, PLACE_NAME_SCHEMA
 from meteomart.session import create_session
@@ -78,10 +77,9 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> int:
     if locations.isEmpty():
         raise ValueError(f"No place was found for {args.locations}; add some with locate --extend")
     fetch = collector.repair if args.repair else collector.collect
-    outcomes = fetch(locations, args.as_of, args.first_date)
-    run = collector_run_report(outcomes).first()
-    _report(run.asDict() if run else {"run_date": args.as_of, "requests": 0, "is_complete": True})
-    return 0 if run is None or run.is_complete else EXIT_INCOMPLETE
+    summary = run_summary(fetch(locations, args.as_of, args.first_date), args.as_of)
+    _report(summary)
+    return 0 if summary["is_complete"] else EXIT_INCOMPLETE
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> int:

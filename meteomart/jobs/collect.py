@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from meteomart import storage
 from meteomart.operators.backlog import BLOCK_DAYS, FIRST_DATE, missing_date_blocks, resume_dates
 from meteomart.operators.cleaning import sort_history
 from meteomart.operators.gaps import repair_blocks
-from meteomart.operators.outcomes import FETCH_ORDER, committable_blocks, fetch_outcomes, fetched_rows
-from meteomart.schema import ATTEMPT_SCHEMA
-from meteomart.sinks.history_store import append_history, read_history
+from meteomart.operators.merge import union_batches
+from meteomart.operators.outcomes import FETCH_ORDER, collector_run_report, fetch_outcomes, fetched_rows
+from meteomart.schema import ATTEMPT_SCHEMA, REQUEST_KEY
+from meteomart.sinks.history_store import append_history, fill_blank_hours, read_history
 from meteomart.sinks.labelled_csv import write_labelled_csv
 from meteomart.sources.archive import ArchiveClient, fetch_blocks, was_shut_out
 from meteomart.sources.labelled_csv import read_history_csv
@@ -22,6 +24,20 @@ from meteomart.sources.uploads import UPLOAD_ORDER, read_uploaded_history
 from meteomart.streaming.ingest import ingest_available
 from meteomart.streaming.rate_limits import RateLimitMonitor
 
+# The outcome of a request that was planned but never made, because an earlier one stopped its province or the run.
+ABANDONED = "abandoned"
+
+
+def run_summary(outcomes: DataFrame, run_date: date) -> dict[str, Any]:
+    """The ``collector_run_report`` of one run's outcomes, with the requests that it abandoned and their provinces."""
+    is_abandoned = F.col("outcome") == ABANDONED
+    made = collector_run_report(outcomes.where(~is_abandoned)).first()
+    abandoned = outcomes.where(is_abandoned).agg(
+        F.count("*").alias("abandoned_requests"), F.count_distinct("province_name").alias("abandoned_provinces")
+    )
+    report = made.asDict() if made else {"run_date": run_date, "requests": 0, "is_complete": True}
+    return report | abandoned.first().asDict()
+
 
 @dataclass(frozen=True)
 class Collector:
@@ -49,7 +65,7 @@ class Collector:
     def collect(
         self, locations: DataFrame, as_of: date, first_date: date = FIRST_DATE, block_days: int = BLOCK_DAYS
     ) -> DataFrame:
-        """Fetch what each location lacks up to the day before ``as_of``; return the requests' outcomes."""
+        """Fetch what each location lacks up to the day before ``as_of``; return every planned request's outcome."""
         self._ingest()
         starts = resume_dates(locations, self.history(), first_date)
         return self._fetch(missing_date_blocks(starts, as_of, block_days), as_of)
@@ -57,13 +73,13 @@ class Collector:
     def repair(
         self, locations: DataFrame, run_date: date, first_date: date = FIRST_DATE, block_days: int = BLOCK_DAYS
     ) -> DataFrame:
-        """Ask again for the absent and incomplete days that :meth:`collect` has moved past."""
+        """Ask again for the days with absent or blank hours that :meth:`collect` has moved past."""
         self._ingest()
         outcomes = self._fetch(repair_blocks(locations, self.history(), first_date, block_days), run_date)
+        rows = storage.store(fetched_rows(self.attempts().where(F.col("run_date") == run_date), outcomes))
         # Ingesting held back the blocks after a failed one, but behind the last date they can hide no gap.
-        held_back = committable_blocks(outcomes).where(F.col("action") == "retry")
-        run = self.attempts().where(F.col("run_date") == run_date)
-        append_history(fetched_rows(run, held_back), self.history_path, FETCH_ORDER)
+        append_history(rows, self.history_path, FETCH_ORDER)
+        fill_blank_hours(rows, self.history_path, FETCH_ORDER)
         return outcomes
 
     def call_periods(self) -> DataFrame:
@@ -96,20 +112,27 @@ class Collector:
         """Fetch in waves of whole provinces, logging each wave before the next.
 
         A rate-limited backfill takes hours. This way a lost executor or a killed run repeats the calls of one
-        wave at most, and no later step can cause a second call.
+        wave at most, and no later step can cause a second call. Requests that were never made are returned as
+        ``abandoned``, and added to the table of that name.
         """
-        run_start = wave_start = self._next_response_id()
-        for wave in self._waves(blocks.withColumn("run_date", F.lit(run_date))):
-            storage.appending(fetch_blocks(wave, self.client, wave_start)).parquet(self.log_folder)
-            if self.client.stop_when_exhausted and was_shut_out(self._attempts_from(wave_start)):
+        requests = storage.materialize(blocks.withColumn("run_date", F.lit(run_date)))
+        run_start = wave_start = _next_response_id(self.attempts(), 1)
+        for wave in self._waves(requests):
+            attempts = storage.store(fetch_blocks(wave, self.client, wave_start))
+            storage.appending(attempts).parquet(self.log_folder)
+            if self.client.stop_when_exhausted and was_shut_out(attempts):
                 break
-            wave_start = self._next_response_id()
+            wave_start = _next_response_id(attempts, wave_start)
         self._ingest()
-        return fetch_outcomes(self._attempts_from(run_start), self.client.policy)
+
+        outcomes = fetch_outcomes(self.attempts().where(F.col("response_id") >= run_start), self.client.policy)
+        outcomes = storage.materialize(outcomes)
+        abandoned = requests.select(*REQUEST_KEY).join(outcomes, list(REQUEST_KEY), "left_anti")
+        storage.appending(abandoned).parquet(f"{self.folder}/{ABANDONED}")
+        return union_batches(outcomes, abandoned.withColumns({"outcome": F.lit(ABANDONED), "attempts": F.lit(0)}))
 
     def _waves(self, requests: DataFrame) -> Iterator[DataFrame]:
         """Ranges of provinces with about ``requests_per_task`` requests for each worker."""
-        requests = storage.materialize(requests)
         count = math.ceil(requests.count() / (self.client.workers * self.requests_per_task))
         if count == 0:
             return
@@ -118,13 +141,11 @@ class Collector:
         for wave in range(numbered.agg(F.max("wave")).first()[0] + 1):
             yield numbered.where(F.col("wave") == wave)
 
-    def _next_response_id(self) -> int:
-        return (self.attempts().agg(F.max("response_id")).first()[0] or 0) + 1
-
-    def _attempts_from(self, response_id: int) -> DataFrame:
-        return self.attempts().where(F.col("response_id") >= response_id)
-
     def _ingest(self) -> None:
         """Also runs before planning, so that what an interrupted run logged is not asked for again."""
         checkpoint = f"{self.folder}/ingest_checkpoint"
         ingest_available(self.spark, self.log_folder, self.history_path, checkpoint, self.client.policy)
+
+
+def _next_response_id(attempts: DataFrame, first_id: int) -> int:
+    return attempts.agg(F.max("response_id") + 1).first()[0] or first_id

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meteomart.functions.columns import named, once
-from meteomart.functions.measures import null_if_nan
+from meteomart.functions.measures import is_present, null_if_nan
 from meteomart.functions.times import parse_timestamp
+from meteomart.schema import HOURLY_LABELS
 
 Missing = Literal["zero", "skip"]
 
@@ -33,6 +34,11 @@ def drop_invalid_timestamps(history: DataFrame, observation: Observation | None
     return parsed.where(~invalid)
 
 
+def has_reading() -> Column:
+    """Whether a history row has any hourly value. The archive lists hours that it does not have yet as blank rows."""
+    return F.greatest(*(is_present(F.col(name)) for name in HOURLY_LABELS))
+
+
 def nan_to_null(history: DataFrame) -> DataFrame:
     """Give missing measurements one spelling, null."""
     floats = [name for name, data_type in history.dtypes if data_type in ("double", "float")]

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from meteomart.functions.measures import round_measure, zero_if_null
 from meteomart.functions.times import HOURS_PER_DAY, date_key, distinct_hours, hour_number, is_on_the_hour
 from meteomart.operators.backlog import BLOCK_DAYS, FIRST_DATE, split_into_blocks
-from meteomart.operators.cleaning import drop_invalid_timestamps
+from meteomart.operators.cleaning import drop_invalid_timestamps, has_reading
 from meteomart.operators.neighbours import nearest_locations
 from meteomart.operators.quality import POSSIBLE_RANGES
 from meteomart.operators.responses import decode_hourly
-from meteomart.schema import HOURLY_LABELS
 from meteomart.storage import materialize
 
 # Bridges readings taken every sixth hour. Over longer holes a straight line misses the day's rise and fall.
@@ -28,12 +27,12 @@ def _by_date() -> WindowSpec:
 
 
 def observed_days(history: DataFrame) -> DataFrame:
-    """The number of different ``hours`` per province and date."""
+    """Each province's dates that have a row, with the number of different ``hours`` that have a reading."""
     time = F.col("observed_at")
     return (
-        drop_invalid_timestamps(history.select("province_name", time))
+        drop_invalid_timestamps(history)
         .groupBy("province_name", date_key(time).alias("date_key"))
-        .agg(distinct_hours(time).alias("hours"))
+        .agg(zero_if_null(distinct_hours(F.when(has_reading(), time))).alias("hours"))
     )
 
 
@@ -53,7 +52,7 @@ def history_gaps(days: DataFrame) -> DataFrame:
 def repair_blocks(
     locations: DataFrame, history: DataFrame, first_date: date = FIRST_DATE, block_days: int = BLOCK_DAYS
 ) -> DataFrame:
-    """The fewest requests for just the absent and incomplete days from ``first_date`` to a location's last."""
+    """The fewest requests for just the days with absent or blank hours from ``first_date`` to a location's last."""
     complete = F.col("hours") == HOURS_PER_DAY
     day = F.col("date_key")
     # A run takes in incomplete days and the gaps before them, and ends at the gap before a complete day.
@@ -77,11 +76,11 @@ def incomplete_answers(responses: DataFrame) -> DataFrame:
     """The usable ``responses`` that have readings for fewer hours than were asked for.
 
     Such an answer counts as a success, so this is where holes come from. The archive's latest hours are often
-    listed with nulls only; they are stored like that, and no later answer replaces them.
+    listed with nulls only; they are stored like that, and only a repair replaces them.
     """
     request = ["response_id", "province_name", "block_start", "block_end"]
     in_block = F.col("date_key").between(F.col("block_start"), F.col("block_end"))
-    answered_at = F.when(in_block & F.coalesce(*HOURLY_LABELS).isNotNull(), F.col("observed_at"))
+    answered_at = F.when(in_block & has_reading(), F.col("observed_at"))
     asked_hours = (F.datediff("block_end", "block_start") + 1).cast("long") * HOURS_PER_DAY
     return (
         decode_hourly(responses.select(*request, "body"))

@@ -1,6 +1,12 @@
 WITH days AS (
-    SELECT province_name, observed_at::DATE AS date_key, count(DISTINCT hour(observed_at)) AS hours
-    FROM {{drop_invalid_timestamps}}
+    SELECT province_name, observed_at::DATE AS date_key,
+           count(DISTINCT hour(observed_at)) FILTER (reading IS NOT NULL) AS hours
+    FROM (
+        SELECT province_name, observed_at,
+               coalesce(*COLUMNS(lambda name: name !~ 'daily_.*|row_id|province_name|observed_at')) AS reading
+        FROM {{present_history}}
+    )
+    WHERE observed_at IS NOT NULL
     GROUP BY ALL
 ), wanted AS (
     SELECT province_name, unnest(generate_series(DATE '2000-01-01', max(date_key), INTERVAL 1 DAY))::DATE AS date_key

@@ -1,14 +1,17 @@
-"""The stored history: append-only Parquet, partitioned by year, with one row per province and hour."""
+"""The stored history: append-only Parquet, partitioned by year, with one row per province and hour.
+
+Readings for hours that were stored blank go to a small table beside it, and take those rows' place when it is read.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, IntegerType, StructField, StructType
 
 from meteomart import storage
 from meteomart.functions.times import date_key
-from meteomart.operators.cleaning import drop_invalid_timestamps
+from meteomart.operators.cleaning import drop_invalid_timestamps, has_reading
 from meteomart.operators.merge import dedupe_keep_first, unseen_rows
 from meteomart.schema import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_SCHEMA
 
@@ -16,7 +19,16 @@ from meteomart.schema import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_SCHEMA
 MAX_BROADCAST_SPANS = 1_000_000
 
 # Spark can skip Parquet row groups by a date but not by a zone-less timestamp, so the date is stored as well.
-_STORED_SCHEMA = StructType([*HISTORY_SCHEMA, StructField("date_key", DateType()), StructField("year", IntegerType())])
+_STORED_SCHEMA = StructType(
+    [
+        *HISTORY_SCHEMA,
+        StructField("date_key", DateType()),
+        StructField("has_reading", BooleanType()),
+        StructField("year", IntegerType()),
+    ]
+)
+# The underscore hides the folder from a read of the history itself.
+_FILLS = "_repairs/fills"
 
 
 def arrange_by_year(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -28,9 +40,23 @@ def arrange_by_year(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return ranges.sortWithinPartitions("year", *order)
 
 
+def _scan_table(spark: SparkSession, path: str) -> DataFrame:
+    return storage.read_or_empty(spark, path, _STORED_SCHEMA)
+
+
 def scan_history(spark: SparkSession, path: str) -> DataFrame:
     """:func:`read_history` with the columns ``year`` and ``date_key``, filters on which skip folders and files."""
-    return storage.read_or_empty(spark, path, _STORED_SCHEMA)
+    stored = _scan_table(spark, path)
+    if storage.exists(spark, f"{path}/{_FILLS}"):
+        fills, is_final = _scan_table(spark, f"{path}/{_FILLS}"), F.col("has_reading").eqNullSafe(True)
+        stored = stored.where(is_final).union(unseen_rows(stored.where(~is_final), fills)).union(fills)
+    return stored.drop("has_reading")
+
+
+def writes_per_year(spark: SparkSession, path: str) -> dict[int, int]:
+    """How many rows were ever written for each year. It grows with every change, and Parquet's footers give it."""
+    written = _scan_table(spark, path).union(_scan_table(spark, f"{path}/{_FILLS}"))
+    return dict(written.groupBy("year").count().collect())
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -44,11 +70,29 @@ def append_history(batch: DataFrame, path: str, arrival: Sequence[str]) -> None:
     Stored rows are never rewritten, and appending a batch again adds nothing, so a job that died can simply
     be run again. The store takes one writer at a time.
     """
-    rows = dedupe_keep_first(drop_invalid_timestamps(batch), arrival)
-    rows = rows.select(*HISTORY_COLUMNS, date_key(F.col("observed_at")).alias("date_key"))
+    rows = _as_stored(batch, arrival)
     if storage.exists(batch.sparkSession, path):
         rows = storage.materialize(rows)
         rows = unseen_rows(rows, _stored_near(rows, path))
+    _append(rows, path)
+
+
+def fill_blank_hours(batch: DataFrame, path: str, arrival: Sequence[str]) -> None:
+    """Give each stored hour that has no reading the first row of ``batch`` that has one. Repeating it adds nothing."""
+    rows = storage.materialize(_as_stored(batch.where(has_reading()), arrival))
+    blank = _stored_near(rows, path).where(~has_reading()).select(*HISTORY_KEY)
+    fills = storage.materialize(rows.join(blank, list(HISTORY_KEY), "left_semi"))
+    if not fills.isEmpty():
+        _append(fills, f"{path}/{_FILLS}")
+
+
+def _as_stored(batch: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    return dedupe_keep_first(drop_invalid_timestamps(batch), arrival).select(
+        *HISTORY_COLUMNS, date_key(F.col("observed_at")).alias("date_key"), has_reading().alias("has_reading")
+    )
+
+
+def _append(rows: DataFrame, path: str) -> None:
     storage.appending(arrange_by_year(rows, HISTORY_KEY)).parquet(path, partitionBy="year")
 
 

@@ -8,7 +8,7 @@ from meteomart.operators import gaps, quality
 from meteomart.operators.cleaning import clean_history, drop_invalid_timestamps, parse_times
 from meteomart.operators.merge import dedupe_keep_first
 from meteomart.operators.star import aggregate_days
-from meteomart.schema import LOCATION_SCHEMA
+from meteomart.schema import CLOCK_COLUMNS, FIELD_COLUMNS, HOURLY_LABELS, LOCATION_SCHEMA
 from tests.builders import attempt, attempt_log, raw_history, table, temperature, tuples
 
 NAN = float("nan")
@@ -18,6 +18,10 @@ def day(province, number, hours=range(24), **values):
     return [(province, f"2024-01-{number:02} {hour:02}:00", values) for hour in hours]
 
 
+def measured(*rows):
+    return [(province, time, temperature(20)) for province, time, *_ in rows]
+
+
 def first_rows(history):
     return dedupe_keep_first(drop_invalid_timestamps(history), ["row_id"])
 
@@ -27,13 +31,13 @@ def on_the_equator(spark, *names):
 
 
 def holed_history(spark):
-    return raw_history(
-        spark,
+    rows = measured(
         *day("A", 1, range(5, 24)), *day("A", 2), *day("A", 3), *day("A", 6, [0] * 24), *day("A", 9),
         *day("A", 11), *day("A", 12, range(23)),
         *day("B", 1), *day("B", 2),
         *day("unsaved", 1), *day("unsaved", 3), *day(None, 1), *day(None, 3),
     )
+    return raw_history(spark, *rows)
 
 
 def test_gaps_are_runs_of_absent_dates_of_a_named_province(spark):
@@ -54,7 +58,8 @@ def test_repairs_join_absent_and_incomplete_days_and_skip_complete_ones(spark):
 
 
 def test_repairs_begin_at_the_first_date_wherever_the_stored_rows_do(spark):
-    history = raw_history(spark, *day("late", 5), ("stray", "0001-01-01 00:00"), *day("stray", 3), *day("early", 1))
+    rows = measured(*day("late", 5), ("stray", "0001-01-01 00:00"), *day("stray", 3), *day("early", 1))
+    history = raw_history(spark, *rows)
     blocks = gaps.repair_blocks(on_the_equator(spark, "late", "stray", "early"), history, date(2024, 1, 2))
     assert tuples(blocks, "province_name", "block_start", "block_end") == [
         ("late", date(2024, 1, 2), date(2024, 1, 4)),
@@ -62,6 +67,17 @@ def test_repairs_begin_at_the_first_date_wherever_the_stored_rows_do(spark):
     ]
 
 
+def test_days_with_blank_hours_are_repaired(spark):
+    history = raw_history(
+        spark,
+        *day("A", 1, cloud_cover=NAN, daily_temperature_2m_max=30),
+        *day("A", 2, weather_code=0),
+        *day("A", 3, range(23), cloud_cover=0), *day("A", 3, [23]),
+    )
+    blocks = gaps.repair_blocks(on_the_equator(spark, "A"), history, date(2024, 1, 1))
+    assert tuples(blocks.selectExpr("day(block_start)", "day(block_end)")) == [(1, 1), (3, 3)]
+
+
 def test_an_hour_is_answered_if_it_was_asked_for_and_has_a_reading(spark):
     def answer_with(times, readings):
         return attempt(body=json.dumps({"hourly": {"time": times, "cloud_cover": readings}, "daily": {"time": []}}))
@@ -102,17 +118,57 @@ def test_values_beyond_their_range_are_impossible_but_missing_ones_are_not(spark
     ]
 
 
-def test_a_revision_is_a_difference_between_the_first_and_last_copy(spark):
+def test_every_hourly_field_has_a_range(spark):
+    history = raw_history(spark, ("A", "2024-01-01 00:00", dict.fromkeys(HOURLY_LABELS, 9999)))
+    assert {name for name, in tuples(quality.impossible_readings(history), "field")} == set(HOURLY_LABELS)
+
+
+def test_every_later_copy_is_compared_with_the_first(spark):
     copies = {"revised": (1, 2, 3), "restored": (1, 2, 1), "filled": (NAN, 4), "missing": (None, NAN), None: (5, 6)}
     rows = [(name, "2024-01-01 00:00", temperature(value)) for name, values in copies.items() for value in values]
     revisions = quality.ignored_revisions(raw_history(spark, *rows), "row_id")
-    assert tuples(revisions.drop("observed_at")) == [
-        ("filled", "temperature_2m", None, 4),
-        ("revised", "temperature_2m", 1, 3),
-        (None, "temperature_2m", 5, 6),
+    assert tuples(revisions, "province_name", "row_id", "field", "kept_value", "revised_value") == [
+        ("filled", 7, "temperature_2m", None, 4),
+        ("restored", 4, "temperature_2m", 1, 2),
+        ("revised", 1, "temperature_2m", 1, 2),
+        ("revised", 2, "temperature_2m", 1, 3),
+        (None, 11, "temperature_2m", 5, 6),
     ]
 
 
+def one_copy_per_field(spark):
+    """A blank hour, followed by a copy of it for each field that states only that field."""
+    copies = [{}, *({name: "06:00" if name in CLOCK_COLUMNS else 1} for name in FIELD_COLUMNS)]
+    return raw_history(spark, *(("A", "2024-01-01 00:00", values) for values in copies))
+
+
+def test_a_revision_of_any_of_the_43_fields_is_found(spark):
+    revisions = quality.ignored_revisions(one_copy_per_field(spark), "row_id")
+    assert tuples(revisions, "field", "revised_value", "revised_text") == sorted(
+        (name, None, "06:00") if name in CLOCK_COLUMNS else (name, 1, None) for name in FIELD_COLUMNS
+    )
+
+
+def test_an_upload_that_differs_in_any_of_the_43_fields_does_not_match(spark):
+    history = one_copy_per_field(spark)
+    uploaded = parse_times(history).withColumn("bucket_name", F.lit("bucket"))
+    assert tuples(quality.reconcile_uploads(uploaded, first_rows(history))) == [("bucket", 44, 1, 43, 0, 0)]
+
+
+def test_every_daily_field_that_follows_from_the_hours_is_checked(spark):
+    daily = {name for name in FIELD_COLUMNS if name.startswith("daily_")} - {*CLOCK_COLUMNS, "daily_daylight_duration"}
+    history = raw_history(
+        spark,
+        *day("A", 1, **dict.fromkeys(HOURLY_LABELS, 10), **dict.fromkeys(daily, 99)),
+        *day("A", 2, wind_speed_10m=3, wind_direction_10m=359, daily_wind_direction_10m_dominant=1),
+    )
+    sums = ("daily_precipitation_sum", "daily_sunshine_duration", "daily_et0_fao_evapotranspiration")
+    expected = dict.fromkeys(daily, 10) | dict.fromkeys(sums, 240)
+    expected |= {"daily_precipitation_hours": 24, "daily_shortwave_radiation_sum": 0.86}
+    found = quality.daily_field_mismatches(first_rows(history))
+    assert tuples(found, "field", "hourly_value") == sorted(expected.items())
+
+
 def test_only_whole_days_can_contradict_their_daily_fields(spark):
     history = raw_history(
         spark,
