@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteomart.operators import backlog, outcomes, responses
+from meteomart.operators import backlog, outcomes, progress, responses
 from meteomart.sinks.history_store import append_history, read_history
 from meteomart.sources.tables import read_table
 from meteomart.storage import scratch_folder
@@ -65,6 +65,14 @@ def collector_run_report(spark: SparkSession, tables: str) -> DataFrame:
     return outcomes.collector_run_report(fetch_outcomes(spark, tables))
 
 
+def collector_progress(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of each location's due days were collected, never asked for, passed over, or left for the next run."""
+    attempts = _attempts(spark, tables)
+    last_run = attempts.agg(F.max("run_date")).first()[0]
+    fetched = outcomes.committed_rows(attempts)
+    return progress.collector_progress(resume_dates(spark, tables), attempts, fetched, last_run)
+
+
 def usable_responses(spark: SparkSession, tables: str) -> DataFrame:
     """The logged answers that gave a request its data."""
     return outcomes.usable_responses(_attempts(spark, tables), fetch_outcomes(spark, tables))
