@@ -1,11 +1,13 @@
 """Strict JSON parsing that never fails a job."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "meteomart_end_of_text"
-_COMPLAINT = "meteomart_complaint"
+# Keys of our own, drawn at random so that no input can hold them.
+_END, _COMPLAINT = (f"{purpose}_{secrets.token_hex(12)}" for purpose in ("end", "complaint"))
 
 
 def is_json_object(text: Column) -> Column:

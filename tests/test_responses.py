@@ -22,6 +22,7 @@ FINDINGS = {
     ("unreadable", None, None, None): [
         *(None, "", "<html>busy</html>", "null", f"[{body()}]"),
         *(body()[:-1], body() + " x", body() + body(), body({"precipitation": [float("nan")]})),
+        body() + ',{"meteomart_end_of_text":true}] junk',
     ],
     ("missing_section", None, None, None): [
         "{}",
@@ -41,6 +42,7 @@ FINDINGS = {
     ("ok", 1, 1, 0): [
         body(),
         f" {body()}\n",
+        body()[:-1] + ', "meteomart_end_of_text": true}',
         body({"unknown": [1, 2], "Precipitation": [], "sunrise": []}, {"daily_sunset": [], "cloud_cover": []}),
         body({"precipitation": None, "cloud_cover": [None], "weather_code": [61.0]}),
         body({"precipitation": 5, "cloud_cover": "[1, 2]", "pressure_msl": {"time": [1, 2]}}),
