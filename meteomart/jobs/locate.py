@@ -42,9 +42,10 @@ def _save(places: DataFrame, root: str) -> None:
         raise NotADirectoryError(f"{root} is a file; new versions of the locations need a folder")
     folder = storage.next_version(spark, root)
     missed = F.isnull("lat")
+    found, misses = places.where(~missed).select(*LOCATION_SCHEMA.names), places.where(missed).select("province_name")
     run_together(
         spark,
-        lambda: write_labelled_csv(places.where(~missed).select(*LOCATION_SCHEMA.names), f"{folder}/locations"),
-        lambda: write_labelled_csv(places.where(missed).select("province_name"), f"{folder}/misses"),
+        lambda: write_labelled_csv(found, f"{folder}/locations", multiline=True),
+        lambda: write_labelled_csv(misses, f"{folder}/misses", multiline=True),
     )
     storage.mark_complete(spark, folder)

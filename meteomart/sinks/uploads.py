@@ -1,6 +1,5 @@
 """Uploading the history to a storage bucket, from which other installations build their marts."""
 
-import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -11,6 +10,7 @@ from meteomart.operators.cleaning import sort_history
 from meteomart.operators.manifests import CHUNK_PREFIX, MANIFEST_FOLDER, MANIFEST_PREFIX
 from meteomart.schema import HISTORY_COLUMNS
 from meteomart.sinks.labelled_csv import write_labelled_csv
+from meteomart.sources.folders import list_files
 
 # About 12 MB of text, for buckets that limit the size of an object.
 ROWS_PER_CHUNK = 50_000
@@ -31,15 +31,24 @@ def upload_chunks(history: DataFrame, bucket: str, uploaded_at: datetime, rows_p
         raise ValueError("There is no history to upload")
 
     folder, written = f"{MANIFEST_FOLDER}/{CHUNK_PREFIX}{stamp}", Observation()
-    rows = sort_history(history.select(*HISTORY_COLUMNS)).observe(
-        written, F.count("*").alias("total_rows"), F.count_if(F.col("province_name").contains("\n")).alias("broken")
-    )
+    rows = sort_history(history.select(*HISTORY_COLUMNS)).observe(written, F.count("*").alias("total_rows"))
     write_labelled_csv(rows, f"{bucket}/{folder}", rows_per_chunk)
-    if written.get["broken"]:
-        raise ValueError("A province's name holds a line break, which a chunk cannot; no manifest was written")
 
-    parts = sorted(storage.matching_files(spark, f"{bucket}/{folder}/part-*.csv"))
-    chunks = [{"filename": f"{folder}/{part}"} for part in parts]
-    manifest = {"total_chunks": len(chunks), "total_rows": written.get["total_rows"], "chunks": chunks}
-    storage.publish_text(spark, f"{manifests}/{name}", json.dumps(manifest))
+    draft = f"{manifests}/_draft_{stamp}"
+    _manifest_lines(list_files(spark, bucket, f"{bucket}/{folder}"), written.get["total_rows"]).write.text(draft)
+    (part,) = storage.matching_files(spark, f"{draft}/part-*")
+    storage.move(spark, f"{draft}/{part}", f"{manifests}/{name}")
     return f"{manifests}/{name}"
+
+
+def _manifest_lines(chunks: DataFrame, total_rows: int) -> DataFrame:
+    """The manifest with one line per chunk. It has to be one file, so one task streams the sorted lines into it."""
+    path = F.col("file_path")
+    total_chunks, first, last = chunks.agg(F.count("*"), F.min(path), F.max(path)).first()
+    opening = f'{{"total_chunks": {total_chunks}, "total_rows": {total_rows}, "chunks": [\n'
+    line = F.concat(
+        F.when(path == first, opening).otherwise(""),
+        F.to_json(F.struct(path.alias("filename"))),
+        F.when(path == last, "\n]}").otherwise(","),
+    )
+    return chunks.repartition(1).sortWithinPartitions(path).select(line)

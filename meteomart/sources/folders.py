@@ -22,21 +22,28 @@ def _within_span_of(files: DataFrame) -> Column:
     return F.col(_URI).between(*files.agg(F.min("uri"), F.max("uri")).first())
 
 
-def list_bucket(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path`` from ``root`` and the ``uri`` of every file that is not empty. None of them is opened."""
-    return _scan(spark, root).select(_path_below(spark, root).alias("file_path"), F.col(_URI).alias("uri"))
+def _listing(scan: DataFrame, root: str) -> DataFrame:
+    return scan.select(_path_below(scan.sparkSession, root).alias("file_path"), F.col(_URI).alias("uri"))
 
 
-def read_newest_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """``bucket_name``, ``file_path`` and ``file_text`` of the newest manifest at ``root``, if there is one."""
+def list_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The ``file_path`` from ``root`` and ``size_bytes`` of every file under ``folder`` that is not empty."""
+    return _scan(spark, folder).select(_path_below(spark, root).alias("file_path"), F.col("length").alias("size_bytes"))
+
+
+def open_bucket(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """From one listing: the ``file_path`` and ``uri`` of every file that is not empty, and the newest manifest.
+
+    The manifest, if there is one, is a row of ``bucket_name``, ``file_path`` and ``file_text``. Only it is opened.
+    """
+    scan = _scan(spark, root)
     newest = max(storage.matching_files(spark, f"{root}/{MANIFEST_FOLDER}/{MANIFEST_PREFIX}*"), default="")
     path = F.lit(f"{MANIFEST_FOLDER}/{newest}")
     text = F.try_validate_utf8(F.col("content").cast("string"))
-    return (
-        _scan(spark, root)
-        .where(_within_span_of(list_bucket(spark, root).where(F.col("file_path") == path)))
-        .select(F.lit(root).alias("bucket_name"), path.alias("file_path"), text.alias("file_text"))
+    manifest = scan.where(_within_span_of(_listing(scan, root).where(F.col("file_path") == path))).select(
+        F.lit(root).alias("bucket_name"), path.alias("file_path"), text.alias("file_text")
     )
+    return _listing(scan, root), manifest
 
 
 def read_lines(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
@@ -59,5 +66,5 @@ def read_lines(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
 
 def list_export_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """``file_path`` from ``root`` and ``size_bytes`` of the objects under ``folder``, all parts added up."""
-    object_path = F.substring_index(_path_below(spark, root), "/", 4)
-    return _scan(spark, folder).groupBy(object_path.alias("file_path")).agg(F.sum("length").alias("size_bytes"))
+    object_path = F.substring_index("file_path", "/", 4).alias("file_path")
+    return list_files(spark, root, folder).groupBy(object_path).agg(F.sum("size_bytes").alias("size_bytes"))

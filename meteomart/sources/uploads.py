@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meteomart import storage
 from meteomart.operators.history_files import describe_files, parse_history_lines
 from meteomart.operators.manifests import audit_record_counts, listed_chunks
-from meteomart.sources.folders import list_bucket, read_lines, read_newest_manifest
+from meteomart.sources.folders import open_bucket, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +27,8 @@ def read_uploaded_history(spark: SparkSession, bucket: str, allow_partial: bool
     """
     if not storage.exists(spark, bucket):
         return None
-    manifest = read_newest_manifest(spark, bucket)
-    listed = storage.materialize(listed_chunks(manifest).join(list_bucket(spark, bucket), "file_path"))
+    files, manifest = open_bucket(spark, bucket)
+    listed = storage.materialize(listed_chunks(manifest).join(files, "file_path"))
     lines = read_lines(spark, bucket, listed)
     chunks = storage.materialize(listed.join(describe_files(lines), "uri"))
 

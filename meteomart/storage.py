@@ -65,13 +65,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new file that readers see whole or not at all."""
-    draft = f"{path.rpartition('/')[0]}/_draft_{uuid.uuid4().hex}"
-    write_text(spark, draft, text)
-    (file_system, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
-    if file_system.exists(target) or not file_system.rename(source, target):
-        raise FileExistsError(f"Could not publish {path}; is the name taken?")
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is still free, in one step where the file system can."""
+    (file_system, source_path), (_, target_path) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
+        raise FileExistsError(f"Could not move {source} to {target}; is the name taken?")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -141,6 +140,9 @@ def store(df: DataFrame, folder: str | None = None) -> DataFrame:
 
     The table outlives any executor, and later reads of it skip the columns they do not need. Nothing can ask
     for the shuffle files behind it again, so Spark is told to drop them at once.
+
+    Store an aggregate before joining it back to its rows: Spark splits a hot key of a join only if the shuffles of
+    both sides serve that join alone.
     """
     spark = df.sparkSession
     path = f"{folder or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"

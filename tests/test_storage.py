@@ -45,9 +45,19 @@ def test_versions_count_past_unfinished_ones_but_only_finished_ones_are_read(spa
     assert storage.next_version(spark, root) == f"{root}/v000003"
 
 
-def test_publishing_never_replaces_a_file(spark, tmp_path):
-    path = str(tmp_path / "manifest.json")
-    storage.publish_text(spark, path, "first")
+def test_moving_never_replaces_a_file(spark, tmp_path):
+    path = str(tmp_path / "published" / "manifest.json")
+    for name in ("first", "second"):
+        storage.write_text(spark, str(tmp_path / name), name)
+    storage.move(spark, str(tmp_path / "first"), path)
     with pytest.raises(FileExistsError):
-        storage.publish_text(spark, path, "second")
+        storage.move(spark, str(tmp_path / "second"), path)
     assert storage.read_text(spark, path) == "first"
+
+
+def test_a_stored_table_has_no_lineage_and_goes_with_its_temporary_folder(spark):
+    with storage.temporary_folder(spark, "test") as folder:
+        stored = storage.store(spark.range(5).repartition(2), folder)
+        assert stored.count() == 5
+        assert all(folder in path for path in stored.inputFiles())
+    assert not storage.exists(spark, folder)

@@ -7,6 +7,7 @@ import pytest
 from meteomart import storage
 from meteomart.operators.cleaning import parse_times, sort_history
 from meteomart.schema import HISTORY_COLUMNS
+from meteomart.sinks.labelled_csv import write_labelled_csv
 from meteomart.sinks.uploads import upload_chunks
 from meteomart.sources.uploads import UPLOAD_ORDER, read_uploaded_history
 from tests.builders import raw_history, tuples
@@ -34,13 +35,12 @@ def test_an_upload_passes_its_audit_and_reads_back_in_order(spark, tmp_path):
 
 
 def test_readers_keep_to_the_previous_upload_until_a_new_one_is_whole(spark, tmp_path, monkeypatch):
-    def die_halfway(session, path, text):
-        Path(path).write_text(text[: len(text) // 2])
+    def die(session, source, target):
         raise OSError("power cut")
 
     upload_chunks(history_of(spark, "old"), str(tmp_path), MONDAY)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(storage, "write_text", die_halfway)
+        patch.setattr(storage, "move", die)
         upload_chunks(history_of(spark, "lost"), str(tmp_path), TUESDAY)
     with pytest.raises(ValueError, match="line break"):
         upload_chunks(history_of(spark, "two\nlines"), str(tmp_path), TUESDAY.replace(hour=4))
@@ -59,3 +59,23 @@ def test_an_upload_that_would_be_hidden_or_empty_writes_nothing(spark, tmp_path)
     with pytest.raises(FileExistsError, match="metadata_9.json"):
         upload_chunks(history_of(spark, "A"), str(tmp_path), MONDAY)
     assert list(sorts_last.parent.iterdir()) == [sorts_last]
+
+
+def test_the_chunks_are_never_listed_one_by_one(spark, tmp_path, monkeypatch):
+    names_seen, matching_files = [], storage.matching_files
+
+    def recording(session, pattern):
+        names_seen.extend(matching_files(session, pattern))
+        return matching_files(session, pattern)
+
+    monkeypatch.setattr(storage, "matching_files", recording)
+    manifest = json.loads(Path(upload_chunks(history_of(spark, *"ABCDE"), str(tmp_path), MONDAY, 1)).read_text())
+    assert manifest["total_chunks"] == len(manifest["chunks"]) == 10
+    assert len(names_seen) == 1
+
+
+@pytest.mark.parametrize("name", ["A\nB", "A\rB"])
+def test_no_history_csv_takes_a_name_with_a_line_break(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="line break"):
+        write_labelled_csv(history_of(spark, "fine", name), str(tmp_path / "csv"))
+    assert not list(tmp_path.glob("csv/part-*"))
