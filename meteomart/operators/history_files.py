@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteomart.functions.columns import once
@@ -84,10 +84,14 @@ def describe_files(lines: DataFrame) -> DataFrame:
 def parse_history_lines(lines: DataFrame, files: DataFrame, carried: Sequence[str]) -> DataFrame:
     """:func:`parse_history_files` for files that come as ``lines``, and so may have any size.
 
-    ``files`` are rows of :func:`describe_files`. A line that repeats its file's header gives no row.
+    ``files`` are rows of :func:`describe_files`. Only a file's first line is its header: a later line that
+    repeats it is a record like any other.
     """
     layouts = _with_layout(files.where(F.col("records") > 0), F.col("header"))
     # A hash in place of the long header lets several times as many files fit a broadcast.
     layouts = as_lookup(layouts.withColumn("header", F.xxhash64("header")))
-    records = lines.where(F.col("line") != "").join(layouts, "uri").where(F.xxhash64("line") != F.col("header"))
-    return _parse_records(records, carried)
+    filled = lines.where(F.col("line") != "").join(layouts, "uri")
+    is_like_header = F.xxhash64("line") == F.col("header")
+    copy = F.row_number().over(Window.partitionBy(*layouts.columns).orderBy("position"))
+    repeats = filled.where(is_like_header).withColumn("copy", copy).where(F.col("copy") > 1).drop("copy")
+    return _parse_records(filled.where(~is_like_header).union(repeats), carried)

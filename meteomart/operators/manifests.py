@@ -13,6 +13,7 @@ from meteomart.functions.json_text import json_integer, json_string, parse_json
 from meteomart.functions.measures import zero_if_null
 from meteomart.operators.history_files import parse_history_files
 from meteomart.operators.lookups import as_lookup
+from meteomart.storage import materialize
 
 # Where a bucket keeps its manifests, its chunks and its single history file.
 MANIFEST_FOLDER = "weather_data"
@@ -142,25 +143,36 @@ def unlisted_chunks(files: DataFrame) -> DataFrame:
 
 
 def _read_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    texts = files.join(as_lookup(chosen), _FILE_KEY)
-    return parse_history_files(texts.select(*_FILE_KEY, "chunk_index", "file_text"))
+    return parse_history_files(files.select(*_FILE_KEY, "file_text").join(as_lookup(chosen), _FILE_KEY))
+
+
+def _chunks_with_records(files: DataFrame) -> DataFrame:
+    """The :func:`listed_chunks` that hold a record, and whether their bucket's upload ``is_complete``."""
+    counted = materialize(_record_counts(files))
+    audits = audit_record_counts(files, counted).select("bucket_name", "is_complete")
+    filled = counted.where(F.col("records") > 0)
+    return listed_chunks(files).join(filled, _FILE_KEY, "left_semi").join(audits, "bucket_name")
 
 
 def read_manifest_chunks(files: DataFrame) -> DataFrame:
     """Stack the chunks that each bucket's newest manifest lists, passing over absent and unreadable ones.
 
-    ``chunk_index`` and ``record_number`` give the order of the rows. Columns that a chunk lacks are null.
+    ``is_complete`` is false on every row of a bucket that fails :func:`audit_manifest_chunks`, whose rows may be
+    only part of its history. ``chunk_index`` and ``record_number`` give the order of the rows. Columns that a
+    chunk lacks are null.
     """
-    return _read_files(files, listed_chunks(files))
+    return _read_files(files, _chunks_with_records(files))
 
 
 def read_first_available(files: DataFrame) -> DataFrame:
-    """Each bucket's history: its chunks or, if they give no row, its single file (null ``chunk_index``)."""
-    with_records = _record_counts(files).where(F.col("records") > 0)
-    chunks = listed_chunks(files).join(with_records, _FILE_KEY, "left_semi")
+    """Each bucket's history from its best ``source``: ``chunks`` or, if they give no row, its single ``csv`` file.
+
+    That file has a null ``chunk_index``, and counts as complete because nothing states what it should hold.
+    """
+    chunks = _chunks_with_records(files).withColumn("source", F.lit("chunks"))
     single_files = (
         files.where(F.col("file_path") == SINGLE_FILE)
-        .select(*_FILE_KEY)
+        .select(*_FILE_KEY, F.lit(True).alias("is_complete"), F.lit("csv").alias("source"))
         .join(chunks.select("bucket_name").distinct(), "bucket_name", "left_anti")
     )
     return _read_files(files, chunks.unionByName(single_files, allowMissingColumns=True))

@@ -118,11 +118,14 @@ def test_the_single_file_is_used_only_where_chunks_give_no_row(spark):
         "no manifest": {"a": chunk("chunk"), **single},
         "nothing": {MANIFEST: "{"},
     }
-    assert tuples(read_first_available(bucket_files(spark, buckets)), "bucket_name", "province_name") == [
-        ("chunks", "chunk"),
-        ("header only", "single"),
-        ("no manifest", "single"),
+    files = bucket_files(spark, buckets | {"whole": {MANIFEST: manifest("a", total_rows=1), "a": chunk("chunk")}})
+    assert tuples(read_first_available(files), "bucket_name", "province_name", "source", "is_complete") == [
+        ("chunks", "chunk", "chunks", False),
+        ("header only", "single", "csv", True),
+        ("no manifest", "single", "csv", True),
+        ("whole", "chunk", "chunks", True),
     ]
+    assert tuples(read_manifest_chunks(files), "bucket_name", "is_complete") == [("chunks", False), ("whole", True)]
 
 
 def test_a_chunk_is_unlisted_only_on_the_word_of_a_readable_newest_manifest(spark):
@@ -182,6 +185,12 @@ def test_chunks_split_across_tasks_read_as_their_whole_texts_do(spark, tmp_path,
         assert split.select(*HISTORY_COLUMNS).collect() == whole.select(*HISTORY_COLUMNS).collect()
 
 
+def test_a_line_that_repeats_the_header_is_a_record(spark, tmp_path):
+    text = "Tinh_thanh,Datetime\nA,2024-01-01 00:00\n" * 2
+    write_files(tmp_path / "my bucket", {MANIFEST: manifest("a", total_rows=3), "a": text})
+    assert provinces_from(spark, tmp_path) == ["A", "A", "Tinh_thanh"]
+
+
 def test_a_chunk_that_is_not_utf8_is_unreadable_as_a_whole(spark, tmp_path):
     write_files(tmp_path / "my bucket", {MANIFEST: manifest("a", "b", total_rows=3), "a": chunk("A")})
     # Deliberately corrupted bytes, made up for the test.
