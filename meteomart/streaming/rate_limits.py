@@ -2,17 +2,19 @@
 
 A call may be logged twice and any time late, and none may be dropped. That rules out a watermark, and without
 one a state store would have to hold every call for ever. The monitor keeps them in a *ledger* instead: narrow
-Parquet, one folder per day. A batch recounts only the days it touches, so its cost does not grow with the
-age of the stream.
+Parquet, one folder per day. A batch recounts only the periods it touches, so its cost does not grow with the
+age of the stream. The table ``periods`` holds one current row per period, also in one folder per day.
 """
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meteomart import storage
-from meteomart.functions.times import date_key, period_start
+from meteomart.functions.times import date_key, hour_number, period_start
 from meteomart.retry import RATE_LIMITED, SERVER_ERRORS, SUCCESS
 from meteomart.schema import REQUEST_KEY
 from meteomart.streaming.log_stream import process_new_attempts
@@ -24,7 +26,7 @@ CALL_KEY = (*REQUEST_KEY, "received_at", "http_status")
 
 _STORED_PERIODS_SCHEMA = (
     "period_start timestamp_ntz, calls long, succeeded long, rate_limited long, server_errors long, "
-    "connection_errors long, refused long, rate_limited_pct double, batch_id long"
+    "connection_errors long, refused long, rate_limited_pct double"
 )
 
 
@@ -47,6 +49,11 @@ def count_calls(attempts: DataFrame) -> DataFrame:
     )
 
 
+def _period_number(time: Column) -> Column:
+    """Spark can skip Parquet row groups by a number but not by a zone-less timestamp."""
+    return F.floor((hour_number(time).cast("long") * 60 + F.minute(time)) / PERIOD_MINUTES)
+
+
 @dataclass(frozen=True)
 class RateLimitMonitor:
     """A monitor whose checkpoint, ledger and table of periods all live under ``folder``."""
@@ -60,22 +67,44 @@ class RateLimitMonitor:
         process_new_attempts(self.spark, log_folder, checkpoint, self.record, CALL_KEY, max_files_per_batch)
 
     def record(self, attempts: DataFrame, batch_id: int) -> None:
-        """Enter a batch in the ledger and store new counts for the periods of its days.
+        """Enter a batch in the ledger and bring the rows of its periods up to date.
 
-        Counts are taken afresh from the ledger's distinct calls, so recording a batch twice changes nothing.
+        Counts are taken afresh from the ledger's distinct calls, so recording a batch twice changes nothing. Each
+        day's new folder is swapped in, and the old one kept under ``superseded``. If a stop in between leaves a day
+        without a folder, the repeated batch counts all of that day.
         """
-        ledger_path = f"{self.folder}/ledger"
-        calls = attempts.select(*CALL_KEY, date_key(F.col("received_at")).alias("day"))
-        touched = Observation()
-        observed = calls.observe(touched, F.collect_set(F.col("day").cast("string")).alias("days"))
-        storage.appending(observed).parquet(ledger_path, partitionBy="day")
-        day_folders = [f"{ledger_path}/day={day}" for day in touched.get["days"]]
-        changed = self.spark.read.schema(calls.drop("day").schema).parquet(*day_folders)
-        counts = count_calls(changed).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        storage.appending(counts).parquet(f"{self.folder}/periods")
+        time, touched = F.col("received_at"), Observation()
+        calls = attempts.select(*CALL_KEY, _period_number(time).alias("period"), date_key(time).alias("day"))
+        extent = F.collect_set(F.col("day").cast("string")).alias("days"), F.collect_set("period").alias("periods")
+        storage.appending(calls.observe(touched, *extent)).parquet(f"{self.folder}/ledger", partitionBy="day")
+        days, periods = {f"day={day}" for day in touched.get["days"]}, ",".join(map(str, touched.get["periods"]))
+        if not days:
+            return
+
+        stored_days = days & set(storage.list_names(self.spark, f"{self.folder}/periods"))
+        is_touched = F.expr(f"period IN ({periods})")
+        ledger_schema = calls.drop("day").schema
+        changed = self._read_days("ledger", stored_days, ledger_schema).where(is_touched)
+        unchanged = (
+            self._read_days("periods", stored_days, _STORED_PERIODS_SCHEMA)
+            .withColumn("period", _period_number(F.col("period_start")))
+            .where(~is_touched)
+            .drop("period")
+        )
+        new_days = self._read_days("ledger", days - stored_days, ledger_schema)
+        counts = count_calls(changed.union(new_days)).union(unchanged)
+
+        swap = f"{self.folder}/superseded/batch_{batch_id}_{uuid.uuid4().hex}"
+        by_day = counts.withColumn("day", date_key(F.col("period_start"))).repartition("day")
+        by_day.write.parquet(f"{swap}/_new", partitionBy="day")
+        for day in days:
+            if day in stored_days:
+                storage.move(self.spark, f"{self.folder}/periods/{day}", f"{swap}/{day}")
+            storage.move(self.spark, f"{swap}/_new/{day}", f"{self.folder}/periods/{day}")
 
     def periods(self) -> DataFrame:
-        """The current counts: for each period, the row stored by the last batch that touched it."""
-        stored = storage.read_or_empty(self.spark, f"{self.folder}/periods", _STORED_PERIODS_SCHEMA)
-        age = F.row_number().over(Window.partitionBy("period_start").orderBy(F.desc("batch_id")))
-        return stored.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch_id")
+        """The stored table of periods."""
+        return storage.read_or_empty(self.spark, f"{self.folder}/periods", _STORED_PERIODS_SCHEMA).drop("day")
+
+    def _read_days(self, table: str, days: set[str], schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{table}/{day}" for day in days))
