@@ -5,9 +5,9 @@
    distance within which it has enough neighbours.
 3. Each point looks in the grid whose cells are just wider than its reach, so in at most eight cells. A city
    is searched in small cells and an island in large ones, and everything within reach is seen.
-
-Distances tie within a metre, so distinct points that close all have to be compared. Saved coordinates have
-four decimals, which away from the poles keeps distinct points several metres apart.
+4. Distances tie within a metre, so no grid can thin out the points of one spot or of a pole. A cell that many
+   points both look into and lie in is searched as a tree instead, which skips every branch that is farther, or
+   equally far and later by name, than what a point has found already.
 """
 
 import math
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteomart.functions.geo import AXES, EARTH_RADIUS_KM, chord, great_circle_km, unit_vector
-from meteomart.storage import materialize
+from meteomart.operators.lookups import as_lookup
+from meteomart.storage import materialize, store
 
 _DISTANCE_DECIMALS = 3
 
@@ -28,11 +29,16 @@ _TIE_SLACK = 1.1 * 10**-_DISTANCE_DECIMALS / EARTH_RADIUS_KM
 _CELLS_PER_AXIS = 2**21
 _FINEST_SIDE = _DIAMETER / _CELLS_PER_AXIS
 _LEVEL_RATIO = 4.0
-_CELL = ["level", *(f"cell_{axis}" for axis in AXES)]
 
 # The curve is cut into stretches of at most 4,096 sites, which bounds the sites in any window or join key.
 _STRETCH_BITS = 12
 
+# A cell is crowded if more points than this look into it and more lie in it. Any other gives few pairs per point.
+_CROWD = 64
+# Rounding moves a unit vector, and the distance that it stands for, by less than this.
+_NOISE = 1e-14
+_PROBE = ["province_name", "lat", "lon", "point", "reach"]
+
 
 def nearest_locations(locations: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` nearest other places of each place, however far, ranked from 1.
@@ -47,7 +53,7 @@ def nearest_locations(locations: DataFrame, count: int = 3) -> DataFrame:
     # One more than asked for, because a place may find itself among the nearest to its point.
     wanted = count + 1
     sites = materialize(_with_reach(_first_names_per_point(places, wanted), wanted))
-    nearest = _nearest_to_each_point(_pairs_within_reach(sites), wanted)
+    nearest = _search(sites, wanted).drop("province_name")
     others = F.filter("nearest", lambda found: found["neighbour_name"] != F.col("province_name"))
     return (
         places.join(nearest, ["lat", "lon"])
@@ -96,49 +102,107 @@ def _with_reach(sites: DataFrame, wanted: int) -> DataFrame:
     )
 
 
-def _pairs_within_reach(sites: DataFrame) -> DataFrame:
-    """Pair every point, under its first name, with all sites within its reach."""
+def _cells(sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every point, under its first name, with each ``cell`` in its reach; and the sites that lie in those cells."""
     point, reach = F.col("point"), F.col("reach")
     side = _FINEST_SIDE * F.pow(_LEVEL_RATIO, "level")
-    coordinates = {f"cell_{axis}": point[axis] for axis in AXES}
 
-    probes = sites.where(F.col("name_rank") == 1).drop("name_rank", "stretch")
-    for cell, coordinate in coordinates.items():
-        touched = F.sequence(F.floor((coordinate - reach) / side), F.floor((coordinate + reach) / side))
-        probes = probes.withColumn(cell, F.explode(touched))
+    probes = sites.where(F.col("name_rank") == 1)
+    for axis in AXES:
+        touched = F.sequence(F.floor((point[axis] - reach) / side), F.floor((point[axis] + reach) / side))
+        probes = probes.withColumn(axis, F.explode(touched))
+    probes = probes.select(*_PROBE, F.xxhash64("level", *AXES).alias("cell"))
 
     # There are twelve levels between the finest cell and the whole Earth.
     levels_in_use = sites.agg(F.collect_set("level")).first()[0]
-    residents = sites.withColumn("level", F.explode(F.lit(levels_in_use).cast("array<int>"))).select(
-        "level",
-        *(F.floor(coordinate / side).alias(cell) for cell, coordinate in coordinates.items()),
+    at_every_level = sites.withColumn("level", F.explode(F.lit(levels_in_use).cast("array<int>"))).select(
+        F.xxhash64("level", *(F.floor(point[axis] / side) for axis in AXES)).alias("cell"),
         "stretch",
         F.struct("province_name", "lat", "lon", "point").alias("other"),
     )
+    probed = as_lookup(probes.groupBy("cell").agg(F.count("*").alias("probes")))
+    return probes, materialize(at_every_level.join(probed, "cell"))
+
+
+def _search(sites: DataFrame, wanted: int) -> DataFrame:
+    """One row per point with ``nearest``, its ``wanted`` closest places in order."""
+    probes, residents = _cells(sites)
+    sizes = residents.where(F.col("probes") > _CROWD).groupBy("cell").count()
+    crowded = sizes.where(F.col("count") > _CROWD).select("cell")
+    if crowded.isEmpty():
+        return _closest(_cell_pairs(probes, residents), wanted)
+
+    crowded = as_lookup(crowded)
+    nearest = _closest(_cell_pairs(probes, residents.join(crowded, "cell", "left_anti")), wanted)
+    return _search_trees(*(side.join(crowded, "cell", "left_semi") for side in (probes, residents)), nearest, wanted)
+
+
+def _with_found(pairs: DataFrame) -> DataFrame:
+    """Compare every pair of a probe and an ``other`` site."""
+    distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("other.lat"), F.col("other.lon"))
+    return pairs.withColumn("found", _rank_key(distance))
+
+
+def _rank_key(distance_km: Column) -> Column:
+    rounded = F.round(distance_km, _DISTANCE_DECIMALS)
+    return F.struct(rounded.alias("distance_km"), F.col("other.province_name").alias("neighbour_name"))
+
 
+def _cell_pairs(probes: DataFrame, residents: DataFrame) -> DataFrame:
     # A remote place may look into a cell that holds most of the others. Joining on the stretch as well
     # spreads such a cell over as many tasks as it deserves.
-    occupied = residents.select(*_CELL, "stretch").distinct()
+    occupied = residents.select("cell", "stretch").distinct()
     # Spark's size estimates ignore explode, so left to itself it could broadcast far more than it thinks.
-    return (
-        probes.join(occupied.hint("merge"), _CELL)
-        .join(residents.hint("merge"), [*_CELL, "stretch"])
-        .where(chord(point, F.col("other.point")) <= reach)
-    )
+    pairs = probes.join(occupied.hint("merge"), "cell").join(residents.hint("merge"), ["cell", "stretch"])
+    return _with_found(pairs).where(chord(F.col("point"), F.col("other.point")) <= F.col("reach"))
 
 
-def _nearest_to_each_point(pairs: DataFrame, wanted: int) -> DataFrame:
-    """One row per point with ``nearest``, its ``wanted`` closest places in order."""
-    distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("other.lat"), F.col("other.lon"))
-    found = F.struct(
-        F.round(distance, _DISTANCE_DECIMALS).alias("distance_km"),
-        F.col("other.province_name").alias("neighbour_name"),
-    )
+def _closest(pairs: DataFrame, wanted: int) -> DataFrame:
     return (
-        pairs.select("province_name", "lat", "lon", found.alias("found"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("province_name").orderBy("found")))
+        pairs.select("province_name", "lat", "lon", "found")
+        .withColumn("rank", F.dense_rank().over(Window.partitionBy("province_name").orderBy("found")))
         .where(F.col("rank") <= wanted)
         .groupBy("province_name", "lat", "lon")
-        .agg(F.sort_array(F.collect_list("found")).alias("nearest"))
-        .drop("province_name")
+        .agg(F.sort_array(F.collect_set("found")).alias("nearest"))
     )
+
+
+def _search_trees(probes: DataFrame, residents: DataFrame, nearest: DataFrame, wanted: int) -> DataFrame:
+    """Improve ``nearest`` from crowded cells, one level of their priority search trees at a time.
+
+    A node gives up the site with its first name, and splits the others at the middle of their bounding box.
+    A probe goes on into a node only if the distance to that box and that name could still make its list.
+    """
+    point, low, high, other = (F.col(name) for name in ("point", "low", "high", "other"))
+
+    def per_axis(coordinate) -> Column:
+        return F.struct(*(coordinate(axis).alias(axis) for axis in AXES))
+
+    gap = chord(point, per_axis(lambda axis: F.greatest(low[axis], F.least(point[axis], high[axis]))))
+    best_possible = _rank_key(2 * EARTH_RADIUS_KM * F.asin(F.greatest(gap - _NOISE, F.lit(0.0)) / 2))
+    may_improve = F.coalesce(best_possible < F.get("nearest", wanted - 1), F.lit(True))
+    # Sites that only rounding sets apart, as those of a pole are, cannot be split by place.
+    by_lot = F.when(chord(low, high) < _NOISE, F.pmod(F.xxhash64("node", other["province_name"]), 2))
+    child = F.xxhash64("node", by_lot, per_axis(lambda axis: other["point"][axis] > (low[axis] + high[axis]) / 2))
+
+    residents = residents.select("cell", F.col("cell").alias("node"), other)
+    while not probes.isEmpty():
+        residents = store(residents)
+        extents = residents.groupBy("cell", "node").agg(
+            F.min(other).alias("other"),
+            F.count("*").alias("sites"),
+            per_axis(lambda axis: F.min(other["point"][axis])).alias("low"),
+            per_axis(lambda axis: F.max(other["point"][axis])).alias("high"),
+        )
+        nodes = store(extents)
+        visits = store(_with_found(probes.join(nodes, "cell")).where(gap <= F.col("reach")))
+        known = nearest.withColumn("found", F.explode("nearest")).drop("nearest")
+        nearest = store(_closest(known.union(visits.select(*known.columns)), wanted))
+        inner = visits.where(F.col("sites") > 1).join(nearest.drop("lat", "lon"), "province_name", "left")
+        probes = inner.where(may_improve).select(*_PROBE, F.col("node").alias("cell"))
+        residents = (
+            residents.join(nodes.withColumnRenamed("other", "first"), ["cell", "node"])
+            .where(other != F.col("first"))
+            .select(F.col("node").alias("cell"), child.alias("node"), other)
+        )
+    return nearest

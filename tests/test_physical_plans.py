@@ -13,7 +13,8 @@ from meteomart.operators.manifests import unlisted_chunks
 from meteomart.operators.merge import dedupe_keep_first
 from meteomart.operators.outcomes import committable_blocks
 from meteomart.operators.quality import reconcile_uploads
-from meteomart.operators.star import DAILY_MEASURES, assign_location_ids, attach_location_id
+from meteomart.operators.star import assign_location_ids, attach_location_id
+from meteomart.schema import FIELD_COLUMNS
 from meteomart.sources.tables import read_table, spread
 from tests.builders import manifest, settings
 from tests.comparison import QUERIES
@@ -126,7 +127,7 @@ def test_an_hour_with_a_third_of_all_uploaded_rows_is_split(spark):
         F.col("payload").alias("bucket_name"),
         F.nullif(F.col("key").cast("string"), F.lit("1")).alias("province_name"),
         F.expr("timestamp_ntz '2024-01-01' + make_dt_interval(0, int(key))").alias("observed_at"),
-        *(F.col("id").cast("double").alias(source) for _, source in DAILY_MEASURES.values()),
+        *(F.col("id").cast("double").alias(name) for name in FIELD_COLUMNS),
     )
     with settings(spark, AS_IF_LARGE):
         assert splits_a_join(reconcile_uploads(rows, dedupe_keep_first(rows, ["id"])))
@@ -157,9 +158,23 @@ def test_a_point_with_a_third_of_all_places_is_split(spark):
         assert splits_a_join(neighbours.nearest_locations(scattered(hot_rows(spark, 9_000), 16, 106, 5)))
 
 
-def test_pairs_of_places_grow_with_the_places_however_dense_a_city_is(spark):
-    size = 30_000
-    rows = hot_rows(spark, size).withColumn("key", F.col("id"))
-    places = scattered(rows, 21, 105, F.when(F.col("id") % 3 == 0, 0.01).otherwise(60))
-    sites = neighbours._with_reach(neighbours._first_names_per_point(places, 4), 4).checkpoint()
-    assert neighbours._pairs_within_reach(sites).count() < 20 * size
+CROWDS = {
+    "a city among remote places": ("21 + a * if(id % 3 = 0, 0.01, 60)", "105 + b * if(id % 3 = 0, 0.01, 60)"),
+    "within a metre": ("16 + a * 4e-6", "108 + b * 4e-6"),
+    "a pole": ("90D", "b * 180"),
+}
+
+
+@pytest.mark.parametrize("layout", CROWDS)
+def test_comparisons_grow_with_the_places_however_they_crowd(spark, monkeypatch, layout):
+    size, comparisons, with_found = 10_000, [], neighbours._with_found
+
+    def counting(pairs):
+        comparisons.append(pairs.count())
+        return with_found(pairs)
+
+    monkeypatch.setattr(neighbours, "_with_found", counting)
+    rows = hot_rows(spark, size).withColumns({name: F.xxhash64("id", F.lit(name)) / 2.0**63 for name in "ab"})
+    places = rows.selectExpr("payload", *CROWDS[layout]).toDF("province_name", "lat", "lon")
+    assert neighbours.nearest_locations(places).count() == 3 * size
+    assert sum(comparisons) < 100 * size
