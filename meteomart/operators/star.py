@@ -1,5 +1,9 @@
-"""The star schema: daily facts with a location and a date dimension."""
+"""The star schema: daily facts with a location and a date dimension.
 
+Where a function takes ``by``, those columns tell several marts apart, which are then built side by side.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +13,7 @@ from meteomart.functions.calendar import SEASONS, Seasons, calendar_parts
 from meteomart.functions.measures import cast_measure, zero_if_null
 from meteomart.functions.times import date_key
 from meteomart.operators.ranking import number_rows
-from meteomart.storage import materialize
+from meteomart.storage import store
 
 # Each daily measure, its aggregate and the history column behind it. Temperature extremes come from the
 # archive's daily fields. Those repeat on every hour, which is why rain is summed from the hourly field.
@@ -34,13 +38,13 @@ class Star:
     weather_daily_facts: DataFrame
 
 
-def aggregate_days(clean: DataFrame, float32: bool = False) -> DataFrame:
+def aggregate_days(clean: DataFrame, float32: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """One row per province and date of a cleaned history: the facts, still without ``location_id``.
 
     This is the mart's only pass over hourly rows. It aggregates before the shuffle, and from here on even
     the largest province has no more than one row per calendar day.
     """
-    return clean.groupBy(date_key(F.col("observed_at")).alias("date_key"), "province_name").agg(
+    return clean.groupBy(*by, date_key(F.col("observed_at")).alias("date_key"), "province_name").agg(
         *(
             aggregate(cast_measure(F.col(source), float32)).alias(name)
             for name, (aggregate, source) in DAILY_MEASURES.items()
@@ -50,15 +54,20 @@ def aggregate_days(clean: DataFrame, float32: bool = False) -> DataFrame:
     )
 
 
-def assign_location_ids(provinces: DataFrame) -> DataFrame:
+def assign_location_ids(provinces: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Number provinces from 1 by code point, a null name last. Ids shift when a name is added."""
-    return number_rows(provinces, "location_id", F.asc_nulls_last("province_name"))
+    numbered = number_rows(provinces, "location_id", *map(F.col, by), F.asc_nulls_last("province_name"))
+    if not by:
+        return numbered
+    shifts = store(numbered.groupBy(*by).agg((F.min("location_id") - 1).alias("_shift")))
+    shifted = numbered.join(shifts, list(by)).withColumn("location_id", F.col("location_id") - F.col("_shift"))
+    return shifted.drop("_shift")
 
 
-def location_dim(days: DataFrame) -> DataFrame:
+def location_dim(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per province of :func:`aggregate_days`, with its id and its number of hourly rows."""
-    provinces = days.groupBy("province_name").agg(F.sum("record_count").alias("record_count"))
-    return assign_location_ids(provinces).select("location_id", "province_name", "record_count")
+    provinces = days.groupBy(*by, "province_name").agg(F.sum("record_count").alias("record_count"))
+    return assign_location_ids(provinces, by).select(*by, "location_id", "province_name", "record_count")
 
 
 def attach_calendar(df: DataFrame, seasons: Seasons = SEASONS) -> DataFrame:
@@ -66,35 +75,35 @@ def attach_calendar(df: DataFrame, seasons: Seasons = SEASONS) -> DataFrame:
     return df.withColumns(calendar_parts(F.col("date_key"), seasons))
 
 
-def date_dim(days: DataFrame, seasons: Seasons = SEASONS) -> DataFrame:
+def date_dim(days: DataFrame, seasons: Seasons = SEASONS, by: Sequence[str] = ()) -> DataFrame:
     """One row per date of :func:`aggregate_days`. Dates without any observation are not filled in."""
-    return attach_calendar(days.select("date_key").distinct(), seasons)
+    return attach_calendar(days.select(*by, "date_key").distinct(), seasons)
 
 
-def attach_location_id(df: DataFrame, locations: DataFrame) -> DataFrame:
+def attach_location_id(df: DataFrame, locations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``location_id`` by name. Rows without a name keep a null id.
 
     The dimension grows with the data, so whether to broadcast it is left to Spark's size check.
     """
-    return df.join(locations.select("province_name", "location_id"), "province_name", "left")
+    return df.join(locations.select(*by, "province_name", "location_id"), [*by, "province_name"], "left")
 
 
-def build_star(days: DataFrame) -> Star:
+def build_star(days: DataFrame, by: Sequence[str] = ()) -> Star:
     """The three tables of the star, from :func:`aggregate_days`, which is computed once for all of them."""
-    days = materialize(days)
-    locations = location_dim(days)
-    return Star(locations, date_dim(days), attach_location_id(days, locations).select(*FACT_COLUMNS))
+    days = store(days)
+    locations = location_dim(days, by)
+    return Star(locations, date_dim(days, by=by), attach_location_id(days, locations, by).select(*by, *FACT_COLUMNS))
 
 
-def mart_statistics(days: DataFrame) -> DataFrame:
+def mart_statistics(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row on the facts: hourly rows behind them, their count, provinces, and first and last date."""
-    provinces = days.groupBy("province_name").agg(
+    provinces = days.groupBy(*by, "province_name").agg(
         F.sum("record_count").alias("hours"),
         F.count("*").alias("days"),
         F.min("date_key").alias("first_date"),
         F.max("date_key").alias("last_date"),
     )
-    return provinces.agg(
+    return provinces.groupBy(*by).agg(
         zero_if_null(F.sum("hours")).alias("raw_weather_rows"),
         zero_if_null(F.sum("days")).alias("daily_facts_rows"),
         F.count("*").alias("provinces"),

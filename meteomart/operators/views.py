@@ -1,4 +1,6 @@
-"""The mart's three analytic views. Each reads the daily facts."""
+"""The mart's three analytic views. Each reads the daily facts, of one mart or of those that ``by`` tells apart."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +11,18 @@ from meteomart.operators.star import Star, attach_calendar
 
 MOVING_MEAN_DAYS = 30
 
+# The columns that identify a row of each published object.
+OBJECT_KEYS = {
+    "location_dim": ("province_name",),
+    "date_dim": ("date_key",),
+    "weather_daily_facts": ("province_name", "date_key"),
+    "weather_monthly_summary": ("province_name", "year", "month"),
+    "temperature_trends": ("province_name", "date_key"),
+    "rainfall_patterns": ("province_name", "year", "month"),
+}
+
 
-def weather_monthly_summary(facts: DataFrame) -> DataFrame:
+def weather_monthly_summary(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each province's month. Means are means of daily means, and ``num_days`` counts observed days."""
     measures = {
         "avg_temperature": F.avg("avg_temp_c"),
@@ -23,7 +35,7 @@ def weather_monthly_summary(facts: DataFrame) -> DataFrame:
     }
     return (
         attach_calendar(facts)
-        .groupBy("year", "month", "province_name")
+        .groupBy(*by, "year", "month", "province_name")
         .agg(
             F.count("*").alias("num_days"),
             *(round_measure(measure).alias(name) for name, measure in measures.items()),
@@ -31,14 +43,15 @@ def weather_monthly_summary(facts: DataFrame) -> DataFrame:
     )
 
 
-def temperature_trends(facts: DataFrame) -> DataFrame:
+def temperature_trends(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each province's days with trailing means of temperature and rain.
 
     A mean covers the last 30 *observed* days, so it reaches further back across a gap. The window holds one
     row per calendar day, however many hourly rows the province has.
     """
-    trailing = Window.partitionBy("province_name").orderBy("date_key").rowsBetween(1 - MOVING_MEAN_DAYS, 0)
+    trailing = Window.partitionBy(*by, "province_name").orderBy("date_key").rowsBetween(1 - MOVING_MEAN_DAYS, 0)
     return attach_calendar(facts).select(
+        *by,
         "date_key",
         "year",
         "month",
@@ -51,12 +64,12 @@ def temperature_trends(facts: DataFrame) -> DataFrame:
     )
 
 
-def rainfall_patterns(facts: DataFrame, seasons: Seasons = SEASONS) -> DataFrame:
+def rainfall_patterns(facts: DataFrame, seasons: Seasons = SEASONS, by: Sequence[str] = ()) -> DataFrame:
     """Each province's monthly rain: total, daily mean, rainy days and their share, with the season."""
     rain = F.col("total_precipitation_mm")
     return (
         attach_calendar(facts, seasons)
-        .groupBy("year", "month", "season", "province_name")
+        .groupBy(*by, "year", "month", "season", "province_name")
         .agg(
             F.count("*").alias("num_days"),
             round_measure(F.sum(rain)).alias("total_rainfall"),
@@ -67,16 +80,16 @@ def rainfall_patterns(facts: DataFrame, seasons: Seasons = SEASONS) -> DataFrame
     )
 
 
-def mart_objects(star: Star) -> dict[str, DataFrame]:
+def mart_objects(star: Star, by: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The three tables and three views that the mart publishes, by name."""
     facts = star.weather_daily_facts
     return {
         "location_dim": star.location_dim,
         "date_dim": star.date_dim,
         "weather_daily_facts": facts,
-        "weather_monthly_summary": weather_monthly_summary(facts),
-        "temperature_trends": temperature_trends(facts),
-        "rainfall_patterns": rainfall_patterns(facts),
+        "weather_monthly_summary": weather_monthly_summary(facts, by),
+        "temperature_trends": temperature_trends(facts, by),
+        "rainfall_patterns": rainfall_patterns(facts, by=by),
     }
 
 

@@ -1,6 +1,11 @@
-"""The stored mart: the cleaned history and the star, as Parquet tables in one version folder."""
+"""The stored mart: the cleaned history and the star, as Parquet tables in one version folder.
+
+A mart that follows a history store keeps its facts beside the versions instead, by year, so that the versions share
+the years that did not change. Each version lists the year folders that it reads.
+"""
 
 import json
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +13,27 @@ from pyspark.sql import functions as F
 
 from meteomart import storage
 from meteomart.operators.cleaning import Missing, clean_history
-from meteomart.operators.star import DAILY_MEASURES, Star, aggregate_days, build_star, mart_statistics
+from meteomart.operators.merge import unseen_rows
+from meteomart.operators.star import (
+    DAILY_MEASURES,
+    FACT_COLUMNS,
+    Star,
+    aggregate_days,
+    attach_location_id,
+    build_star,
+    date_dim,
+    location_dim,
+    mart_statistics,
+)
 from meteomart.operators.views import mart_objects
 from meteomart.schema import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_SCHEMA
 from meteomart.session import run_together
-from meteomart.sinks.history_store import arrange_by_year, read_history, scan_history
+from meteomart.sinks.history_store import arrange_by_year, read_history, scan_history, writes_per_year
 
 _RECIPE_FILE = "recipe.json"
-_STAR_SCHEMAS = {
+_YEARS_FILE = "years.json"
+_SHARED_FACTS = "fact_years"
+STAR_SCHEMAS = {
     "location_dim": "location_id long, province_name string, record_count long",
     "date_dim": (
         "date_key date, year long, month long, day long, quarter long, week_number long, day_of_week long, "
@@ -38,6 +56,14 @@ class Recipe:
     float32: bool = False
 
 
+@dataclass(frozen=True)
+class FactYear:
+    """Where a year's facts lie below the mart's root, and the history's ``writes_per_year`` when they were made."""
+
+    folder: str
+    writes: int
+
+
 def materialize_mart(clean: DataFrame, root: str, float32: bool = False, keep_existing: bool = False) -> str:
     """Build a new version of the mart at ``root`` from a cleaned history, and return its folder.
 
@@ -51,55 +77,80 @@ def materialize_mart(clean: DataFrame, root: str, float32: bool = False, keep_ex
     folder = storage.next_version(spark, root)
     clean.select(*HISTORY_COLUMNS).sortWithinPartitions(*HISTORY_KEY).write.parquet(f"{folder}/raw_weather")
     # Reading twelve Parquet columns back is cheaper than parsing the source a second time.
-    _finish_version(aggregate_days(open_raw_weather(spark, folder), float32), folder)
+    star = build_star(aggregate_days(open_raw_weather(spark, folder), float32))
+    _finish_version(star, folder, f"{folder}/weather_daily_facts")
     return folder
 
 
 def refresh_mart(spark: SparkSession, recipe: Recipe, root: str) -> str:
     """Bring the mart at ``root`` up to date with a history store, and return the current version's folder.
 
-    The store only ever gains rows, so a year whose row count matches the facts has not changed, and counting
-    needs only Parquet footers. A daily refresh therefore reads the hours of one year. The store itself
-    serves as ``raw_weather`` and is not copied. A mart made by another recipe is rebuilt in full.
+    Only the years that were written to are read and stored again, which for a daily refresh is one. The facts of
+    the others are copied only if a new name has shifted the location ids. The store itself serves as
+    ``raw_weather`` and is not copied. A mart made by another recipe is rebuilt in full.
     """
-    history = scan_history(spark, recipe.history_path)
-
-    def days_of(hours: DataFrame) -> DataFrame:
-        return aggregate_days(clean_history(hours, recipe.missing), recipe.float32)
-
-    stored_rows = dict(history.groupBy("year").count().collect())
-    if not stored_rows:
+    writes = writes_per_year(spark, recipe.history_path)
+    if not writes:
         raise ValueError("The history is empty, so there is no mart to build")
     previous = storage.latest_version(spark, root)
-    if previous is None or _recipe_of(spark, previous) != recipe:
-        days = days_of(history)
-    else:
-        facts, year = open_star(spark, previous).weather_daily_facts.drop("location_id"), F.year("date_key")
-        counted_rows = dict(facts.groupBy(year).agg(F.sum("record_count")).collect())
-        if counted_rows == stored_rows:
-            return previous
-        unchanged = [number for number, rows in stored_rows.items() if counted_rows.get(number) == rows]
-        days = facts.where(year.isin(unchanged)).unionByName(days_of(history.where(~F.col("year").isin(unchanged))))
+    years = _fact_years(spark, previous) if previous and _recipe_of(spark, previous) == recipe else {}
+    unchanged = {year: facts for year, facts in years.items() if writes.get(year) == facts.writes}
+    if unchanged.keys() == years.keys() == writes.keys():
+        return previous
+
+    hours = scan_history(spark, recipe.history_path).where(~F.col("year").isin(list(unchanged)))
+    new_days = storage.store(aggregate_days(clean_history(hours, recipe.missing), recipe.float32))
+    days = _read_years(spark, root, unchanged).drop("location_id").unionByName(new_days)
+    locations = location_dim(days)
+    if unchanged and _ids_have_shifted(open_star(spark, previous).location_dim, locations):
+        unchanged, new_days = {}, days
 
     folder = storage.next_version(spark, root)
+    facts_folder = f"{_SHARED_FACTS}/{folder.rpartition('/')[2]}_{uuid.uuid4().hex[:8]}"
+    years = {year: FactYear(f"{facts_folder}/year={year}", count) for year, count in writes.items()} | unchanged
     storage.write_text(spark, f"{folder}/{_RECIPE_FILE}", json.dumps(asdict(recipe)))
-    _finish_version(days, folder)
+    storage.write_text(spark, f"{folder}/{_YEARS_FILE}", json.dumps(years, default=asdict))
+    facts = attach_location_id(new_days, locations).select(*FACT_COLUMNS)
+    _finish_version(Star(locations, date_dim(days), facts), folder, f"{root}/{facts_folder}")
     return folder
 
 
+def _ids_have_shifted(before: DataFrame, after: DataFrame) -> bool:
+    """Facts without a name have no id, so that the null name moves down does not matter."""
+    named = before.where(F.isnotnull("province_name"))
+    return not unseen_rows(named, after, ["province_name", "location_id"]).isEmpty()
+
+
+def _read_json(spark: SparkSession, path: str) -> dict:
+    return json.loads(storage.read_text(spark, path)) if storage.exists(spark, path) else {}
+
+
 def _recipe_of(spark: SparkSession, folder: str) -> Recipe | None:
-    path = f"{folder}/{_RECIPE_FILE}"
-    return Recipe(**json.loads(storage.read_text(spark, path))) if storage.exists(spark, path) else None
+    fields = _read_json(spark, f"{folder}/{_RECIPE_FILE}")
+    return Recipe(**fields) if fields else None
+
+
+def _fact_years(spark: SparkSession, folder: str) -> dict[int, FactYear]:
+    return {int(year): FactYear(**fields) for year, fields in _read_json(spark, f"{folder}/{_YEARS_FILE}").items()}
+
+
+def _root_of(folder: str) -> str:
+    return folder.rstrip("/").rpartition("/")[0]
 
 
-def _finish_version(days: DataFrame, folder: str) -> None:
-    spark, star = days.sparkSession, build_star(days)
+def _read_years(spark: SparkSession, root: str, years: dict[int, FactYear]) -> DataFrame:
+    folders = [f"{root}/{facts.folder}" for facts in years.values()]
+    return spark.read.schema(STAR_SCHEMAS["weather_daily_facts"]).parquet(*folders)
+
+
+def _finish_version(star: Star, folder: str, facts_folder: str) -> None:
+    spark = star.location_dim.sparkSession
     facts = arrange_by_year(star.weather_daily_facts, ["province_name", "date_key"])
     run_together(
         spark,
         lambda: star.location_dim.write.parquet(f"{folder}/location_dim"),
         lambda: star.date_dim.write.parquet(f"{folder}/date_dim"),
-        lambda: facts.write.parquet(f"{folder}/weather_daily_facts", partitionBy="year"),
+        lambda: facts.write.parquet(facts_folder, partitionBy="year"),
     )
     storage.mark_complete(spark, folder)
 
@@ -120,10 +171,12 @@ def open_raw_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:
-    locations, dates, facts = (
-        spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in _STAR_SCHEMAS.items()
-    )
-    return Star(locations, dates, facts.drop("year"))
+    def table(name: str) -> DataFrame:
+        return spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{folder}/{name}")
+
+    years = _fact_years(spark, folder)
+    facts = _read_years(spark, _root_of(folder), years) if years else table("weather_daily_facts").drop("year")
+    return Star(table("location_dim"), table("date_dim"), facts)
 
 
 def register_views(spark: SparkSession, folder: str) -> None:
@@ -134,6 +187,8 @@ def register_views(spark: SparkSession, folder: str) -> None:
 
 
 def stored_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`mart_statistics` of a stored mart, with its size in GiB."""
-    size_gb = round(storage.size_in_bytes(spark, folder) / 2**30, 2)
-    return mart_statistics(open_star(spark, folder).weather_daily_facts).withColumn("size_gb", F.lit(size_gb))
+    """:func:`mart_statistics` of a stored mart, with the size of its files in bytes and in GiB."""
+    shared = (f"{_root_of(folder)}/{facts.folder}" for facts in _fact_years(spark, folder).values())
+    size = sum(storage.size_in_bytes(spark, path) for path in (folder, *shared))
+    sizes = {"size_bytes": F.lit(size).cast("long"), "size_gb": F.lit(round(size / 2**30, 2))}
+    return mart_statistics(open_star(spark, folder).weather_daily_facts).withColumns(sizes)
