@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteomart.jobs import bucket_marts
 from meteomart.operators import column_types, manifests
 from meteomart.sources.tables import read_table, spread
+from meteomart.storage import scratch_folder
 
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:
@@ -26,7 +28,7 @@ def unlisted_chunks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def read_manifest_chunks(spark: SparkSession, tables: str) -> DataFrame:
-    """The history rows in the chunks of each bucket's newest manifest."""
+    """The history rows in the chunks of each bucket's newest manifest, marked if the upload is incomplete."""
     return manifests.read_manifest_chunks(spread(_files(spark, tables)))
 
 
@@ -35,6 +37,12 @@ def read_first_available(spark: SparkSession, tables: str) -> DataFrame:
     return manifests.read_first_available(spread(_files(spark, tables)))
 
 
+def build_bucket_marts(spark: SparkSession, tables: str) -> DataFrame:
+    """Build and store a mart for every bucket, and report its source, its row counts, its dates and its size."""
+    uploaded = read_first_available(spark, tables)
+    return bucket_marts.build_bucket_marts(_files(spark, tables), uploaded, scratch_folder(spark, "bucket-marts"))
+
+
 def infer_column_types(spark: SparkSession, tables: str) -> DataFrame:
     """The relational type of every column of every CSV file, by its first hundred records and by all."""
     return column_types.infer_column_types(spread(_files(spark, tables)))
