@@ -1,16 +1,19 @@
 """Queries that build, describe and export the mart."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart.operators import cleaning, climate, dashboard, export_listing, star, views
+from meteomart.operators.changes import count_changes
 from meteomart.operators.merge import union_batches
-from meteomart.plans.history.queries import clean_history
+from meteomart.plans.history.queries import clean_history, dedupe_keep_first, merge_history
+from meteomart.session import run_together
 from meteomart.sinks import exports, mart_store
 from meteomart.sources.tables import read_table
-from meteomart.storage import scratch_folder
+from meteomart.storage import materialize, scratch_folder
 
 _TEMPERATURE_AND_RAIN = """
     SELECT l.location_id, m.province_name, m.year, m.month, r.season, m.avg_temperature, r.total_rainfall
@@ -20,8 +23,8 @@ _TEMPERATURE_AND_RAIN = """
 """
 
 
-def _days(spark: SparkSession, tables: str, missing: cleaning.Missing = "zero") -> DataFrame:
-    return star.aggregate_days(cleaning.clean_history(read_table(spark, tables, "weather_history"), missing))
+def _days(spark: SparkSession, tables: str) -> DataFrame:
+    return star.aggregate_days(clean_history(spark, tables))
 
 
 def _star(spark: SparkSession, tables: str) -> star.Star:
@@ -73,14 +76,29 @@ def rainfall_patterns(spark: SparkSession, tables: str) -> DataFrame:
     return views.rainfall_patterns(_days(spark, tables))
 
 
+def measured_days(spark: SparkSession, tables: str) -> DataFrame:
+    """The temperature and rain of every province and day, without repeats and allowing for unmeasured hours."""
+    return climate.measured_days(dedupe_keep_first(spark, tables))
+
+
 def monthly_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """How much warmer and wetter each province's month was than the same month in the thirty years before."""
-    return climate.monthly_anomalies(_days(spark, tables, missing="skip"))
+    return climate.monthly_anomalies(measured_days(spark, tables))
 
 
 def rain_spells(spark: SparkSession, tables: str) -> DataFrame:
     """Every province's runs of rainy days and of dry days."""
-    return climate.rain_spells(_days(spark, tables, missing="skip"))
+    return climate.rain_spells(measured_days(spark, tables))
+
+
+def rain_intensity_maxima(spark: SparkSession, tables: str) -> DataFrame:
+    """Each province's heaviest rain of every year over 1 to 72 hours, in the stored and the newly fetched hours."""
+    return climate.rain_intensity_maxima(merge_history(spark, tables))
+
+
+def warming_trends(spark: SparkSession, tables: str) -> DataFrame:
+    """Each province's change of temperature per decade, from the stored and the newly fetched hours."""
+    return climate.warming_trends(merge_history(spark, tables))
 
 
 def sort_for_export(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,8 +107,8 @@ def sort_for_export(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mart_statistics(spark: SparkSession, tables: str) -> DataFrame:
-    """The mart's numbers of hourly rows, facts and provinces, and its first and last date."""
-    return star.mart_statistics(_days(spark, tables))
+    """Store the mart, and give its numbers of hourly rows, facts and provinces, its range of dates and its size."""
+    return mart_store.stored_statistics(spark, _stored_mart(spark, tables))
 
 
 def latest_temperature(spark: SparkSession, tables: str) -> DataFrame:
@@ -158,6 +176,34 @@ def export_facts(spark: SparkSession, tables: str) -> DataFrame:
     return exports.read_export(spark, result.path, "parquet", mart.weather_daily_facts.schema)
 
 
+def republish_exports(spark: SparkSession, tables: str, export_date: date = date(2025, 1, 11)) -> DataFrame:
+    """Export the mart, take in the newly fetched hours, replace that date's exports, and count what changed in each."""
+    folder = scratch_folder(spark, "republish")
+
+    def publish(clean: DataFrame) -> dict[tuple[str, str], DataFrame]:
+        version = mart_store.materialize_mart(clean, f"{folder}/versions")
+        mart, target = mart_store.open_star(spark, version), exports.ExportTarget(folder, "mart", export_date, version)
+        schemas = {name: df.schema for name, df in views.mart_objects(mart).items()}
+        return {
+            (file_format, result.name): exports.read_export(spark, result.path, file_format, schemas[result.name])
+            for file_format in export_listing.FORMATS
+            for result in exports.raise_on_failure(exports.export_mart(mart, target, file_format))
+        }
+
+    first = publish(clean_history(spark, tables))
+    # These rows have to be read before the second export takes over their paths.
+    before = dict(zip(first, run_together(spark, *(partial(materialize, df) for df in first.values()))))
+    second = publish(cleaning.clean_history(merge_history(spark, tables)))
+    return union_batches(
+        *(
+            count_changes(before[file_format, name], after, views.OBJECT_KEYS[name]).select(
+                F.lit(file_format).alias("file_format"), F.lit(name).alias("object_name"), "*"
+            )
+            for (file_format, name), after in second.items()
+        )
+    )
+
+
 def export_manifest(spark: SparkSession, tables: str) -> DataFrame:
     """Write the JSON manifest of every listed export folder, and read back what each holds and lacks."""
     path = f"{scratch_folder(spark, 'manifests')}/json"

@@ -26,6 +26,10 @@ MANIFEST_SCHEMA = (
     "total_size_mb double"
 )
 
+_MART_MARKER = "_MART_PATH"
+# Names may hold line breaks, and an empty one, which is written in quotes, must not be read as null.
+_EXACT_CSV_READING = {"multiLine": True, "lineSep": "\n", "nullValue": "\0"}
+
 
 @dataclass(frozen=True)
 class ExportTarget:
@@ -75,7 +79,10 @@ def export_facts(star: Star, target: ExportTarget, file_format: str = "parquet")
 
 
 def export_mart(star: Star, target: ExportTarget, file_format: str) -> list[ExportResult]:
-    """Export all six objects. The manifest is written last and lists only those that are complete."""
+    """Export all six objects, in place of any export of another version of the mart on that date.
+
+    The manifest is written last and lists only the objects that are complete.
+    """
     spark = star.weather_daily_facts.sparkSession
     results = export_objects(mart_objects(star), target, file_format)
     exported = [result.path.removeprefix(f"{target.root}/") for result in results if result.status != "failed"]
@@ -107,16 +114,17 @@ def raise_on_failure(results: list[ExportResult]) -> list[ExportResult]:
 
 
 def _claim_folder(spark: SparkSession, target: ExportTarget, file_format: str) -> None:
-    """Tie the date, in all formats, to one version of the mart, since location ids may differ between versions."""
-    markers = {name: f"{target.folder(name)}/_MART_PATH" for name in FORMATS}
-    claims = {name: storage.read_text(spark, path) for name, path in markers.items() if storage.exists(spark, path)}
-    for name, mart_path in claims.items():
-        if mart_path != target.mart_path:
-            raise FileExistsError(
-                f"{target.folder(name)} holds an export of {mart_path}; remove it, or use another name or date"
-            )
-    if file_format not in claims:
-        storage.write_text(spark, markers[file_format], target.mart_path)
+    """Tie the date, in all formats, to one version of the mart, since location ids may differ between versions.
+
+    What another version exported on that date is moved to the mart's folder ``_replaced``.
+    """
+    replaced = f"{target.root}/{target.mart_name}/_replaced/{target.export_date}_{datetime.now():%Y%m%d_%H%M%S_%f}"
+    for name in FORMATS:
+        marker = f"{target.folder(name)}/{_MART_MARKER}"
+        if storage.exists(spark, marker) and storage.read_text(spark, marker) != target.mart_path:
+            storage.move(spark, target.folder(name), f"{replaced}/{name}")
+    if not storage.exists(spark, marker := f"{target.folder(file_format)}/{_MART_MARKER}"):
+        storage.write_text(spark, marker, target.mart_path)
 
 
 def _export(name: str, df: DataFrame, path: str, file_format: str) -> ExportResult:
@@ -138,7 +146,8 @@ def _options(file_format: str) -> dict[str, bool | str]:
 
 
 def read_export(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
-    return spark.read.load(path, file_format, schema, **_options(file_format))
+    exactly = _EXACT_CSV_READING if file_format == "csv" else {}
+    return spark.read.load(path, file_format, schema, **_options(file_format), **exactly)
 
 
 def write_manifests(folders: DataFrame, path: str) -> None:

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from meteomart.operators.changes import count_changes
 from meteomart.operators.cleaning import clean_history
 from meteomart.operators.export_listing import EXPORTED_OBJECTS, export_folders, export_manifest
 from meteomart.operators.star import aggregate_days, build_star
@@ -105,10 +106,29 @@ def test_a_failed_object_is_reported_and_a_second_run_finishes_the_export(star,
 
 
 @pytest.mark.parametrize("earlier_format", ["parquet", "csv"])
-def test_one_date_never_mixes_two_versions_of_the_mart(star, target, earlier_format):
+def test_a_changed_mart_replaces_that_dates_export_in_all_formats(spark, star, target, tmp_path, earlier_format):
     exports.export_facts(star, target, earlier_format)
-    with pytest.raises(FileExistsError, match="v000001"):
-        exports.export_parquet(star, replace(target, mart_path="marts/v000002"))
+    exports.export_facts(star, replace(target, export_date=date(2025, 1, 9)), earlier_format)
+    facts = star.weather_daily_facts.where("day(date_key) = 1")
+    newer = replace(target, mart_path="marts/v000002")
+    (result,) = exports.export_facts(replace(star, weather_daily_facts=facts), newer)
+    assert (result.status, tuples(spark.read.parquet(result.path))) == ("written", tuples(facts))
+    dated = {str(path.relative_to(tmp_path)) for path in tmp_path.glob("mart/[!_]*/2025-*")}
+    assert dated == {f"mart/{earlier_format}/2025-01-09", "mart/parquet/2025-01-10"}
+
+
+def test_csv_exports_keep_empty_null_and_broken_names_apart(spark, target):
+    names = table(spark, "id int, name string", enumerate(["", None, " ", "a\nb", "a\r\nb", '"', "\\", "null"]))
+    (result,) = exports.export_objects({"location_dim": names}, target, "csv")
+    assert tuples(exports.read_export(spark, result.path, "csv", names.schema)) == tuples(names)
+
+
+def test_a_row_has_changed_if_it_is_new_or_differs_beyond_rounding(spark):
+    schema = "name string, value double, note string"
+    before = [("same", 1.0), (None, None, "x"), ("far", 1.0), ("nulled", 1.0), ("text", 1.0, "a"), ("gone",)]
+    after = [("same", 1 + 1e-7), (None, None, "x"), ("far", 1.00001), ("nulled", None), ("text", 1.0, "A")]
+    tables = table(spark, schema, before), table(spark, schema, [*after, ("new",), ("newer",)])
+    assert tuples(count_changes(*tables, ["name"])) == [(6, 7, 5)]
 
 
 def test_a_mart_name_is_one_folder(target):
