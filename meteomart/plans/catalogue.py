@@ -1,4 +1,4 @@
-"""Finding the ready-made queries and the SQL statements that lie beside them."""
+"""Finding the ready-made queries, and the SQL statements that lie beside most of them."""
 
 import importlib
 import inspect
@@ -8,19 +8,27 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+AREAS = ("places", "collection", "history", "buckets", "mart", "quality")
+
 _FOLDER = Path(__file__).parent
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function defined in an area's ``queries`` module that has a statement of its name."""
-    found = {}
-    for path in sorted(_FOLDER.glob("*/*.sql")):
-        module = importlib.import_module(f"{__package__}.{path.parent.name}.queries")
-        function = getattr(module, path.stem, None)
-        if inspect.getmodule(function) is module:
-            found[path.stem] = function
-    return found
+    """Every public function that an area's ``queries`` module defines and that returns a DataFrame."""
+    modules = [importlib.import_module(f"{__package__}.{area}.queries") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if inspect.getmodule(function) is module
+        and not name.startswith("_")
+        and inspect.signature(function).return_annotation is DataFrame
+    }
+
+
+def has_statement(name: str) -> bool:
+    return any(_FOLDER.glob(f"*/{name}.sql"))
 
 
 def statement(name: str) -> str:

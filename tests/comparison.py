@@ -10,6 +10,8 @@ from meteomart.plans.catalogue import ready_made_queries
 from meteomart.sources.tables import TABLE_SCHEMAS
 
 QUERIES = ready_made_queries()
+# The queries that report the size of stored files, and the statements of their other columns.
+COUNTS_WITHOUT_SIZES = {"mart_statistics": "mart_counts", "build_bucket_marts": "bucket_mart_counts"}
 
 
 def run_sql(sql: str, tables: Path) -> pa.Table:

@@ -43,6 +43,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_folder():
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,11 +53,15 @@ def checkpointed_plans(spark, monkeypatch):
     """The plans of intermediate results, which the plan of a query's result no longer shows."""
     plans = []
     data_frame = type(spark.range(0))
-    checkpoint = data_frame.checkpoint
+    checkpoint, write = data_frame.checkpoint, data_frame.write.fget
 
-    def record(df):
-        plans.append(plan_of(df))
-        return checkpoint(df)
+    def recording(action):
+        def record(df):
+            plans.append(plan_of(df))
+            return action(df)
 
-    monkeypatch.setattr(data_frame, "checkpoint", record)
+        return record
+
+    monkeypatch.setattr(data_frame, "checkpoint", recording(checkpoint))
+    monkeypatch.setattr(data_frame, "write", property(recording(write)))
     return plans

@@ -1,8 +1,6 @@
 """Reading physical plans."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
@@ -14,9 +12,8 @@ _UNSCALABLE = re.compile(
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan; once ``df`` has been collected, the one that adaptive execution ended on."""
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    return text.split("== Initial Plan ==")[0]
 
 
 def unscalable_steps(*plans: str) -> list[str]:
