@@ -198,8 +198,8 @@ def _join_blocks(
         places = np.concatenate([start + np.arange(len(rows)) for start, rows in zip(starts, copies)])
         found = _IntervalJoin(vectors, np.concatenate(copies), axes, threshold, epsilon)
         found.join(slice(0, len(copies[0])), slice(len(places) - len(copies[-1]), len(places)))
-        linked = found.links > 0
-        return pa.table({"place": places[linked], "reached": places[found.labels[linked]], "links": found.links[linked]})
+        points = pa.table({"place": places, "reached": places[found.labels], "links": found.links})
+        return points.filter(found.links > 0)
 
     return (
         pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
@@ -264,7 +264,7 @@ def near_duplicate_vectors(
     takes_part = own_id.isNotNull() & is_finite(values) & F.exists(values, lambda value: value != 0)
 
     with temporary_folder(embeddings.sparkSession, "grid-order") as folder:
-        points = rows.where(takes_part).groupBy(values).agg(F.min(own_id).alias("first_id"), F.count("*").alias("copies"))
+        points = rows.where(takes_part).groupBy(values).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         judged = _linked_points(store(points, folder), threshold, axis_count, block_values, folder)
         linked = store(judged.where(F.col("n_links") > 0))
 

@@ -212,7 +212,11 @@ def impersonal_labeler(span: Column) -> Column:
 
 def cue_labeler(span: Column) -> Column:
     """Context: a word that announces this kind stands shortly before the span, or directly before a name."""
-    return _vote(_by_kind(span, lambda kind: _announced_by(span, kind.cues.split(), 0 if kind.name == "name" else 2)), 1)
+
+    def is_announced(kind: Kind) -> Column:
+        return _announced_by(span, kind.cues.split(), words_between=0 if kind.name == "name" else 2)
+
+    return _vote(_by_kind(span, is_announced), 1)
 
 
 def technical_labeler(span: Column) -> Column:
