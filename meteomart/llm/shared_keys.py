@@ -20,22 +20,22 @@ _BUCKETS_PER_TASK = 4
 
 
 def _in_several_documents(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which occurrences have a key that another document has too, and one representative of each key."""
+    """Which occurrences have a key that another document has too, and the first occurrence of each key."""
     order = np.argsort(keys)
     starts, lengths = runs(keys[order])
     docs = docs[order]
     shared = np.empty(len(keys), bool)
     shared[order] = np.repeat(np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts), lengths)
-    return shared, order[starts]
+    return shared, np.minimum.reduceat(order, starts)
 
 
 def _pack(occurrences: Occurrences, buckets: int) -> pa.RecordBatch:
     keys, docs = occurrences["key"], occurrences["doc"]
-    known, representatives = _in_several_documents(keys, docs)
+    known, firsts = _in_several_documents(keys, docs)
     # An occurrence that is known to be shared need not meet the others of its key. One goes there to tell them,
     # and the rest are scattered, so a key that most documents hold does not flood a bucket.
     scattered = known.copy()
-    scattered[representatives] = False
+    scattered[firsts] = False
     route = keys.view(np.uint64).copy()
     route[scattered] += scramble(docs[scattered].view(np.uint64))
     bucket = (scramble(route) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
@@ -74,6 +74,8 @@ def shared_occurrences(
         shared = columns.pop("known") | _in_several_documents(columns["key"], columns["doc"])[0]
         return pa.table({name: values[shared] for name, values in columns.items()})
 
-    packed = rows.mapInArrow(pack, ", ".join(["bucket long", *(f"{name} binary" for name in [*types, "known"])]))
+    # Where an occurrence is sent depends on its neighbours, so a task that runs again must see the same order.
+    in_order = rows.sortWithinPartitions(*rows.columns)
+    packed = in_order.mapInArrow(pack, ", ".join(["bucket long", *(f"{name} binary" for name in [*types, "known"])]))
     schema = from_arrow_schema(pa.schema({name: pa.from_numpy_dtype(kind) for name, kind in types.items()}))
     return packed.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(keep_shared, schema)
