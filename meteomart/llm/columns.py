@@ -1,6 +1,7 @@
-"""Adding an operator's results to a table whose other columns may have any name."""
+"""Column helpers: reading texts, and adding results to a table whose other columns may have any name."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def with_fields(df: DataFrame, result: Column) -> DataFrame:
     return df.withColumns({field: F.col(name)[field] for field in df.schema[name].dataType.names}).drop(name)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body or its lambdas use it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

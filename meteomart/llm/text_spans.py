@@ -8,15 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meteomart.llm.columns import let
+
 CONTEXT_CHARACTERS = 40
 _SCAN_BLOCK = 64
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body or its lambdas use it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _before_each(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """For each of an array of integers, 0 combined with all the values before it.
 
