@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 stages but the last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from meteomart.llm.mixing import mix_sources
 from meteomart.llm.pii import redact_personal_data, train_span_classifier
 from meteomart.llm.queries import RECIPE, load_vocabulary, read_documents
 from meteomart.llm.weighted_minhash import drop_near_duplicates
+from meteomart.session import create_session
 from meteomart.storage import store, temporary_folder
 
 
@@ -73,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in preparations:
             docs = store(stage(spark, docs, sf_dir), folder)
         return store(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    args = parser.parse_args()
+    run(create_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
