@@ -19,19 +19,20 @@ OCCURRENCES_PER_BUCKET = 2**19
 _BUCKETS_PER_TASK = 4
 
 
-def _in_several_documents(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which occurrences have a key that another document has too, and the first occurrence of each key."""
+def _in_several_documents(keys: np.ndarray, docs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which occurrences have a key that is seen, or ``known``, to be in two documents; and the first of each key."""
     order = np.argsort(keys)
     starts, lengths = runs(keys[order])
     docs = docs[order]
+    is_proof = known[order] | (docs != np.repeat(docs[starts], lengths))
     shared = np.empty(len(keys), bool)
-    shared[order] = np.repeat(np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts), lengths)
+    shared[order] = np.repeat(np.logical_or.reduceat(is_proof, starts), lengths)
     return shared, np.minimum.reduceat(order, starts)
 
 
 def _pack(occurrences: Occurrences, buckets: int) -> pa.RecordBatch:
     keys, docs = occurrences["key"], occurrences["doc"]
-    known, firsts = _in_several_documents(keys, docs)
+    known, firsts = _in_several_documents(keys, docs, np.zeros(len(keys), bool))
     # An occurrence that is known to be shared need not meet the others of its key. One goes there to tell them,
     # and the rest are scattered, so a key that most documents hold does not flood a bucket.
     scattered = known.copy()
@@ -71,7 +72,7 @@ def shared_occurrences(
 
     def keep_shared(bucket: pa.Table) -> pa.Table:
         columns = {name: flat_bytes(bucket[name])[0].view(kind) for name, kind in (types | {"known": bool}).items()}
-        shared = columns.pop("known") | _in_several_documents(columns["key"], columns["doc"])[0]
+        shared, _ = _in_several_documents(columns["key"], columns["doc"], columns.pop("known"))
         return pa.table({name: values[shared] for name, values in columns.items()})
 
     # Where an occurrence is sent depends on its neighbours, so a task that runs again must see the same order.
