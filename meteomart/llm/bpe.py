@@ -197,7 +197,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output:
         _, offsets = flat_bytes(texts)
         return pa.concat_arrays([encode_texts(texts[rows], vocabulary) for rows in chunks(offsets, _CHUNK_BYTES)])
 
-    return docs.withColumn(output, token_ids(valid_text(text)))
+    # Marked so that Spark does not copy the call into every Python function that reads the ids.
+    return docs.withColumn(output, token_ids.asNondeterministic()(valid_text(text)))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", output: str = "decoded") -> DataFrame:

@@ -95,7 +95,7 @@ def test_an_empty_table_and_clashing_columns(spark):
     assert untouched_columns(result) == set(CLASHING_NAMES) - {"token_ids", "decoded"}
 
 
-def test_the_query_digests_every_document_without_a_shuffle(spark, data_folder, expected_ids):
+def test_the_query_encodes_every_document_once_and_without_a_shuffle(spark, data_folder, expected_ids):
     folder = str(data_folder / "sf0.01")
     expected = []
     for doc_id, text in tuples(queries.read_documents(spark, folder), "doc_id", "text"):
@@ -105,3 +105,4 @@ def test_the_query_digests_every_document_without_a_shuffle(spark, data_folder,
     result = queries.token_round_trip(spark, folder)
     assert tuples(result) == expected
     assert "Exchange" not in plan_of(result)
+    assert plan_of(result).count("token_ids(") == 1
