@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteomart.llm.arrays import binary_column, chunks, flat_bytes, flat_values, list_column, offsets_of, ranges
-from meteomart.llm.columns import valid_text
+from meteomart.llm.columns import valid_text, with_fields
 
 # The split pattern that goes with the public 50,000-token byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -215,3 +215,24 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
         return pa.concat_arrays([decode_ids(id_lists[rows], tokens) for rows in chunks(offsets, _CHUNK_TOKENS)])
 
     return docs.withColumn(output, decoded(ids))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", packed: bool = False) -> DataFrame:
+    """``encode`` and ``decode`` in one Python worker instead of two, adding ``token_ids`` and ``decoded``.
+
+    With ``packed``, the ids come as one binary value of little-endian unsigned 32-bit integers.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        id_lists = encode_texts(texts, vocabulary)
+        ids, offsets = flat_values(id_lists)
+        token_ids = binary_column(ids.astype("<u4"), offsets) if packed else id_lists
+        decoded = decode_ids(id_lists, vocabulary.tokens)
+        return pa.StructArray.from_arrays([token_ids, decoded], ["token_ids", "decoded"])
+
+    @F.arrow_udf(f"token_ids {'binary' if packed else 'array<int>'}, decoded binary")
+    def tokens_and_bytes(texts: pa.Array) -> pa.Array:
+        _, offsets = flat_bytes(texts)
+        return pa.concat_arrays([there_and_back(texts[rows]) for rows in chunks(offsets, _CHUNK_BYTES)])
+
+    return with_fields(docs, tokens_and_bytes.asNondeterministic()(valid_text(text)))

@@ -76,6 +76,12 @@ def test_odd_rows_round_trip(spark, vocabulary, expected_ids):
     ]
 
 
+def test_a_round_trip_in_one_step_gives_lists_or_packed_ids(spark):
+    docs, vocabulary = documents(spark, [(1, "abc"), (2, None)]), small_vocabulary(b"bc")
+    assert tuples(bpe.round_trip(docs, vocabulary)) == [(1, "abc", [97, 256], b"abc"), (2, None, [], b"")]
+    assert tuples(bpe.round_trip(docs, vocabulary, packed=True), "token_ids") == [(b"",), (b"a\0\0\0\0\1\0\0",)]
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark, vocabulary):
     # Deliberately corrupted text, made up for the test.
     docs = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
