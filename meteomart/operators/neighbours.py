@@ -178,12 +178,17 @@ def _search_trees(probes: DataFrame, residents: DataFrame, nearest: DataFrame, w
     def per_axis(coordinate) -> Column:
         return F.struct(*(coordinate(axis).alias(axis) for axis in AXES))
 
+    def half(axis: str) -> Column:
+        """Sites lie on a surface, so the box's thinnest side need not be split."""
+        thinnest = F.least(*(F.struct(high[name] - low[name], F.lit(name).alias("axis")) for name in AXES))
+        return (thinnest["axis"] != axis) & (other["point"][axis] > (low[axis] + high[axis]) / 2)
+
     gap = chord(point, per_axis(lambda axis: F.greatest(low[axis], F.least(point[axis], high[axis]))))
     best_possible = _rank_key(2 * EARTH_RADIUS_KM * F.asin(F.greatest(gap - _NOISE, F.lit(0.0)) / 2))
     may_improve = F.coalesce(best_possible < F.get("nearest", wanted - 1), F.lit(True))
     # Sites that only rounding sets apart, as those of a pole are, cannot be split by place.
     by_lot = F.when(chord(low, high) < _NOISE, F.pmod(F.xxhash64("node", other["province_name"]), 2))
-    child = F.xxhash64("node", by_lot, per_axis(lambda axis: other["point"][axis] > (low[axis] + high[axis]) / 2))
+    child = F.xxhash64("node", by_lot, per_axis(half))
 
     residents = residents.select("cell", F.col("cell").alias("node"), other)
     while not probes.isEmpty():

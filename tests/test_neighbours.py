@@ -41,6 +41,11 @@ LAYOUTS = {
     "shared points": lambda rng: [(10, 106)] * 150 + [(10, 106.0001)] * 3 + [(11, 106)] * 2 + [(9, 106)],
     "ties on a grid": lambda rng: [(lat / 100, lon / 100) for lat in range(-6, 7) for lon in range(-6, 7)],
     "closer than a metre": lambda rng: cluster(rng, 16, 108, 0.00001, 120, decimals=8),
+    "crowds": lambda rng: [
+        *cluster(rng, 16, 108, 0.00001, 400, decimals=9),
+        *((90, rng.uniform(-180, 180)) for _ in range(150)),
+        *((89.99999, lon) for lon in range(0, 360, 4)),
+    ],
     "date line": lambda rng: [(lat, (lon + 180) % 360 - 180) for lat, lon in cluster(rng, 0, 180, 0.01, 150)],
     "poles": lambda rng: [
         (rng.choice([90, 89.9999, -90, -89.99]), round(rng.uniform(-180, 360), 4)) for _ in range(150)

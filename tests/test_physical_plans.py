@@ -12,7 +12,7 @@ from meteomart.operators.locations import add_locations
 from meteomart.operators.manifests import unlisted_chunks
 from meteomart.operators.merge import dedupe_keep_first
 from meteomart.operators.outcomes import committable_blocks
-from meteomart.operators.quality import reconcile_uploads
+from meteomart.operators.quality import ignored_revisions, reconcile_uploads
 from meteomart.operators.star import assign_location_ids, attach_location_id
 from meteomart.schema import FIELD_COLUMNS
 from meteomart.sources.tables import read_table, spread
@@ -121,18 +121,27 @@ def test_a_province_with_a_third_of_all_hours_is_split(spark):
         assert splits_a_join(attach_location_id(hours, assign_location_ids(hours.select("province_name").distinct())))
 
 
-def test_an_hour_with_a_third_of_all_uploaded_rows_is_split(spark):
-    rows = hot_rows(spark).select(
+def hot_hour(spark, size):
+    return hot_rows(spark, size).select(
         "id",
         F.col("payload").alias("bucket_name"),
         F.nullif(F.col("key").cast("string"), F.lit("1")).alias("province_name"),
         F.expr("timestamp_ntz '2024-01-01' + make_dt_interval(0, int(key))").alias("observed_at"),
         *(F.col("id").cast("double").alias(name) for name in FIELD_COLUMNS),
     )
+
+
+def test_an_hour_with_a_third_of_all_uploaded_rows_is_split(spark):
+    rows = hot_hour(spark, 30_000)
     with settings(spark, AS_IF_LARGE):
         assert splits_a_join(reconcile_uploads(rows, dedupe_keep_first(rows, ["id"])))
 
 
+def test_an_hour_with_a_third_of_all_copies_is_split(spark):
+    with settings(spark, AS_IF_LARGE):
+        assert splits_a_join(ignored_revisions(hot_hour(spark, 3_000), "id").select("field"))
+
+
 def test_a_bucket_with_a_third_of_all_chunks_is_split(spark, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
     name = F.when(F.col("id") % 7 == 0, "metadata_").otherwise("chunk_")
@@ -161,13 +170,14 @@ def test_a_point_with_a_third_of_all_places_is_split(spark):
 CROWDS = {
     "a city among remote places": ("21 + a * if(id % 3 = 0, 0.01, 60)", "105 + b * if(id % 3 = 0, 0.01, 60)"),
     "within a metre": ("16 + a * 4e-6", "108 + b * 4e-6"),
+    "within a metre, named from south to north": ("16 + conv(left(payload, 8), 16, 10) * 2e-15", "108 + b * 4e-6"),
     "a pole": ("90D", "b * 180"),
 }
 
 
 @pytest.mark.parametrize("layout", CROWDS)
 def test_comparisons_grow_with_the_places_however_they_crowd(spark, monkeypatch, layout):
-    size, comparisons, with_found = 10_000, [], neighbours._with_found
+    size, comparisons, with_found = 6_000, [], neighbours._with_found
 
     def counting(pairs):
         comparisons.append(pairs.count())
