@@ -76,10 +76,11 @@ class Collector:
         """Ask again for the days with absent or blank hours that :meth:`collect` has moved past."""
         self._ingest()
         outcomes = self._fetch(repair_blocks(locations, self.history(), first_date, block_days), run_date)
-        rows = storage.store(fetched_rows(self.attempts().where(F.col("run_date") == run_date), outcomes))
-        # Ingesting held back the blocks after a failed one, but behind the last date they can hide no gap.
-        append_history(rows, self.history_path, FETCH_ORDER)
-        fill_blank_hours(rows, self.history_path, FETCH_ORDER)
+        with storage.temporary_folder(self.spark, "repair") as scratch:
+            rows = storage.store(fetched_rows(self.attempts().where(F.col("run_date") == run_date), outcomes), scratch)
+            # Ingesting held back the blocks after a failed one, but behind the last date they can hide no gap.
+            append_history(rows, self.history_path, FETCH_ORDER)
+            fill_blank_hours(rows, self.history_path, FETCH_ORDER)
         return outcomes
 
     def call_periods(self) -> DataFrame:
@@ -118,11 +119,12 @@ class Collector:
         requests = storage.materialize(blocks.withColumn("run_date", F.lit(run_date)))
         run_start = wave_start = _next_response_id(self.attempts(), 1)
         for wave in self._waves(requests):
-            attempts = storage.store(fetch_blocks(wave, self.client, wave_start))
-            storage.appending(attempts).parquet(self.log_folder)
-            if self.client.stop_when_exhausted and was_shut_out(attempts):
-                break
-            wave_start = _next_response_id(attempts, wave_start)
+            with storage.temporary_folder(self.spark, "wave") as scratch:
+                attempts = storage.store(fetch_blocks(wave, self.client, wave_start), scratch)
+                storage.appending(attempts).parquet(self.log_folder)
+                if self.client.stop_when_exhausted and was_shut_out(attempts):
+                    break
+                wave_start = _next_response_id(attempts, wave_start)
         self._ingest()
 
         outcomes = fetch_outcomes(self.attempts().where(F.col("response_id") >= run_start), self.client.policy)
@@ -137,7 +139,7 @@ class Collector:
         if count == 0:
             return
         ranges = requests.repartitionByRange(count, "province_name")
-        numbered = storage.materialize(ranges.withColumn("wave", F.spark_partition_id()))
+        numbered = storage.store(ranges.withColumn("wave", F.spark_partition_id()))
         for wave in range(numbered.agg(F.max("wave")).first()[0] + 1):
             yield numbered.where(F.col("wave") == wave)
 

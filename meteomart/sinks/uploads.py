@@ -34,7 +34,7 @@ def upload_chunks(history: DataFrame, bucket: str, uploaded_at: datetime, rows_p
     rows = sort_history(history.select(*HISTORY_COLUMNS)).observe(written, F.count("*").alias("total_rows"))
     write_labelled_csv(rows, f"{bucket}/{folder}", rows_per_chunk)
 
-    draft = f"{manifests}/_draft_{stamp}"
+    draft = f"{bucket}/{folder}/_manifest"
     _manifest_lines(list_files(spark, bucket, f"{bucket}/{folder}"), written.get["total_rows"]).write.text(draft)
     (part,) = storage.matching_files(spark, f"{draft}/part-*")
     storage.move(spark, f"{draft}/{part}", f"{manifests}/{name}")

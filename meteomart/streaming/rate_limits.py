@@ -81,7 +81,7 @@ class RateLimitMonitor:
         if not days:
             return
 
-        stored_days = days & set(storage.list_names(self.spark, f"{self.folder}/periods"))
+        stored_days = {day for day in days if storage.exists(self.spark, f"{self.folder}/periods/{day}")}
         is_touched = F.expr(f"period IN ({periods})")
         ledger_schema = calls.drop("day").schema
         changed = self._read_days("ledger", stored_days, ledger_schema).where(is_touched)
