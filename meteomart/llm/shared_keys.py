@@ -17,6 +17,8 @@ Occurrences = dict[str, np.ndarray]
 
 OCCURRENCES_PER_BUCKET = 2**19
 _BUCKETS_PER_TASK = 4
+# Beyond this, tasks take more buckets each, one after the other.
+_MOST_TASKS = 2**17
 
 
 def _in_several_documents(keys: np.ndarray, docs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,14 +63,15 @@ def shared_occurrences(
     """
     types = {"key": np.int64, "doc": np.int64, **(payload or {})}
     fewest_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(fewest_tasks, expected // (OCCURRENCES_PER_BUCKET * _BUCKETS_PER_TASK) + 1)
+    buckets = max(fewest_tasks * _BUCKETS_PER_TASK, expected // OCCURRENCES_PER_BUCKET)
+    tasks = min(buckets // _BUCKETS_PER_TASK, _MOST_TASKS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for found in extract(batch):
                 if len(found["key"]):
                     typed = {name: found[name].astype(kind, copy=False) for name, kind in types.items()}
-                    yield _pack(typed, tasks * _BUCKETS_PER_TASK)
+                    yield _pack(typed, buckets)
 
     def keep_shared(bucket: pa.Table) -> pa.Table:
         columns = {name: flat_bytes(bucket[name])[0].view(kind) for name, kind in (types | {"known": bool}).items()}
