@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify languages, drop near copies, redact, mix the sources and tokenize.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All
-stages but the last return the columns of the documents.
+stages but the last return the columns of the documents, extra ones of any name included. Each reads whole texts,
+however long, and passes an empty table on.
 """
 
 import argparse
@@ -24,6 +25,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Learn the languages from the documents' own labels, and keep the documents that are clearly in one of them.
 
     Texts that are null or have no letter go. A document needs no label to stay, but if none has one, all go.
+    A text that two languages fit equally goes too. Repeated rows stay or go together.
     """
     return keep_identified(docs, train_language_model(docs))
 
@@ -42,12 +44,18 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document once for every time the recipe takes it. Null is a source, and a null text has no words."""
+    """Give each document once for every time the recipe takes it.
+
+    Null is a source, a null or empty text has no words, and repeated rows are taken or left together.
+    """
     return mix_sources(docs, RECIPE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids, none for a null text, and say whether they decode to the text again."""
+    """Give every row, repeated or not, its token ids, and say whether they decode to the text again.
+
+    A null or empty text has no ids. Columns other than the id, the language and the source are dropped.
+    """
     return bpe.round_trip(docs, load_vocabulary()).select(
         "doc_id",
         "lang",
