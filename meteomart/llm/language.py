@@ -17,6 +17,8 @@ UNDETERMINED = "und"
 
 _CHUNK_CHARACTERS = 2**16
 _LANGUAGES_HELD_BY_A_TASK = 32
+# The prior odds that a text is in none of the learned languages.
+_UNLEARNED_PRIOR = 0.01
 _LETTER = r"\p{L}"
 
 
@@ -137,6 +139,7 @@ def train_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language of each whole text, and ``score``, its posterior probability.
 
+    The posterior allows for a text being in no learned language, so one in an unknown script scores close to 0.
     A text that is null or has no letter, and every text if the model knows no language, is ``und`` with score 0.
     Ties go to the language that sorts first. Repeated rows stay, and columns of those two names are replaced.
     """
@@ -148,12 +151,16 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     @F.arrow_udf("lang_pred string, score double")
     def likeliest(texts: pa.Array) -> pa.Array:
-        scores = np.repeat(log_priors[:, None], len(texts), axis=1)
+        # Log-likelihoods relative to no language at all, in which every feature is equally likely.
+        evidence = np.zeros((len(languages), len(texts)))
         for owners, starts, features in hasher.sparse_batches(texts):
-            for of_language, weights in zip(scores, log_likelihoods.value):
-                per_position = weights.take(features).sum(axis=0)
+            baseline = np.where(features[0] < hasher.size, np.float32(-hasher.longest * np.log(hasher.size)), 0)
+            for of_language, weights in zip(evidence, log_likelihoods.value):
+                per_position = weights.take(features).sum(axis=0) - baseline
                 np.add.at(of_language, owners, np.add.reduceat(per_position, starts, dtype=np.float64))
-        posteriors = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
+        # The n-grams that start at one position say much the same, so together they count as one observation.
+        scores = log_priors[:, None] + evidence / hasher.longest
+        posteriors = np.exp(scores.max(axis=0) - np.logaddexp.reduce(scores, initial=np.log(_UNLEARNED_PRIOR)))
         best = pa.array(languages).take(scores.argmax(axis=0))
         return pa.StructArray.from_arrays([best, pa.array(posteriors)], ["lang_pred", "score"])
 
