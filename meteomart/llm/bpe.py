@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteomart.llm.arrays import binary_column, chunks, flat_bytes, flat_values, list_column, offsets_of, ranges
+from meteomart.llm.batches import use_small_batches
 from meteomart.llm.columns import valid_text, with_fields
 
 # The split pattern that goes with the public 50,000-token byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _MATRIX_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
-_CHUNK_BYTES = 2 * 2**20
+_CHUNK_BYTES = 2**20
 _CHUNK_TOKENS = 2**18
 # Pads a row, and is the rank of a pair that does not merge.
 _NONE = np.iinfo(np.int32).max
@@ -197,6 +198,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output:
         _, offsets = flat_bytes(texts)
         return pa.concat_arrays([encode_texts(texts[rows], vocabulary) for rows in chunks(offsets, _CHUNK_BYTES)])
 
+    use_small_batches(docs.sparkSession)
     # Marked so that Spark does not copy the call into every Python function that reads the ids.
     return docs.withColumn(output, token_ids.asNondeterministic()(valid_text(text)))
 
@@ -214,6 +216,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
         _, offsets = flat_values(id_lists)
         return pa.concat_arrays([decode_ids(id_lists[rows], tokens) for rows in chunks(offsets, _CHUNK_TOKENS)])
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn(output, decoded(ids))
 
 
@@ -235,4 +238,5 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", pack
         _, offsets = flat_bytes(texts)
         return pa.concat_arrays([there_and_back(texts[rows]) for rows in chunks(offsets, _CHUNK_BYTES)])
 
+    use_small_batches(docs.sparkSession)
     return with_fields(docs, tokens_and_bytes.asNondeterministic()(valid_text(text)))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteomart.llm.arrays import offsets_of
+from meteomart.llm.batches import use_small_batches
 from meteomart.llm.columns import text_or_empty, unused_name, valid_text, with_fields
 
 UNDETERMINED = "und"
@@ -96,6 +97,7 @@ def _feature_counts(labelled: DataFrame, hasher: NgramHasher) -> DataFrame:
                     yield from drain(totals)
         yield from drain(totals)
 
+    use_small_batches(labelled.sparkSession)
     return (
         labelled.mapInArrow(count, "language string, feature long, n long")
         .groupBy("language", "feature")
@@ -164,6 +166,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
         best = pa.array(languages).take(scores.argmax(axis=0))
         return pa.StructArray.from_arrays([best, pa.array(posteriors)], ["lang_pred", "score"])
 
+    use_small_batches(docs.sparkSession)
     # Marked so that a filter on the result does not get a copy of the call and score every text twice.
     prediction = likeliest.asNondeterministic()(valid_text(text))
     return with_fields(docs, F.when(text_or_empty(text).rlike(_LETTER), prediction).otherwise(undetermined))

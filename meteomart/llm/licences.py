@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from meteomart.llm.batches import use_small_batches
 from meteomart.llm.columns import valid_text, with_fields
 from meteomart.llm.licence_expressions import FAMILY_TERMS, OTHER, Terms, evaluate
 
@@ -173,4 +174,5 @@ def scan_licences(docs: DataFrame, text: str = "text", base_phrases: dict[str, s
         for texts in batches:
             yield pa.array([scanner.scan(one.as_py()) for one in texts], _RESULT)
 
+    use_small_batches(docs.sparkSession)
     return with_fields(docs, findings(valid_text(text).cast("binary")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meteomart.llm.arrays import binary_column, flat_bytes, runs, scramble
+from meteomart.llm.batches import use_small_batches
 
 Occurrences = dict[str, np.ndarray]
 
@@ -78,6 +79,7 @@ def shared_occurrences(
         shared, _ = _in_several_documents(columns["key"], columns["doc"], columns.pop("known"))
         return pa.table({name: values[shared] for name, values in columns.items()})
 
+    use_small_batches(rows.sparkSession)
     # Where an occurrence is sent depends on its neighbours, so a task that runs again must see the same order.
     in_order = rows.sortWithinPartitions(*rows.columns)
     packed = in_order.mapInArrow(pack, ", ".join(["bucket long", *(f"{name} binary" for name in [*types, "known"])]))
