@@ -6,12 +6,10 @@ Every query takes a session and the folder that holds ``documents.parquet`` and
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart.llm import bpe
-from meteomart.llm.arrays import binary_column, flat_values
 from meteomart.llm.columns import text_or_empty
 from meteomart.llm.grid_order_join import near_duplicate_vectors
 from meteomart.llm.impact_search import to_integers, top_inner_products
@@ -49,17 +47,10 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-
-    @F.arrow_udf("binary")
-    def little_endian(id_lists: pa.Array) -> pa.Array:
-        ids, offsets = flat_values(id_lists)
-        return binary_column(ids.astype("<u4"), offsets)
-
-    vocabulary = load_vocabulary()
-    return bpe.decode(bpe.encode(read_documents(spark, sf_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(read_documents(spark, sf_dir), load_vocabulary(), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian("token_ids"), 256).alias("ids_sha256"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

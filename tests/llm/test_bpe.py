@@ -71,6 +71,7 @@ def test_every_character_is_split_as_tiktoken_splits_it(vocabulary, expected_ids
 def test_odd_rows_round_trip(spark, vocabulary, expected_ids):
     texts = [None, "", " ", "<|endoftext|>", "it's\x00 \r\n", "same", "same", prose(400_000, 1), "a" * 30_000]
     result = bpe.decode(bpe.encode(documents(spark, enumerate(texts)), vocabulary), vocabulary)
+    assert plan_of(result).count("token_ids(") == 1
     assert tuples(result, "doc_id", "token_ids", "decoded") == [
         (at, expected_ids(text or ""), (text or "").encode()) for at, text in enumerate(texts)
     ]
@@ -111,4 +112,4 @@ def test_the_query_encodes_every_document_once_and_without_a_shuffle(spark, data
     result = queries.token_round_trip(spark, folder)
     assert tuples(result) == expected
     assert "Exchange" not in plan_of(result)
-    assert plan_of(result).count("token_ids(") == 1
+    assert plan_of(result).count("tokens_and_bytes(") == 1
