@@ -146,14 +146,14 @@ def _spans_by_suffix_arrays(pieces: DataFrame, window: int, shard_bytes: int) ->
     return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(search, _SPAN_SCHEMA)
 
 
-def _spans_by_grouping(pieces: DataFrame, window: int) -> DataFrame:
+def _spans_by_grouping(pieces: DataFrame, window: int, folder: str) -> DataFrame:
     """The same spans from aggregates and joins: later copies of a piece go whole, and its first copy by windows."""
 
     def with_earliest(rows: DataFrame) -> DataFrame:
-        return rows.join(rows.groupBy("piece").agg(F.min("doc").alias("earliest")), "piece")
+        return rows.join(store(rows.groupBy("piece").agg(F.min("doc").alias("earliest")), folder), "piece")
 
     is_later, shift = F.col("doc") > F.col("earliest"), F.col("shift")
-    judged = with_earliest(pieces.drop("key"))
+    judged = with_earliest(store(pieces.drop("key"), folder))
     windows = (
         judged.where(~is_later)
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("piece") - window)))
@@ -169,7 +169,8 @@ def _repeated_spans(rows: DataFrame, window: int, shard_bytes: int, folder: str)
     rows = rows.withColumns({"bytes": F.col("text").cast("binary"), "version": F.xxhash64("text")}).drop("text")
     summaries = store(rows.select("doc", "digest", "version", F.length("bytes").alias("size")), folder)
     copied = copied_texts(summaries)
-    later_copies = summaries.join(copied, "digest").where((F.col("doc") > F.col("original")) & (F.col("size") >= window))
+    is_later = F.col("doc") > F.col("original")
+    later_copies = summaries.join(copied, "digest").where(is_later & (F.col("size") >= window))
 
     text_bytes = summaries.agg(F.sum("size")).first()[0] or 0
     pieces = store(_shared_pieces(originals(rows, copied), window, text_bytes, folder), folder)
@@ -178,7 +179,7 @@ def _repeated_spans(rows: DataFrame, window: int, shard_bytes: int, folder: str)
     return (
         later_copies.select("doc", "version", F.lit(0).alias("start"), F.col("size").alias("end"))
         .unionByName(_spans_by_suffix_arrays(pieces.join(crowded, "key", "left_anti"), window, shard_bytes))
-        .unionByName(_spans_by_grouping(pieces.join(crowded, "key", "left_semi"), window))
+        .unionByName(_spans_by_grouping(pieces.join(crowded, "key", "left_semi"), window, folder))
     )
 
 
