@@ -31,7 +31,7 @@ from meteomart.llm.arrays import (
     scramble,
     whole_groups,
 )
-from meteomart.llm.columns import text_or_empty, unused_name, with_fields
+from meteomart.llm.columns import let, text_or_empty, unused_name, with_fields
 from meteomart.llm.copies import copied_texts, digested, originals
 from meteomart.llm.shared_keys import Occurrences, shared_occurrences
 from meteomart.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -99,11 +99,13 @@ def _shared_pieces(texts: DataFrame, window: int, text_bytes: int, folder: str)
     )
     by_doc = store(places, folder).groupBy("doc").agg(F.collect_list(F.struct("key", "start", "size")).alias("places"))
 
-    def cut(place: Column) -> Column:
-        piece = F.substring("bytes", place["start"] + 1, place["size"])
+    def cut(data: Column, place: Column) -> Column:
+        piece = F.substring(data, place["start"] + 1, place["size"])
         return F.struct(place["key"].alias("key"), place["start"].alias("start"), piece.alias("piece"))
 
-    pieces = texts.join(by_doc.hint("merge"), "doc").select("doc", "version", F.inline(F.transform("places", cut)))
+    # Reading a binary column copies it, which must not happen once per piece.
+    all_cut = let(F.col("bytes"), lambda data: F.transform("places", lambda place: cut(data, place)))
+    pieces = texts.join(by_doc.hint("merge"), "doc").select("doc", "version", F.inline(all_cut))
     # Texts that share an id are cut at each other's places too, which adds only true substrings and short ends.
     return pieces.where(F.length("piece") >= window)
 
