@@ -1,5 +1,8 @@
 """Choosing how a list of keys meets a large table."""
 
+from functools import reduce
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +10,21 @@ from meteomart.functions.measures import zero_if_null
 from meteomart.storage import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# A Bloom filter of so many 64-bit words fits a broadcast. With 8 million keys it lets 1 in 30 other rows through.
+FILTER_WORDS = 2**20
+
 _BYTES_PER_FIELD = 16
 _BYTES_PER_ENTRY = 8
+_BITS_PER_KEY = 4
+
+
+def _fits_broadcast(keys: DataFrame) -> bool:
+    texts = [name for name, data_type in keys.dtypes if data_type == "string"]
+    entries = sum(zero_if_null(F.array_size(name)) for name, data_type in keys.dtypes if data_type.startswith("array"))
+    row_bytes = (
+        F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(keys.columns) + _BYTES_PER_ENTRY * entries
+    )
+    return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def as_lookup(keys: DataFrame) -> DataFrame:
@@ -19,10 +35,34 @@ def as_lookup(keys: DataFrame) -> DataFrame:
     single values or arrays of numbers.
     """
     keys = materialize(keys)
-    texts = [name for name, data_type in keys.dtypes if data_type == "string"]
-    entries = sum(zero_if_null(F.array_size(name)) for name, data_type in keys.dtypes if data_type.startswith("array"))
-    row_bytes = (
-        F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(keys.columns) + _BYTES_PER_ENTRY * entries
-    )
-    size = keys.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.hint("shuffle_hash")
+    return F.broadcast(keys) if _fits_broadcast(keys) else keys.hint("shuffle_hash")
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Every row whose integer or text columns ``on`` occur in ``keys``, and a few others, without moving any.
+
+    The low bits of a key's hash choose a word of a Bloom filter, and its high bits what to set in that word. More
+    keys let more of the other rows through, but never make the filter larger than ``FILTER_WORDS``.
+    """
+    digest = F.xxhash64(*(F.col(name).cast("string") for name in on))
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    places = (F.shiftright(digest, 58 - 6 * at).bitwiseAND(63).cast("int") for at in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == words["_word"]) & (words["_bits"].bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def join_lookup(
+    rows: DataFrame, keys: DataFrame, on: list[str], how: Literal["inner", "left_semi"] = "inner"
+) -> DataFrame:
+    """Join heavy rows, such as whole files, to the keys that pick some of them.
+
+    If the keys are too many to broadcast, only the :func:`possible_matches` are shuffled to meet them.
+    """
+    keys = materialize(keys)
+    if _fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), on, how)
+    return possible_matches(rows, keys, on).join(keys.hint("shuffle_hash"), on, how)

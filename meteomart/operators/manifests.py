@@ -12,7 +12,7 @@ from meteomart.functions.csv_text import csv_lines
 from meteomart.functions.json_text import json_integer, json_string, parse_json
 from meteomart.functions.measures import zero_if_null
 from meteomart.operators.history_files import parse_history_files
-from meteomart.operators.lookups import as_lookup
+from meteomart.operators.lookups import as_lookup, join_lookup
 from meteomart.storage import materialize
 
 # Where a bucket keeps its manifests, its chunks and its single history file.
@@ -143,7 +143,7 @@ def unlisted_chunks(files: DataFrame) -> DataFrame:
 
 
 def _read_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    return parse_history_files(files.select(*_FILE_KEY, "file_text").join(as_lookup(chosen), _FILE_KEY))
+    return parse_history_files(join_lookup(files.select(*_FILE_KEY, "file_text"), chosen, _FILE_KEY))
 
 
 def _chunks_with_records(files: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteomart.operators.lookups import as_lookup
+from meteomart.operators.lookups import join_lookup
 from meteomart.operators.responses import attach_daily, with_verdict
 from meteomart.retry import DEFAULT_POLICY, SUCCESS, RetryPolicy
 from meteomart.schema import REQUEST_KEY
@@ -110,7 +110,7 @@ def collector_run_report(outcomes: DataFrame) -> DataFrame:
 def usable_responses(attempts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The attempts that gave one of ``outcomes`` its data. Skipped, empty and failed requests have none."""
     deciding = outcomes.where(F.col("outcome") == "ok").select("response_id")
-    return attempts.where(F.col("http_status") == SUCCESS).join(as_lookup(deciding), "response_id", "left_semi")
+    return join_lookup(attempts.where(F.col("http_status") == SUCCESS), deciding, ["response_id"], "left_semi")
 
 
 def fetched_rows(attempts: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -100,7 +100,8 @@ def test_each_chunk_is_read_by_its_own_header(spark, monkeypatch, broadcast_limi
         "unlisted": chunk("U"),
     }
     rows = read_manifest_chunks(bucket_files(spark, {"bucket": files}))
-    assert ("BroadcastHashJoin" in plan_of(rows)) == (broadcast_limit > 0)
+    assert plan_of(rows).count("BroadcastHashJoin") == 1
+    assert ("BroadcastHashJoin [bucket_name" in plan_of(rows)) == (broadcast_limit > 0)
     columns = ("chunk_index", "record_number", "province_name", "weather_code", "temperature_2m", "observed_at")
     assert tuples(rows, *columns) == [
         (0, 1, 'Huế, "old"', None, 20.5, datetime(2024, 1, 1, 5)),
