@@ -25,8 +25,11 @@ _QUERIES_AT_ONCE = 256
 _MOST_SHARD_ROWS = 2**13
 _POSSIBLE_PER_RESULT = 8
 _RESCORING_VALUES = 2**20
-# Inner products of vectors shorter than this fit 64 bits, also with quantised impacts.
-_MAX_LENGTH = 2.0**30
+_LONG = np.iinfo(np.int64)
+# An inner product that is estimated to be smaller than this surely fits 64 bits.
+_SAFE_SCORE = 2.0**62
+# Squared lengths are raised by this share, which is more than rounding can take from them or add to a score.
+_ROUNDING = 1e-9
 
 
 class ImpactIndex:
@@ -35,13 +38,13 @@ class ImpactIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, levels: int = _IMPACT_LEVELS):
         self._ids, self._vectors = ids, vectors
         rows, dimensions = np.nonzero(vectors)
-        values = vectors[rows, dimensions]
-        step = max(1, -(-int(np.abs(values).max(initial=0)) // levels))
-        impacts = np.sign(values) * ((np.abs(values) + step // 2) // step) * step
+        values = vectors[rows, dimensions].astype(np.float64)
+        step = max(1.0, np.ceil(np.abs(values).max(initial=0) / levels))
+        impacts = np.rint(values / step) * step
 
         order = np.lexsort((impacts > 0, dimensions, -np.abs(impacts)))[: np.count_nonzero(impacts)]
         rows, dimensions, values, impacts = rows[order], dimensions[order], values[order], impacts[order]
-        unread = (vectors * vectors).sum(axis=1)
+        unread = np.square(vectors, dtype=np.float64).sum(axis=1) * (1 + _ROUNDING)
         self._whole_lengths = np.sqrt(unread)
         # Per level: its segments, and the length of what is unread of every vector once they have been read.
         self._levels = []
@@ -60,27 +63,38 @@ class ImpactIndex:
         """The query id, candidate id and score of each query's ``k`` best candidates with another id."""
         asking, rows = (np.concatenate(side) for side in zip(*self._possible_members(query_ids, queries, k)))
         parts = np.array_split(np.arange(len(rows)), len(rows) * queries.shape[1] // _RESCORING_VALUES + 1)
-        scores = np.concatenate([np.vecdot(queries[asking[part]], self._vectors[rows[part]]) for part in parts])
-        order = np.lexsort((self._ids[rows], -scores, asking))
+        scores = np.concatenate([self._exact_scores(queries[asking[part]], rows[part]) for part in parts])
+        # Inverting the bits reverses the order and, unlike negating, cannot overflow.
+        order = np.lexsort((self._ids[rows], ~scores, asking))
         firsts, counts = runs(asking[order])
         best = order[ranges(firsts, np.minimum(counts, k))]
         return query_ids[asking[best]], self._ids[rows[best]], scores[best]
 
+    def _exact_scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Each query's inner product with the candidate in the row beside it, held within the range of a long."""
+        vectors = self._vectors[rows]
+        scores = np.vecdot(queries, vectors)
+        unsafe = np.linalg.norm(queries, axis=1) * self._whole_lengths[rows] >= _SAFE_SCORE
+        scores[unsafe] = (queries[unsafe].astype(object) * vectors[unsafe]).sum(axis=1).clip(_LONG.min, _LONG.max)
+        return scores
+
     def _possible_members(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
         """Yield positions of queries and of candidates, among which every query's top k is proven to lie."""
         query_lengths = np.linalg.norm(queries, axis=1)
         # Rounding at most doubles a component.
         largest_sum = 2 * max(query_lengths.max(), 1) * max(self._whole_lengths.max(), 1)
-        terms = np.ascontiguousarray(queries.T, np.int32 if largest_sum < 2**31 else np.int64)
+        terms = np.ascontiguousarray(queries.T, np.int32 if largest_sum < 2**31 else np.float64)
         sums = np.zeros((len(self._ids), len(queries)), terms.dtype)
         active = np.arange(len(queries))
 
         def possible_given(unread: np.ndarray) -> np.ndarray:
             is_other = query_ids[active, None] != self._ids
-            doubt = np.outer(query_lengths[active], unread) + largest_sum * 1e-12
+            doubt = np.outer(query_lengths[active], unread)
             at_least = np.where(is_other, sums.T - doubt, -np.inf)
             place = max(len(self._ids) - k, 0)
-            return is_other & (sums.T + doubt >= np.partition(at_least, place, axis=1)[:, place, None])
+            bar = np.partition(at_least, place, axis=1)[:, place, None]
+            # Scores beyond either end of the range tie, so none of them may rule out another.
+            return is_other & (sums.T + doubt >= np.where(bar > -_SAFE_SCORE, np.minimum(bar, _SAFE_SCORE), -np.inf))
 
         unread, tried_at = self._whole_lengths, self._whole_lengths.mean() / 2
         for segments, unread in self._levels:
@@ -101,15 +115,14 @@ class ImpactIndex:
 
 
 def to_integers(vector: Column | str, scale: float) -> Column:
-    """``floor(scale * x)`` of every component, in double precision; null if any is null or not finite."""
+    """The long nearest to ``floor(scale * x)`` for every component as a double; null if any is null or not finite."""
     values = (F.col(vector) if isinstance(vector, str) else vector).cast("array<double>")
     return F.when(is_finite(values), F.transform(values, lambda value: F.floor(value * float(scale))))
 
 
 def _searchable(table: DataFrame, id_column: str, vector: str) -> DataFrame:
     rows = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
-    return store(rows.where(F.col("id").isNotNull() & (squared_length < _MAX_LENGTH**2)).distinct())
+    return store(rows.where(F.col("id").isNotNull() & F.forall("vector", F.isnotnull)).distinct())
 
 
 def top_inner_products(
@@ -125,8 +138,8 @@ def top_inner_products(
     Both tables hold integer ids and integer vectors; see ``to_integers``. A query never finds its own id. Ties go
     to the smaller id. Every candidate is indexed and the result is exact; ``shard_values`` only sizes the tasks.
 
-    Short vectors are padded with zeros. A row takes no part if its id, its vector or a component is null, or if its
-    vector is 2 ** 30 or more long, so that a score could overflow. Repeated rows count once, and different queries
+    Short vectors are padded with zeros. A row takes no part if its id, its vector or a component is null. A score
+    beyond the range of a long counts as the end of that range. Repeated rows count once, and different queries
     with one id share one ranking. Other columns are ignored.
     """
     if k < 1:

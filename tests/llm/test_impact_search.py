@@ -14,15 +14,19 @@ def integer_vectors(spark, rows):
     return table(spark, "vec_id long, vector array<long>", rows)
 
 
+def inner_product(query, vector):
+    return min(max(sum(a * b for a, b in zip(query, vector)), -(2**63)), 2**63 - 1)
+
+
 def top_by_brute_force(asking, rows, k):
     results = []
     for query_id, query in sorted(asking):
-        scored = sorted((-sum(a * b for a, b in zip(query, vector)), own) for own, vector in rows if own != query_id)
+        scored = sorted((-inner_product(query, vector), own) for own, vector in rows if own != query_id)
         results += [(query_id, rank, own, -score) for rank, (score, own) in enumerate(scored[:k], 1)]
     return results
 
 
-@pytest.mark.parametrize("largest", [1, 120, 10**8])
+@pytest.mark.parametrize("largest", [1, 120, 10**8, 2 * 10**9, 2**62])
 def test_results_match_brute_force_over_many_shards(spark, largest):
     draw = np.random.default_rng(largest)
     vectors = draw.integers(-largest, largest + 1, (900, 12))
@@ -46,9 +50,22 @@ def test_a_proof_spares_the_low_impacts():
     assert index.postings_read < 0.9 * exhausted.postings_read
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_vectors_of_any_size_in_one_index_are_ranked_exactly(seed):
+    draw = np.random.default_rng(seed)
+    shifts = draw.integers(draw.integers(0, 60), 64, (80, 1))
+    vectors = draw.integers(-(2**63), 2**63 - 1, (80, draw.integers(1, 9))) >> shifts
+    # Neighbours that double precision cannot tell apart.
+    vectors[40:] = vectors[:40] + draw.integers(0, 2, vectors[:40].shape)
+    ids, rows = np.arange(80), list(enumerate(vectors.tolist()))
+    for k in (1, 5, 70):
+        found = zip(*(column.tolist() for column in ImpactIndex(ids, vectors).search(ids, vectors, k)))
+        assert list(found) == [(query, own, score) for query, _, own, score in top_by_brute_force(rows, rows, k)]
+
+
 def test_odd_rows(spark):
-    usable = [(1, [2, 1]), (2, [0, 0]), (3, [-3]), (4, []), (5, [1, 1, 7])]
-    unusable = [(6, None), (7, [1, None]), (8, [2**62, 2**62]), (None, [9, 9])]
+    usable = [(1, [2, 1]), (2, [0, 0]), (3, [-3]), (4, []), (5, [1, 1, 7]), (8, [2**62, 2**62]), (9, [-(2**63), 5])]
+    unusable = [(6, None), (7, [1, None]), (None, [9, 9])]
     vectors = with_clashing_columns(integer_vectors(spark, [*usable, usable[0], *unusable]))
     assert tuples(top_inner_products(vectors, vectors, 9)) == top_by_brute_force(usable, usable, 9)
 
