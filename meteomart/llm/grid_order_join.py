@@ -77,6 +77,17 @@ def _in_grid_order(points: DataFrame, axes: np.ndarray, epsilon: float, folder:
     return number_rows(celled, "place", F.col("cells"), F.col("first_id")).withColumn("place", F.col("place") - 1)
 
 
+def _to_bytes(vectors: np.ndarray) -> bytes:
+    """A block travels once for every block that it meets, so it goes in single precision if that loses nothing."""
+    with np.errstate(over="ignore"):
+        single = vectors.astype(np.float32)
+    return (single if np.array_equal(single, vectors) else vectors).tobytes()
+
+
+def _from_bytes(raw: bytes, rows: int, width: int) -> np.ndarray:
+    return np.frombuffer(raw, f"f{len(raw) // (rows * width)}").astype(np.float64).reshape(rows, width)
+
+
 def _blocks(points: DataFrame, axes: np.ndarray, block_rows: int) -> DataFrame:
     """One row for every ``block_rows`` consecutive points: their vectors, their copies and their bounding box."""
 
@@ -90,7 +101,7 @@ def _blocks(points: DataFrame, axes: np.ndarray, block_rows: int) -> DataFrame:
                 "low": [projected.min(axis=0)],
                 "high": [projected.max(axis=0)],
                 "copies": [rows["copies"].to_numpy().tobytes()],
-                "vectors": [vectors.tobytes()],
+                "vectors": [_to_bytes(vectors)],
             }
         )
 
@@ -193,7 +204,8 @@ def _join_blocks(
 
     def join(tile: pa.Table) -> pa.Table:
         copies = [np.frombuffer(raw, np.int64) for raw in tile["copies"].to_pylist()]
-        vectors = np.frombuffer(b"".join(tile["vectors"].to_pylist())).reshape(-1, len(axes))
+        packed = zip(tile["vectors"].to_pylist(), map(len, copies))
+        vectors = np.vstack([_from_bytes(raw, rows, len(axes)) for raw, rows in packed])
         starts = tile["block"].to_numpy() * block_rows
         places = np.concatenate([start + np.arange(len(rows)) for start, rows in zip(starts, copies)])
         found = _IntervalJoin(vectors, np.concatenate(copies), axes, threshold, epsilon)

@@ -29,6 +29,13 @@ def test_links_match_brute_force(spark, width, threshold, block_rows):
     assert tuples(found) == links_by_brute_force(rows, threshold)
 
 
+def test_blocks_that_fit_single_precision_meet_blocks_that_do_not(spark):
+    vectors = np.random.default_rng(2).normal(size=(200, 3))
+    vectors[5:] = vectors[5:].astype(np.float32)
+    rows = list(enumerate(vectors.tolist()))
+    assert tuples(near_duplicate_vectors(embeddings(spark, rows), block_values=16 * 3)) == links_by_brute_force(rows)
+
+
 def test_distant_blocks_are_never_paired(spark, tmp_path):
     along_a_line = [(block, [float(block)], [block + 0.75]) for block in range(300)]
     boxes = table(spark, "block long, low array<double>, high array<double>", along_a_line)
