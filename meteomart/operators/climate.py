@@ -1,7 +1,7 @@
 """Setting a province's readings against its own past: unusual months, spells, heavy rain and warming.
 
 All of it starts from a deduplicated history, and none of it takes an hour that was not measured for a cold or dry
-one. Windows hold at most a province's calendar days, or one year of its hours.
+one. Windows hold at most a province's calendar days, or three months of its hours.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -112,6 +112,10 @@ def rain_spells(days: DataFrame) -> DataFrame:
     )
 
 
+def _quarter_number(time: Column) -> Column:
+    return 4 * F.year(time) + F.quarter(time) - 1
+
+
 def rain_intensity_maxima(hours: DataFrame, durations: tuple[int, ...] = RAIN_DURATIONS) -> DataFrame:
     """Each province's heaviest rain of every year over each of the ``durations``, in consecutive hours.
 
@@ -119,37 +123,48 @@ def rain_intensity_maxima(hours: DataFrame, durations: tuple[int, ...] = RAIN_DU
     ends. ``spans`` counts them, and ``last_hour`` ends the earliest of those with ``max_rain_mm``.
     """
     time, hour, rain = F.col("observed_at"), F.col("hour"), F.col("rain")
-    # The last hours of a year also go to the next one, where spans that they open end.
-    years = F.sequence(F.year(time), F.year(time + F.make_dt_interval(hours=F.lit(max(durations) - 1))))
+    # A window over more than 4,096 rows goes through a spillable buffer, which each lag opens again, so it gets a
+    # quarter of a year. The last hours of a quarter also go to the next one, where spans that they open end.
+    last_end = time + F.make_dt_interval(hours=F.lit(max(durations) - 1))
+    quarters = F.sequence(_quarter_number(time), _quarter_number(last_end))
     measured = (
         hours.where(F.isnotnull("province_name") & is_on_the_hour(time))
         .where(is_present(F.col("precipitation")) & (F.col("precipitation") >= 0))
         # In decimals, the difference of two running totals is exactly the sum of the hours between them.
         .withColumns({"hour": hour_number(time), "rain": F.col("precipitation").try_cast("decimal(28,12)")})
-        .select("province_name", time, hour, rain, F.explode(years).alias("year"))
+        .select("province_name", time, hour, rain, F.explode(quarters).alias("quarter"))
         .where(rain.isNotNull())
     )
-    in_order = Window.partitionBy("province_name", "year").orderBy("hour")
+    in_order = Window.partitionBy("province_name", "quarter").orderBy("hour")
     total = F.col("total")
 
     def span(length: int) -> Column:
         is_unbroken = hour - F.lag(hour, length - 1).over(in_order) == length - 1
         fallen = total - F.lag(total, length - 1).over(in_order) + F.lag(rain, length - 1).over(in_order)
-        return F.struct(F.lit(length).alias("duration_hours"), F.when(is_unbroken, fallen).alias("fallen"))
+        return F.when(is_unbroken, round_measure(fallen).cast("double"))
+
+    def summary(index: int, length: int) -> Column:
+        fallen = F.col(f"fallen_{index}")
+        heaviest = F.max(F.when(fallen.isNotNull(), F.struct(fallen.alias("fallen"), -hour, time)))
+        return F.struct(
+            F.lit(length).alias("duration_hours"), F.count(fallen).alias("spans"), heaviest.alias("heaviest")
+        )
 
     running_total = F.sum(rain).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         measured.withColumn("total", running_total.cast("decimal(33,12)"))
-        .withColumn("spans", F.array(*map(span, durations)))
-        .where(F.col("year") == F.year(time))
-        .select("province_name", "year", time, hour, F.inline("spans"))
-        .where(F.isnotnull("fallen"))
-        .withColumn("fallen", round_measure(F.col("fallen")).cast("double"))
+        .withColumns({f"fallen_{index}": span(length) for index, length in enumerate(durations)})
+        .where(F.col("quarter") == _quarter_number(time))
+        # The rows are still in the window's order, so a quarter folds into one row without another sort.
+        .groupBy("province_name", "quarter")
+        .agg(F.array(*(summary(*duration) for duration in enumerate(durations))).alias("summaries"))
+        .select("province_name", F.floor(F.col("quarter") / 4).alias("year"), F.inline("summaries"))
+        .where(F.col("spans") > 0)
         .groupBy("province_name", "year", "duration_hours")
-        .agg(F.count("*").alias("spans"), F.max(F.struct("fallen", -hour, time)).alias("heaviest"))
+        .agg(F.sum("spans").alias("spans"), F.max("heaviest").alias("heaviest"))
         .select(
             "province_name",
-            F.col("year").cast("long"),
+            "year",
             "duration_hours",
             "spans",
             F.col("heaviest.fallen").alias("max_rain_mm"),

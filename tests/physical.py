@@ -1,6 +1,7 @@
 """Reading physical plans."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -18,3 +19,23 @@ def plan_of(df: DataFrame) -> str:
 
 def unscalable_steps(*plans: str) -> list[str]:
     return [step for plan in plans for step in _UNSCALABLE.findall(plan)]
+
+
+def steps_of(df: DataFrame) -> list[tuple[str, int, dict[str, int]]]:
+    """Run ``df``, and give the name, the number of columns and the metrics of every step, the last step first."""
+    df.collect()
+
+    def walk(node) -> Iterator[tuple[str, int, dict[str, int]]]:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from walk(node.plan())
+        else:
+            metrics = node.metrics()
+            known = [key for key in ("shuffleRecordsWritten", "numOutputRows") if metrics.contains(key)]
+            yield name, node.output().size(), {key: metrics.apply(key).value() for key in known}
+            for index in range(node.children().size()):
+                yield from walk(node.children().apply(index))
+
+    return list(walk(df._jdf.queryExecution().executedPlan()))
