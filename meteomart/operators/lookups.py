@@ -3,7 +3,7 @@
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteomart.functions.measures import zero_if_null
@@ -38,21 +38,37 @@ def as_lookup(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if _fits_broadcast(keys) else keys.hint("shuffle_hash")
 
 
+def _word_and_mask(digest: Column) -> tuple[Column, Column]:
+    """The low bits of a key's hash choose a word of a Bloom filter, and its high bits what to set in that word."""
+    places = (F.shiftright(digest, 58 - 6 * at).bitwiseAND(63).cast("int") for at in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.pmod(digest, F.lit(FILTER_WORDS)), reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+
+
+def _filter_words(keys: DataFrame, digest: Column) -> DataFrame:
+    word, mask = _word_and_mask(digest)
+    return keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+
+
+def _sift(rows: DataFrame, digest: Column, words: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+    word, mask = _word_and_mask(digest)
+    return rows.join(F.broadcast(words), (word == words["_word"]) & (words["_bits"].bitwiseAND(mask) == mask), how)
+
+
 def possible_matches(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Every row whose integer or text columns ``on`` occur in ``keys``, and a few others, without moving any.
 
-    The low bits of a key's hash choose a word of a Bloom filter, and its high bits what to set in that word. More
-    keys let more of the other rows through, but never make the filter larger than ``FILTER_WORDS``.
+    More keys let more of the other rows through, but never make the Bloom filter larger than ``FILTER_WORDS``.
     """
     digest = F.xxhash64(*(F.col(name).cast("string") for name in on))
-    word = F.pmod(digest, F.lit(FILTER_WORDS))
-    places = (F.shiftright(digest, 58 - 6 * at).bitwiseAND(63).cast("int") for at in range(_BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+    return _sift(rows, digest, _filter_words(keys, digest), "left_semi")
+
 
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    is_set = (word == words["_word"]) & (words["_bits"].bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+def split_by_digest(rows: DataFrame, digest: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose 64-bit ``digest`` may be in the one column of ``wanted``, and all others. No row is moved."""
+    (name,) = wanted.columns
+    words = materialize(_filter_words(wanted, F.col(name)))
+    return _sift(rows, digest, words, "left_semi"), _sift(rows, digest, words, "left_anti")
 
 
 def join_lookup(

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteomart.functions.measures import zero_if_null
+from meteomart.functions.times import date_key, distinct_hours
 from meteomart.operators.cleaning import drop_invalid_timestamps
 from meteomart.operators.labels import order_columns
+from meteomart.operators.lookups import split_by_digest
 from meteomart.schema import HISTORY_KEY
 
 
@@ -16,8 +19,31 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
-def dedupe_keep_first(history: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """Keep the row that comes first by the ``arrival`` columns for each province and time.
+def _time() -> Column:
+    return F.col("observed_at").try_cast("timestamp_ntz")
+
+
+def _day_digest() -> Column:
+    return F.xxhash64("province_name", date_key(_time()))
+
+
+def count_days(history: DataFrame) -> DataFrame:
+    """For each ``day``, a hash of province and date: its ``rows``, and the ``surplus`` over one per clock hour.
+
+    A day without a surplus repeats no time. Only the keys are read, and they are folded before the shuffle.
+    """
+    return history.groupBy(_day_digest().alias("day")).agg(
+        F.count("*").alias("rows"), (F.count("*") - zero_if_null(distinct_hours(_time()))).alias("surplus")
+    )
+
+
+def split_by_days(history: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows of these ``days`` of :func:`count_days` and of a few others, and the rest. No row is moved."""
+    return split_by_digest(history, _day_digest(), days.select("day"))
+
+
+def first_arrivals(history: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """Rank all rows by the ``arrival`` columns, and keep the first for each province and time.
 
     Spark applies the rank limit before the shuffle too, so an hour that repeats without bound sends one row
     per input task.
@@ -26,6 +52,11 @@ def dedupe_keep_first(history: DataFrame, arrival: Sequence[str]) -> DataFrame:
     return history.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
+def dedupe_keep_first(history: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """Keep the row that comes first by the ``arrival`` columns for each province and time."""
+    return first_arrivals(history, arrival)
+
+
 def merge_history(stored: DataFrame, batch: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """The history after adding ``batch``. Stored rows win, so a later revision of an hour is ignored.
 

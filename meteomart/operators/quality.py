@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meteomart.functions.measures import null_if_nan, round_measure, zero_if_null
 from meteomart.functions.times import HOURS_PER_DAY, date_key, is_on_the_hour
 from meteomart.operators.cleaning import clean_history, drop_invalid_timestamps, nan_to_null, parse_times
-from meteomart.operators.lookups import as_lookup
+from meteomart.operators.merge import count_days, first_arrivals, split_by_days
 from meteomart.operators.neighbours import nearest_locations
 from meteomart.operators.star import attach_calendar
 from meteomart.schema import CLOCK_COLUMNS, FIELD_COLUMNS, HISTORY_KEY
@@ -113,33 +113,29 @@ def ignored_revisions(history: DataFrame, row_id: str) -> DataFrame:
     """Every field in which any later copy of an hour differs from the first, which is the one a merge keeps.
 
     Numbers are given as ``kept_value`` and ``revised_value``, sunrise and sunset as ``kept_text`` and
-    ``revised_text``. ``row_id`` is unique, grows with arrival and names the later copy. Repeats are found from the
-    keys alone, and meet their first copy in joins that can split an hour with any number of them.
+    ``revised_text``. ``row_id`` is unique, grows with arrival and names the later copy. Days with repeats are found
+    from the keys alone. Only their rows are shuffled, for a join that can split an hour with any number of copies.
     """
-    keys = drop_invalid_timestamps(history.select(*HISTORY_KEY, row_id))
-    repeated = (
-        keys.groupBy(*(F.col(name).alias(f"first_{name}") for name in HISTORY_KEY))
-        .agg(F.min(row_id).alias("first_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    hours = drop_invalid_timestamps(history.select(*HISTORY_KEY, row_id, *FIELD_COLUMNS))
+    doubtful, _ = split_by_days(hours, count_days(hours).where(F.col("surplus") > 0))
+    copies = store(nan_to_null(doubtful))
+    firsts = first_arrivals(copies, [row_id]).toDF(*(f"first_{name}" for name in copies.columns))
     same_hour = [F.col(name).eqNullSafe(F.col(f"first_{name}")) for name in HISTORY_KEY]
-    repeats = keys.join(repeated, same_hour).select(*HISTORY_KEY, row_id, "first_id")
 
-    def entry(name: str) -> Column:
-        value, text = (F.lit(None), F.col(name)) if name in CLOCK_COLUMNS else (null_if_nan(F.col(name)), F.lit(None))
-        return F.struct(value.cast("double").alias("value"), text.cast("string").alias("text"))
+    def revision(name: str) -> Column:
+        stated, absent = (F.col(f"first_{name}"), F.col(name)), (F.lit(None), F.lit(None))
+        values, texts = (absent, stated) if name in CLOCK_COLUMNS else (stated, absent)
+        entry = F.struct(
+            F.lit(name).alias("field"),
+            *(value.cast("double").alias(f"{side}_value") for side, value in zip(("kept", "revised"), values)),
+            *(text.cast("string").alias(f"{side}_text") for side, text in zip(("kept", "revised"), texts)),
+        )
+        return F.when(~F.equal_null(*stated), entry)
 
-    fields = history.select(row_id, F.array(*map(entry, FIELD_COLUMNS)).alias("revised"))
-    copies, is_first = store(fields.join(as_lookup(repeats), row_id)), F.col(row_id) == F.col("first_id")
     return (
-        copies.where(~is_first)
-        .join(copies.where(is_first).select("first_id", F.col("revised").alias("kept")).hint("merge"), "first_id")
-        .withColumn("field", F.lit(FIELD_COLUMNS))
-        .select(*HISTORY_KEY, row_id, F.inline(F.arrays_zip("field", "kept", "revised")))
-        .where(F.col("kept") != F.col("revised"))
-        .withColumns({"kept_value": F.col("kept.value"), "revised_value": F.col("revised.value")})
-        .withColumns({"kept_text": F.col("kept.text"), "revised_text": F.col("revised.text")})
-        .drop("kept", "revised")
+        copies.join(firsts.hint("merge"), same_hour)
+        .where(F.col(row_id) != F.col(f"first_{row_id}"))
+        .select(*HISTORY_KEY, row_id, F.inline(F.array_compact(F.array(*map(revision, FIELD_COLUMNS)))))
     )
 
 

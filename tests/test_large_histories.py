@@ -2,11 +2,13 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from meteomart.operators import climate
+from meteomart.operators import climate, lookups, quality
 from meteomart.schema import FIELD_COLUMNS, HISTORY_SCHEMA
-from tests.builders import tuples
+from meteomart.storage import store
+from tests.builders import settings, tuples
 from tests.physical import steps_of
 
 
@@ -20,6 +22,40 @@ def steady_hours(spark, days):
     )
 
 
+@pytest.fixture(scope="module")
+def history(spark):
+    """2,400 hours, and later copies of the first three with another temperature."""
+    hours = steady_hours(spark, 100)
+    revised = hours.where("row_id < 3").withColumns({"row_id": F.col("row_id") + 2400, "temperature_2m": F.lit(2.0)})
+    return store(hours.union(revised))
+
+
+@pytest.fixture
+def shuffles(spark, monkeypatch):
+    """Gives the columns and rows of each shuffle behind some results, and behind all that was written before them."""
+    seen, data_frame = [], type(spark.range(0))
+    checkpoint, write = data_frame.checkpoint, data_frame.write.fget
+
+    def record(*results):
+        for result in results:
+            steps = steps_of(result.select("*"))
+            seen.extend((width, counts["shuffleRecordsWritten"]) for name, width, counts in steps if name == "Exchange")
+        return seen
+
+    def recording(action):
+        def run(df):
+            record(df)
+            return action(df)
+
+        return run
+
+    monkeypatch.setattr(data_frame, "checkpoint", recording(checkpoint))
+    monkeypatch.setattr(data_frame, "write", property(recording(write)))
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield record
+
+
 def test_rain_spans_cross_quarters_and_are_not_listed_once_per_duration(spark):
     is_storm = F.col("observed_at").cast("date").between("2023-03-31", "2023-04-01")
     hours = steady_hours(spark, 365).withColumn("precipitation", is_storm.cast("double"))
@@ -30,3 +66,10 @@ def test_rain_spans_cross_quarters_and_are_not_listed_once_per_duration(spark):
         ("A", 2023, 24, 8737, 24, datetime(2023, 3, 31, 23)),
         ("A", 2023, 72, 8689, 48, datetime(2023, 4, 1, 23)),
     ]
+
+
+def test_revisions_are_found_without_shuffling_days_that_repeat_nothing(history, shuffles):
+    revisions = quality.ignored_revisions(history, "row_id")
+    assert sum(rows for _, rows in shuffles(revisions)) < 240
+    found = tuples(revisions, "row_id", "field", "kept_value", "revised_value")
+    assert found == [(row_id, "temperature_2m", 1, 2) for row_id in range(2400, 2403)]
