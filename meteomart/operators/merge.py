@@ -12,6 +12,7 @@ from meteomart.operators.cleaning import drop_invalid_timestamps
 from meteomart.operators.labels import order_columns
 from meteomart.operators.lookups import split_by_digest
 from meteomart.schema import HISTORY_KEY
+from meteomart.storage import store
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -53,8 +54,13 @@ def first_arrivals(history: DataFrame, arrival: Sequence[str]) -> DataFrame:
 
 
 def dedupe_keep_first(history: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """Keep the row that comes first by the ``arrival`` columns for each province and time."""
-    return first_arrivals(history, arrival)
+    """Keep the row that comes first by the ``arrival`` columns for each province and time.
+
+    Only days that may repeat a time are sorted and shuffled. The others stay in place and in order, so they still
+    compress and aggregate well. ``history`` is read three times; store it first if it is costly to compute.
+    """
+    doubtful, unique = split_by_days(history, count_days(history).where(F.col("surplus") > 0))
+    return unique.union(first_arrivals(doubtful, arrival))
 
 
 def merge_history(stored: DataFrame, batch: DataFrame, arrival: Sequence[str]) -> DataFrame:
@@ -64,7 +70,7 @@ def merge_history(stored: DataFrame, batch: DataFrame, arrival: Sequence[str]) -
     """
     sides = [
         drop_invalid_timestamps(side).withColumn("_side", F.lit(number))
-        for number, side in enumerate((stored, batch))
+        for number, side in enumerate((stored, store(batch)))
     ]
     merged = dedupe_keep_first(union_batches(*sides), ["_side", *arrival])
     return order_columns(merged.drop("_side", *arrival))

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from meteomart.operators import climate, lookups, quality
+from meteomart.operators import climate, lookups, merge, quality
 from meteomart.schema import FIELD_COLUMNS, HISTORY_SCHEMA
 from meteomart.storage import store
 from tests.builders import settings, tuples
@@ -56,6 +56,10 @@ def shuffles(spark, monkeypatch):
         yield record
 
 
+def whole_rows(shuffled):
+    return sum(rows for width, rows in shuffled if width >= len(FIELD_COLUMNS))
+
+
 def test_rain_spans_cross_quarters_and_are_not_listed_once_per_duration(spark):
     is_storm = F.col("observed_at").cast("date").between("2023-03-31", "2023-04-01")
     hours = steady_hours(spark, 365).withColumn("precipitation", is_storm.cast("double"))
@@ -73,3 +77,9 @@ def test_revisions_are_found_without_shuffling_days_that_repeat_nothing(history,
     assert sum(rows for _, rows in shuffles(revisions)) < 240
     found = tuples(revisions, "row_id", "field", "kept_value", "revised_value")
     assert found == [(row_id, "temperature_2m", 1, 2) for row_id in range(2400, 2403)]
+
+
+def test_a_merge_shuffles_only_the_days_with_repeats(spark, history, shuffles):
+    merged = merge.merge_history(history, steady_hours(spark, 101).where("row_id >= 2399"), ["row_id"])
+    assert whole_rows(shuffles(merged)) <= 2 * 24 + 4
+    assert tuples(merged) == tuples(steady_hours(spark, 101).drop("row_id"))
