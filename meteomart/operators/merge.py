@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,11 @@ from meteomart.operators.cleaning import drop_invalid_timestamps
 from meteomart.operators.labels import order_columns
 from meteomart.operators.lookups import split_by_digest
 from meteomart.schema import HISTORY_KEY
-from meteomart.storage import store
+from meteomart.storage import materialize, store
+
+# So many rows of 45 columns take about 100 MB to sort.
+ROWS_PER_RANGE = 200_000
+CROWDED_SURPLUS = ROWS_PER_RANGE // 10
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -53,12 +58,27 @@ def first_arrivals(history: DataFrame, arrival: Sequence[str]) -> DataFrame:
     return history.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
-def dedupe_keep_first(history: DataFrame, arrival: Sequence[str]) -> DataFrame:
+def _in_ranges(history: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """The rows in ranges of province and time. No range can split an hour, so crowded days lose their repeats first."""
+    days, is_crowded = materialize(count_days(history)), F.col("surplus") > CROWDED_SURPLUS
+    rows, crowded_days = days.agg(zero_if_null(F.sum("rows")), F.count_if(is_crowded)).first()
+    if crowded_days:
+        crowded, others = split_by_days(history, days.where(is_crowded))
+        history = others.union(first_arrivals(crowded, arrival))
+    ranges = max(history.sparkSession.sparkContext.defaultParallelism, ceil(rows / ROWS_PER_RANGE))
+    return history.repartitionByRange(ranges, *map(F.asc_nulls_last, HISTORY_KEY))
+
+
+def dedupe_keep_first(history: DataFrame, arrival: Sequence[str], for_sorting: bool = False) -> DataFrame:
     """Keep the row that comes first by the ``arrival`` columns for each province and time.
 
     Only days that may repeat a time are sorted and shuffled. The others stay in place and in order, so they still
     compress and aggregate well. ``history`` is read three times; store it first if it is costly to compute.
+
+    With ``for_sorting``, all rows are dealt into the ranges of ``sort_history``, which then needs no shuffle.
     """
+    if for_sorting:
+        return first_arrivals(_in_ranges(history, arrival), arrival)
     doubtful, unique = split_by_days(history, count_days(history).where(F.col("surplus") > 0))
     return unique.union(first_arrivals(doubtful, arrival))
 

@@ -82,7 +82,8 @@ def merge_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, tables: str) -> DataFrame:
-    return cleaning.nan_to_null(dedupe_keep_first(spark, tables)).drop("row_id")
+    hours = merge.dedupe_keep_first(drop_invalid_timestamps(spark, tables), ["row_id"], for_sorting=True)
+    return cleaning.nan_to_null(hours).drop("row_id")
 
 
 def write_labelled_csv(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteomart.operators import climate, lookups, merge, quality
+from meteomart.operators.cleaning import sort_history
 from meteomart.schema import FIELD_COLUMNS, HISTORY_SCHEMA
 from meteomart.storage import store
 from tests.builders import settings, tuples
@@ -83,3 +84,12 @@ def test_a_merge_shuffles_only_the_days_with_repeats(spark, history, shuffles):
     merged = merge.merge_history(history, steady_hours(spark, 101).where("row_id >= 2399"), ["row_id"])
     assert whole_rows(shuffles(merged)) <= 2 * 24 + 4
     assert tuples(merged) == tuples(steady_hours(spark, 101).drop("row_id"))
+
+
+def test_a_crowded_hour_loses_its_repeats_before_the_history_is_sorted(spark, history, shuffles, monkeypatch):
+    monkeypatch.setattr(merge, "CROWDED_SURPLUS", 100)
+    first_hour = F.expr("timestamp_ntz '2023-01-01'")
+    crowd = history.withColumns({"row_id": F.col("row_id") + 5000, "observed_at": first_hour})
+    in_order = sort_history(merge.dedupe_keep_first(history.union(crowd), ["row_id"], for_sorting=True))
+    assert whole_rows(shuffles(in_order)) < 2500
+    assert in_order.collect() == steady_hours(spark, 100).collect()
