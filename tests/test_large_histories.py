@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meteomart.operators import climate, lookups, merge, quality
 from meteomart.operators.cleaning import sort_history
+from meteomart.plans.history import queries
 from meteomart.schema import FIELD_COLUMNS, HISTORY_SCHEMA
 from meteomart.storage import store
 from tests.builders import settings, tuples
@@ -31,6 +32,15 @@ def history(spark):
     return store(hours.union(revised))
 
 
+@pytest.fixture(scope="module")
+def tables(history, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("tables")
+    history.withColumn("observed_at", F.col("observed_at").cast("string")).write.parquet(
+        f"{folder}/weather_history.parquet"
+    )
+    return str(folder)
+
+
 @pytest.fixture
 def shuffles(spark, monkeypatch):
     """Gives the columns and rows of each shuffle behind some results, and behind all that was written before them."""
@@ -93,3 +103,9 @@ def test_a_crowded_hour_loses_its_repeats_before_the_history_is_sorted(spark, hi
     in_order = sort_history(merge.dedupe_keep_first(history.union(crowd), ["row_id"], for_sorting=True))
     assert whole_rows(shuffles(in_order)) < 2500
     assert in_order.collect() == steady_hours(spark, 100).collect()
+
+
+def test_the_published_file_is_deduplicated_and_sorted_in_one_shuffle(spark, tables, shuffles):
+    published = queries.write_labelled_csv(spark, tables)
+    assert whole_rows(shuffles()) == 2403
+    assert tuples(published) == tuples(steady_hours(spark, 100).drop("row_id"))
