@@ -16,7 +16,7 @@ from meteomart.operators.gaps import repair_blocks
 from meteomart.operators.merge import union_batches
 from meteomart.operators.outcomes import FETCH_ORDER, collector_run_report, fetch_outcomes, fetched_rows
 from meteomart.schema import ATTEMPT_SCHEMA, REQUEST_KEY
-from meteomart.sinks.history_store import append_history, fill_blank_hours, read_history
+from meteomart.sinks.history_store import append_history, append_parsed, fill_blank_hours, read_history
 from meteomart.sinks.labelled_csv import write_labelled_csv
 from meteomart.sources.archive import ArchiveClient, fetch_blocks, was_shut_out
 from meteomart.sources.labelled_csv import read_history_csv
@@ -91,14 +91,14 @@ class Collector:
 
     def import_csv(self, path: str) -> None:
         """Take over the hours of an existing history file, so that collecting resumes where it ends."""
-        append_history(read_history_csv(self.spark, path, with_arrival=True), self.history_path, ["arrival"])
+        append_parsed(read_history_csv(self.spark, path, with_arrival=True), self.history_path, ["arrival"])
 
     def restore(self, bucket: str) -> None:
         """Take over the hours of a bucket's newest upload. It must be whole, as collecting never looks back."""
         uploaded = read_uploaded_history(self.spark, bucket)
         if uploaded is None:
             raise FileNotFoundError(f"{bucket} has no readable upload with rows")
-        append_history(uploaded, self.history_path, UPLOAD_ORDER)
+        append_parsed(uploaded, self.history_path, UPLOAD_ORDER)
 
     def publish_csv(self, root: str) -> str:
         """Write the sorted history as a new version of labelled CSV at ``root``; return its folder."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, StructField, S
 from meteomart import storage
 from meteomart.functions.times import date_key
 from meteomart.operators.cleaning import drop_invalid_timestamps, has_reading
-from meteomart.operators.merge import dedupe_keep_first, unseen_rows
+from meteomart.operators.merge import count_days, dedupe_keep_first, split_by_days, unseen_rows
 from meteomart.schema import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_SCHEMA
 
 # A span is a hash and two dates, so this many take a few tens of megabytes when broadcast.
@@ -68,15 +68,23 @@ def append_history(batch: DataFrame, path: str, arrival: Sequence[str]) -> None:
     """Store the hours of ``batch`` that are new; among its repeats, the first by ``arrival`` counts.
 
     Stored rows are never rewritten, and appending a batch again adds nothing, so a job that died can simply
-    be run again. The store takes one writer at a time.
+    be run again. The store takes one writer at a time. ``batch`` is read several times, so one that has to be
+    parsed should go through :func:`append_parsed`.
     """
     rows = _as_stored(batch, arrival)
     if storage.exists(batch.sparkSession, path):
-        rows = storage.materialize(rows)
-        rows = unseen_rows(rows, _stored_near(rows, path))
+        near = _stored_near(_dated(batch), path)
+        overlapping, new = split_by_days(rows, count_days(near))
+        rows = new.union(unseen_rows(overlapping, near))
     _append(rows, path)
 
 
+def append_parsed(batch: DataFrame, path: str, arrival: Sequence[str]) -> None:
+    """:func:`append_history` for a batch that is costly to compute, which happens only once."""
+    with storage.temporary_folder(batch.sparkSession, "batch") as scratch:
+        append_history(storage.store(batch, scratch), path, arrival)
+
+
 def fill_blank_hours(batch: DataFrame, path: str, arrival: Sequence[str]) -> None:
     """Give each stored hour that has no reading the first row of ``batch`` that has one. Repeating it adds nothing."""
     rows = storage.materialize(_as_stored(batch.where(has_reading()), arrival))
@@ -86,10 +94,13 @@ def fill_blank_hours(batch: DataFrame, path: str, arrival: Sequence[str]) -> Non
         _append(fills, f"{path}/{_FILLS}")
 
 
+def _dated(batch: DataFrame) -> DataFrame:
+    return drop_invalid_timestamps(batch).withColumn("date_key", date_key(F.col("observed_at")))
+
+
 def _as_stored(batch: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    return dedupe_keep_first(drop_invalid_timestamps(batch), arrival).select(
-        *HISTORY_COLUMNS, date_key(F.col("observed_at")).alias("date_key"), has_reading().alias("has_reading")
-    )
+    rows = dedupe_keep_first(_dated(batch), arrival)
+    return rows.select(*HISTORY_COLUMNS, "date_key", has_reading().alias("has_reading"))
 
 
 def _append(rows: DataFrame, path: str) -> None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteomart import storage
 from meteomart.operators.outcomes import FETCH_ORDER, committed_rows
 from meteomart.retry import DEFAULT_POLICY, RetryPolicy
 from meteomart.sinks.history_store import append_history
@@ -26,6 +27,7 @@ def ingest_available(
     """
 
     def store(attempts: DataFrame, _batch_id: int) -> None:
-        append_history(committed_rows(attempts, policy), history_path, FETCH_ORDER)
+        with storage.temporary_folder(spark, "batch") as scratch:
+            append_history(storage.store(committed_rows(attempts, policy), scratch), history_path, FETCH_ORDER)
 
     process_new_attempts(spark, log_folder, checkpoint, store)

@@ -9,6 +9,7 @@ from meteomart.operators import climate, lookups, merge, quality
 from meteomart.operators.cleaning import sort_history
 from meteomart.plans.history import queries
 from meteomart.schema import FIELD_COLUMNS, HISTORY_SCHEMA
+from meteomart.sinks import history_store
 from meteomart.storage import store
 from tests.builders import settings, tuples
 from tests.physical import steps_of
@@ -109,3 +110,11 @@ def test_the_published_file_is_deduplicated_and_sorted_in_one_shuffle(spark, tab
     published = queries.write_labelled_csv(spark, tables)
     assert whole_rows(shuffles()) == 2403
     assert tuples(published) == tuples(steady_hours(spark, 100).drop("row_id"))
+
+
+def test_new_hours_are_shuffled_once_on_their_way_into_the_store(spark, history, shuffles, tmp_path):
+    path = str(tmp_path / "history")
+    history_store.append_history(history.where("row_id < 30"), path, ["row_id"])
+    history_store.append_history(history, path, ["row_id"])
+    assert whole_rows(shuffles()) < 1.1 * 2400
+    assert tuples(history_store.read_history(spark, path)) == tuples(steady_hours(spark, 100).drop("row_id"))
