@@ -118,3 +118,16 @@ def test_new_hours_are_shuffled_once_on_their_way_into_the_store(spark, history,
     history_store.append_history(history, path, ["row_id"])
     assert whole_rows(shuffles()) < 1.1 * 2400
     assert tuples(history_store.read_history(spark, path)) == tuples(steady_hours(spark, 100).drop("row_id"))
+
+
+def test_a_costly_batch_is_computed_once_for_the_store(spark, history, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        calls.add(1)
+        return name
+
+    path = str(tmp_path / "history")
+    history_store.append_parsed(history.withColumn("province_name", counted("province_name")), path, ["row_id"])
+    assert (calls.value, history_store.read_history(spark, path).count()) == (2403, 2400)
