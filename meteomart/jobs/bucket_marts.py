@@ -12,53 +12,84 @@ from pyspark.sql import functions as F
 
 from meteomart import storage
 from meteomart.operators.cleaning import clean_history
+from meteomart.operators.merge import union_batches
 from meteomart.operators.star import Star, aggregate_days, build_star
 from meteomart.operators.views import mart_objects
 from meteomart.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
-from meteomart.session import run_together
+from meteomart.session import run_together, setting
 from meteomart.sinks.mart_store import STAR_SCHEMAS
-from meteomart.sources.folders import list_files
 
 VIEW_PREFIX = "bucket_"
 
 _BY = ["bucket_name"]
 _HOURS = "raw_weather"
+_DIMENSIONS = ("location_dim", "date_dim")
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _bucket_key() -> Column:
     return F.sha2("bucket_name", 256)
 
 
-def _write_table(df: DataFrame, path: str) -> None:
-    # Rebalancing gives a small bucket one file, and splits a large one.
-    balanced = df.withColumn("bucket_key", _bucket_key()).hint("rebalance", "bucket_key")
-    balanced.write.parquet(path, partitionBy="bucket_key")
+def _task_count(spark: SparkSession) -> int:
+    return 2 * spark.sparkContext.defaultParallelism
 
 
-def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(f"bucket_name string, {schema}, bucket_key string").parquet(path).drop("bucket_key")
+def _write_table(df: DataFrame, folder: str, name: str) -> None:
+    keyed = df.withColumn("bucket_key", _bucket_key())
+    if name in _DIMENSIONS:
+        # These cost by the file, not by the byte. Sized by bytes, one task would write the files of all buckets.
+        balanced = keyed.repartition(_task_count(df.sparkSession), "bucket_key")
+    else:
+        # Rebalancing gives a small bucket one file, and splits a large one.
+        balanced = keyed.hint("rebalance", "bucket_key")
+    balanced.write.parquet(f"{folder}/{name}", partitionBy="bucket_key")
+
+
+def _open_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    def table(name: str, schema: str) -> DataFrame:
+        return spark.read.schema(f"bucket_name string, {schema}, bucket_key string").parquet(f"{folder}/{name}")
+
+    # By default Spark starts a task for every folder that it lists.
+    with setting(spark, _LISTING_TASKS, _task_count(spark)):
+        return {name: table(name, schema) for name, schema in {_HOURS: HISTORY_SCHEMA.toDDL(), **STAR_SCHEMAS}.items()}
 
 
 def store_bucket_marts(uploaded: DataFrame, root: str) -> str:
-    """Store the cleaned hours and the star of every bucket as a new version at ``root``, and return its folder."""
+    """Store the cleaned hours and the star of every bucket as a new version at ``root``, and return its folder.
+
+    ``uploaded`` is read twice, which for a stored table is cheaper than opening a file for each bucket again.
+    """
     spark = uploaded.sparkSession
     folder = storage.next_version(spark, root)
-    _write_table(clean_history(uploaded.select(*_BY, *HISTORY_COLUMNS)), f"{folder}/{_HOURS}")
-    star = build_star(aggregate_days(_read_table(spark, f"{folder}/{_HOURS}", HISTORY_SCHEMA.toDDL()), by=_BY), _BY)
-    run_together(spark, *(partial(_write_table, table, f"{folder}/{name}") for name, table in vars(star).items()))
+    hours = clean_history(uploaded.select(*_BY, *HISTORY_COLUMNS))
+    tables = {_HOURS: hours, **vars(build_star(aggregate_days(hours, by=_BY), _BY))}
+    run_together(spark, *(partial(_write_table, table, folder, name) for name, table in tables.items()))
     storage.mark_complete(spark, folder)
     return folder
 
 
-def register_bucket_views(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Offer the four stored tables and the three views to ``spark.sql`` as ``bucket_<name>``, and return them."""
-    star = Star(**{name: _read_table(spark, f"{folder}/{name}", schema) for name, schema in STAR_SCHEMAS.items()})
-    objects = {_HOURS: _read_table(spark, f"{folder}/{_HOURS}", HISTORY_SCHEMA.toDDL()), **mart_objects(star, _BY)}
+def _register(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    star = Star(**{name: tables[name].drop("bucket_key") for name in STAR_SCHEMAS})
+    objects = {_HOURS: tables[_HOURS].drop("bucket_key"), **mart_objects(star, _BY)}
     for name, df in objects.items():
         df.createOrReplaceTempView(VIEW_PREFIX + name)
     return objects
 
 
+def register_bucket_views(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Offer the four stored tables and the three views to ``spark.sql`` as ``bucket_<name>``, and return them."""
+    return _register(_open_tables(spark, folder))
+
+
+def _stored_files(name: str, table: DataFrame) -> DataFrame:
+    """The rows, dates and size of each file of a table, from one pass over it. A bucket has no file without rows."""
+    day = F.col("date_key") if name == "date_dim" else F.lit(None).cast("date")
+    return table.groupBy(*_BY, "_metadata.file_name", "_metadata.file_size").agg(
+        F.lit(name).alias("table"), F.count("*").alias("rows"), F.min(day).alias("first"), F.max(day).alias("last")
+    )
+
+
 def build_bucket_marts(buckets: DataFrame, uploaded: DataFrame, root: str) -> DataFrame:
     """Build and register the marts of ``read_first_available``, and report on each ``bucket_name`` of ``buckets``.
 
@@ -72,17 +103,21 @@ def build_bucket_marts(buckets: DataFrame, uploaded: DataFrame, root: str) -> Da
         loads = storage.materialize(uploaded.groupBy(*_BY, "source", "is_complete").agg(dropped))
         folder = store_bucket_marts(uploaded, root)
 
-    stored = register_bucket_views(spark, folder)
-    figures = {
-        _HOURS: [F.count("*").alias("raw_rows")],
-        "weather_daily_facts": [F.count("*").alias("fact_rows")],
-        "weather_monthly_summary": [F.count("*").alias("monthly_rows")],
-        "location_dim": [F.count("*").alias("provinces")],
-        "date_dim": [F.min("date_key").alias("first_date"), F.max("date_key").alias("last_date")],
-    }
-    report = buckets.select(*_BY).distinct().join(loads, _BY, "left")
-    for name, columns in figures.items():
-        report = report.join(stored[name].groupBy(*_BY).agg(*columns), _BY, "left")
-    folder_key = F.regexp_extract("file_path", "/bucket_key=([0-9a-f]+)/", 1).alias("bucket_key")
-    sizes = list_files(spark, folder, folder).groupBy(folder_key).agg(F.sum("size_bytes").alias("size_bytes"))
-    return report.join(sizes, F.col("bucket_key") == _bucket_key(), "left").drop("bucket_key").na.fill(0)
+    def rows_of(name: str) -> Column:
+        return F.sum(F.when(F.col("table") == name, F.col("rows")))
+
+    tables = _open_tables(spark, folder)
+    months = _register(tables)["weather_monthly_summary"].groupBy(*_BY).agg(
+        F.lit("weather_monthly_summary").alias("table"), F.count("*").alias("rows")
+    )
+    parts = union_batches(months, *(_stored_files(name, table) for name, table in tables.items()))
+    figures = parts.groupBy(*_BY).agg(
+        rows_of(_HOURS).alias("raw_rows"),
+        rows_of("weather_daily_facts").alias("fact_rows"),
+        rows_of("weather_monthly_summary").alias("monthly_rows"),
+        rows_of("location_dim").alias("provinces"),
+        F.min("first").alias("first_date"),
+        F.max("last").alias("last_date"),
+        F.sum("file_size").alias("size_bytes"),
+    )
+    return buckets.select(*_BY).distinct().join(loads, _BY, "left").join(figures, _BY, "left").na.fill(0)

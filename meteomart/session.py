@@ -1,7 +1,8 @@
 """Starting a Spark session and sharing it between independent actions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,20 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Change one of the session's settings until the block ends."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that small ones fill the slots a large one leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -39,3 +39,13 @@ def test_each_bucket_gets_a_mart_of_its_own(spark, tmp_path):
 
 def test_buckets_without_any_row_store_nothing(spark, tmp_path):
     assert build(spark, tmp_path, {"a": {"notes.txt": "x"}}) == [("a", None, None, 0, 0, 0, 0, 0, None, None, 0)]
+
+
+def test_no_step_starts_a_task_for_every_bucket(spark, tmp_path):
+    count, tracker = 33 + 4 * spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    report = build(spark, tmp_path, {str(at): {"data.csv": HEADER + "A,1,2024-01-01 00:00"} for at in range(count)})
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < count
+    assert sum(row[-1] for row in report) == sum(part.stat().st_size for part in tmp_path.rglob("part-*.parquet"))
