@@ -56,7 +56,7 @@ def _sift(rows: DataFrame, digest: Column, words: DataFrame, how: Literal["left_
 
 
 def possible_matches(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
-    """Every row whose integer or text columns ``on`` occur in ``keys``, and a few others, without moving any.
+    """Every row whose integer, date or text columns ``on`` occur in ``keys``, and a few others, without moving any.
 
     More keys let more of the other rows through, but never make the Bloom filter larger than ``FILTER_WORDS``.
     """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meteomart.functions.measures import null_if_nan, round_measure, zero_if_null
 from meteomart.functions.times import HOURS_PER_DAY, date_key, is_on_the_hour
 from meteomart.operators.cleaning import clean_history, drop_invalid_timestamps, nan_to_null, parse_times
+from meteomart.operators.lookups import possible_matches
 from meteomart.operators.merge import count_days, first_arrivals, split_by_days
 from meteomart.operators.neighbours import nearest_locations
 from meteomart.operators.star import attach_calendar
@@ -144,13 +145,16 @@ def daily_field_mismatches(hours: DataFrame) -> DataFrame:
 
     The mart takes temperature extremes from the daily fields but means from the hours, so such a day can
     show a mean above its maximum. Where a day's rows state different values, each of them is judged.
+
+    A day folds into a row of fixed size, which needs no sort. Only days that state several values are read again.
     """
 
     def comparison(name: str, rule: Derivation) -> Column:
         is_whole = sum(F.count(source) for source in rule.sources) == HOURS_PER_DAY * len(rule.sources)
         return F.struct(
             F.lit(name).alias("field"),
-            F.collect_set(F.col(name).cast("double")).alias("stated_values"),
+            F.min(F.col(name).cast("double")).alias("lowest"),
+            F.max(F.col(name).cast("double")).alias("highest"),
             F.when(is_whole, rule.aggregate(*rule.sources)).cast("double").alias("hourly_value"),
             F.lit(float(rule.tolerance)).alias("tolerance"),
             F.lit(rule.aggregate is _prevailing_direction).alias("is_angle"),
@@ -158,17 +162,29 @@ def daily_field_mismatches(hours: DataFrame) -> DataFrame:
 
     gap = F.abs(F.col("stated_value") - F.col("hourly_value"))
     error = F.when(F.col("is_angle"), F.least(gap, F.abs(_FULL_CIRCLE - gap))).otherwise(gap)
-    return (
-        nan_to_null(hours)
-        .where(is_on_the_hour(F.col("observed_at")))
-        .groupBy("province_name", date_key(F.col("observed_at")).alias("date_key"))
+    is_wrong, varies = round_measure(error) > F.col("tolerance"), F.col("lowest") != F.col("highest")
+    time, day = F.col("observed_at"), ["province_name", "date_key"]
+    rows = nan_to_null(hours).where(is_on_the_hour(time)).withColumn("date_key", date_key(time))
+    suspects = store(
+        rows.groupBy(*day)
         .agg(F.array(*(comparison(*field) for field in DERIVED_DAILY_FIELDS.items())).alias("comparisons"))
-        .select("province_name", "date_key", F.inline("comparisons"))
-        .withColumn("stated_value", F.explode("stated_values"))
-        .withColumn("hourly_value", round_measure(F.col("hourly_value")))
-        .where(round_measure(error) > F.col("tolerance"))
-        .select("province_name", "date_key", "field", "stated_value", "hourly_value")
+        .select(*day, F.inline("comparisons"))
+        .withColumns({"hourly_value": round_measure(F.col("hourly_value")), "stated_value": F.col("lowest")})
+        .where(F.isnotnull("hourly_value") & (varies | is_wrong))
     )
+    varied = suspects.where(varies).drop("stated_value")
+    if not varied.isEmpty():
+        stated = (
+            possible_matches(rows, varied, day)
+            .select(*day, *(F.col(name).cast("double") for name in DERIVED_DAILY_FIELDS))
+            .unpivot(day, list(DERIVED_DAILY_FIELDS), "field", "value")
+            .dropna(subset="value")
+            .distinct()
+            .toDF(*(f"stated_{name}" for name in (*day, "field", "value")))
+        )
+        same_field = [F.col(name).eqNullSafe(F.col(f"stated_{name}")) for name in (*day, "field")]
+        suspects = suspects.where(~varies).union(varied.join(stated, same_field).select(suspects.columns))
+    return suspects.where(is_wrong).select(*day, "field", "stated_value", "hourly_value")
 
 
 def neighbour_deviations(locations: DataFrame, days: DataFrame, degrees: float = OUTLIER_DEGREES) -> DataFrame:

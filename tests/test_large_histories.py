@@ -12,7 +12,7 @@ from meteomart.schema import FIELD_COLUMNS, HISTORY_SCHEMA
 from meteomart.sinks import history_store
 from meteomart.storage import store
 from tests.builders import settings, tuples
-from tests.physical import steps_of
+from tests.physical import plan_of, steps_of
 
 
 def steady_hours(spark, days):
@@ -131,3 +131,11 @@ def test_a_costly_batch_is_computed_once_for_the_store(spark, history, tmp_path)
     path = str(tmp_path / "history")
     history_store.append_parsed(history.withColumn("province_name", counted("province_name")), path, ["row_id"])
     assert (calls.value, history_store.read_history(spark, path).count()) == (2403, 2400)
+
+
+def test_days_are_folded_without_a_sort_and_every_stated_value_is_judged(spark, checkpointed_plans):
+    stated = F.when(F.col("row_id") < 24, F.col("row_id") % 4).otherwise(1.0)
+    found = quality.daily_field_mismatches(steady_hours(spark, 3).withColumn("daily_temperature_2m_max", stated))
+    found = found.where(F.col("field") == "daily_temperature_2m_max")
+    assert not any("ObjectHashAggregate" in plan for plan in (*checkpointed_plans, plan_of(found)))
+    assert tuples(found, "stated_value", "hourly_value") == [(0, 1), (2, 1), (3, 1)]
