@@ -219,9 +219,12 @@ def reconcile_uploads(uploaded: DataFrame, hours: DataFrame) -> DataFrame:
 
     A row is ``unkeyed`` without a province or a valid time, ``unstored`` if the history lacks its hour, and
     ``differing`` if it states another value for any of the 43 fields; else it is ``matching``. A field that the
-    upload leaves out is no difference, since chunks may lack whole columns.
+    upload leaves out is no difference, since chunks may lack whole columns. Days of the history that no bucket
+    holds stay out of the shuffle.
     """
-    stored = hours.select(*(F.col(name).alias(f"stored_{name}") for name in (*HISTORY_KEY, *FIELD_COLUMNS)))
+    uploaded = store(uploaded.select("bucket_name", *HISTORY_KEY, *FIELD_COLUMNS))
+    wanted, _ = split_by_days(hours, count_days(uploaded))
+    stored = wanted.select(*(F.col(name).alias(f"stored_{name}") for name in (*HISTORY_KEY, *FIELD_COLUMNS)))
     # Equal copies of an hour fold here. Null-safe keys give both sides of the join a shuffle of their own, so
     # that adaptive execution can split an hour with many different ones.
     copies = uploaded.groupBy("bucket_name", *HISTORY_KEY, *FIELD_COLUMNS).agg(F.count("*").alias("copies"))

@@ -139,3 +139,10 @@ def test_days_are_folded_without_a_sort_and_every_stated_value_is_judged(spark,
     found = found.where(F.col("field") == "daily_temperature_2m_max")
     assert not any("ObjectHashAggregate" in plan for plan in (*checkpointed_plans, plan_of(found)))
     assert tuples(found, "stated_value", "hourly_value") == [(0, 1), (2, 1), (3, 1)]
+
+
+def test_only_uploaded_days_of_the_history_are_shuffled_to_reconcile_them(history, shuffles):
+    uploaded = history.where("row_id < 48 OR row_id >= 2400").withColumn("bucket_name", F.lit("bucket"))
+    report = quality.reconcile_uploads(uploaded, merge.dedupe_keep_first(history, ["row_id"]))
+    assert whole_rows(shuffles(report)) < 240
+    assert tuples(report) == [("bucket", 51, 48, 3, 0, 0)]
