@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteomart.operators import climate, lookups, merge, quality
-from meteomart.operators.cleaning import sort_history
+from meteomart.operators.cleaning import parse_times, sort_history
 from meteomart.plans.history import queries
 from meteomart.schema import FIELD_COLUMNS, HISTORY_SCHEMA
 from meteomart.sinks import history_store
 from meteomart.storage import store
-from tests.builders import settings, tuples
+from tests.builders import raw_history, settings, tuples
 from tests.physical import plan_of, steps_of
 
 
@@ -146,3 +146,17 @@ def test_only_uploaded_days_of_the_history_are_shuffled_to_reconcile_them(histor
     report = quality.reconcile_uploads(uploaded, merge.dedupe_keep_first(history, ["row_id"]))
     assert whole_rows(shuffles(report)) < 240
     assert tuples(report) == [("bucket", 51, 48, 3, 0, 0)]
+
+
+def test_deduplication_ranks_only_the_days_with_repeats(history):
+    kept = merge.dedupe_keep_first(history, ["row_id"])
+    assert max(counts["numOutputRows"] for name, _, counts in steps_of(kept) if name == "WindowGroupLimit") <= 27
+    assert tuples(kept, "row_id") == [(row_id,) for row_id in range(2400)]
+
+
+@pytest.mark.parametrize("for_sorting", [False, True])
+def test_times_within_an_hour_stay_apart_and_null_times_are_repeats(spark, for_sorting):
+    times = ["2024-01-01 00:00", "2024-01-01 00:30", None, None, "2024-01-01 00:30", "2024-01-02 00:00"]
+    rows = parse_times(raw_history(spark, *((name, time) for name in ("A", None) for time in times)))
+    kept = merge.dedupe_keep_first(rows, ["row_id"], for_sorting)
+    assert [row_id for (row_id,) in tuples(kept, "row_id")] == [0, 1, 2, 5, 6, 7, 8, 11]
