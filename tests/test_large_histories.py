@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from meteomart.operators import climate, lookups, merge, quality
 from meteomart.operators.cleaning import parse_times, sort_history
 from meteomart.plans.history import queries
+from meteomart.plans.mart import queries as mart_queries
 from meteomart.schema import FIELD_COLUMNS, HISTORY_SCHEMA
-from meteomart.sinks import history_store
+from meteomart.sinks import history_store, mart_store
 from meteomart.storage import store
 from tests.builders import raw_history, settings, tuples
 from tests.physical import plan_of, steps_of
@@ -160,3 +161,19 @@ def test_times_within_an_hour_stay_apart_and_null_times_are_repeats(spark, for_s
     rows = parse_times(raw_history(spark, *((name, time) for name in ("A", None) for time in times)))
     kept = merge.dedupe_keep_first(rows, ["row_id"], for_sorting)
     assert [row_id for (row_id,) in tuples(kept, "row_id")] == [0, 1, 2, 5, 6, 7, 8, 11]
+
+
+@pytest.fixture
+def sorted_parts(spark, monkeypatch, tmp_path):
+    """Counts the hourly files of a mart, in a session that would give the whole history to one task."""
+    monkeypatch.setattr(mart_store, "SORTED_SPLIT_BYTES", 2**20)
+    monkeypatch.setattr(mart_queries, "scratch_folder", lambda spark, purpose: str(tmp_path))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionBytes": "1g"}):
+        yield lambda: len(list(tmp_path.glob("*/raw_weather/part-*")))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+def test_statistics_cover_all_parts_that_the_hours_are_sorted_in(spark, tables, sorted_parts):
+    statistics = mart_queries.mart_statistics(spark, tables)
+    assert sorted_parts() >= 4
+    assert tuples(statistics, "raw_weather_rows", "daily_facts_rows") == [(2403, 100)]
