@@ -177,3 +177,9 @@ def test_statistics_cover_all_parts_that_the_hours_are_sorted_in(spark, tables,
     statistics = mart_queries.mart_statistics(spark, tables)
     assert sorted_parts() >= 4
     assert tuples(statistics, "raw_weather_rows", "daily_facts_rows") == [(2403, 100)]
+
+
+def test_a_day_that_is_sorted_in_two_parts_gives_one_fact(spark, tables, sorted_parts):
+    facts = mart_queries.materialize_mart(spark, tables)
+    assert sorted_parts() >= 4
+    assert tuples(facts, "record_count") == [(24,)] * 99 + [(27,)]
