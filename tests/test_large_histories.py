@@ -183,3 +183,9 @@ def test_a_day_that_is_sorted_in_two_parts_gives_one_fact(spark, tables, sorted_
     facts = mart_queries.materialize_mart(spark, tables)
     assert sorted_parts() >= 4
     assert tuples(facts, "record_count") == [(24,)] * 99 + [(27,)]
+
+
+def test_views_cover_all_parts_that_the_hours_are_sorted_in(spark, tables, sorted_parts):
+    months = mart_queries.register_views(spark, tables)
+    assert sorted_parts() >= 4
+    assert tuples(months, "month", "total_rainfall") == [(1, 747), (2, 672), (3, 744), (4, 240)]
