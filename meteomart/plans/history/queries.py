@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meteomart.operators import cleaning, labels, merge
 from meteomart.operators.outcomes import FETCH_ORDER, committed_rows
+from meteomart.session import small_splits
 from meteomart.sinks import uploads
 from meteomart.sinks.labelled_csv import write_labelled_csv as write_csv
 from meteomart.sources.labelled_csv import read_history_csv
@@ -89,7 +90,8 @@ def _published(spark: SparkSession, tables: str) -> DataFrame:
 def write_labelled_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Write the history file as the collector publishes it, deduplicated and sorted, and read it back."""
     path = f"{scratch_folder(spark, 'history')}/csv"
-    write_csv(cleaning.sort_history(_published(spark, tables)), path)
+    with small_splits(spark):
+        write_csv(cleaning.sort_history(_published(spark, tables)), path)
     return read_history_csv(spark, path)
 
 

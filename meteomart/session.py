@@ -22,6 +22,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Hourly rows take some twenty times their Parquet size in a sort, so a task of the usual 128 MB would need gigabytes.
+SORTED_SPLIT_BYTES = 16 * 2**20
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -43,6 +47,17 @@ def setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+@contextmanager
+def small_splits(spark: SparkSession, size: int = SORTED_SPLIT_BYTES) -> Iterator[None]:
+    """Give a task no more than ``size`` bytes of a file to read, for actions whose tasks hold all that they read.
+
+    A sort does so, and so does a shuffle into more than 200 partitions. What does not fit goes to disk twice.
+    """
+    allowed = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_SPLIT_SETTING))
+    with setting(spark, _SPLIT_SETTING, min(allowed, size)):
+        yield
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that small ones fill the slots a large one leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

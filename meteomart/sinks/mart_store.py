@@ -27,12 +27,9 @@ from meteomart.operators.star import (
 )
 from meteomart.operators.views import mart_objects
 from meteomart.schema import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_SCHEMA
-from meteomart.session import run_together, setting
+from meteomart.session import SORTED_SPLIT_BYTES, run_together, small_splits
 from meteomart.sinks.history_store import arrange_by_year, read_history, scan_history, writes_per_year
 
-# Hourly rows take some twenty times their Parquet size in a sort, so a task of the usual 128 MB would need gigabytes.
-SORTED_SPLIT_BYTES = 16 * 2**20
-
 _RECIPE_FILE = "recipe.json"
 _YEARS_FILE = "years.json"
 _SHARED_FACTS = "fact_years"
@@ -78,7 +75,7 @@ def materialize_mart(clean: DataFrame, root: str, float32: bool = False, keep_ex
         return existing
 
     folder = storage.next_version(spark, root)
-    with setting(spark, "spark.sql.files.maxPartitionBytes", SORTED_SPLIT_BYTES):
+    with small_splits(spark, SORTED_SPLIT_BYTES):
         clean.select(*HISTORY_COLUMNS).sortWithinPartitions(*HISTORY_KEY).write.parquet(f"{folder}/raw_weather")
     # Reading twelve Parquet columns back is cheaper than parsing the source a second time.
     star = build_star(aggregate_days(open_raw_weather(spark, folder), float32))

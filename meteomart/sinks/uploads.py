@@ -9,6 +9,7 @@ from meteomart import storage
 from meteomart.operators.cleaning import sort_history
 from meteomart.operators.manifests import CHUNK_PREFIX, MANIFEST_FOLDER, MANIFEST_PREFIX
 from meteomart.schema import HISTORY_COLUMNS
+from meteomart.session import small_splits
 from meteomart.sinks.labelled_csv import write_labelled_csv
 from meteomart.sources.folders import list_files
 
@@ -32,7 +33,8 @@ def upload_chunks(history: DataFrame, bucket: str, uploaded_at: datetime, rows_p
 
     folder, written = f"{MANIFEST_FOLDER}/{CHUNK_PREFIX}{stamp}", Observation()
     rows = sort_history(history.select(*HISTORY_COLUMNS)).observe(written, F.count("*").alias("total_rows"))
-    write_labelled_csv(rows, f"{bucket}/{folder}", rows_per_chunk)
+    with small_splits(spark):
+        write_labelled_csv(rows, f"{bucket}/{folder}", rows_per_chunk)
 
     draft = f"{bucket}/{folder}/_manifest"
     _manifest_lines(list_files(spark, bucket, f"{bucket}/{folder}"), written.get["total_rows"]).write.text(draft)

@@ -39,3 +39,21 @@ def steps_of(df: DataFrame) -> list[tuple[str, int, dict[str, int]]]:
                 yield from walk(node.children().apply(index))
 
     return list(walk(df._jdf.queryExecution().executedPlan()))
+
+
+def senders_to_ranges(df: DataFrame) -> list[int]:
+    """Run ``df``, and give the number of tasks that fed each of its shuffles into ranges."""
+    df.collect()
+
+    def walk(node) -> Iterator[int]:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from walk(node.plan())
+        elif name == "Exchange" and node.outputPartitioning().toString().startswith("rangepartitioning"):
+            yield node.numMappers()
+        for index in range(node.children().size()):
+            yield from walk(node.children().apply(index))
+
+    return list(walk(df._jdf.queryExecution().executedPlan()))

@@ -10,10 +10,11 @@ from meteomart.operators.cleaning import parse_times, sort_history
 from meteomart.plans.history import queries
 from meteomart.plans.mart import queries as mart_queries
 from meteomart.schema import FIELD_COLUMNS, HISTORY_SCHEMA
+from meteomart.session import small_splits
 from meteomart.sinks import history_store, mart_store
 from meteomart.storage import store
 from tests.builders import raw_history, settings, tuples
-from tests.physical import plan_of, steps_of
+from tests.physical import plan_of, senders_to_ranges, steps_of
 
 
 def steady_hours(spark, days):
@@ -189,3 +190,33 @@ def test_views_cover_all_parts_that_the_hours_are_sorted_in(spark, tables, sorte
     months = mart_queries.register_views(spark, tables)
     assert sorted_parts() >= 4
     assert tuples(months, "month", "total_rainfall") == [(1, 747), (2, 672), (3, 744), (4, 240)]
+
+
+@pytest.fixture
+def senders(spark, monkeypatch):
+    """Lists how many tasks send whole rows to each written sort, in a session that would leave that to one."""
+    seen, data_frame = [], type(spark.range(0))
+    write = data_frame.write.fget
+
+    def record(df):
+        if len(df.columns) >= len(FIELD_COLUMNS):
+            seen.extend(senders_to_ranges(df.select("*")))
+        return write(df)
+
+    monkeypatch.setattr(data_frame, "write", property(record))
+    sizes = {"minPartitionNum": "1", "maxPartitionBytes": "1g", "openCostInBytes": "16m"}
+    with settings(spark, {f"spark.sql.files.{name}": value for name, value in sizes.items()}):
+        yield seen
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+@pytest.mark.parametrize("publish", [queries.write_labelled_csv, queries.upload_chunks])
+def test_small_tasks_feed_the_sort_of_a_published_history(spark, tables, senders, publish):
+    published = publish(spark, tables)
+    assert min(senders) >= 4
+    assert tuples(published) == tuples(steady_hours(spark, 100).drop("row_id"))
+
+
+def test_a_session_with_smaller_splits_keeps_them(spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), small_splits(spark):
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(2**20)
