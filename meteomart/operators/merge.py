@@ -58,6 +58,11 @@ def first_arrivals(history: DataFrame, arrival: Sequence[str]) -> DataFrame:
     return history.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
+def ranges_for(rows: int) -> int:
+    """How many ranges so many history rows need, for each to be sorted in memory."""
+    return ceil(rows / ROWS_PER_RANGE)
+
+
 def _in_ranges(history: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """The rows in ranges of province and time. No range can split an hour, so crowded days lose their repeats first."""
     days, is_crowded = materialize(count_days(history)), F.col("surplus") > CROWDED_SURPLUS
@@ -65,7 +70,7 @@ def _in_ranges(history: DataFrame, arrival: Sequence[str]) -> DataFrame:
     if crowded_days:
         crowded, others = split_by_days(history, days.where(is_crowded))
         history = others.union(first_arrivals(crowded, arrival))
-    ranges = max(history.sparkSession.sparkContext.defaultParallelism, ceil(rows / ROWS_PER_RANGE))
+    ranges = max(history.sparkSession.sparkContext.defaultParallelism, ranges_for(rows))
     return history.repartitionByRange(ranges, *map(F.asc_nulls_last, HISTORY_KEY))
 
 

@@ -12,8 +12,9 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, StructField, S
 from meteomart import storage
 from meteomart.functions.times import date_key
 from meteomart.operators.cleaning import drop_invalid_timestamps, has_reading
-from meteomart.operators.merge import count_days, dedupe_keep_first, split_by_days, unseen_rows
+from meteomart.operators.merge import count_days, dedupe_keep_first, ranges_for, split_by_days, unseen_rows
 from meteomart.schema import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_SCHEMA
+from meteomart.session import small_splits
 
 # A span is a hash and two dates, so this many take a few tens of megabytes when broadcast.
 MAX_BROADCAST_SPANS = 1_000_000
@@ -31,13 +32,15 @@ _STORED_SCHEMA = StructType(
 _FILLS = "_repairs/fills"
 
 
-def arrange_by_year(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def arrange_by_year(df: DataFrame, order: Sequence[str], ranges: int = 0) -> DataFrame:
     """Add the ``year`` of ``date_key`` to partition files by, and sort so that their statistics can skip rows.
 
-    Ranges of equal size split a large year or province over as many tasks as it needs.
+    Ranges of equal size split a large year or province over as many tasks as it needs. Unless ``ranges`` asks for
+    more of them than there are cores, their number is left to Spark, which gives a small batch few files.
     """
-    ranges = df.withColumn("year", F.year("date_key")).repartitionByRange("year", *order)
-    return ranges.sortWithinPartitions("year", *order)
+    count = [ranges] if ranges > df.sparkSession.sparkContext.defaultParallelism else []
+    in_ranges = df.withColumn("year", F.year("date_key")).repartitionByRange(*count, "year", *order)
+    return in_ranges.sortWithinPartitions("year", *order)
 
 
 def _scan_table(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +79,7 @@ def append_history(batch: DataFrame, path: str, arrival: Sequence[str]) -> None:
         near = _stored_near(_dated(batch), path)
         overlapping, new = split_by_days(rows, count_days(near))
         rows = new.union(unseen_rows(overlapping, near))
-    _append(rows, path)
+    _append(rows, path, batch.count())
 
 
 def append_parsed(batch: DataFrame, path: str, arrival: Sequence[str]) -> None:
@@ -90,8 +93,8 @@ def fill_blank_hours(batch: DataFrame, path: str, arrival: Sequence[str]) -> Non
     rows = storage.materialize(_as_stored(batch.where(has_reading()), arrival))
     blank = _stored_near(rows, path).where(~has_reading()).select(*HISTORY_KEY)
     fills = storage.materialize(rows.join(blank, list(HISTORY_KEY), "left_semi"))
-    if not fills.isEmpty():
-        _append(fills, f"{path}/{_FILLS}")
+    if count := fills.count():
+        _append(fills, f"{path}/{_FILLS}", count)
 
 
 def _dated(batch: DataFrame) -> DataFrame:
@@ -103,8 +106,10 @@ def _as_stored(batch: DataFrame, arrival: Sequence[str]) -> DataFrame:
     return rows.select(*HISTORY_COLUMNS, "date_key", has_reading().alias("has_reading"))
 
 
-def _append(rows: DataFrame, path: str) -> None:
-    storage.appending(arrange_by_year(rows, HISTORY_KEY)).parquet(path, partitionBy="year")
+def _append(rows: DataFrame, path: str, expected_rows: int) -> None:
+    arranged = arrange_by_year(rows, HISTORY_KEY, ranges_for(expected_rows))
+    with small_splits(rows.sparkSession):
+        storage.appending(arranged).parquet(path, partitionBy="year")
 
 
 def _stored_near(rows: DataFrame, path: str) -> DataFrame:

@@ -220,3 +220,15 @@ def test_small_tasks_feed_the_sort_of_a_published_history(spark, tables, senders
 def test_a_session_with_smaller_splits_keeps_them(spark):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), small_splits(spark):
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(2**20)
+
+
+def test_the_store_sorts_a_batch_in_as_many_ranges_as_its_rows_need(spark, history, senders, monkeypatch, tmp_path):
+    rows_per_range = 800 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(merge, "ROWS_PER_RANGE", rows_per_range)
+    path = str(tmp_path / "history")
+    history_store.append_history(history, path, ["row_id"])
+
+    stored = history_store.read_history(spark, path)
+    assert max(rows for _, rows in stored.groupBy(F.input_file_name()).count().collect()) < 2 * rows_per_range
+    assert min(senders) >= 4
+    assert tuples(stored) == tuples(steady_hours(spark, 100).drop("row_id"))
