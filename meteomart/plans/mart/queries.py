@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteomart.operators import cleaning, climate, dashboard, export_listing, star, views
+from meteomart.operators import cleaning, climate, dashboard, export_listing, merge, star, views
 from meteomart.operators.changes import count_changes
 from meteomart.operators.merge import union_batches
+from meteomart.operators.outcomes import FETCH_ORDER, committed_rows
 from meteomart.plans.history.queries import clean_history, dedupe_keep_first, merge_history
 from meteomart.session import run_together
 from meteomart.sinks import exports, mart_store
-from meteomart.sources.tables import read_table
+from meteomart.sources.tables import read_table, splittable
 from meteomart.storage import materialize, scratch_folder
 
 _TEMPERATURE_AND_RAIN = """
@@ -126,8 +127,13 @@ def check_star_keys(spark: SparkSession, tables: str) -> DataFrame:
     return dashboard.check_star_keys(_star(spark, tables))
 
 
+def _history_to_sort(spark: SparkSession, tables: str) -> DataFrame:
+    return splittable(read_table(spark, tables, "weather_history"))
+
+
 def _stored_mart(spark: SparkSession, tables: str) -> str:
-    return mart_store.materialize_mart(clean_history(spark, tables), scratch_folder(spark, "mart"))
+    clean = cleaning.clean_history(_history_to_sort(spark, tables))
+    return mart_store.materialize_mart(clean, scratch_folder(spark, "mart"))
 
 
 def materialize_mart(spark: SparkSession, tables: str) -> DataFrame:
@@ -190,10 +196,12 @@ def republish_exports(spark: SparkSession, tables: str, export_date: date = date
             for result in exports.raise_on_failure(exports.export_mart(mart, target, file_format))
         }
 
-    first = publish(clean_history(spark, tables))
+    history = _history_to_sort(spark, tables)
+    first = publish(cleaning.clean_history(history))
     # These rows have to be read before the second export takes over their paths.
     before = dict(zip(first, run_together(spark, *(partial(materialize, df) for df in first.values()))))
-    second = publish(cleaning.clean_history(merge_history(spark, tables)))
+    fetched = committed_rows(read_table(spark, tables, "archive_responses"))
+    second = publish(cleaning.clean_history(merge.merge_history(history, fetched, ["row_id", *FETCH_ORDER])))
     return union_batches(
         *(
             count_changes(before[file_format, name], after, views.OBJECT_KEYS[name]).select(

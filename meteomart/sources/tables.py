@@ -1,8 +1,14 @@
 """The input tables, stored side by side as ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meteomart import schema
+from meteomart.session import small_splits
+from meteomart.storage import store
+
+# So many hourly rows take about 700 MB to sort.
+MAX_SPLIT_ROWS = 1_500_000
 
 TABLE_SCHEMAS = {
     "weather_history": schema.RAW_HISTORY_SCHEMA,
@@ -28,3 +34,14 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def splittable(scan: DataFrame) -> DataFrame:
+    """The rows of a Parquet table, in a form that ``small_splits`` can cut into parts that sort in memory.
+
+    One task reads a whole row group, however large, so a table with oversized ones is first copied into small ones.
+    Any other is returned as it is. Finding out reads no column.
+    """
+    with small_splits(scan.sparkSession):
+        fits = scan.groupBy(F.spark_partition_id()).count().where(F.col("count") > MAX_SPLIT_ROWS).isEmpty()
+    return scan if fits else store(scan)

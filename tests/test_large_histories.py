@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from meteomart import storage
 from meteomart.operators import climate, lookups, merge, quality
 from meteomart.operators.cleaning import parse_times, sort_history
 from meteomart.plans.history import queries
@@ -12,6 +13,7 @@ from meteomart.plans.mart import queries as mart_queries
 from meteomart.schema import FIELD_COLUMNS, HISTORY_SCHEMA
 from meteomart.session import small_splits
 from meteomart.sinks import history_store, mart_store
+from meteomart.sources import tables as input_tables
 from meteomart.storage import store
 from tests.builders import raw_history, settings, tuples
 from tests.physical import plan_of, senders_to_ranges, steps_of
@@ -232,3 +234,26 @@ def test_the_store_sorts_a_batch_in_as_many_ranges_as_its_rows_need(spark, histo
     assert max(rows for _, rows in stored.groupBy(F.input_file_name()).count().collect()) < 2 * rows_per_range
     assert min(senders) >= 4
     assert tuples(stored) == tuples(steady_hours(spark, 100).drop("row_id"))
+
+
+@pytest.fixture
+def one_row_group(spark, tables, sorted_parts, monkeypatch, tmp_path_factory):
+    """The history as a single row group, under limits by which its 2,403 rows are too many for one task."""
+    folder = tmp_path_factory.mktemp("one_row_group")
+    history = input_tables.read_table(spark, tables, "weather_history")
+    history.coalesce(1).write.parquet(f"{folder}/weather_history.parquet")
+    monkeypatch.setattr(input_tables, "MAX_SPLIT_ROWS", 1000)
+    monkeypatch.setattr(mart_store, "SORTED_SPLIT_BYTES", 2**13)
+    monkeypatch.setitem(storage._STORED_TABLE_OPTIONS, "parquet.block.size", 2**12)
+    return str(folder)
+
+
+def test_an_oversized_row_group_is_sorted_by_several_tasks(spark, one_row_group, sorted_parts):
+    facts = mart_queries.materialize_mart(spark, one_row_group)
+    assert sorted_parts() >= 4
+    assert tuples(facts, "record_count") == [(24,)] * 99 + [(27,)]
+
+
+def test_a_table_of_small_row_groups_is_not_copied(spark, tables):
+    history = input_tables.read_table(spark, tables, "weather_history")
+    assert input_tables.splittable(history) is history
