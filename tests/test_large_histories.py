@@ -257,3 +257,10 @@ def test_an_oversized_row_group_is_sorted_by_several_tasks(spark, one_row_group,
 def test_a_table_of_small_row_groups_is_not_copied(spark, tables):
     history = input_tables.read_table(spark, tables, "weather_history")
     assert input_tables.splittable(history) is history
+
+
+def test_views_cover_every_hour_of_an_oversized_row_group(spark, one_row_group):
+    months = mart_queries.register_views(spark, one_row_group)
+    parts = [rows for _, rows in spark.table("raw_weather").groupBy(F.input_file_name()).count().collect()]
+    assert max(parts) <= 1000 and sum(parts) == 2403
+    assert tuples(months, "month", "total_rainfall") == [(1, 747), (2, 672), (3, 744), (4, 240)]
