@@ -24,7 +24,9 @@ DEFAULT_SETTINGS = {
 
 # Hourly rows take some twenty times their Parquet size in a sort, so a task of the usual 128 MB would need gigabytes.
 SORTED_SPLIT_BYTES = 16 * 2**20
+FILES_PER_SPLIT = 4
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
 
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -52,9 +54,12 @@ def small_splits(spark: SparkSession, size: int = SORTED_SPLIT_BYTES) -> Iterato
     """Give a task no more than ``size`` bytes of a file to read, for actions whose tasks hold all that they read.
 
     A sort does so, and so does a shuffle into more than 200 partitions. What does not fit goes to disk twice.
+    However small the files are, a task gets at most ``FILES_PER_SPLIT`` of them.
     """
-    allowed = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_SPLIT_SETTING))
-    with setting(spark, _SPLIT_SETTING, min(allowed, size)):
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    split = min(as_bytes(spark.conf.get(_SPLIT_SETTING)), size)
+    open_cost = max(as_bytes(spark.conf.get(_OPEN_COST_SETTING)), split // FILES_PER_SPLIT)
+    with setting(spark, _SPLIT_SETTING, split), setting(spark, _OPEN_COST_SETTING, open_cost):
         yield
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteomart import schema
-from meteomart.session import small_splits
+from meteomart.session import FILES_PER_SPLIT, setting, small_splits
 from meteomart.storage import store
 
 # So many hourly rows take about 700 MB to sort.
@@ -39,9 +39,13 @@ def spread(scan: DataFrame) -> DataFrame:
 def splittable(scan: DataFrame) -> DataFrame:
     """The rows of a Parquet table, in a form that ``small_splits`` can cut into parts that sort in memory.
 
-    One task reads a whole row group, however large, so a table with oversized ones is first copied into small ones.
+    Bytes do not bound rows: one task reads a whole row group, however large, and blank or steady fields take next to
+    no space. So a table that would give a task over ``MAX_SPLIT_ROWS`` is first copied into files of few rows.
     Any other is returned as it is. Finding out reads no column.
     """
-    with small_splits(scan.sparkSession):
-        fits = scan.groupBy(F.spark_partition_id()).count().where(F.col("count") > MAX_SPLIT_ROWS).isEmpty()
-    return scan if fits else store(scan)
+    spark = scan.sparkSession
+    with small_splits(spark):
+        if scan.groupBy(F.spark_partition_id()).count().where(F.col("count") > MAX_SPLIT_ROWS).isEmpty():
+            return scan
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", MAX_SPLIT_ROWS // FILES_PER_SPLIT):
+        return store(scan)

@@ -264,3 +264,14 @@ def test_views_cover_every_hour_of_an_oversized_row_group(spark, one_row_group):
     parts = [rows for _, rows in spark.table("raw_weather").groupBy(F.input_file_name()).count().collect()]
     assert max(parts) <= 1000 and sum(parts) == 2403
     assert tuples(months, "month", "total_rainfall") == [(1, 747), (2, 672), (3, 744), (4, 240)]
+
+
+@pytest.mark.parametrize("open_cost", ["4m", "1"])
+def test_hours_that_compress_well_are_sorted_in_parts_of_few_rows(spark, tables, monkeypatch, open_cost):
+    monkeypatch.setattr(input_tables, "MAX_SPLIT_ROWS", 500)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": open_cost}):
+        months = mart_queries.register_views(spark, tables)
+        assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+    parts = [rows for _, rows in spark.table("raw_weather").groupBy(F.input_file_name()).count().collect()]
+    assert max(parts) <= 500 and sum(parts) == 2403
+    assert tuples(months, "month", "total_rainfall") == [(1, 747), (2, 672), (3, 744), (4, 240)]
